@@ -1,0 +1,102 @@
+-- The spatial functions for Spark SQL. A point is struct<lat, lon> and a polygon is the closed
+-- array of its vertices. Every function gives null for null or invalid input.
+
+CREATE OR REPLACE TEMPORARY FUNCTION st_makePoint(x DOUBLE, y DOUBLE)
+RETURNS STRUCT<lat: DOUBLE, lon: DOUBLE>
+COMMENT 'The point at longitude x and latitude y'
+RETURN IF(abs(y) <= 90 AND abs(x) <= 180, named_struct('lat', y, 'lon', x), NULL);
+
+CREATE OR REPLACE TEMPORARY FUNCTION st_pointFromLocation(text STRING)
+RETURNS STRUCT<lat: DOUBLE, lon: DOUBLE>
+COMMENT 'The point written as "lat,lon"'
+RETURN IF(
+    text RLIKE r'$NUMBER_PAIR',
+    st_makePoint(
+        try_cast(substring_index(text, ',', -1) AS DOUBLE),
+        try_cast(substring_index(text, ',', 1) AS DOUBLE)),
+    NULL);
+
+CREATE OR REPLACE TEMPORARY FUNCTION st_makePolygon(points ARRAY<STRUCT<lat: DOUBLE, lon: DOUBLE>>)
+RETURNS ARRAY<STRUCT<lat: DOUBLE, lon: DOUBLE>>
+COMMENT 'The polygon through three or more valid points, closed if it is not yet'
+RETURN CASE
+    WHEN size(points) >= 3 AND forall(points, p -> abs(p.lat) <= 90 AND abs(p.lon) <= 180)
+    THEN IF(points[0] = points[size(points) - 1], points, concat(points, slice(points, 1, 1)))
+END;
+
+CREATE OR REPLACE TEMPORARY FUNCTION st_edgesAround(
+    polygon ARRAY<STRUCT<lat: DOUBLE, lon: DOUBLE>>, origin STRUCT<lat: DOUBLE, lon: DOUBLE>)
+RETURNS ARRAY<STRUCT<x1: DOUBLE, y1: DOUBLE, x2: DOUBLE, y2: DOUBLE>>
+COMMENT 'The edges of a polygon, in degrees east and north of an origin'
+RETURN IF(origin IS NULL, NULL, transform(polygon, (vertex, i) -> named_struct(
+    'x1', vertex.lon - origin.lon,
+    'y1', vertex.lat - origin.lat,
+    'x2', polygon[(i + 1) % size(polygon)].lon - origin.lon,
+    'y2', polygon[(i + 1) % size(polygon)].lat - origin.lat)));
+
+CREATE OR REPLACE TEMPORARY FUNCTION st_contains(
+    polygon ARRAY<STRUCT<lat: DOUBLE, lon: DOUBLE>>, point STRUCT<lat: DOUBLE, lon: DOUBLE>)
+RETURNS BOOLEAN
+COMMENT 'Whether the point is strictly inside the polygon by the even-odd rule'
+RETURN aggregate(st_edgesAround(polygon, point), 1D, (side, e) -> side * CASE
+    WHEN (e.y1 > 0) != (e.y2 > 0)
+    THEN signum(IF(e.x1 = e.x2, -e.x1, (e.x1 * e.y2 - e.x2 * e.y1) * signum(e.y1 - e.y2)))
+    WHEN e.y1 = 0 AND (e.x1 = 0 OR (e.y2 = 0 AND (e.x1 < 0) != (e.x2 < 0))) THEN 0
+    ELSE 1
+END) < 0;
+
+CREATE OR REPLACE TEMPORARY FUNCTION st_centroid(polygon ARRAY<STRUCT<lat: DOUBLE, lon: DOUBLE>>)
+RETURNS STRUCT<lat: DOUBLE, lon: DOUBLE>
+COMMENT 'The planar centroid weighted by signed area, unless that is zero or it is out of range'
+RETURN get(filter(
+    aggregate(
+        st_edgesAround(polygon, get(polygon, 0)),
+        named_struct('weight', 0D, 'x', 0D, 'y', 0D),
+        (sums, e) -> named_struct(
+            'weight', sums.weight + (e.x1 * e.y2 - e.x2 * e.y1),
+            'x', sums.x + (e.x1 * e.y2 - e.x2 * e.y1) * (e.x1 + e.x2),
+            'y', sums.y + (e.x1 * e.y2 - e.x2 * e.y1) * (e.y1 + e.y2)),
+        sums -> array(named_struct(
+            'lat', get(polygon, 0).lat + try_divide(sums.y, sums.weight * 3),
+            'lon', get(polygon, 0).lon + try_divide(sums.x, sums.weight * 3)))),
+    p -> abs(p.lat) <= 90 AND abs(p.lon) <= 180), 0);
+
+CREATE OR REPLACE TEMPORARY FUNCTION st_geoHashBits(degrees DOUBLE, span DOUBLE)
+RETURNS BIGINT
+COMMENT 'The 30 geohash bits of one coordinate, with a zero bit before each'
+RETURN CAST(conv(bin(
+    least(floor(degrees / (span / pow(2, 30))) + shiftleft(1, 29), shiftleft(1, 30) - 1)
+), 4, 10) AS BIGINT);
+
+CREATE OR REPLACE TEMPORARY FUNCTION st_geoHash(point STRUCT<lat: DOUBLE, lon: DOUBLE>, chars INT)
+RETURNS STRING
+COMMENT 'The geohash of a point, 1 to 12 characters long'
+RETURN IF(
+    abs(point.lat) <= 90 AND abs(point.lon) <= 180 AND chars BETWEEN 1 AND 12,
+    translate(
+        left(lpad(conv(
+            CAST(2 * st_geoHashBits(point.lon, 360) + st_geoHashBits(point.lat, 180) AS STRING),
+            10, 32), 12, '0'), chars),
+        '$BASE32_DIGITS',
+        '$ALPHABET'),
+    NULL);
+
+CREATE OR REPLACE TEMPORARY FUNCTION st_coordinates(points ARRAY<STRUCT<lat: DOUBLE, lon: DOUBLE>>)
+RETURNS STRING
+COMMENT 'Points as "lon lat, lon lat" in shortest decimals of at most 16 places'
+RETURN nullif(regexp_replace(
+    array_join(transform(points, p ->
+        format_number(p.lon, '$NUMBER_FORMAT') || ' ' || format_number(p.lat, '$NUMBER_FORMAT')
+    ), ', '),
+    r'-0(?!\.)', '0'), '');
+
+CREATE OR REPLACE TEMPORARY FUNCTION st_asText(point STRUCT<lat: DOUBLE, lon: DOUBLE>)
+RETURNS STRING
+COMMENT 'A point as well-known text'
+RETURN 'POINT (' || st_coordinates(array(point)) || ')';
+
+CREATE OR REPLACE TEMPORARY FUNCTION st_polygonAsText(
+    polygon ARRAY<STRUCT<lat: DOUBLE, lon: DOUBLE>>)
+RETURNS STRING
+COMMENT 'A polygon as well-known text'
+RETURN 'POLYGON ((' || st_coordinates(polygon) || '))';
