@@ -10,11 +10,10 @@ import re
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
-_JOB_FOLDERS = ("plans", "streaming")
 
 
-def sql_definitions() -> dict[str, str]:
-    """One self-contained SQL statement for each query that has a definition."""
+def sql_definitions(folder: Path = _PACKAGE / "plans") -> dict[str, str]:
+    """One self-contained SQL statement for each definition below a folder."""
     shared = (_PACKAGE / "shared_definitions.sql").read_text()
     expressions = re.findall(r"^((\w+) AS (?:MATERIALIZED )?\(\n.*?^\))", shared, re.M | re.S)
 
@@ -25,5 +24,4 @@ def sql_definitions() -> dict[str, str]:
                 needed.insert(0, text)
         return "WITH " + ",\n".join([*needed, f"result AS (\n{query})"]) + "\nSELECT * FROM result"
 
-    paths = sorted(path for folder in _JOB_FOLDERS for path in (_PACKAGE / folder).rglob("*.sql"))
-    return {path.stem: complete(path.read_text()) for path in paths}
+    return {path.stem: complete(path.read_text()) for path in sorted(folder.rglob("*.sql"))}

@@ -24,20 +24,26 @@ def box(ring: Column) -> dict[str, Column]:
     return dict(zip(BOX, extremes))
 
 
-def _vertex(ring: Column, index: Column) -> Column:
-    return F.get(ring, F.pmod(index, F.size(ring)))
+def _following(ring: Column) -> Column:
+    return F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
 
 
 def edges(ring: Column) -> Column:
     """The edges in order, as ``array<struct<start, end>>``."""
-    return F.transform(
-        ring, lambda vertex, i: F.struct(vertex.alias("start"), _vertex(ring, i + 1).alias("end"))
+    return F.arrays_zip(ring.alias("start"), _following(ring).alias("end"))
+
+
+def _corners(ring: Column) -> Column:
+    """Each ``vertex`` with the ones ``before`` and ``after`` it."""
+    preceding = F.slice(F.concat(F.slice(ring, -1, 1), ring), 1, F.size(ring))
+    return F.arrays_zip(
+        preceding.alias("before"), ring.alias("vertex"), _following(ring).alias("after")
     )
 
 
 def without_repeats(ring: Column) -> Column:
     """The ring with equal consecutive vertices merged, a closing vertex included."""
-    return F.filter(ring, lambda vertex, i: vertex != _vertex(ring, i + 1))
+    return F.filter(edges(ring), lambda edge: edge["start"] != edge["end"])["start"]
 
 
 def cross(origin: Point, a: Point, b: Point) -> Column:
@@ -68,8 +74,8 @@ def side_of_corners(corners: Sequence[Point], point: Point) -> Column:
 
 def side(ring: Column, point: Point) -> Column:
     """``INSIDE``, ``BOUNDARY`` or ``OUTSIDE`` for a ring of any length."""
-    factors = F.transform(
-        ring, lambda a, i: _edge_factor(Point.of(a), Point.of(_vertex(ring, i + 1)), point)
+    factors = F.zip_with(
+        ring, _following(ring), lambda a, b: _edge_factor(Point.of(a), Point.of(b), point)
     )
     product = F.aggregate(factors, F.lit(OUTSIDE), lambda so_far, factor: so_far * factor)
     return F.when(point.lat.isNotNull(), product)
@@ -78,8 +84,8 @@ def side(ring: Column, point: Point) -> Column:
 def signed_area(ring: Column) -> Column:
     """The area in square degrees, positive for a counter-clockwise ring."""
     first = Point.of(F.get(ring, 0))
-    triangles = F.transform(
-        ring, lambda a, i: cross(first, Point.of(a), Point.of(_vertex(ring, i + 1)))
+    triangles = F.zip_with(
+        ring, _following(ring), lambda a, b: cross(first, Point.of(a), Point.of(b))
     )
     return F.aggregate(triangles, F.lit(0.0), lambda total, triangle: total + triangle) / 2
 
@@ -131,21 +137,20 @@ def trim(ring: Column, axis: str, low: Column, high: Column) -> Column:
     Of each run of vertices beyond the same bound only the first and last are kept.
     """
 
-    def matters(vertex: Column, i: Column) -> Column:
-        three = (_vertex(ring, i - 1)[axis], vertex[axis], _vertex(ring, i + 1)[axis])
+    def matters(corner: Column) -> Column:
+        three = [corner[name][axis] for name in ("before", "vertex", "after")]
         return (F.greatest(*three) >= low) & (F.least(*three) <= high)
 
-    return F.filter(ring, matters)
+    return F.filter(_corners(ring), matters)["vertex"]
 
 
 def turns(ring: Column) -> Column:
     """For each vertex 1 if the ring turns left there, -1 if right, 0 if it does not turn."""
 
-    def turn(vertex: Column, i: Column) -> Column:
-        before, after = Point.of(_vertex(ring, i - 1)), Point.of(_vertex(ring, i + 1))
-        return F.signum(cross(Point.of(vertex), after, before))
+    def turn(corner: Column) -> Column:
+        return F.signum(cross(*(Point.of(corner[name]) for name in ("vertex", "after", "before"))))
 
-    return F.transform(ring, turn)
+    return F.transform(_corners(ring), turn)
 
 
 def quad_shape(corner_turns: Column) -> Column:

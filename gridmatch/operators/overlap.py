@@ -66,7 +66,7 @@ def _with_edge(rows: DataFrame, name: str, ring: Column) -> DataFrame:
     return edges.where(F.col("west") < F.col("east"))
 
 
-def _common_areas(pairs: DataFrame, keep: Sequence[Column]) -> DataFrame:
+def _common_areas(pairs: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The ``common`` area of the counter-clockwise simple rings of each pair.
 
     Take every edge of one ring with every edge of the other, and the area between the two over
@@ -74,12 +74,14 @@ def _common_areas(pairs: DataFrame, keep: Sequence[Column]) -> DataFrame:
     negative otherwise, these areas sum to twice the common area. This holds for concave rings,
     and shared edges or corners are no special case.
     """
-    near_part = F.col("left.ring")
+    spans = pairs.withColumns(
+        {"west": _common_box("min_lon"), "east": _common_box("max_lon"), "near": F.col("left.ring")}
+    )
     for axis in ("lon", "lat"):
         bounds = F.col(f"right.min_{axis}"), F.col(f"right.max_{axis}")
-        near_part = rings.trim(near_part, axis, *bounds)
-    spans = pairs.withColumns({"west": _common_box("min_lon"), "east": _common_box("max_lon")})
-    edge_pairs = _with_edge(_with_edge(spans, "a", near_part), "b", F.col("right.ring"))
+        spans = spans.withColumn("near", rings.trim(F.col("near"), axis, *bounds))
+    spans = spans.select(*keep, "west", "east", "near", "right.ring")
+    edge_pairs = _with_edge(_with_edge(spans, "a", F.col("near")), "b", F.col("ring"))
 
     def run(edge: str, axis: str) -> Column:
         return F.col(f"{edge}.end.{axis}") - F.col(f"{edge}.start.{axis}")
@@ -122,8 +124,8 @@ def overlap_shares(left: DataFrame, right: DataFrame | None, min_share: float) -
         "left.area", "right.area"
     )
     sides = ("left", "right")
-    keep = [F.col(f"{s}.{field}").alias(f"{s}_{field}") for s in sides for field in ("key", "area")]
-    areas = _common_areas(pairs.where(could_be_enough), keep)
+    keep = {f"{side}_{name}": F.col(side)[name] for side in sides for name in ("key", "area")}
+    areas = _common_areas(pairs.where(could_be_enough).withColumns(keep), list(keep))
     shares = [
         F.least(F.try_divide("common", f"{side}_area"), F.lit(1.0)).alias(f"{side}_share")
         for side in sides

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -49,7 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measuring(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also returning an aggregate taken in the same pass (0 if null)."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, total.alias("total")))
-    return stored, observation.get.get("total") or 0
+    """:func:`materialize`, and an aggregate of the stored rows; 0 if that is null."""
+    stored = materialize(rows)
+    [(value,)] = stored.agg(total).collect()
+    return stored, value or 0
