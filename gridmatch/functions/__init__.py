@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and give null for null input."""
+"""Column functions. All are made of Spark's own functions and give null for null input."""

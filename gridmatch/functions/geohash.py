@@ -2,133 +2,159 @@
 
 Jobs group and join on a *cell*: one bigint holding the 30-bit longitude index above the 30-bit
 latitude index of a 12-character geohash. Shorter geohashes have the low bits of both cleared.
-Bits are interleaved into text only for rows that are output.
+Cells become text only for rows that are output.
+
+A ``length`` is either a number or the name of a column that holds one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from typing import NamedTuple
+
+from gridmatch.functions.formula import Formula
 
 MAX_PRECISION = 12
 
-# The geohash alphabet, and the digits that Spark's ``conv`` uses for base 32.
+# The 32 geohash characters, in the order of their values.
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
-BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
 _BITS = 30
 _STEPS = 1 << _BITS
-_EVERY_OTHER_BIT = int("01" * _BITS, 2)
+_SPAN = {"lat": 180, "lon": 360}
+_LENGTHS = range(1, MAX_PRECISION + 1)
 
 
 def check_precision(precision: int) -> int:
     """Return ``precision``, refusing anything but a whole number from 1 to 12."""
-    if type(precision) is not int or not 1 <= precision <= MAX_PRECISION:
+    if type(precision) is not int or precision not in _LENGTHS:
         raise ValueError(f"precision must be 1 to {MAX_PRECISION} characters, not {precision!r}")
     return precision
 
 
-def _strides(length: int) -> tuple[int, int]:
-    """How many 12-character cells a cell of this length is high and wide."""
-    lat_bits = 5 * check_precision(length) // 2
-    return _STEPS >> lat_bits, _STEPS >> (5 * length - lat_bits)
+def _unused_bits(axis: str, bits: int) -> int:
+    """How many low bits of an axis's index the first so many geohash bits leave open."""
+    return _BITS - (bits + (axis == "lon")) // 2
 
 
-def _mask(length: int) -> int:
-    height, width = _strides(length)
-    return (_STEPS - width) << _BITS | (_STEPS - height)
+def mask_of_bits(bits: int) -> int:
+    """The part of a cell that the first so many of its 60 geohash bits determine."""
+    lat, lon = (_STEPS - (1 << _unused_bits(axis, bits)) for axis in _SPAN)
+    return lon << _BITS | lat
 
 
-def _index(degrees: Column, span: int) -> Column:
-    # Dividing before moving the origin keeps the index exact even one double beside a border;
-    # adding 90 or 180 first would round such a value onto the border.
-    return F.least(F.floor(degrees / (span / _STEPS)) + _STEPS // 2, F.lit(_STEPS - 1))
+class _Character(NamedTuple):
+    """Where in a cell one character's bits lie: three of one axis and two of the other."""
 
+    three_at: int
+    two_at: int
 
-def coarsen(cell: Column, length: int | Column) -> Column:
-    """The enclosing cell whose geohash has ``length`` characters."""
-    if isinstance(length, Column):
-        masks = F.array(*(F.lit(_mask(n)) for n in range(1, MAX_PRECISION + 1)))
-        return cell.bitwiseAND(F.element_at(masks, length))
-    return cell.bitwiseAND(_mask(length))
+    @classmethod
+    def number(cls, n: int) -> _Character:
+        lat, lon = _unused_bits("lat", 5 * n), _unused_bits("lon", 5 * n) + _BITS
+        return cls(lon, lat) if n % 2 else cls(lat, lon)
 
 
-def cell_at(row: Column, column: Column) -> Column:
-    """The cell with this latitude index and longitude index."""
-    return F.shiftleft(column, _BITS) + row
+def _interleaved(three: int, two: int) -> int:
+    return int(f"{three:b}", 4) + 2 * int(f"{two:b}", 4)
 
 
-def cell_of(position: Column, precision: int = MAX_PRECISION) -> Column:
-    """The cell of a valid position. A border belongs to the cell north or east of it."""
-    finest = cell_at(_index(position["lat"], 180), _index(position["lon"], 360))
-    return F.when(position.isNotNull(), coarsen(finest, precision))
+# The alphabet as a table of 8 rows and 4 columns, which spares interleaving the bits row by row.
+_TABLE = "".join(ALPHABET[_interleaved(three, two)] for three in range(8) for two in range(4))
+
+
+def _index(degrees: str, axis: str) -> str:
+    # Dividing before moving the origin keeps the index exact even one double beside a border;
+    # adding 90 or 180 first would round such a value onto the border.
+    steps = f"floor({degrees} / {_SPAN[axis] / _STEPS}D)"
+    return f"({steps} + {_STEPS // 2} - int({degrees} = {_SPAN[axis] // 2}))"
+
 
+@Formula
+def coarsen(cell: str, length: int | str) -> str:
+    """The enclosing cell whose geohash has ``length`` characters."""
+    if isinstance(length, str):
+        masks = ", ".join(str(mask_of_bits(5 * n)) for n in _LENGTHS)
+        return f"{cell} & element_at(array({masks}), {length})"
+    return f"{cell} & {mask_of_bits(5 * check_precision(length))}"
 
-def _indexes_between(low: Column, high: Column, span: int, stride: int) -> Column:
-    return F.sequence(_index(low, span).bitwiseAND(-stride), _index(high, span), F.lit(stride))
 
+@Formula
+def cell_at(lat_index: str, lon_index: str) -> str:
+    """The cell with these two indexes."""
+    return f"shiftleft({lon_index}, {_BITS}) + {lat_index}"
 
-def rows_between(min_lat: Column, max_lat: Column, precision: int) -> Column:
-    """The latitude indexes of all cells between two latitudes, both included."""
-    return _indexes_between(min_lat, max_lat, 180, _strides(precision)[0])
+
+@Formula
+def cell_of(position: str, length: int = MAX_PRECISION) -> str:
+    """The cell of a valid position. A border belongs to the cell north or east of it."""
+    return coarsen.sql(cell_at.sql(*(_index(f"{position}.{axis}", axis) for axis in _SPAN)), length)
 
 
-def columns_between(min_lon: Column, max_lon: Column, precision: int) -> Column:
-    """The longitude indexes of all cells between two longitudes, both included."""
-    return _indexes_between(min_lon, max_lon, 360, _strides(precision)[1])
+@Formula
+def indexes_between(low: str, high: str, axis: str, length: int) -> str:
+    """The indexes of all cells between two latitudes or two longitudes, both included."""
+    stride = 1 << _unused_bits(axis, 5 * check_precision(length))
+    return f"sequence({_index(low, axis)} & {-stride}, {_index(high, axis)}, {stride})"
 
 
-def shared_length(a: Column, b: Column) -> Column:
+@Formula
+def shared_length(a: str, b: str) -> str:
     """How many leading characters the geohashes of two 12-character cells have in common."""
-    difference = a.bitwiseXOR(b)
-    agreements = ((coarsen(difference, n) == 0).cast("int") for n in range(1, MAX_PRECISION + 1))
-    return sum(agreements, F.lit(0))
+    return " + ".join(f"int({coarsen.sql(f'({a} ^ {b})', n)} = 0)" for n in _LENGTHS)
 
 
-def sort_key(cell: Column) -> Column:
+@Formula
+def sort_key(cell: str) -> str:
     """The cell's 60 interleaved bits, which sort as its geohash does."""
 
-    def spaced_out(index: Column) -> Column:
+    def spaced_out(index: str) -> str:
         # Reading binary digits in base 4 puts a zero bit before each of them.
-        return F.conv(F.bin(index), 4, 10).cast("bigint")
+        return f"bigint(conv(bin({index}), 4, 10))"
 
-    return spaced_out(F.shiftright(cell, _BITS)) * 2 + spaced_out(cell.bitwiseAND(_STEPS - 1))
+    return f"2 * {spaced_out(f'{cell} >> {_BITS}')} + {spaced_out(f'{cell} & {_STEPS - 1}')}"
 
 
-def text_of_sort_key(key: Column, length: int | Column = MAX_PRECISION) -> Column:
-    """The first ``length`` characters of the geohash with these interleaved bits."""
-    digits = F.lpad(F.conv(key.cast("string"), 10, 32), MAX_PRECISION, "0")
-    return F.translate(F.left(digits, F.lit(length)), BASE32_DIGITS, ALPHABET)
-
-
-def text_of(cell: Column, length: int | Column) -> Column:
+@Formula
+def text_of(cell: str, length: int | str) -> str:
     """The geohash of a cell."""
-    return text_of_sort_key(sort_key(cell), length)
+    if isinstance(length, str):
+        return f"left({text_of.sql(cell, MAX_PRECISION)}, {length})"
+    places = (
+        f"int((({cell} >> {three_at}) & 7) * 4 + (({cell} >> {two_at}) & 3) + 1)"
+        for three_at, two_at in map(_Character.number, _LENGTHS[: check_precision(length)])
+    )
+    return " || ".join(f"substr('{_TABLE}', {place}, 1)" for place in places)
 
 
-def encode(position: Column, precision: int) -> Column:
+@Formula
+def encode(position: str, length: int | str) -> str:
     """The geohash of a valid position."""
-    return text_of(cell_of(position, precision), precision)
+    return text_of.sql(cell_of.sql(position), length)
 
 
-def normalize(text: Column) -> Column:
+@Formula
+def normalize(text: str) -> str:
     """A geohash without surrounding spaces and in lower case, or null if it is not one."""
-    is_geohash = text.rlike(rf"(?i)\A *+[{ALPHABET}]{{1,{MAX_PRECISION}}} *+\z")
-    return F.when(is_geohash, F.lower(F.trim(text)))
+    pattern = rf"(?i)\A *+[{ALPHABET}]{{1,{MAX_PRECISION}}} *+\z"
+    return f"IF({text} RLIKE r'{pattern}', lower(trim({text})), NULL)"
+
+
+@Formula
+def decode(text: str) -> str:
+    """The cell that a valid geohash names."""
 
+    def bits(n: int) -> str:
+        place = f"bigint(instr('{_TABLE}', substr({text}, {n}, 1)) - 1)"
+        three_at, two_at = _Character.number(n)
+        return f"shiftleft({place} >> 2, {three_at}) | shiftleft({place} & 3, {two_at})"
 
-def decode(text: Column) -> Column:
-    """The bounds of a valid geohash's cell: ``struct<min_lat, max_lat, min_lon, max_lon>``."""
-    digits = F.rpad(F.translate(text, ALPHABET, BASE32_DIGITS), MAX_PRECISION, "0")
-    key = F.conv(digits, 32, 10).cast("bigint")
-    bits = F.length(text) * 5
+    return " | ".join(map(bits, _LENGTHS))
 
-    def axis(name: str, interleaved: Column, span: int, axis_bits: Column) -> list[Column]:
-        binary = F.conv(interleaved.bitwiseAND(_EVERY_OTHER_BIT).cast("string"), 10, 4)
-        low = F.conv(binary, 2, 10).cast("bigint") * (span / _STEPS) - span / 2
-        high = low + span / F.pow(F.lit(2.0), axis_bits)
-        return [low.alias(f"min_{name}"), high.alias(f"max_{name}")]
 
-    lat = axis("lat", key, 180, F.floor(bits / 2))
-    lon = axis("lon", F.shiftright(key, 1), 360, F.ceil(bits / 2))
-    return F.when(text.isNotNull(), F.struct(*lat, *lon))
+@Formula
+def degrees_at(cell: str, length: int | str, axis: str, share: float) -> str:
+    """The latitude or longitude at this share of the way through a cell: 0 and 1 are its bounds."""
+    index = f"({cell} >> {_BITS})" if axis == "lon" else f"({cell} & {_STEPS - 1})"
+    halvings = f"(5 * {length} + {int(axis == 'lon')}) DIV 2"
+    span = _SPAN[axis]
+    return f"{index} * {span / _STEPS}D - {span // 2} + {share * span}D / pow(2, {halvings})"

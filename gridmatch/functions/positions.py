@@ -4,59 +4,69 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from gridmatch.functions.formula import Formula
+
+POSITION_TYPE = "struct<lat:double,lon:double>"
+AXES = ("lat", "lon")
 
 # A decimal number with optional sign, exponent and surrounding spaces. Spark's cast alone would
 # also accept "NaN", "Infinity", "1d" and hexadecimal.
 _NUMBER = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
-NUMBER_PAIR = rf"\A{_NUMBER},{_NUMBER}\z"
 
 
 class Point(NamedTuple):
-    """A position as two separate columns, which is how formulas use it."""
+    """A position as two separate operands."""
 
-    lat: Column
-    lon: Column
+    lat: str
+    lon: str
 
     @classmethod
-    def of(cls, location: Column) -> Point:
-        return cls(location["lat"], location["lon"])
+    def of(cls, location: str) -> Point:
+        return cls(f"{location}.lat", f"{location}.lon")
+
+
+def _is_number_pair(text: str) -> str:
+    return rf"{text} RLIKE r'\A{_NUMBER},{_NUMBER}\z'"
 
 
-def in_range(lat: Column, lon: Column) -> Column:
+@Formula
+def in_range(lat: str, lon: str) -> str:
     """Whether lat is within ±90 and lon within ±180. Spark orders NaN above every number."""
-    return (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
+    return f"abs({lat}) <= 90 AND abs({lon}) <= 180"
 
 
-def position(lat: Column, lon: Column) -> Column:
+@Formula
+def position(lat: str, lon: str) -> str:
     """The position of two numbers, or null if either is null, NaN or out of range."""
-    return F.when(in_range(lat, lon), F.struct(lat.alias("lat"), lon.alias("lon")))
+    return f"IF({in_range.sql(lat, lon)}, named_struct('lat', {lat}, 'lon', {lon}), NULL)"
 
 
-def checked(location: Column) -> Column:
+@Formula
+def checked(location: str) -> str:
     """A typed location if it is a valid position, else null."""
-    return position(*Point.of(location))
+    return position.sql(*Point.of(location))
 
 
-def parse_number(text: Column) -> Column:
+@Formula
+def parse_number(text: str) -> str:
     """The double that a decimal text stands for, else null."""
-    return F.when(text.rlike(rf"\A{_NUMBER}\z"), text.try_cast("double"))
+    return rf"IF({text} RLIKE r'\A{_NUMBER}\z', try_cast({text} AS DOUBLE), NULL)"
 
 
-def parse_location(text: Column, *, lon_first: bool = False) -> Column:
+@Formula
+def parse_location(text: str, *, lon_first: bool = False) -> str:
     """The position written as ``"lat,lon"`` (or ``"lon,lat"``), else null. Never raises."""
-    first = F.substring_index(text, ",", 1).try_cast("double")
-    second = F.substring_index(text, ",", -1).try_cast("double")
-    lat, lon = (second, first) if lon_first else (first, second)
-    return F.when(text.rlike(NUMBER_PAIR), position(lat, lon))
+    first, last = (f"try_cast(substring_index({text}, ',', {end}) AS DOUBLE)" for end in (1, -1))
+    place = position.sql(last, first) if lon_first else position.sql(first, last)
+    return f"IF({_is_number_pair(text)}, {place}, NULL)"
 
 
-def location_problem(text: Column) -> Column:
+@Formula
+def location_problem(text: str) -> str:
     """Why :func:`parse_location` refuses a text, or null if it accepts it."""
-    return (
-        F.when(text.isNull() | (F.trim(text) == ""), "missing")
-        .when(F.regexp_count(text, F.lit(",")) != 1, "field_count")
-        .when(~text.rlike(NUMBER_PAIR), "not_number")
-        .when(parse_location(text).isNull(), "out_of_range")
-    )
+    return f"""CASE
+        WHEN {text} IS NULL OR trim({text}) = '' THEN 'missing'
+        WHEN regexp_count({text}, ',') != 1 THEN 'field_count'
+        WHEN NOT {_is_number_pair(text)} THEN 'not_number'
+        WHEN {parse_location.sql(text)} IS NULL THEN 'out_of_range'
+    END"""

@@ -1,170 +1,123 @@
-"""Planar geometry, in degrees, of rings: arrays of positions whose last vertex joins the first."""
+"""Planar geometry, in degrees, of rings: arrays of positions whose last vertex joins the first.
 
-from __future__ import annotations
+Rings of exactly four corners have faster formulas in :mod:`gridmatch.functions.quads`.
+"""
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridmatch.functions.positions import Point, position
+from gridmatch.functions.formula import Formula
+from gridmatch.functions.positions import AXES, POSITION_TYPE, Point, in_range, position
+
+RING_TYPE = f"array<{POSITION_TYPE}>"
 
 # The side of a ring on which a position lies.
-INSIDE, BOUNDARY, OUTSIDE = -1.0, 0.0, 1.0
+INSIDE, BOUNDARY, OUTSIDE = -1, 0, 1
 
 BOX = ("min_lat", "max_lat", "min_lon", "max_lon")
+EDGE_FIELDS = ("lat1", "lon1", "lat2", "lon2")
 
 
-def box(ring: Column) -> dict[str, Column]:
+def box(ring: str) -> dict[str, Column]:
     """The bounding box, as the four ``BOX`` columns."""
-    lats, lons = ring["lat"], ring["lon"]
-    extremes = (F.array_min(lats), F.array_max(lats), F.array_min(lons), F.array_max(lons))
-    return dict(zip(BOX, extremes))
+    return {
+        f"{bound}_{axis}": F.expr(f"array_{bound}({ring}.{axis})")
+        for axis in AXES
+        for bound in ("min", "max")
+    }
 
 
-def _following(ring: Column) -> Column:
-    return F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
+def ends(edge: str) -> tuple[Point, Point]:
+    """Where an element of :func:`edges` starts and ends."""
+    return Point(f"{edge}.lat1", f"{edge}.lon1"), Point(f"{edge}.lat2", f"{edge}.lon2")
 
 
-def edges(ring: Column) -> Column:
-    """The edges in order, as ``array<struct<start, end>>``."""
-    return F.arrays_zip(ring.alias("start"), _following(ring).alias("end"))
+@Formula
+def if_usable(vertices: str) -> str:
+    """The ring if it lists three or more vertices, all valid; else null."""
+    all_valid = f"forall({vertices}, _vertex -> {in_range.sql(*Point.of('_vertex'))})"
+    return f"IF(size({vertices}) >= 3 AND {all_valid}, {vertices}, NULL)"
 
 
-def _corners(ring: Column) -> Column:
-    """Each ``vertex`` with the ones ``before`` and ``after`` it."""
-    preceding = F.slice(F.concat(F.slice(ring, -1, 1), ring), 1, F.size(ring))
-    return F.arrays_zip(
-        preceding.alias("before"), ring.alias("vertex"), _following(ring).alias("after")
-    )
+@Formula
+def edges(ring: str) -> str:
+    """The edges in order, as structs of the ``EDGE_FIELDS``."""
+    following = f"concat(slice({ring}, 2, size({ring})), slice({ring}, 1, 1))"
+    zipped = f"arrays_zip({ring}.lat, {ring}.lon, {following}.lat, {following}.lon)"
+    fields = ", ".join(f"{name}: double" for name in EDGE_FIELDS)
+    return f"CAST({zipped} AS array<struct<{fields}>>)"
 
 
-def without_repeats(ring: Column) -> Column:
+@Formula
+def without_repeats(ring: str) -> str:
     """The ring with equal consecutive vertices merged, a closing vertex included."""
-    return F.filter(edges(ring), lambda edge: edge["start"] != edge["end"])["start"]
+    return f"filter({ring}, (_vertex, _i) -> _vertex != {ring}[(_i + 1) % size({ring})])"
 
 
-def cross(origin: Point, a: Point, b: Point) -> Column:
+@Formula
+def cross(origin: Point, a: Point, b: Point) -> str:
     """Twice the signed area of a triangle: positive if origin, a, b run counter-clockwise."""
-    return (a.lon - origin.lon) * (b.lat - origin.lat) - (b.lon - origin.lon) * (a.lat - origin.lat)
+    lat, lon = origin
+    return f"({a.lon} - {lon}) * ({b.lat} - {lat}) - ({b.lon} - {lon}) * ({a.lat} - {lat})"
 
 
-def _edge_factor(a: Point, b: Point, p: Point) -> Column:
-    """-1 if the edge passes east of ``p``, 0 if ``p`` lies on it, else 1.
+@Formula
+def edge_factor(a: Point, b: Point, p: Point) -> str:
+    """-1 if the edge from ``a`` to ``b`` passes east of ``p``, 0 if ``p`` lies on it, else 1.
 
     The product over a ring's edges is thus the side by the even-odd rule. Reversing an edge
     gives the same factor bit for bit, so grids that share an edge never both claim a position.
     """
-    spans_latitude = (a.lat > p.lat) != (b.lat > p.lat)
-    passes = F.when(a.lon == b.lon, p.lon - a.lon).otherwise(
-        cross(p, a, b) * F.signum(a.lat - b.lat)
-    )
-    along_parallel = (b.lat == p.lat) & ((a.lon < p.lon) != (b.lon < p.lon))
-    touches = (a.lat == p.lat) & ((a.lon == p.lon) | along_parallel)
-    return F.when(spans_latitude, F.signum(passes)).when(touches, BOUNDARY).otherwise(OUTSIDE)
-
-
-def side_of_corners(corners: Sequence[Point], point: Point) -> Column:
-    """``INSIDE``, ``BOUNDARY`` or ``OUTSIDE``, unrolled so that Spark compiles it into a join."""
-    following = [*corners[1:], corners[0]]
-    return reduce(operator.mul, (_edge_factor(a, b, point) for a, b in zip(corners, following)))
-
-
-def side(ring: Column, point: Point) -> Column:
-    """``INSIDE``, ``BOUNDARY`` or ``OUTSIDE`` for a ring of any length."""
-    factors = F.zip_with(
-        ring, _following(ring), lambda a, b: _edge_factor(Point.of(a), Point.of(b), point)
-    )
-    product = F.aggregate(factors, F.lit(OUTSIDE), lambda so_far, factor: so_far * factor)
-    return F.when(point.lat.isNotNull(), product)
-
-
-def signed_area(ring: Column) -> Column:
+    return f"""CASE
+        WHEN ({a.lat} > {p.lat}) != ({b.lat} > {p.lat}) THEN signum(IF(
+            {a.lon} = {b.lon}, {p.lon} - {a.lon}, {cross.sql(p, a, b)} * signum({a.lat} - {b.lat})))
+        WHEN {a.lat} = {p.lat} AND (
+            {a.lon} = {p.lon} OR {b.lat} = {p.lat} AND ({a.lon} < {p.lon}) != ({b.lon} < {p.lon}))
+        THEN {BOUNDARY}
+        ELSE {OUTSIDE}
+    END"""
+
+
+@Formula
+def contains(ring: str, place: str) -> str:
+    """Whether a position is strictly inside the ring by the even-odd rule."""
+    factor = edge_factor.sql(*ends("_edge"), Point.of(place))
+    side = f"aggregate({edges.sql(ring)}, 1D, (_side, _edge) -> _side * {factor})"
+    return f"IF({place} IS NULL, NULL, {side} = {INSIDE})"
+
+
+@Formula
+def signed_area(ring: str) -> str:
     """The area in square degrees, positive for a counter-clockwise ring."""
-    first = Point.of(F.get(ring, 0))
-    triangles = F.zip_with(
-        ring, _following(ring), lambda a, b: cross(first, Point.of(a), Point.of(b))
-    )
-    return F.aggregate(triangles, F.lit(0.0), lambda total, triangle: total + triangle) / 2
-
-
-def centroid(ring: Column) -> Column:
-    """The centroid weighted by signed area; null if that area is zero or it is out of range.
-
-    Sums are taken relative to the first vertex, which keeps them accurate for a small ring far
-    from (0, 0).
-    """
-    first = Point.of(F.get(ring, 0))
-
-    def sums(weight: Column, lat: Column, lon: Column) -> Column:
-        return F.struct(weight.alias("weight"), lat.alias("lat"), lon.alias("lon"))
-
-    def add_triangle(total: Column, edge: Column) -> Column:
-        a, b = Point.of(edge["start"]), Point.of(edge["end"])
-        weight = cross(first, a, b)
-        return sums(
-            total["weight"] + weight,
-            total["lat"] + weight * ((a.lat - first.lat) + (b.lat - first.lat)),
-            total["lon"] + weight * ((a.lon - first.lon) + (b.lon - first.lon)),
-        )
-
-    def finish(total: Column) -> Column:
-        divisor = total["weight"] * 3
-        return position(
-            first.lat + F.try_divide(total["lat"], divisor),
-            first.lon + F.try_divide(total["lon"], divisor),
-        )
-
-    zero = F.lit(0.0)
-    return F.aggregate(edges(ring), sums(zero, zero, zero), add_triangle, finish)
-
-
-def middle(ring: Column) -> Column:
-    """The mean of the vertices. Unlike the centroid it exists for every usable ring."""
-
-    def mean(axis: str) -> Column:
-        total = F.aggregate(ring[axis], F.lit(0.0), lambda so_far, value: so_far + value)
-        return total / F.size(ring)
-
-    return position(mean("lat"), mean("lon"))
-
-
-def trim(ring: Column, axis: str, low: Column, high: Column) -> Column:
-    """A shorter ring that encloses the same ground between ``low`` and ``high`` on one axis.
-
-    Of each run of vertices beyond the same bound only the first and last are kept.
-    """
-
-    def matters(corner: Column) -> Column:
-        three = [corner[name][axis] for name in ("before", "vertex", "after")]
-        return (F.greatest(*three) >= low) & (F.least(*three) <= high)
-
-    return F.filter(_corners(ring), matters)["vertex"]
-
-
-def turns(ring: Column) -> Column:
-    """For each vertex 1 if the ring turns left there, -1 if right, 0 if it does not turn."""
-
-    def turn(corner: Column) -> Column:
-        return F.signum(cross(*(Point.of(corner[name]) for name in ("vertex", "after", "before"))))
-
-    return F.transform(_corners(ring), turn)
+    triangle = cross.sql(Point.of(f"{ring}[0]"), *ends("_edge"))
+    return f"aggregate({edges.sql(ring)}, 0D, (_sum, _edge) -> _sum + {triangle}) / 2"
 
 
-def quad_shape(corner_turns: Column) -> Column:
-    """Classify a ring of four corners from its :func:`turns`.
+def moments(origin: Point, a: Point, b: Point) -> list[str]:
+    """What a triangle adds to the three sums of :func:`centroid_of_moments`.
 
-    Turning one way only makes it convex (a triangle too), three turns against one concave. Any
-    other mix of directions means that it crosses or touches itself.
+    They are relative to ``origin``, which keeps them accurate for a small ring far from (0, 0).
     """
-    left = F.size(F.filter(corner_turns, lambda turn: turn > 0))
-    right = F.size(F.filter(corner_turns, lambda turn: turn < 0))
-    return (
-        F.when(corner_turns.isNull(), "unusable")
-        .when(left + right == 0, "flat")
-        .when(left * right == 0, "convex")
-        .when(left * right == 3, "concave")
-        .otherwise("crossed")
-    )
+    weight = cross.sql(origin, a, b)
+    return [weight, *(f"{weight} * (({u} - {o}) + ({v} - {o}))" for o, u, v in zip(origin, a, b))]
+
+
+@Formula
+def centroid_of_moments(origin: Point, weight: str, lat: str, lon: str) -> str:
+    """The centroid of the triangles whose :func:`moments` have these sums."""
+    offsets = (f"try_divide({moment}, 3 * {weight})" for moment in (lat, lon))
+    return position.sql(*(f"{start} + {offset}" for start, offset in zip(origin, offsets)))
+
+
+@Formula
+def centroid(ring: str) -> str:
+    """The centroid weighted by signed area; null if that area is zero or it is out of range."""
+    origin, sums = Point.of(f"get({ring}, 0)"), [f"_sums[{i}]" for i in range(3)]
+    added = map(" + ".join, zip(sums, moments(origin, *ends("_edge"))))
+    return f"""aggregate(
+        {edges.sql(ring)},
+        array(0D, 0D, 0D),
+        (_sums, _edge) -> array({", ".join(added)}),
+        _sums -> {centroid_of_moments.sql(origin, *sums)})"""

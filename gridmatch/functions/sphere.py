@@ -4,30 +4,25 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from gridmatch.functions.formula import Formula
 
 # The mean radius of the Earth.
 EARTH_RADIUS_M = 6371008.8
 
 
-def distance_m(a: Column, b: Column) -> Column:
+@Formula
+def distance_m(a: str, b: str) -> str:
     """Great-circle metres between two positions, by the haversine formula."""
+    lat, lon = (f"pow(sin(radians({b}.{axis} - {a}.{axis}) / 2), 2)" for axis in ("lat", "lon"))
+    haversine = f"{lat} + cos(radians({a}.lat)) * cos(radians({b}.lat)) * {lon}"
+    return f"nanvl(asin(sqrt({haversine})), pi() / 2) * {2 * EARTH_RADIUS_M}D"
 
-    def haversine(degrees: Column) -> Column:
-        return F.pow(F.sin(F.radians(degrees) / 2), 2)
 
-    narrowing = F.cos(F.radians(a["lat"])) * F.cos(F.radians(b["lat"]))
-    total = haversine(b["lat"] - a["lat"]) + narrowing * haversine(b["lon"] - a["lon"])
-    half_angle = F.nanvl(F.asin(F.sqrt(total)), F.lit(math.pi / 2))
-    return half_angle * (2 * EARTH_RADIUS_M)
-
-
-def cartesian(position: Column) -> tuple[Column, Column, Column]:
+def cartesian(position: str) -> tuple[str, str, str]:
     """Metres from the Earth's centre along three axes; they have no seam at the poles or ±180."""
-    lat, lon = F.radians(position["lat"]), F.radians(position["lon"])
-    parallel = F.cos(lat) * EARTH_RADIUS_M
-    return parallel * F.cos(lon), parallel * F.sin(lon), F.sin(lat) * EARTH_RADIUS_M
+    lat, lon = f"radians({position}.lat)", f"radians({position}.lon)"
+    parallel = f"{EARTH_RADIUS_M}D * cos({lat})"
+    return f"{parallel} * cos({lon})", f"{parallel} * sin({lon})", f"{EARTH_RADIUS_M}D * sin({lat})"
 
 
 def chord_m(arc_m: float) -> float:

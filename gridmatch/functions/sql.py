@@ -1,27 +1,89 @@
-"""The spatial functions for SQL text. Spark inlines their bodies, so no Python runs per row."""
+"""The spatial functions for SQL text. Spark inlines their bodies, so no Python runs per row.
+
+A point is ``struct<lat, lon>`` and a polygon is the closed array of its vertices. Every function
+gives null for null or invalid input.
+"""
 
 from __future__ import annotations
 
-from importlib import resources
-from string import Template
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from gridmatch.functions import geohash, positions, wkt
+from gridmatch.functions import geohash, positions, rings, wkt
+from gridmatch.functions.positions import POSITION_TYPE
+from gridmatch.functions.rings import RING_TYPE
+
+
+class _Function(NamedTuple):
+    signature: str
+    returns: str
+    comment: str
+    body: str
+
+
+_FUNCTIONS = (
+    _Function(
+        "st_makePoint(x double, y double)",
+        POSITION_TYPE,
+        "The point at longitude x and latitude y",
+        positions.position.sql("y", "x"),
+    ),
+    _Function(
+        "st_pointFromLocation(text string)",
+        POSITION_TYPE,
+        'The point written as "lat,lon"',
+        positions.parse_location.sql("text"),
+    ),
+    _Function(
+        f"st_makePolygon(points {RING_TYPE})",
+        RING_TYPE,
+        "The polygon through three or more valid points, closed if it is not yet",
+        f"""concat(
+            {rings.if_usable.sql("points")},
+            slice(points, 1, int(get(points, 0) != get(points, size(points) - 1))))""",
+    ),
+    _Function(
+        f"st_contains(polygon {RING_TYPE}, point {POSITION_TYPE})",
+        "boolean",
+        "Whether the point is strictly inside the polygon by the even-odd rule",
+        rings.contains.sql("polygon", "point"),
+    ),
+    _Function(
+        f"st_centroid(polygon {RING_TYPE})",
+        POSITION_TYPE,
+        "The planar centroid weighted by signed area, unless that is zero or it is out of range",
+        rings.centroid.sql("polygon"),
+    ),
+    _Function(
+        f"st_geoHash(point {POSITION_TYPE}, chars int)",
+        "string",
+        "The geohash of a point, 1 to 12 characters long",
+        f"""IF(
+            {positions.in_range.sql("point.lat", "point.lon")}
+                AND chars BETWEEN 1 AND {geohash.MAX_PRECISION},
+            {geohash.encode.sql("point", "chars")},
+            NULL)""",
+    ),
+    _Function(
+        f"st_asText(point {POSITION_TYPE})",
+        "string",
+        "A point as well-known text",
+        wkt.point_text.sql("point"),
+    ),
+    _Function(
+        f"st_polygonAsText(polygon {RING_TYPE})",
+        "string",
+        "A polygon as well-known text",
+        wkt.polygon_text.sql("polygon"),
+    ),
+)
 
 
 def register_spatial_functions(spark: SparkSession) -> None:
-    """Make the functions of ``spatial_functions.sql`` callable from any SQL in the session.
-
-    They are ``st_makePoint``, ``st_pointFromLocation``, ``st_makePolygon``, ``st_contains``,
-    ``st_centroid``, ``st_geoHash``, ``st_asText`` and ``st_polygonAsText``, with three helpers.
-    """
-    script = Template(resources.files(__package__).joinpath("spatial_functions.sql").read_text())
-    statements = script.substitute(
-        NUMBER_PAIR=positions.NUMBER_PAIR,
-        NUMBER_FORMAT=wkt.NUMBER_FORMAT,
-        ALPHABET=geohash.ALPHABET,
-        BASE32_DIGITS=geohash.BASE32_DIGITS,
-    )
-    for statement in statements.split(";\n")[:-1]:
-        spark.sql(statement)
+    """Make the ``st_`` functions callable from any SQL in the session."""
+    for function in _FUNCTIONS:
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {function.signature}"
+            f" RETURNS {function.returns} COMMENT '{function.comment}' RETURN {function.body}"
+        )

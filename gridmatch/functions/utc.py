@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from gridmatch.functions.formula import Formula
 
 
 def micros(span: timedelta) -> int:
@@ -13,26 +12,30 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def midnight(day: str) -> Column:
-    """The instant at which a UTC day such as ``"2025-01-01"`` begins."""
-    return F.lit(f"{day}T00:00:00Z").cast("timestamp")
+def _floor_micros(time: str, span: timedelta) -> str:
+    return f"(unix_micros({time}) - pmod(unix_micros({time}), {micros(span)}))"
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    """Microseconds from ``start`` to ``end``."""
-    return F.unix_micros(end) - F.unix_micros(start)
+@Formula
+def midnight(day: date) -> str:
+    """The instant at which a UTC day begins."""
+    return f"TIMESTAMP_LTZ '{day.isoformat()} 00:00:00Z'"
 
 
-def _floor_micros(time: Column, span: timedelta) -> Column:
-    return F.unix_micros(time) - F.pmod(F.unix_micros(time), F.lit(micros(span)))
+@Formula
+def micros_between(start: str, end: str) -> str:
+    """Microseconds from ``start`` to ``end``."""
+    return f"unix_micros({end}) - unix_micros({start})"
 
 
-def hour_start(time: Column) -> Column:
+@Formula
+def hour_start(time: str) -> str:
     """The start of the UTC hour in which an instant lies."""
-    return F.timestamp_micros(_floor_micros(time, timedelta(hours=1)))
+    return f"timestamp_micros({_floor_micros(time, timedelta(hours=1))})"
 
 
-def date_of(time: Column) -> Column:
+@Formula
+def date_of(time: str) -> str:
     """The UTC date of an instant."""
     day = timedelta(days=1)
-    return F.date_from_unix_date((_floor_micros(time, day) / micros(day)).cast("int"))
+    return f"date_from_unix_date(int({_floor_micros(time, day)} DIV {micros(day)}))"

@@ -2,42 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from gridmatch.functions.formula import Formula
 
 _PLACES = 16
-NUMBER_FORMAT = "0." + "#" * _PLACES
 
 
-def plain(number: Column) -> Column:
-    """The shortest decimal text of a double: at most 16 places, no exponent or trailing zeros."""
-    text = F.call_function("format_number", number, F.lit(NUMBER_FORMAT))
-    return F.when(F.abs(number) <= 0.5 * 10**-_PLACES, "0").otherwise(text)
+@Formula
+def plain(degrees: str) -> str:
+    """A coordinate's shortest decimal text: at most 16 places, no exponent or trailing zeros.
 
+    Only a number below 1 can need rounding or print with an exponent. The others take the cast,
+    which is several times faster than a number format.
+    """
+    return f"""CASE
+        WHEN abs({degrees} - int({degrees})) <= 5e-{_PLACES + 1} THEN string(int({degrees}))
+        WHEN abs({degrees}) > 1 THEN string({degrees})
+        ELSE format_number({degrees}, '0.{"#" * _PLACES}')
+    END"""
 
-def _coordinates(position: Column) -> Column:
-    return F.concat(plain(position["lon"]), F.lit(" "), plain(position["lat"]))
 
+def _coordinates(position: str) -> str:
+    return f"concat({plain.sql(f'{position}.lon')}, ' ', {plain.sql(f'{position}.lat')})"
+
+
+def _path(vertices: str) -> str:
+    return f"array_join(transform({vertices}, _vertex -> {_coordinates('_vertex')}), ', ')"
 
-def point_text(position: Column) -> Column:
-    """``POINT (lon lat)``."""
-    return F.concat(F.lit("POINT ("), _coordinates(position), F.lit(")"))
 
+@Formula
+def closed(ring: str) -> str:
+    """A ring's vertices followed by the first of them."""
+    return f"concat({ring}, slice({ring}, 1, 1))"
 
-def _closed(ring: Column) -> Column:
-    return F.array_join(F.transform(F.concat(ring, F.slice(ring, 1, 1)), _coordinates), ", ")
+
+@Formula
+def point_text(position: str) -> str:
+    """``POINT (lon lat)``."""
+    return f"concat('POINT (', {_coordinates(position)}, ')')"
 
 
-def polygon_text(ring: Column) -> Column:
-    """``POLYGON ((lon lat, ...))`` through a ring's vertices and back to the first of them."""
-    return F.concat(F.lit("POLYGON (("), _closed(ring), F.lit("))"))
+@Formula
+def polygon_text(closed_ring: str) -> str:
+    """``POLYGON ((lon lat, ...))`` through the vertices of a :func:`closed` ring."""
+    return f"concat('POLYGON ((', {_path(closed_ring)}, '))')"
 
 
-def multipolygon_text(ring: Column) -> Column:
+@Formula
+def multipolygon_text(closed_ring: str) -> str:
     """The same polygon as a ``MULTIPOLYGON`` of one part."""
-    return F.concat(F.lit("MULTIPOLYGON ((("), _closed(ring), F.lit(")))"))
+    return f"concat('MULTIPOLYGON (((', {_path(closed_ring)}, ')))')"
 
 
-def location_text(position: Column) -> Column:
+@Formula
+def location_text(position: str) -> str:
     """``lat,lon``, the form in which tables hold locations as text."""
-    return F.concat(plain(position["lat"]), F.lit(","), plain(position["lon"]))
+    return f"concat({plain.sql(f'{position}.lat')}, ',', {plain.sql(f'{position}.lon')})"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.operators.lookup import row_bytes
@@ -27,6 +27,9 @@ _MIN_EXTRA_WORK = 2**14
 _MAX_SCALES_ABOVE = 6
 # What a cell key and its slot in a hash table add to each entry.
 _ENTRY_OVERHEAD_BYTES = 32
+# More than the columns of the finest tier. With a power of two, Spark's hash of a bigint would
+# fold row and column onto each other, and a city's cells would share a few hundred hash values.
+_ROW_STRIDE = 2_654_435_761
 
 
 @dataclass(frozen=True)
@@ -40,30 +43,34 @@ class Tier:
     def size(self) -> float:
         return 2.0**self.scale
 
-    def step(self, degrees: Column | str) -> Column:
-        """The row of a latitude or the column of a longitude."""
-        return F.floor((F.col(degrees) if isinstance(degrees, str) else degrees) * (1 / self.size))
+    def step(self, degrees: str) -> str:
+        """SQL for the row of a latitude or the column of a longitude."""
+        return f"floor({degrees} * {1 / self.size}D)"
 
-    def cell(self, lat: Column, lon: Column) -> Column:
-        """The key of the cell that holds a position."""
-        return cell_key(self.step(lat), self.step(lon))
+    def cell(self, lat: str, lon: str) -> str:
+        """SQL for the key of the cell that holds a position."""
+        return _cell_key(self.step(lat), self.step(lon))
 
-    def steps(self, axis: str) -> Column:
-        """One output row for each cell row (``"lat"``) or column (``"lon"``) of a shape's box."""
-        return F.explode(F.sequence(self.step(f"min_{axis}"), self.step(f"max_{axis}")))
+    def by_row(self, shapes: DataFrame) -> DataFrame:
+        """Each shape once for every ``_row`` of cells that its box touches."""
+        return shapes.selectExpr("*", f"{self._each_step('lat')} AS _row")
+
+    def by_cell(self, rows: DataFrame) -> DataFrame:
+        """Each result of :meth:`by_row` once for every ``_column``, with the key of the ``_cell``."""
+        columns = rows.selectExpr("*", f"{self._each_step('lon')} AS _column")
+        return columns.selectExpr("*", f"{_cell_key('_row', '_column')} AS _cell")
 
     def cover(self, shapes: DataFrame) -> DataFrame:
         """Each shape once for every ``_cell`` that its box touches."""
-        return (
-            shapes.withColumn("_row", self.steps("lat"))
-            .withColumn("_column", self.steps("lon"))
-            .select(*shapes.columns, cell_key(F.col("_row"), F.col("_column")).alias("_cell"))
-        )
+        return self.by_cell(self.by_row(shapes)).drop("_row", "_column")
 
+    def _each_step(self, axis: str) -> str:
+        return f"explode(sequence({self.step(f'min_{axis}')}, {self.step(f'max_{axis}')}))"
 
-def cell_key(row: Column, column: Column) -> Column:
-    """Row and column in one bigint, the kind of key that Spark hashes fastest."""
-    return F.shiftleft(row, 32) + column
+
+def _cell_key(row: str, column: str) -> str:
+    """Row and column in one bigint, the kind of key that Spark joins on fastest."""
+    return f"({row} * {_ROW_STRIDE} + {column})"
 
 
 def plan_tiers(shapes_per_scale: Counter[int]) -> list[Tier]:
@@ -88,19 +95,15 @@ class SizedShapes:
     """Shapes with their box columns, computed once and tallied by scale (30 scales at most)."""
 
     def __init__(self, shapes: DataFrame):
-        extent = F.greatest(
-            F.col("max_lat") - F.col("min_lat"),
-            F.col("max_lon") - F.col("min_lon"),
-            F.lit(2.0**_FINEST_SCALE),
-        )
-        self._rows = materialize(shapes.withColumn("_scale", F.ceil(F.log2(extent))))
-        entry_bytes = F.sum(row_bytes(shapes) + _ENTRY_OVERHEAD_BYTES)
+        extent = f"greatest(max_lat - min_lat, max_lon - min_lon, {2.0**_FINEST_SCALE}D)"
+        self._rows = materialize(shapes.selectExpr("*", f"ceil(log2({extent})) AS _scale"))
+        entry_bytes = F.expr(f"sum({row_bytes(shapes)} + {_ENTRY_OVERHEAD_BYTES}) AS bytes")
         tally = self._rows.groupBy("_scale").agg(F.count("*"), entry_bytes).collect()
         self.counts = Counter({scale: count for scale, count, _ in tally})
         self._bytes = {scale: size for scale, _, size in tally}
 
     def of_scales(self, scales: tuple[int, ...]) -> DataFrame:
-        return self._rows.where(F.col("_scale").isin(*scales)).drop("_scale")
+        return self._rows.where(f"_scale IN ({', '.join(map(str, scales))})").drop("_scale")
 
     def max_cover_bytes(self, scales: tuple[int, ...], tier: Tier) -> int:
         """An upper bound of the size of ``tier.cover(self.of_scales(scales))``."""

@@ -7,131 +7,100 @@ remaining condition. While the index can be broadcast the points are never shuff
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from functools import cache
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmatch.functions import rings
+from gridmatch.functions import quads, rings
 from gridmatch.functions.positions import Point
-from gridmatch.operators.cells import SizedShapes, Tier, cell_key, plan_tiers
-from gridmatch.operators.frames import union_all, with_computed
+from gridmatch.operators.cells import SizedShapes, Tier, plan_tiers
+from gridmatch.operators.frames import fence, quoted, spread, union_all
 from gridmatch.operators.lookup import Lookup
 
-_CORNER_COLUMNS = [(f"_lat{i}", f"_lon{i}") for i in range(4)]
+_PROBE = Point("_lat", "_lon")
+_PROBE_COLUMNS = ("_cell", "_salt", *_PROBE)
+_IN_BOX = "_lat >= min_lat AND _lat <= max_lat AND _lon >= min_lon AND _lon <= max_lon"
+_GRID_SIDE = quads.side.sql(_PROBE)
 
 
 def _probing(points: DataFrame, tier: Tier) -> DataFrame:
-    """Points with their cell, which is null without a position, and with plain coordinates.
-
-    Coordinates that cannot be null spare the generated join code a check at every operation.
-    """
-    lat, lon = F.col("position.lat"), F.col("position.lon")
-    return points.withColumns(
-        {"_cell": tier.cell(lat, lon), "_lat": F.zeroifnull(lat), "_lon": F.zeroifnull(lon)}
+    """Points with their cell, which is null without a position, and with plain coordinates."""
+    return points.selectExpr(
+        "*",
+        f"{tier.cell(*Point.of('position'))} AS _cell",
+        "coalesce(position.lat, 0D) AS _lat",
+        "coalesce(position.lon, 0D) AS _lon",
     )
 
 
-def _probe() -> Point:
-    return Point(F.col("_lat"), F.col("_lon"))
+def _with_corners(grids: DataFrame) -> DataFrame:
+    return grids.where("ring IS NOT NULL").selectExpr("* EXCEPT (ring)", *quads.corners("ring"))
 
 
-@cache
-def _in_box() -> Column:
-    min_lat, max_lat, min_lon, max_lon = map(F.col, rings.BOX)
-    return _probe().lat.between(min_lat, max_lat) & _probe().lon.between(min_lon, max_lon)
+def _grid_tiers(corners: DataFrame) -> list[tuple[Tier, Lookup]]:
+    sized = SizedShapes(corners.selectExpr("*", *quads.box()))
 
+    def entries(tier: Tier) -> Lookup:
+        covered = tier.cover(sized.of_scales(tier.members))
+        return Lookup(covered, sized.max_cover_bytes(tier.members, tier))
 
-@cache
-def _grid_side() -> Column:
-    corners = [Point(F.col(lat), F.col(lon)) for lat, lon in _CORNER_COLUMNS]
-    return rings.side_of_corners(corners, _probe())
+    return [(tier, entries(tier)) for tier in plan_tiers(sized.counts)]
 
 
-@cache
-def _grid_geometry() -> dict[str, Column]:
-    """A grid's ring as twelve plain numbers: its corners and its box."""
-    corners = {
-        name: F.zeroifnull(F.get("ring", i)[axis])
-        for i, names in enumerate(_CORNER_COLUMNS)
-        for name, axis in zip(names, ("lat", "lon"))
-    }
-    return corners | rings.box(F.col("ring"))
+class _Meeting:
+    """Points lined up with one tier's grids, for any number of joins on one partitioning."""
 
+    def __init__(self, points: DataFrame, tier: Tier, entries: Lookup):
+        self.points, grids, keys = entries.line_up(_probing(points, tier), ["_cell"])
+        self._grids = grids.alias("grid")
+        self._same_cell = " AND ".join(f"point.{key} = grid.{key}" for key in keys)
+        self._is_broadcast = entries.is_small
 
-def _index_by_cell(
-    shapes: DataFrame, cover: Callable[[Tier, DataFrame], DataFrame] = Tier.cover
-) -> list[tuple[Tier, Lookup]]:
-    sized = SizedShapes(shapes)
-    index = []
-    for tier in plan_tiers(sized.counts):
-        entries = cover(tier, sized.of_scales(tier.members))
-        index.append((tier, Lookup(entries, sized.max_cover_bytes(tier.members, tier))))
-    return index
+    def join(self, how: str, side: int, condition: str = "true", *taken: str) -> None:
+        """Join the points to the grids on whose ``side`` they lie, adding the ``taken`` columns."""
+        on = F.expr(f"{self._same_cell} AND {_IN_BOX} AND {condition} AND {_GRID_SIDE} = {side}")
+        joined = self.points.alias("point").join(self._grids, on, how).selectExpr("point.*", *taken)
+        # Spark compiles consecutive broadcast joins into one method, and two of these would make
+        # it too long for the JVM to optimise.
+        self.points = fence(joined, "_lat") if self._is_broadcast else joined
 
+    def result(self) -> DataFrame:
+        return self.points.drop(*_PROBE_COLUMNS)
 
-class _PairIndex(ABC):
-    """Finds every shape at a point. The shapes' columns other than ``ring`` come along."""
 
-    def __init__(self, shapes: DataFrame):
-        self._columns = [name for name in shapes.columns if name != "ring"]
-        self._tiers = self._build(shapes.where(F.col("ring").isNotNull()))
+class GridIndex:
+    """Finds every grid at a point.
 
-    @abstractmethod
-    def _build(self, shapes: DataFrame) -> list[tuple[Tier, Lookup]]:
-        """The index entries of each tier."""
+    :param grids: a ``ring`` of four corners, and the columns that are to come along.
+    """
 
-    @abstractmethod
-    def _side(self) -> Column:
-        """The side of an entry's shape on which the probing point lies."""
+    def __init__(self, grids: DataFrame):
+        self._tiers = _grid_tiers(_with_corners(grids))
 
     def sides(self, points: DataFrame) -> DataFrame:
-        """One row per point and shape whose box holds it, with the ``side`` on which it lies."""
+        """One row per point and grid whose box holds it, with the ``side`` on which it lies."""
         pairs = union_all(
             entries.join(_probing(points, tier), ["_cell"]) for tier, entries in self._tiers
         )
-        side = self._side().alias("side")
-        return pairs.where(_in_box()).select(*points.columns, *self._columns, side)
+        judged = pairs.where(_IN_BOX).selectExpr("*", f"{_GRID_SIDE} AS side")
+        return judged.drop(*_PROBE_COLUMNS, *quads.CORNER_COLUMNS, *rings.BOX)
 
     def containing(self, points: DataFrame) -> DataFrame:
-        """One row per point and shape that strictly contains it."""
-        return self.sides(points).where(F.col("side") == rings.INSIDE).drop("side")
-
-
-class GridIndex(_PairIndex):
-    """All grids at a point, for rings of four corners."""
-
-    def _build(self, shapes: DataFrame) -> list[tuple[Tier, Lookup]]:
-        return _index_by_cell(shapes.withColumns(_grid_geometry()).drop("ring"))
-
-    def _side(self) -> Column:
-        return _grid_side()
-
-
-class ZoneIndex(_PairIndex):
-    """All zones at a point, for rings of any length.
-
-    Each cell keeps only the vertices that matter inside it, so a point is tested against a
-    handful of edges even where a zone has thousands.
-    """
-
-    def _build(self, shapes: DataFrame) -> list[tuple[Tier, Lookup]]:
-        return _index_by_cell(shapes.withColumns(rings.box(F.col("ring"))), self._cover)
-
-    @staticmethod
-    def _cover(tier: Tier, shapes: DataFrame) -> DataFrame:
-        entries = shapes
-        for axis, step in (("lat", "_row"), ("lon", "_column")):
-            low = F.col(step) * tier.size
-            trimmed = rings.trim(F.col("ring"), axis, low, low + tier.size)
-            entries = entries.withColumn(step, tier.steps(axis)).withColumn("ring", trimmed)
-        cell = cell_key(F.col("_row"), F.col("_column"))
-        return entries.select(*shapes.columns, cell.alias("_cell"))
-
-    def _side(self) -> Column:
-        return rings.side(F.col("ring"), _probe())
+        """One row per point and grid that strictly contains it."""
+        return self.sides(points).where(f"side = {rings.INSIDE}").drop("side")
+
+    def misses(self, points: DataFrame) -> DataFrame:
+        """Each distinct point that no grid contains, and whether it is ``on_boundary`` of one."""
+        rows = points.withColumn("on_boundary", F.lit(False))
+        for tier, entries in self._tiers:
+            meeting = _Meeting(rows, tier, entries)
+            meeting.join("anti", rings.INSIDE)
+            meeting.join("left", rings.BOUNDARY, "true", "min_lat IS NOT NULL AS _touches")
+            touches = F.expr("on_boundary OR _touches")
+            rows = meeting.result().withColumn("on_boundary", touches).drop("_touches")
+        on_any = F.bool_or("on_boundary").alias("on_boundary")
+        return rows.groupBy(*quoted(points.columns)).agg(on_any)
 
 
 class HomeIndex:
@@ -144,57 +113,68 @@ class HomeIndex:
     """
 
     def __init__(self, grids: DataFrame, carry: Sequence[str] = (), traits: Sequence[str] = ()):
-        self._traits = traits
-        geometry = _grid_geometry()
-        # Of grids that are alike in ring and traits only the smallest code can be a home.
-        candidates = (
-            grids.where(F.col("ring").isNotNull())
-            .withColumns(geometry)
-            .groupBy(*geometry, *traits)
-            .agg(F.min(F.struct("grid_code", *carry)).alias("_grid"))
-        )
-        self._tiers = _index_by_cell(candidates)
+        # Of grids that are alike in ring and traits only the smallest code can be a home, so a
+        # pile of copies costs a point one test.
+        first = F.expr(f"min(struct({', '.join(['grid_code', *carry])})) AS _grid")
+        alike = _with_corners(grids).groupBy(*quads.CORNER_COLUMNS, *traits)
+        self._tiers = _grid_tiers(alike.agg(first))
 
-    def assign(self, points: DataFrame, is_open: Callable[..., Column] | None = None) -> DataFrame:
+    def assign(self, points: DataFrame, is_open: str = "true") -> DataFrame:
         """Every row of ``points`` exactly once, with its home's columns, null if it has none.
 
-        :param is_open: takes a grid's trait columns and tells whether the point may have it.
+        Each point is joined to the grids that contain it, and an anti-join on the same key drops
+        the hits that a smaller code beats. Unlike a minimum per point, this needs no point id and
+        no shuffle by it.
+
+        :param is_open: a SQL condition on the point's columns and the grid's traits.
         """
         rows, homes = points, [f"_home{i}" for i in range(len(self._tiers))]
-        for name, (tier, entries) in zip(homes, self._tiers):
-            rows = self._with_home(rows, name, tier, entries, is_open)
-        home = F.least(*homes) if len(homes) > 1 else F.col(homes[0])
-        return rows.withColumn("_home", home).select(*points.columns, "_home.*")
-
-    def _with_home(
-        self,
-        points: DataFrame,
-        name: str,
-        tier: Tier,
-        entries: Lookup,
-        is_open: Callable[..., Column] | None,
-    ) -> DataFrame:
-        """Join each point to its grids, then drop the hits that a rival of smaller code beats.
-
-        Both joins use the cell as their key. Unlike a minimum per point, this needs no point id
-        and no shuffle by it.
-        """
-        probes, grids, keys = entries.line_up(_probing(points, tier), ["_cell"])
-
-        def holds_point(condition: Column) -> Column:
-            for key in keys:
-                condition &= F.col(f"point.{key}") == F.col(f"grid.{key}")
-            if is_open is not None:
-                condition &= is_open(*(F.col(f"grid.{trait}") for trait in self._traits))
-            return _in_box() & condition & (_grid_side() == rings.INSIDE)
-
-        def fenced(rows: DataFrame) -> DataFrame:
-            # Spark compiles consecutive broadcast joins into one method, and two of these would
-            # make it too long for the JVM to optimise. A generator starts a new method.
-            return with_computed(rows, **{name: F.col(name)}) if entries.is_small else rows
-
-        grids = grids.alias("grid")
-        hits = probes.alias("point").join(grids, holds_point(F.col("_grid").isNotNull()), "left")
-        hits = fenced(hits.select("point.*", F.col("_grid").alias(name)))
-        homes = hits.alias("point").join(grids, holds_point(F.col("_grid") < F.col(name)), "anti")
-        return fenced(homes.select(*points.columns, name))
+        for home, (tier, entries) in zip(homes, self._tiers):
+            meeting = _Meeting(rows, tier, entries)
+            meeting.join("left", rings.INSIDE, f"({is_open})", f"_grid AS {home}")
+            meeting.join("anti", rings.INSIDE, f"_grid < {home} AND ({is_open})")
+            rows = meeting.result()
+        best = rows.selectExpr("*", f"least({', '.join(homes)}, NULL) AS _home")
+        return best.selectExpr(*quoted(points.columns), "_home.*")
+
+
+class ZoneIndex:
+    """Finds every zone at a point, for rings of any length.
+
+    A cell keeps only those edges of a zone that a ray from the cell to the east can meet. The
+    point is inside if its ray meets an odd number of them, which an aggregation counts.
+
+    :param zones: ``zone_id`` and ``ring``.
+    """
+
+    def __init__(self, zones: DataFrame):
+        usable = zones.select("zone_id", "ring").where("ring IS NOT NULL")
+        sized = SizedShapes(usable.withColumns(rings.box("ring")))
+        self._tiers = [
+            (tier, Lookup.measured(self._entries(tier, spread(sized.of_scales(tier.members)))))
+            for tier in plan_tiers(sized.counts)
+        ]
+
+    @staticmethod
+    def _entries(tier: Tier, zones: DataFrame) -> DataFrame:
+        def keeping(entries: DataFrame, condition: str) -> DataFrame:
+            return entries.withColumn("_edges", F.expr(f"filter(_edges, e -> {condition})"))
+
+        south, north = (tier.step(f"{end}(e.lat1, e.lat2)") for end in ("least", "greatest"))
+        east = tier.step("greatest(e.lon1, e.lon2)")
+        outlines = zones.withColumn("_edges", rings.edges("ring")).drop("ring")
+        rows = keeping(tier.by_row(outlines), f"{south} <= _row AND {north} >= _row")
+        cells = keeping(tier.by_cell(rows), f"{east} >= _column").drop("_row", "_column")
+        return fence(cells, "_edges").where("size(_edges) > 0")
+
+    def containing(self, points: DataFrame) -> DataFrame:
+        """One row per point and ``zone_id`` that strictly contains it. Points must be distinct."""
+        pairs = union_all(
+            entries.join(_probing(points, tier), ["_cell"]) for tier, entries in self._tiers
+        )
+        edges = pairs.where(_IN_BOX).selectExpr("* EXCEPT (_edges)", "explode(_edges) AS _edge")
+        factor = rings.edge_factor(*rings.ends("_edge"), _PROBE)
+        met = edges.withColumn("_factor", factor).where(f"_factor != {rings.OUTSIDE}")
+        side = F.product("_factor").alias("_side")
+        sides = met.groupBy(*quoted(points.columns), "zone_id").agg(side)
+        return sides.where(f"_side = {rings.INSIDE}").drop("_side")

@@ -5,19 +5,40 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names as SQL takes them, whatever characters they hold."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]
+
+
+def fence(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with these columns passed through a generator and moved to the end.
+
+    Spark pushes no filter on such a column any further down, and compiles what follows the
+    generator into a method of its own.
+    """
+    names = ", ".join(quoted(columns))
+    return rows.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """``withColumns`` for costly expressions, which are then evaluated exactly once per row.
 
-    Spark copies a column's expression into every filter and join check that it pushes down. It
-    does not push them below a generator, so the values are passed through one.
+    Spark would otherwise copy the expression into every filter and join check that it pushes down.
     """
-    kept = [name for name in rows.columns if name not in columns]
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*kept, F.inline(F.array(values)))
+    return fence(rows.withColumns(columns), *columns)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a part of a stored table that has fewer partitions than there are cores.
+
+    This is for steps that do much work per row. A large table is returned as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,24 +52,24 @@ def sum_by(frames: Iterable[DataFrame], *keys: str) -> DataFrame:
     This sets several tallies side by side in one shuffle, where outer joins would need several.
     """
     rows = union_all(frames)
-    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name not in keys)
-    return rows.groupBy(*keys).agg(*sums)
+    amounts = quoted(name for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*(F.expr(f"zeroifnull(sum({n})) AS {n}") for n in amounts))
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+    rows: DataFrame, keys: Sequence[str], order: str, count: int, rank: str
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in column ``rank``.
 
     Spark applies the limit in every input partition before it shuffles, so a huge group sends
     on only ``count`` rows from each.
+
+    :param order: as it would follow ``ORDER BY``.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(rank) <= count)
+    number = f"row_number() OVER (PARTITION BY {', '.join(quoted(keys))} ORDER BY {order})"
+    return rows.selectExpr("*", f"{number} AS {rank}").where(f"{rank} <= {count}")
 
 
-def first_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The first row of each group; see :func:`top_per_group`."""
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")

@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridmatch.operators.frames import quoted
 from gridmatch.session import materialize, materialize_measuring
 
 BROADCAST_LIMIT_SETTING = "spark.gridmatch.broadcastLimitBytes"
@@ -31,43 +32,47 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
-def _bytes_of_fields(schema: T.StructType, value_of) -> Column:
-    total = F.lit(8 + 8 * len(schema))
-    for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType, T.StructType, T.ArrayType)):
-            total = total + _bytes_of(value_of(field.name), field.dataType)
-    return total
+def _bytes_of_fields(schema: T.StructType, prefix: str) -> str:
+    names = quoted(schema.names)
+    contents = (_bytes_of(prefix + name, field.dataType) for name, field in zip(names, schema))
+    return " + ".join([str(8 + 8 * len(names)), *(size for size in contents if size != "0")])
 
 
-def _bytes_of(value: Column, kind: T.DataType) -> Column:
+def _bytes_of(value: str, kind: T.DataType) -> str:
+    """What a value takes beyond the 8 bytes that every field and array element has."""
     if isinstance(kind, T.StructType):
-        return _bytes_of_fields(kind, value.getField)
-    if isinstance(kind, T.ArrayType):
-        size = F.aggregate(value, F.lit(16), lambda n, x: n + 8 + _bytes_of(x, kind.elementType))
-    elif isinstance(kind, (T.StringType, T.BinaryType)):
-        size = F.octet_length(value) + 8
-    else:
-        return F.lit(0)
-    return F.coalesce(size, F.lit(0))
+        return _bytes_of_fields(kind, f"{value}.")
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return f"coalesce(octet_length({value}) + 8, 0)"
+    if not isinstance(kind, T.ArrayType):
+        return "0"
+    element = f"(8 + {_bytes_of('_element', kind.elementType)})"
+    if "_element" in element:
+        return f"coalesce(aggregate({value}, 16, (_sum, _element) -> _sum + {element}), 0)"
+    return f"coalesce(16 + array_size({value}) * {element}, 0)"
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """The memory that each row takes inside Spark, rounded up."""
-    return _bytes_of_fields(rows.schema, F.col)
+def row_bytes(rows: DataFrame) -> str:
+    """SQL for the memory that each row takes inside Spark, rounded up."""
+    return _bytes_of_fields(rows.schema, "")
+
+
+def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.selectExpr("*", f"xxhash64({', '.join(quoted(keys))}) AS _key")
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more than half a task's share of ``facts``, and how many ways to split each.
 
-    There cannot be more of them than twice the number of tasks.
+    There cannot be more of them than twice the number of tasks, so they may be broadcast.
     """
     pieces = 2 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = facts.sample(_SAMPLE_FRACTION, 0).groupBy(F.xxhash64(*keys).alias("_key")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    splits = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).select(
-        "_key", F.ceil(share * pieces).cast("int").alias("_ways")
-    )
-    return materialize(splits.where(F.col("_ways") > 1))
+    sample = _with_key_hash(facts.sample(_SAMPLE_FRACTION, 0), keys)
+    counts = materialize(sample.groupBy("_key").count())
+    share = F.col("count") / counts.selectExpr("sum(count)").scalar()
+    splits = counts.where(f"count >= {_MIN_SAMPLED_ROWS}")
+    ways = F.ceil(share * pieces).cast("int").alias("_ways")
+    return splits.select("_key", ways).where("_ways > 1")
 
 
 @dataclass(frozen=True)
@@ -79,13 +84,17 @@ class Lookup:
 
     @classmethod
     def measured(cls, rows: DataFrame) -> Lookup:
-        """Compute ``rows`` once and measure them on the way."""
-        return cls(*materialize_measuring(rows, F.sum(row_bytes(rows))))
+        """Compute ``rows`` once and measure them."""
+        return cls(*materialize_measuring(rows, f"sum({row_bytes(rows)})"))
 
     def renamed(self, *columns: str) -> Lookup:
         """The same table under other column names."""
         return Lookup(self.rows.toDF(*columns), self.max_bytes)
 
+    @property
+    def is_empty(self) -> bool:
+        return not self.max_bytes
+
     @property
     def is_small(self) -> bool:
         """Whether the table will be broadcast."""
@@ -102,24 +111,25 @@ class Lookup:
             return facts, F.broadcast(self.rows), list(keys)
 
         hot = F.broadcast(_hot_keys(facts, keys))
-        ways = F.coalesce("_ways", F.lit(1))
 
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
-            return marked.select(*side.columns, salt.alias("_salt"))
+        def salted(side: DataFrame, salt: str) -> DataFrame:
+            marked = _with_key_hash(side, keys).join(hot, "_key", "left")
+            return marked.selectExpr("* EXCEPT (_key, _ways)", f"{salt} AS _salt")
 
         # A retried task must send each row where the lost attempt did, which rules out a random
         # salt. The first column tells rows apart, and the partition number spreads exact copies.
-        spread = F.pmod(F.hash(facts.columns[0], F.spark_partition_id()), ways)
-        every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
-        return salted(facts, spread), salted(self.rows, every_salt).hint("merge"), [*keys, "_salt"]
+        first_column = quoted(facts.columns)[0]
+        one_salt = f"pmod(hash({first_column}, spark_partition_id()), coalesce(_ways, 1))"
+        every_salt = "explode(sequence(0, coalesce(_ways, 1) - 1))"
+        table = salted(self.rows, every_salt).hint("merge")
+        return salted(facts, one_salt), table, [*keys, "_salt"]
 
     def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """An inner, left, left-semi or left-anti join that keeps the order of ``facts``' columns."""
+        """An inner, left, semi or anti join that keeps the order of ``facts``' columns."""
         left, right, on = self.line_up(facts, keys)
         joined = left.join(right, on, how)
         added = [name for name in joined.columns if name not in left.columns]
-        return joined.select(*facts.columns, *added)
+        return joined.selectExpr(*quoted([*facts.columns, *added]))
 
 
 def lookup_join(

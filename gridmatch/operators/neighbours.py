@@ -4,25 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.functions import geohash
+from gridmatch.operators.frames import quoted, sum_by
 from gridmatch.operators.graph import spread_labels, with_component
 from gridmatch.operators.lookup import lookup_join
 
+# A set of corners is named by 128 bits: the exclusive or of its corners' hashes, under two seeds.
+_SUBSET = ["subset0", "subset1"]
 
-def corner_keys(ring: Column) -> Column:
-    """A sorted key for each distinct corner, equal for equal numbers (-0 and 0 included)."""
 
-    def key(corner: Column) -> Column:
-        return F.concat_ws(",", corner["lat"] + 0.0, corner["lon"] + 0.0)
-
-    return F.sort_array(F.array_distinct(F.transform(ring, key)))
-
-
-def _at_corners(grids: DataFrame, *columns: str | Column) -> DataFrame:
-    return grids.select(*columns, F.explode(corner_keys(F.col("ring"))).alias("corner"))
+def _at_corners(grids: DataFrame, *columns: str) -> DataFrame:
+    """Each grid's columns once per distinct corner, with that corner's ``lat`` and ``lon``."""
+    return grids.selectExpr(*columns, "inline(array_distinct(ring))")
 
 
 def neighbourhood_members(grids: DataFrame) -> DataFrame:
@@ -31,30 +27,28 @@ def neighbourhood_members(grids: DataFrame) -> DataFrame:
     This is for results that name the neighbours. Sums need no pairs; see
     :func:`with_neighbourhood_sums`.
     """
-    member = F.struct(*(name for name in grids.columns if name != "ring")).alias("member")
-    pairs = lookup_join(_at_corners(grids, "grid_code"), _at_corners(grids, member), ["corner"])
+    fields = ", ".join(quoted(name for name in grids.columns if name != "ring"))
+    members = _at_corners(grids, f"struct({fields}) AS member")
+    pairs = lookup_join(_at_corners(grids, "grid_code"), members, ["lat", "lon"])
     return pairs.select("grid_code", "member").distinct()
 
 
-def _corner_subsets(grids: DataFrame) -> DataFrame:
-    """Each grid once per non-empty ``subset`` of its corners; ``sign`` is 1 for an odd size."""
-
-    def subset(key: Column, sign: Column) -> Column:
-        return F.struct(key.alias("subset"), sign.alias("sign"))
-
-    def also_with(subsets: Column, corner: Column) -> Column:
-        grown = F.transform(subsets, lambda s: subset(F.concat_ws(";", s.subset, corner), -s.sign))
-        return F.concat(subsets, grown)
-
-    empty = F.array(subset(F.lit(""), F.lit(-1)))
-    subsets = F.aggregate(corner_keys(F.col("ring")), empty, also_with)
-    return grids.select("*", F.inline(subsets)).where(F.col("subset") != "")
+def _corner_subsets(grids: DataFrame, *columns: str) -> DataFrame:
+    """Each grid's columns once per non-empty set of its corners; ``sign`` is 1 for an odd size."""
+    hashes = (f"xxhash64({seed}, get(ring, {i})) AS _{seed}{i}" for seed in "01" for i in range(4))
+    hashed = grids.withColumn("ring", F.array_distinct("ring")).selectExpr("*", *hashes)
+    chosen = hashed.selectExpr("*", "explode(sequence(1, shiftleft(1, size(ring)) - 1)) AS _choice")
+    names = (
+        " ^ ".join(f"(_{seed}{i} * getbit(_choice, {i}))" for i in range(4)) + f" AS {name}"
+        for seed, name in enumerate(_SUBSET)
+    )
+    return chosen.selectExpr(*columns, *names, "bit_count(_choice) % 2 * 2 - 1 AS sign")
 
 
 def with_neighbourhood_sums(
-    grids: DataFrame, within: Sequence[str] = (), **amounts: Column
+    grids: DataFrame, within: Sequence[str] = (), **amounts: str
 ) -> DataFrame:
-    """Add for each whole-number amount its sum over the grid and its neighbours.
+    """Add for each whole-number SQL expression its sum over the grid and its neighbours.
 
     No pairs are formed, however many grids meet at a corner. Amounts are totalled per set of
     corners, and a grid combines the totals of its 15 sets by inclusion and exclusion, which
@@ -63,14 +57,13 @@ def with_neighbourhood_sums(
     :param grids: one row per ``grid_code``, with ``ring``. It is read several times.
     :param within: non-null columns that neighbours must agree on.
     """
-    names = list(amounts)
-    valued = grids.select("ring", *within, *(amounts[name].alias(name) for name in names))
-    contributing = valued.where(F.exists(F.array(*names), lambda amount: amount != 0))
-    keys = ["subset", *within]
-    totals = _corner_subsets(contributing).groupBy(*keys).agg(*(F.sum(n).alias(n) for n in names))
-    terms = lookup_join(_corner_subsets(grids.select("grid_code", "ring", *within)), totals, keys)
-    sums = terms.groupBy("grid_code").agg(*(F.sum(F.col(n) * terms.sign).alias(n) for n in names))
-    return grids.join(sums, "grid_code", "left").fillna(0, names)
+    keys = [*_SUBSET, *within]
+    valued = grids.selectExpr("ring", *within, *(f"{sql} AS {n}" for n, sql in amounts.items()))
+    contributing = valued.where(" OR ".join(f"{name} != 0" for name in amounts))
+    totals = sum_by([_corner_subsets(contributing, *within, *amounts).drop("sign")], *keys)
+    terms = lookup_join(_corner_subsets(grids, "grid_code", *within), totals, keys)
+    signed = terms.selectExpr("grid_code", *(f"sign * {name} AS {name}" for name in amounts))
+    return grids.join(sum_by([signed], "grid_code"), "grid_code", "left").fillna(0, list(amounts))
 
 
 def with_connected_area(grids: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -79,7 +72,7 @@ def with_connected_area(grids: DataFrame, name: str, within: Sequence[str] = ())
     :param within: non-null columns that neighbours must agree on.
     """
     links = _at_corners(grids, "grid_code", *within)
-    keys = ["corner", *within]
+    keys = ["lat", "lon", *within]
     leaders = links.groupBy(*keys).agg(F.min("grid_code").alias("leader"))
     edges = lookup_join(links, leaders, keys).select("grid_code", "leader").distinct()
     return with_component(grids, "grid_code", edges, name)
@@ -91,13 +84,12 @@ def spread_to_unlabelled(grids: DataFrame, label: str) -> DataFrame:
     Nearest is by neighbour steps, and the smallest value wins among equally near ones. A grid
     with a value has 0 hops; both stay null for a grid that no value reaches.
     """
-    is_labelled = F.col(label).isNotNull()
-    place = geohash.sort_key(geohash.cell_of(F.get("ring", 0)))
-    links = _at_corners(grids.where(~is_labelled), "grid_code", place).toDF("node", "place", "hub")
-    seeds = _at_corners(grids.where(is_labelled), label).toDF("label", "hub")
-    found = spread_labels(links, seeds).toDF("grid_code", "hops", "_found")
-    filled = {
-        "hops": F.when(is_labelled, 0).otherwise(F.col("hops")),
-        label: F.coalesce(label, "_found"),
-    }
-    return grids.join(found, "grid_code", "left").withColumns(filled).drop("_found")
+    # Adding zero turns -0 into 0, so that equal numbers have equal text.
+    hub = "concat_ws(',', lat + 0D, lon + 0D) AS hub"
+    place = f"{geohash.sort_key.sql(geohash.cell_of.sql('ring[0]'))} AS place"
+    links = _at_corners(grids.where(f"{label} IS NULL"), "grid_code AS node", place)
+    seeds = _at_corners(grids.where(f"{label} IS NOT NULL"), f"{label} AS label")
+    found = spread_labels(links.selectExpr("node", "place", hub), seeds.selectExpr("label", hub))
+    joined = grids.join(found.toDF("grid_code", "hops", "_found"), "grid_code", "left")
+    filled = {"hops": F.expr(f"IF({label} IS NULL, hops, 0)"), label: F.coalesce(label, "_found")}
+    return joined.withColumns(filled).drop("_found")

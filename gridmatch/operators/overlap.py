@@ -4,47 +4,48 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.functions import rings
 from gridmatch.operators.cells import SizedShapes, Tier, plan_tiers
-from gridmatch.operators.frames import union_all
+from gridmatch.operators.frames import quoted, spread, union_all
 from gridmatch.operators.lookup import Lookup
 
+# The box that the boxes of two shapes a and b have in common.
+_SOUTH, _NORTH = "greatest(a.min_lat, b.min_lat)", "least(a.max_lat, b.max_lat)"
+_WEST, _EAST = "greatest(a.min_lon, b.min_lon)", "least(a.max_lon, b.max_lon)"
 
-def _common_box(bound: str) -> Column:
-    """One bound of the box that the boxes of ``left`` and ``right`` have in common."""
-    inner = F.greatest if bound.startswith("min") else F.least
-    return inner(f"left.{bound}", f"right.{bound}")
+_PAIR = ["key_a", "key_b", "area_a", "area_b"]
 
 
-def box_pairs(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def box_pairs(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each pair of shapes whose closed bounding boxes meet, exactly once.
 
-    The result has the structs ``left`` and ``right``, holding a shape's columns and its box.
+    The result has the structs ``a`` and ``b``, each holding a shape's columns and its box.
 
     :param by: columns on which the two shapes must agree.
     """
-    box = rings.box(F.col("ring"))
-    lefts = SizedShapes(left.withColumns(box))
-    rights = lefts if right is left else SizedShapes(right.withColumns(box))
-    south, north, west, east = map(_common_box, rings.BOX)
+    box = rings.box("ring")
+    sized_a = SizedShapes(a.withColumns(box))
+    sized_b = sized_a if b is a else SizedShapes(b.withColumns(box))
 
     def entries(shapes: DataFrame, tier: Tier, name: str) -> DataFrame:
-        return tier.cover(shapes).select(F.struct(*shapes.columns).alias(name), "_cell", *by)
+        whole = f"struct({', '.join(quoted(shapes.columns))}) AS {name}"
+        return tier.cover(shapes).selectExpr(whole, "_cell", *by)
 
-    def pairs(tier: Tier, left_scales: tuple[int, ...], right_scales: tuple[int, ...]) -> DataFrame:
-        index = entries(rights.of_scales(right_scales), tier, "right")
-        probes = entries(lefts.of_scales(left_scales), tier, "left")
-        met = Lookup(index, rights.max_cover_bytes(right_scales, tier)).join(probes, ["_cell", *by])
+    def pairs(tier: Tier, scales_a: tuple[int, ...], scales_b: tuple[int, ...]) -> DataFrame:
+        probes = entries(spread(sized_a.of_scales(scales_a)), tier, "a")
+        index = entries(sized_b.of_scales(scales_b), tier, "b")
+        met = Lookup(index, sized_b.max_cover_bytes(scales_b, tier)).join(probes, ["_cell", *by])
         # Two shapes may share many cells. Only one holds their common box's south-west corner.
-        counts_here = tier.cell(south, west) == F.col("_cell")
-        return met.where((south <= north) & (west <= east) & counts_here).select("left", "right")
+        counts_here = f"{tier.cell(_SOUTH, _WEST)} = _cell"
+        boxes_meet = f"{_SOUTH} <= {_NORTH} AND {_WEST} <= {_EAST}"
+        return met.where(f"{boxes_meet} AND {counts_here}").select("a", "b")
 
     # Shapes of different tiers meet in the cells of the coarser one.
     found, finer = [], ()
-    for tier in plan_tiers(lefts.counts + rights.counts):
+    for tier in plan_tiers(sized_a.counts + sized_b.counts):
         found.append(pairs(tier, tier.members, tier.members + finer))
         if finer:
             found.append(pairs(tier, finer, tier.members))
@@ -52,21 +53,29 @@ def box_pairs(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> Data
     return union_all(found)
 
 
-def _with_edge(rows: DataFrame, name: str, ring: Column) -> DataFrame:
-    """One row per edge of ``ring`` that spans some longitudes between ``west`` and ``east``.
+def _by_edge(rows: DataFrame, name: str) -> DataFrame:
+    """One row per edge of ``ring_<name>`` that spans some longitudes from ``west`` to ``east``.
 
     Those two columns are narrowed to the longitudes spanned.
     """
-    start, end = F.col(f"{name}.start.lon"), F.col(f"{name}.end.lon")
-    narrowed = {
-        "west": F.greatest("west", F.least(start, end)),
-        "east": F.least("east", F.greatest(start, end)),
-    }
-    edges = rows.withColumn(name, F.explode(rings.edges(ring))).withColumns(narrowed)
-    return edges.where(F.col("west") < F.col("east"))
+    ring, lons = f"ring_{name}", f"{name}.lon1, {name}.lon2"
+    edges = rows.selectExpr(f"* EXCEPT ({ring})", f"explode({rings.edges.sql(ring)}) AS {name}")
+    return edges.selectExpr(
+        "* EXCEPT (west, east)",
+        f"greatest(west, least({lons})) AS west",
+        f"least(east, greatest({lons})) AS east",
+    ).where("west < east")
+
+
+def _gap_at(lon: str) -> str:
+    """How far edge a runs north of edge b at a longitude."""
+    rise_a, rise_b = (
+        f"({lon} - {e}.lon1) / ({e}.lon2 - {e}.lon1) * ({e}.lat2 - {e}.lat1)" for e in "ab"
+    )
+    return f"(a.lat1 - b.lat1) + {rise_a} - {rise_b}"
 
 
-def _common_areas(pairs: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _common_areas(pairs: DataFrame) -> DataFrame:
     """The ``common`` area of the counter-clockwise simple rings of each pair.
 
     Take every edge of one ring with every edge of the other, and the area between the two over
@@ -74,61 +83,37 @@ def _common_areas(pairs: DataFrame, keep: Sequence[str]) -> DataFrame:
     negative otherwise, these areas sum to twice the common area. This holds for concave rings,
     and shared edges or corners are no special case.
     """
-    spans = pairs.withColumns(
-        {"west": _common_box("min_lon"), "east": _common_box("max_lon"), "near": F.col("left.ring")}
+    parts = (f"{side}.{name} AS {name}_{side}" for name in ("key", "area", "ring") for side in "ab")
+    spans = pairs.selectExpr(*parts, f"{_WEST} AS west", f"{_EAST} AS east")
+    strips = _by_edge(_by_edge(spans, "a"), "b").selectExpr(
+        *_PAIR,
+        "signum(a.lon2 - a.lon1) * signum(b.lon1 - b.lon2) * (east - west) AS width",
+        f"{_gap_at('west')} AS w",
+        f"{_gap_at('east')} AS e",
     )
-    for axis in ("lon", "lat"):
-        bounds = F.col(f"right.min_{axis}"), F.col(f"right.max_{axis}")
-        spans = spans.withColumn("near", rings.trim(F.col("near"), axis, *bounds))
-    spans = spans.select(*keep, "west", "east", "near", "right.ring")
-    edge_pairs = _with_edge(_with_edge(spans, "a", F.col("near")), "b", F.col("ring"))
-
-    def run(edge: str, axis: str) -> Column:
-        return F.col(f"{edge}.end.{axis}") - F.col(f"{edge}.start.{axis}")
-
-    def gap_at(lon: str) -> Column:
-        rise_a, rise_b = (
-            (F.col(lon) - F.col(f"{edge}.start.lon")) / run(edge, "lon") * run(edge, "lat")
-            for edge in "ab"
-        )
-        return (F.col("a.start.lat") - F.col("b.start.lat")) + rise_a - rise_b
-
-    first, last = F.col("west_gap"), F.col("east_gap")
-    both = F.abs(first) + F.abs(last)
-    mean_gap = F.when(first * last < 0, (first * first + last * last) / both).otherwise(both) / 2
-    opposed = -F.signum(run("a", "lon")) * F.signum(run("b", "lon"))
-    between = opposed * mean_gap * (F.col("east") - F.col("west"))
-    gaps = edge_pairs.withColumns({"west_gap": gap_at("west"), "east_gap": gap_at("east")})
-    return gaps.groupBy(*keep).agg((F.sum(between) / 2).alias("common"))
-
-
-def overlap_shares(left: DataFrame, right: DataFrame | None, min_share: float) -> DataFrame:
+    # Between edges that cross lie two triangles, and otherwise a trapezoid.
+    mean_gap = "IF(w * e < 0, (w * w + e * e) / (abs(w) + abs(e)), abs(w) + abs(e)) / 2"
+    return strips.groupBy(*_PAIR).agg(F.expr(f"sum(width * {mean_gap}) / 2 AS common"))
+
+
+def overlap_shares(a: DataFrame, b: DataFrame | None, min_share: float) -> DataFrame:
     """The pairs whose common area is at least ``min_share`` of the smaller shape's area.
 
-    Each input has a key as its first column and a simple counter-clockwise ``ring``. Without
-    ``right``, the pairs within ``left`` are found, smaller key first. The result has
-    ``left_key``, ``right_key`` and the common area as ``left_share`` and ``right_share``.
+    Each input has a key as its first column, a simple counter-clockwise ``ring`` and its ``area``.
+    Without ``b``, the pairs within ``a`` are found, smaller key first. The result has ``key_a``,
+    ``key_b`` and the common area as ``share_a`` and ``share_b``.
     """
 
-    def measured(shapes: DataFrame) -> DataFrame:
-        area = rings.signed_area(F.col("ring")).alias("area")
-        return shapes.select(F.col(shapes.columns[0]).alias("key"), "ring", area)
+    def keyed(shapes: DataFrame) -> DataFrame:
+        return shapes.selectExpr(f"{shapes.columns[0]} AS key", "ring", "area")
 
-    lefts = measured(left)
-    if right is None:
-        pairs = box_pairs(lefts, lefts).where(F.col("left.key") < F.col("right.key"))
+    shapes = keyed(a)
+    if b is None:
+        pairs = box_pairs(shapes, shapes).where("a.key < b.key")
     else:
-        pairs = box_pairs(lefts, measured(right))
-    south, north, west, east = map(_common_box, rings.BOX)
-    could_be_enough = (north - south) * (east - west) * (1 + 1e-9) >= min_share * F.least(
-        "left.area", "right.area"
-    )
-    sides = ("left", "right")
-    keep = {f"{side}_{name}": F.col(side)[name] for side in sides for name in ("key", "area")}
-    areas = _common_areas(pairs.where(could_be_enough).withColumns(keep), list(keep))
-    shares = [
-        F.least(F.try_divide("common", f"{side}_area"), F.lit(1.0)).alias(f"{side}_share")
-        for side in sides
-    ]
-    enough = F.col("common") >= min_share * F.least("left_area", "right_area")
-    return areas.where(enough).select("left_key", "right_key", *shares)
+        pairs = box_pairs(shapes, keyed(b))
+    at_most = f"({_NORTH} - {_SOUTH}) * ({_EAST} - {_WEST}) * (1 + 1e-9)"
+    areas = _common_areas(pairs.where(f"{at_most} >= {min_share}D * least(a.area, b.area)"))
+    shares = (f"least(try_divide(common, area_{side}), 1D) AS share_{side}" for side in "ab")
+    enough = areas.where(f"common >= {min_share}D * least(area_a, area_b)")
+    return enough.selectExpr("key_a", "key_b", *shares)

@@ -1,164 +1,101 @@
-"""Exact searches by great-circle distance that do not list all pairs in a crowded place.
+"""Exact searches within a great-circle radius: counts, links and chains.
 
-*Queries* look for *sites*; both are rows with a valid ``position``. Positions are placed in three
-dimensions, where the poles and ±180 need no special care, and space is cut into cubes. A query
-that opens a cube sees its *entries*: single sites where they are sparse, and one bounding box
-for each crowded part. Most boxes can be settled as a whole, being out of reach or wholly within
-it. The query opens the others in the next step, and so on down to single sites.
+See :mod:`gridmatch.operators.cubes` for the terms, and for why no search lists all close pairs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.functions import sphere
-from gridmatch.operators.frames import first_per_group, union_all
+from gridmatch.operators import cubes
+from gridmatch.operators.frames import spread, sum_by, union_all
 from gridmatch.operators.graph import with_component
 from gridmatch.operators.lookup import Lookup, lookup_join
 from gridmatch.session import materialize, materialize_measuring
 
-_AXES = ("_x", "_y", "_z")
-_PARTS_PER_EDGE = 4
-_SMALLEST_PART_M = 1e-4
+# A part is crowded beyond this many sites: opening a ball costs about as much as testing that
+# many. A search for labels seldom has to open one, so it makes balls sooner.
+_CROWD_FOR_COUNTS = 256
+_CROWD_FOR_LABELS = 48
 
-# A part is crowded beyond this many sites. Opening a box costs about as much as testing that
-# many, and a search for the nearest site opens far fewer boxes than a search by radius.
-_CROWD_FOR_RADIUS = 256
-_CROWD_FOR_NEAREST = 48
-# Few queries can afford larger parts: parts may hold this many sites divided by the queries.
-_AFFORDABLE_TESTS = 4_000_000
-
-# The nearest site is first sought nearby, then ever further for the queries still without one.
-_FIRST_RADIUS_M = 250.0
-_RADIUS_GROWTH = 64
-# Distances are compared in whole centimetres, so sites up to this much further may still win.
-_TIE_M = 0.011
-
-
-def _placed(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(dict(zip(_AXES, sphere.cartesian(F.col("position")))))
-
-
-def _steps(edge: float) -> list[Column]:
-    return [F.floor(F.col(axis) / edge) for axis in _AXES]
-
-
-def _norm(x: Column, y: Column, z: Column) -> Column:
-    return F.sqrt(x * x + y * y + z * z)
-
-
-@cache
-def _nearest_in_entry() -> Column:
-    """The straight distance from a query to the nearest point of an entry's box."""
-    gaps = (
-        F.greatest(F.col(f"_low{a}") - F.col(a), F.col(a) - F.col(f"_high{a}"), F.lit(0.0))
-        for a in _AXES
-    )
-    return _norm(*gaps)
 
+def _search(
+    queries: DataFrame,
+    sites: cubes.Sites,
+    radius_m: float,
+    crowd: int,
+    by: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The settled rows that ``reduce`` makes of stored queries and the entries that they reach."""
+    reach = sphere.chord_m(radius_m)
 
-@cache
-def _furthest_in_entry() -> Column:
-    """The straight distance from a query to the furthest point of an entry's box."""
-    spans = (F.greatest(F.col(a) - F.col(f"_low{a}"), F.col(f"_high{a}") - F.col(a)) for a in _AXES)
-    return _norm(*spans)
+    def step(frontier: DataFrame, entries: Lookup) -> DataFrame:
+        pairs = entries.join(frontier, ["_cube"]).where(f"{cubes.TO_CENTRE} - _radius <= {reach}D")
+        partly = f"IF(_part IS NOT NULL AND {cubes.TO_CENTRE} + _radius > {reach}D, _part, NULL)"
+        return reduce(pairs.selectExpr("*", f"{partly} AS _open"))
 
+    def visit(opened: DataFrame, entries: Lookup) -> DataFrame:
+        return step(cubes.placed(spread(opened.select(*queries.columns, "_cube"))), entries)
 
-def _listed_within_reach(entries: DataFrame, reach: float, by: Sequence[str]) -> DataFrame:
-    """Each entry under every top cube from which a query might reach it."""
-    listed = entries
-    for axis in _AXES:
-        first = F.floor((F.col(f"_low{axis}") - reach) / (2 * reach))
-        last = F.floor((F.col(f"_high{axis}") + reach) / (2 * reach))
-        listed = listed.withColumn(axis, F.explode(F.sequence(first, last)))
-    return listed.withColumn("_cube", F.xxhash64(*_AXES, *by)).drop(*_AXES)
+    levels = sites.levels(2 * reach, crowd)
+    top = next(levels)
+    frontier = cubes.in_cubes_around(cubes.placed(spread(queries)), 2 * reach, f"{reach}D", by)
+    return cubes.descend(step(frontier, top.entries), top, levels, visit)
 
 
-def _descend(
-    queries: DataFrame,
-    sites: DataFrame,
-    visit: Callable[[DataFrame, Lookup, bool], DataFrame],
-    *,
-    reach: float,
-    crowd: int,
-    summary: Column,
-    by: Sequence[str] = (),
-    apart: Sequence[str] = (),
+def count_within(
+    queries: DataFrame, sites: DataFrame, radius_m: float, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Lead the queries down the cubes and gather the rows that ``visit`` settles.
+    """The queries that have sites within the radius, with their ``site_count``.
 
-    :param visit: gets the queries with the ``_cube`` that each opens, the entries by ``_cube``,
-        and whether this is the first step. In its result ``_open`` is the ``_part`` that a query
-        must open next, or null for a settled row. Single sites have a null ``_part``.
-    :param summary: the aggregate that stands for several sites, named like its input.
+    :param queries: a stored table without repeated rows.
     :param by: non-null columns on which a query and a site must agree.
-    :param apart: site columns whose values are never mixed in one box.
     """
-    edge = 2 * reach
-    frontier = _placed(queries).withColumn("_cube", F.xxhash64(*_steps(edge), *by))
-    sites = materialize(_placed(sites.groupBy("position", *by, *apart).agg(summary)))
-    sites = sites.withColumnRenamed("position", "_site").withColumn("_cube", F.lit(0))
-    bounds = {f"_low{a}": F.min(a) for a in _AXES} | {f"_high{a}": F.max(a) for a in _AXES}
-    as_box = {f"{end}{a}": F.col(a) for end in ("_low", "_high") for a in _AXES}
-    settled = []
-    while True:
-        edge /= _PARTS_PER_EDGE
-        sites = sites.withColumn("_part", F.xxhash64(*_steps(edge), *by, *apart))
-        boxes = Lookup.measured(
-            sites.groupBy("_cube", "_part", *by, *apart)
-            .agg(summary, F.count("*").alias("_sites"), *(v.alias(k) for k, v in bounds.items()))
-            .where((F.col("_sites") > crowd) & F.lit(edge >= _SMALLEST_PART_M))
-        )
-        singles = boxes.join(sites, ["_part"], "left_anti").withColumns(as_box)
-        entries = union_all([boxes.rows.drop("_sites"), singles.drop("_part", *_AXES)])
-        is_first = not settled
-        if is_first:
-            entries = _listed_within_reach(entries, reach, by)
-        step = visit(frontier, Lookup.measured(entries.drop(*by)), is_first)
-        step, open_count = materialize_measuring(step, F.count("_open"))
-        settled.append(step.where(F.col("_open").isNull()))
-        if not open_count:
-            return union_all(settled)
-        opened = step.where(F.col("_open").isNotNull())
-        frontier = _placed(opened.select(*queries.columns, F.col("_open").alias("_cube")))
-        sites = boxes.join(sites, ["_part"], "left_semi").withColumn("_cube", F.col("_part"))
+    total = "sum(site_count) AS site_count"
 
+    def add_up(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(*queries.columns, "_open").agg(F.expr(total))
 
-def _within_reach(frontier: DataFrame, entries: Lookup, reach: float) -> DataFrame:
-    """Queries with the entries that they reach; ``_open`` is set if they reach only part of one."""
-    pairs = entries.join(frontier, ["_cube"]).where(_nearest_in_entry() <= reach)
-    return pairs.withColumn("_open", F.when(_furthest_in_entry() > reach, F.col("_part")))
+    index = cubes.Sites(sites.withColumn("site_count", F.lit(1)), total, by)
+    counts = _search(queries, index, radius_m, _CROWD_FOR_COUNTS, by, add_up)
+    return sum_by([counts], *queries.columns)
 
 
-def count_within(
+def labels_within(
     queries: DataFrame, sites: DataFrame, radius_m: float, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The (distinct) queries that have sites within the radius, with their ``site_count``.
+    """The distinct ``(label, site_label)`` of unequal labels that are within the radius somewhere.
 
+    :param queries: a stored table.
     :param by: non-null columns on which a query and a site must agree.
     """
-    reach = sphere.chord_m(radius_m)
-    total = F.sum("site_count").alias("site_count")
+    pair = ["label", "site_label"]
 
-    def visit(frontier: DataFrame, entries: Lookup, _: bool) -> DataFrame:
-        return _within_reach(frontier, entries, reach).groupBy(*queries.columns, "_open").agg(total)
+    def prove(pairs: DataFrame) -> DataFrame:
+        position = "IF(_open IS NULL, NULL, position) AS position"
+        reached = pairs.where("label != site_label").selectExpr(*pair, *by, "_open", position)
+        reached, open_count = materialize_measuring(reached.distinct(), "count(_open)")
+        proven, doubtful = reached.where("_open IS NULL"), reached.where("_open IS NOT NULL")
+        if not open_count:
+            return proven
+        # One close pair is proof enough, so balls are opened only for labels that lack one.
+        return proven.unionByName(lookup_join(doubtful, proven.select(*pair), pair, "left_anti"))
 
-    ones = sites.withColumn("site_count", F.lit(1))
-    counts = _descend(
-        queries, ones, visit, reach=reach, crowd=_CROWD_FOR_RADIUS, summary=total, by=by
-    )
-    return counts.groupBy(*queries.columns).agg(total)
+    index = cubes.Sites(sites, "true AS _present", by, apart=["site_label"])
+    seekers = queries.select("label", "position", *by)
+    return _search(seekers, index, radius_m, _CROWD_FOR_LABELS, by, prove).select(*pair).distinct()
 
 
 def _in_cliques(points: DataFrame, radius_m: float, by: Sequence[str] = ()) -> DataFrame:
     """Add ``_clique``: a cube so small that all its points are within the radius of each other."""
-    edge = sphere.chord_m(radius_m) / math.sqrt(3)
-    return _placed(points).select(*points.columns, F.struct(*_steps(edge), *by).alias("_clique"))
+    name = ", ".join([*cubes.steps(sphere.chord_m(radius_m) / math.sqrt(3)), *by])
+    return cubes.placed(points).selectExpr("*", f"struct({name}) AS _clique").drop(*cubes.XYZ)
 
 
 def with_is_crowded(points: DataFrame, radius_m: float, min_points: int) -> DataFrame:
@@ -166,49 +103,13 @@ def with_is_crowded(points: DataFrame, radius_m: float, min_points: int) -> Data
 
     A point counts for itself. Where its clique alone has enough of them, it needs no search.
     """
-    placed = _in_cliques(points, radius_m)
-    sizes = placed.groupBy("_clique").count()
-    full = Lookup.measured(sizes.where(F.col("count") >= min_points).select("_clique"))
-    certain = full.join(placed, ["_clique"], "left_semi").withColumn("site_count", F.lit(min_points))
-    doubtful = full.join(placed, ["_clique"], "left_anti").drop("_clique")
-    counted = union_all([certain, count_within(doubtful, points, radius_m)])
-    return counted.select(*points.columns, (F.col("site_count") >= min_points).alias("is_crowded"))
-
-
-def labels_within(
-    queries: DataFrame, sites: DataFrame, radius_m: float, by: Sequence[str] = ()
-) -> DataFrame:
-    """The distinct ``(label, site_label)`` for which a query and a site are within the radius.
-
-    :param by: non-null columns on which a query and a site must agree.
-    """
-    reach = sphere.chord_m(radius_m)
-    pair = ["label", "site_label"]
-
-    def visit(frontier: DataFrame, entries: Lookup, _: bool) -> DataFrame:
-        is_open = F.col("_open").isNotNull()
-        reached = _within_reach(frontier, entries, reach).select(
-            *pair, *by, "_open", F.when(is_open, F.col("position")).alias("position")
-        )
-        reached, open_count = materialize_measuring(reached.distinct(), F.count("_open"))
-        proven = reached.where(~is_open)
-        if not open_count:
-            return proven
-        # One close pair is proof enough, so boxes are opened only for labels that lack one.
-        doubtful = lookup_join(reached.where(is_open), proven.select(*pair), pair, "left_anti")
-        return proven.unionByName(doubtful)
-
-    found = _descend(
-        queries.select("label", "position", *by).distinct(),
-        sites.withColumn("_present", F.lit(True)),
-        visit,
-        reach=reach,
-        crowd=_CROWD_FOR_NEAREST,
-        summary=F.bool_or("_present").alias("_present"),
-        by=by,
-        apart=["site_label"],
-    )
-    return found.select(*pair).distinct()
+    members = _in_cliques(points, radius_m)
+    full = members.groupBy("_clique").count().where(f"count >= {min_points}")
+    sized = materialize(lookup_join(members, full, ["_clique"], "left").drop("_clique"))
+    certain = sized.where("count IS NOT NULL").withColumnRenamed("count", "site_count")
+    counted = count_within(sized.where("count IS NULL").drop("count"), points, radius_m)
+    verdict = f"site_count >= {min_points} AS is_crowded"
+    return union_all([certain, counted]).selectExpr("* EXCEPT (site_count)", verdict)
 
 
 def with_chain_group(
@@ -221,64 +122,8 @@ def with_chain_group(
 
     :param by: non-null columns on which linked points must agree.
     """
-    placed = _in_cliques(points, radius_m, by)
-    leaders = placed.groupBy("_clique").agg(F.min(point_id).alias("label"))
-    labelled = materialize(lookup_join(placed, leaders, ["_clique"]).drop("_clique"))
+    members = _in_cliques(points, radius_m, by)
+    leaders = members.groupBy("_clique").agg(F.min(point_id).alias("label"))
+    labelled = materialize(lookup_join(members, leaders, ["_clique"]).drop("_clique"))
     links = labels_within(labelled, labelled.withColumnRenamed("label", "site_label"), radius_m, by)
     return with_component(labelled, "label", links, name).drop("label")
-
-
-def _nearest_within(
-    queries: DataFrame, query_count: int, sites: DataFrame, site_id: str, radius_m: float
-) -> DataFrame:
-    reach = sphere.chord_m(radius_m) + _TIE_M
-    query = queries.columns
-
-    def visit(frontier: DataFrame, entries: Lookup, is_first: bool) -> DataFrame:
-        # Joining twice is cheaper than sorting the candidates: once to learn how near the best
-        # entry is sure to be, and once to keep the few entries that might be as near.
-        assured = entries.join(frontier, ["_cube"]).groupBy(*query, *_AXES, "_cube")
-        bounded = assured.agg(F.min(_furthest_in_entry()).alias("_best"))
-        if not is_first:
-            bounded = bounded.withColumn("_best", F.min("_best").over(Window.partitionBy(*query)))
-        limit = F.least(F.col("_best") + _TIE_M, F.lit(reach))
-        contenders = entries.join(bounded, ["_cube"]).where(_nearest_in_entry() <= limit)
-        return contenders.select(*query, site_id, "_site", F.col("_part").alias("_open"))
-
-    crowd = max(_CROWD_FOR_NEAREST, _AFFORDABLE_TESTS // max(query_count, 1))
-    least_id = F.min(site_id).alias(site_id)
-    finalists = _descend(queries, sites, visit, reach=reach, crowd=crowd, summary=least_id)
-    distance = sphere.distance_m(F.col("position"), F.col("_site")).alias("distance_m")
-    measured = finalists.select(*query, site_id, distance).where(F.col("distance_m") <= radius_m)
-    return first_per_group(measured, query, [F.rint(F.col("distance_m") * 100), site_id])
-
-
-def with_nearest(
-    queries: DataFrame, sites: DataFrame, site_id: str, max_distance_m: float = math.inf
-) -> DataFrame:
-    """Each distinct query with the ``site_id`` of its nearest site and the ``distance_m`` to it.
-
-    Distances are compared in whole centimetres, and the least id wins a tie. Both columns are
-    null if no site lies within ``max_distance_m``.
-
-    :param queries: ``position`` and non-null columns that identify the query.
-    """
-    furthest = min(max_distance_m, math.pi * sphere.EARTH_RADIUS_M + 1)
-    radius = min(_FIRST_RADIUS_M, furthest)
-    answers = []
-    waiting, count = materialize_measuring(queries.distinct(), F.count("*"))
-    while True:
-        found = _nearest_within(waiting, count, sites, site_id, radius)
-        if radius == furthest:
-            return union_all([*answers, waiting.join(found, queries.columns, "left")])
-        # A winner at the very rim may be tied with a site just beyond it.
-        certain = found.where(F.col("distance_m") <= radius - _TIE_M)
-        unanswered = F.col("distance_m").isNull()
-        tried, count = materialize_measuring(
-            waiting.join(certain, queries.columns, "left"), F.count_if(unanswered)
-        )
-        answers.append(tried.where(~unanswered))
-        if not count:
-            return union_all(answers)
-        waiting = tried.where(unanswered).select(*queries.columns)
-        radius = min(radius * _RADIUS_GROWTH, furthest)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from gridmatch.functions import geohash
+from gridmatch.operators.frames import sum_by
 from gridmatch.operators.lookup import lookup_join
 from gridmatch.session import materialize
 
@@ -20,22 +20,20 @@ def roll_up(points: DataFrame, shortest: int, longest: int) -> DataFrame:
 
     :param points: a 12-character ``cell`` and the amounts to sum.
     """
-    sums = [F.sum(name).alias(name) for name in points.columns if name != "cell"]
-    cell, length = F.col("cell"), F.col("length")
-    finest = points.groupBy(geohash.coarsen(cell, longest).alias("cell")).agg(*sums)
-    levels = finest.withColumn("length", F.explode(F.sequence(F.lit(shortest), F.lit(longest))))
-    return levels.groupBy(length, geohash.coarsen(cell, length).alias("cell")).agg(*sums)
+    finest = sum_by([points.withColumn("cell", geohash.coarsen("cell", longest))], "cell")
+    levels = finest.selectExpr("*", f"explode(sequence({shortest}, {longest})) AS length")
+    return sum_by([levels.withColumn("cell", geohash.coarsen("cell", "length"))], "length", "cell")
 
 
-def drill_down(points: DataFrame, worth_splitting: Column) -> DataFrame:
+def drill_down(points: DataFrame, worth_splitting: str) -> DataFrame:
     """:func:`roll_up` over all 12 lengths, omitting fine cells where they cannot matter.
 
-    :param worth_splitting: a test of a cell's sums that fails for all children if it fails for
-        their parent. The result has every child of the cells that pass it.
+    :param worth_splitting: a SQL condition on a cell's sums that fails for all children if it
+        fails for their parent. The result has every child of the cells that pass it.
     """
     coarse = materialize(roll_up(points, 1, _LAST_COARSE_LENGTH))
-    to_split = coarse.where((F.col("length") == _LAST_COARSE_LENGTH) & worth_splitting)
-    placed = points.withColumn("parent", geohash.coarsen(F.col("cell"), _LAST_COARSE_LENGTH))
+    to_split = coarse.where(f"length = {_LAST_COARSE_LENGTH}").where(worth_splitting)
+    placed = points.withColumn("parent", geohash.coarsen("cell", _LAST_COARSE_LENGTH))
     inside = lookup_join(placed, to_split.selectExpr("cell AS parent"), ["parent"], "left_semi")
     fine = roll_up(inside.drop("parent"), _LAST_COARSE_LENGTH + 1, geohash.MAX_PRECISION)
     return coarse.unionByName(fine)

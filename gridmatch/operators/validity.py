@@ -2,73 +2,94 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmatch.functions import rings
-from gridmatch.functions.positions import Point
-from gridmatch.operators.frames import with_computed
+from gridmatch.functions import quads, rings
+from gridmatch.functions.positions import AXES
+from gridmatch.operators.frames import spread, with_computed
+from gridmatch.session import materialize
 
+# Turning one way only makes a ring convex (a triangle too), three turns against one concave. Any
+# other mix of directions means that it crosses or touches itself.
+_QUAD_SHAPE = """CASE
+    WHEN ring IS NULL THEN 'unusable'
+    WHEN _left + _right = 0 THEN 'flat'
+    WHEN _left * _right = 0 THEN 'convex'
+    WHEN _left * _right = 3 THEN 'concave'
+    ELSE 'crossed'
+END"""
 
-def with_quad_shape(grids: DataFrame) -> DataFrame:
-    """Add ``shape`` (see :func:`rings.quad_shape`) and ``clockwise``, null unless it is simple."""
-    turns = F.col("_turns")
-    turned = with_computed(grids, _turns=rings.turns(F.col("ring")))
-    net_turn = F.aggregate(turns, F.lit(0.0), lambda total, turn: total + turn)
-    shaped = with_computed(turned, shape=rings.quad_shape(turns))
-    is_simple = F.col("shape").isin("convex", "concave")
-    return shaped.withColumn("clockwise", F.when(is_simple, net_turn < 0)).drop("_turns")
 
+def with_quad_facts(grids: DataFrame) -> DataFrame:
+    """Add what can be told from a grid's ring alone.
 
-def simple_grids(grids: DataFrame) -> DataFrame:
-    """The grids with a simple ring, each turned to run counter-clockwise."""
-    simple = with_quad_shape(grids).where(F.col("clockwise").isNotNull())
-    ring = F.when(F.col("clockwise"), F.reverse("ring")).otherwise(F.col("ring"))
-    return simple.withColumn("ring", ring).select(*grids.columns)
+    ``shape`` is unusable, flat, crossed, concave or convex, and ``bends`` counts the corners at
+    which the ring turns. ``clockwise``, ``area`` and ``centroid`` are null unless it is simple.
+    """
+    turns = {"_left": quads.turn_count(1), "_right": quads.turn_count(-1)}
+    turned = grids.selectExpr("*", *quads.corners("ring")).withColumns(turns)
+
+    def if_simple(value: str) -> str:
+        return f"IF({_QUAD_SHAPE} IN ('convex', 'concave'), {value}, NULL)"
 
+    facts = {
+        "shape": _QUAD_SHAPE,
+        "bends": "_left + _right",
+        "clockwise": if_simple("_right > _left"),
+        "area": if_simple(quads.area.sql()),
+        "centroid": if_simple(quads.centroid.sql()),
+    }
+    known = with_computed(turned, **{name: F.expr(sql) for name, sql in facts.items()})
+    return known.drop(*turns, *quads.CORNER_COLUMNS)
 
-def _segments_meet(a: Column, b: Column) -> Column:
-    def straddles(segment: Column, line: Column) -> Column:
-        start, end = Point.of(line["start"]), Point.of(line["end"])
-        sides = [F.signum(rings.cross(start, end, Point.of(segment[tip]))) for tip in ("start", "end")]
-        return sides[0] * sides[1] <= 0
 
-    def reaches(segment: Column, other: Column, axis: str) -> Column:
-        highest = F.greatest(segment["start"][axis], segment["end"][axis])
-        return highest >= F.least(other["start"][axis], other["end"][axis])
+def simple_grids(grids: DataFrame) -> DataFrame:
+    """The grids with a simple ring, counter-clockwise and with their ``area`` and ``centroid``."""
+    simple = with_quad_facts(grids).where("clockwise IS NOT NULL")
+    turned = simple.withColumn("ring", F.expr("IF(clockwise, reverse(ring), ring)"))
+    return turned.drop("shape", "bends", "clockwise")
+
 
-    lats_meet = reaches(a, b, "lat") & reaches(b, a, "lat")
-    lons_meet = reaches(a, b, "lon") & reaches(b, a, "lon")
-    return lats_meet & lons_meet & straddles(a, b) & straddles(b, a)
+def _may_meet(edge: str, other: str) -> str:
+    """Two edges meet exactly if this holds both ways round."""
+    start, end = rings.ends(other)
+    sides = " * ".join(f"signum({rings.cross.sql(start, end, tip)})" for tip in rings.ends(edge))
+    reaches = (
+        f"greatest({edge}.{axis}1, {edge}.{axis}2) >= least({other}.{axis}1, {other}.{axis}2)"
+        for axis in AXES
+    )
+    return " AND ".join([*reaches, f"{sides} <= 0"])
 
 
 def _self_touching(zones: DataFrame) -> DataFrame:
     """The ``zone_id`` of each ring in which two edges meet that do not follow each other.
 
-    The box of a ring with n edges is cut into about n tiles, and only edges that share a tile
+    The box of a ring with n edges is cut into about n / 8 tiles, and only edges that share a tile
     are compared.
     """
-    boxed = zones.withColumns({**rings.box(F.col("ring")), "length": F.size("ring")})
-    edges = boxed.select("*", F.posexplode(rings.edges(F.col("ring"))).alias("number", "edge"))
-    for axis in ("lat", "lon"):
-        low, high = F.col(f"min_{axis}"), F.col(f"max_{axis}")
-        tiles = [
-            F.floor(F.try_divide(F.col(f"edge.{tip}.{axis}") - low, high - low) * F.sqrt("length"))
-            for tip in ("start", "end")
-        ]
-        edges = edges.withColumn(f"tile_{axis}", F.explode(F.sequence(*tiles)))
+    edges = zones.withColumns(rings.box("ring")).selectExpr(
+        "zone_id",
+        *rings.BOX,
+        "size(ring) AS length",
+        f"posexplode({rings.edges.sql('ring')}) AS (number, edge)",
+    )
+    for axis in AXES:
+        tiles_per_degree = f"try_divide(sqrt(length / 8), max_{axis} - min_{axis})"
+        first, last = (f"floor((edge.{axis}{i} - min_{axis}) * {tiles_per_degree})" for i in "12")
+        edges = edges.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
     tile = ["zone_id", "tile_lat", "tile_lon"]
-    others = edges.select(*tile, "number", "edge").toDF(*tile, "other_number", "other_edge")
-    steps_apart = F.col("other_number") - F.col("number")
-    pairs = edges.join(others.hint("merge"), tile).where(steps_apart.between(2, edges.length - 2))
-    meeting = pairs.where(_segments_meet(F.col("edge"), F.col("other_edge")))
+    others = edges.selectExpr(*tile, "number AS other_number", "edge AS other")
+    meeting = edges.join(others.hint("merge"), tile).where(
+        "other_number - number BETWEEN 2 AND length - 2"
+        f" AND {_may_meet('edge', 'other')} AND {_may_meet('other', 'edge')}"
+    )
     return meeting.select("zone_id").distinct()
 
 
 def simple_zones(zones: DataFrame) -> DataFrame:
-    """The zones with a simple ring, each without repeated vertices and counter-clockwise."""
-    merged = with_computed(zones, ring=rings.without_repeats(F.col("ring")))
-    with_area = with_computed(merged, _area=rings.signed_area(F.col("ring"))).where("_area != 0")
-    simple = with_area.join(_self_touching(with_area), "zone_id", "left_anti")
-    ring = F.when(F.col("_area") < 0, F.reverse("ring")).otherwise(F.col("ring"))
-    return simple.withColumn("ring", ring).select(*zones.columns)
+    """The zones with a simple ring, counter-clockwise, without repeats and with their ``area``."""
+    merged = with_computed(spread(zones), ring=rings.without_repeats("ring"))
+    signed = materialize(with_computed(merged, area=rings.signed_area("ring")).where("area != 0"))
+    turned = {"ring": F.expr("IF(area < 0, reverse(ring), ring)"), "area": F.abs("area")}
+    return signed.join(_self_touching(signed), "zone_id", "left_anti").withColumns(turned)

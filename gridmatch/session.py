@@ -4,21 +4,29 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import SparkConf
+from pyspark.sql import DataFrame, SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Spark then removes a checkpoint that it wrote once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
+    # Streaming state lives off the heap, so that it can outgrow an executor's memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Recording the Python call site of each column operation doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
-def build_session(name: str = "gridmatch") -> SparkSession:
-    """A session for the command line; the master and resources come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-        .getOrCreate()
-    )
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session set up for these jobs; the master and resources come from ``spark-submit``."""
+    conf = SparkConf().setAll(list({**_DEFAULT_SETTINGS, **(settings or {})}.items()))
+    return SparkSession.builder.appName("gridmatch").config(conf=conf).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,12 +35,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="gridmatch-")
-    if context.getCheckpointDir() is None:
+    if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -48,8 +57,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measuring(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
-    """:func:`materialize`, and an aggregate of the stored rows; 0 if that is null."""
+def materialize_measuring(rows: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and a SQL aggregate of the stored rows; 0 if that is null."""
     stored = materialize(rows)
-    [(value,)] = stored.agg(total).collect()
+    [(value,)] = stored.selectExpr(f"{aggregate} AS value").collect()
     return stored, value or 0
