@@ -24,49 +24,57 @@ from gridmatch.session import materialize
 _CLEARLY_ASIDE = 1e-10
 
 
-def _coordinates(ring: Column | str) -> Column:
-    return F.transform(ring, lambda vertex: F.array(vertex["lon"], vertex["lat"]))
+def _coordinates(ring: str) -> Column:
+    return F.expr(f"transform({ring}, vertex -> array(vertex.lon, vertex.lat))")
 
 
 def _distinct_rings(grids: DataFrame, key: str) -> DataFrame:
-    ring = rings.without_repeats(F.col("ring")).alias("ring")
+    ring = rings.without_repeats("ring").alias("ring")
     return materialize(grids.groupBy(key, ring).agg(F.min("grid_code").alias("grid_code")))
 
 
+def _each_edge(shapes: DataFrame) -> DataFrame:
+    """Each shape once per edge, whose ``start`` and ``stop`` take the place of the ring."""
+    return shapes.selectExpr("* EXCEPT (ring)", f"inline({rings.edges.sql('ring')})").selectExpr(
+        f"* EXCEPT ({', '.join(rings.EDGE_FIELDS)})",
+        "struct(lat1 AS lat, lon1 AS lon) AS start",
+        "struct(lat2 AS lat, lon2 AS lon) AS stop",
+    )
+
+
 def _unshared_edges(shapes: DataFrame, key: str) -> DataFrame:
     """Once each, as a ``ring`` of two vertices, the edges that no other ring runs back along."""
-    edges = shapes.select(key, "grid_code", F.inline(rings.edges(F.col("ring"))))
-    ascends = F.col("start") < F.col("end")
-    segments = edges.groupBy(
-        key, F.least("start", "end").alias("low"), F.greatest("start", "end").alias("high")
-    ).agg(
+    ends = F.least("start", "stop").alias("low"), F.greatest("start", "stop").alias("high")
+    segments = _each_edge(shapes).groupBy(key, *ends)
+    directed = segments.agg(
         F.min("grid_code").alias("grid_code"),
-        F.bool_or(ascends).alias("up"),
-        F.bool_or(~ascends).alias("down"),
+        F.expr("bool_or(start < stop) AS up"),
+        F.expr("bool_or(start > stop) AS down"),
     )
-    ring = F.when(F.col("up"), F.array("low", "high")).otherwise(F.array("high", "low"))
-    return segments.where("up != down").select(key, "grid_code", ring.alias("ring"))
+    ring = "IF(up, array(low, high), array(high, low)) AS ring"
+    return directed.where("up != down").selectExpr(key, "grid_code", ring)
 
 
 def _exposed_pieces(edges: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
     """``key`` and ``piece`` for what the shapes of the same key leave uncovered of each edge."""
-    start, end = (Point.of(F.get("left.ring", i)) for i in (0, 1))
-    offsets = F.transform("right.ring", lambda vertex: rings.cross(start, end, Point.of(vertex)))
-    on_line = (F.array_min(offsets) <= _CLEARLY_ASIDE) & (F.array_max(offsets) >= -_CLEARLY_ASIDE)
-    own, other = F.col("left.grid_code"), F.col("right.grid_code")
-    other_ring = _coordinates("right.ring")
+    offset = rings.cross.sql(*map(Point.of, ("a.ring[0]", "a.ring[1]", "vertex")))
+    reaches_line = (
+        f"exists(b.ring, vertex -> {offset} <= {_CLEARLY_ASIDE}D)"
+        f" AND exists(b.ring, vertex -> {offset} >= -{_CLEARLY_ASIDE}D)"
+    )
+    is_earlier, other_ring = F.expr("b.grid_code < a.grid_code IS TRUE"), _coordinates("b.ring")
     surrounded = (
         box_pairs(edges, shapes, by=[key])
-        .where(on_line)
-        .groupBy("left")
+        .where(reaches_line)
+        .groupBy("a")
         .agg(
-            F.collect_list(F.when(other < own, other_ring)).alias("earlier"),
-            F.collect_list(F.when((other > own) | own.isNull(), other_ring)).alias("later"),
+            F.collect_list(F.when(is_earlier, other_ring)).alias("earlier"),
+            F.collect_list(F.when(~is_earlier, other_ring)).alias("later"),
         )
     )
     cut = F.arrow_udf(outlines.exposed_pieces, "array<array<array<double>>>")
-    pieces = cut(_coordinates("left.ring"), "earlier", "later", _coordinates("left.frame"))
-    return surrounded.select(f"left.{key}", F.explode(pieces).alias("piece"))
+    pieces = cut(_coordinates("a.ring"), "earlier", "later", _coordinates("a.frame"))
+    return surrounded.select(f"a.{key}", F.explode(pieces).alias("piece"))
 
 
 def _chained(pieces: DataFrame, key: str) -> DataFrame:
@@ -93,10 +101,10 @@ def subtract(frames: DataFrame, cutters: DataFrame, key: str) -> DataFrame:
     :param cutters: ``key``, ``grid_code`` and ``ring``.
     """
     shapes = _distinct_rings(cutters, key)
-    frames = frames.select(key, rings.without_repeats(F.col("ring")).alias("ring"))
+    frames = frames.select(key, rings.without_repeats("ring").alias("ring"))
     inner = lookup_join(_unshared_edges(shapes, key), frames.toDF(key, "frame"), [key])
-    outer = frames.select(key, F.inline(rings.edges(F.reverse("ring"))))
-    edges = union_all([inner, outer.select(key, F.array("start", "end").alias("ring"))])
+    outer = _each_edge(frames).selectExpr(key, "array(stop, start) AS ring")
+    edges = union_all([inner, outer])
     # Having no code, a frame hides nothing; it is there so that each of its edges finds a shape.
     pieces = _exposed_pieces(edges, union_all([shapes, frames]), key)
     return _chained(pieces.withColumn("piece", F.reverse("piece")), key)

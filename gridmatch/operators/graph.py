@@ -72,8 +72,7 @@ def spread_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
         )
         schema = parts.withColumn("distance", F.col("offer")).schema
         relaxed, improvements = materialize_measuring(
-            parts.mapInPandas(relax_distances, schema),
-            F.count_if(F.col("distance") < F.col("offer")),
+            parts.mapInPandas(relax_distances, schema), "count_if(distance < offer)"
         )
         if not improvements:
             break

@@ -32,7 +32,7 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         ranges = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
         # The range bounds come from a sample, so they must be fixed before they are used twice.
-        blocks, last_block = materialize_measuring(ranges, F.max("_block"))
+        blocks, last_block = materialize_measuring(ranges, "max(_block)")
         blocks = blocks.withColumn("_group", F.struct(*keys))
         ends = F.explode(F.array(F.min("_group"), F.max("_group"))).alias("_group")
         return cls(blocks, blocks.groupBy("_block").agg(ends) if last_block else None, keys, order)

@@ -5,37 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmatch.functions import rings
 from gridmatch.operators.containment import GridIndex
 from gridmatch.operators.lookup import lookup_join
-from gridmatch.operators.proximity import with_nearest
+from gridmatch.operators.nearest import with_nearest
 from gridmatch.plans.homes import containing_grids, home_index
 from gridmatch.session import materialize
 from gridmatch.sources import layers
 
+_REASON = """CASE
+    WHEN position IS NULL THEN 'invalid_location'
+    WHEN on_boundary THEN 'on_boundary'
+    ELSE 'outside'
+END"""
 
-def _homeless(pois: DataFrame, grids: DataFrame) -> DataFrame:
-    matched = home_index(grids).assign(layers.located_pois(pois))
-    return matched.where(F.col("grid_code").isNull())
+
+def _in_no_grid(points: DataFrame, grids: DataFrame) -> DataFrame:
+    return GridIndex(layers.grid_shapes(grids).select("ring").distinct()).misses(points)
 
 
 def unmatched(pois: DataFrame, grids: DataFrame) -> DataFrame:
     """The POIs in no grid, with the reason: invalid_location, on_boundary or outside."""
     facts = ["poi_id", "address", "district_code"]
-    lost = materialize(_homeless(pois, grids).select(*facts, "position").distinct())
-    sides = GridIndex(layers.grid_shapes(grids).select("ring").distinct()).sides(lost)
-    on_edge = sides.where(F.col("side") == rings.BOUNDARY).selectExpr("poi_id", "true AS on_edge")
-    reason = (
-        F.when(F.col("position").isNull(), "invalid_location")
-        .when(F.col("on_edge"), "on_boundary")
-        .otherwise("outside")
-    )
-    return lost.join(on_edge.distinct(), "poi_id", "left").select(*facts, reason.alias("reason"))
+    lost = _in_no_grid(layers.located_pois(pois).select(*facts, "position"), grids)
+    return lost.selectExpr(*facts, f"{_REASON} AS reason")
 
 
 def snap_unmatched(pois: DataFrame, grids: DataFrame, max_distance_m: float = 1000) -> DataFrame:
     """Each valid POI in no grid, with the usable grid whose centre is nearest, if one is close."""
-    lost = layers.with_position(_homeless(pois, grids)).select("poi_id", "position")
+    points = layers.with_position(layers.located_pois(pois)).select("poi_id", "position")
+    lost = _in_no_grid(points, grids).drop("on_boundary")
     centres = layers.usable(layers.grid_shapes(grids)).selectExpr("grid_code", "center AS position")
     snapped = with_nearest(lost, layers.with_position(centres), "grid_code", max_distance_m)
     return snapped.select("poi_id", "grid_code", "distance_m")

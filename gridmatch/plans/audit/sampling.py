@@ -15,7 +15,7 @@ def sample_per_grid(pois: DataFrame, grids: DataFrame, draws: int = 3, seed: int
     The draw is by a seeded hash of the id, so it does not depend on input order or partitioning.
     """
     members = housed_poi_ids(pois, home_index(grids))
-    lottery = [F.xxhash64(F.lit(seed), "poi_id"), "poi_id"]
+    lottery = f"xxhash64({seed}, poi_id), poi_id"
     drawn = top_per_group(members, ["grid_code"], lottery, draws, "ticket")
     return drawn.join(members.groupBy("grid_code").count(), "grid_code").select(
         "grid_code",

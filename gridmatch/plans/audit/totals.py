@@ -36,7 +36,7 @@ def summarize_match(pois: DataFrame, grids: DataFrame) -> DataFrame:
         F.count_distinct("grid_code").alias("occupied_grids"),
     )
     totals = sum_by([poi_totals, grid_totals, match_totals])
-    summary, matched = materialize_measuring(totals, F.sum("matched_pois"))
+    summary, matched = materialize_measuring(totals, "sum(matched_pois)")
     if not matched:
         _log.warning("No POI lies in any grid.")
     return summary.selectExpr(
@@ -75,20 +75,19 @@ def count_matches_by_district(pois: DataFrame, grids: DataFrame) -> DataFrame:
 def _candidate_pairs_per_length(pois: DataFrame, grids: DataFrame) -> DataFrame:
     """The pairs are counted without being formed: POIs times centres, summed over the cells."""
     points = layers.with_position(layers.located_pois(pois))
-    poi_cells = points.select("poi_id", geohash.cell_of(F.col("position")).alias("cell")).distinct()
+    poi_cells = points.select("poi_id", geohash.cell_of("position").alias("cell")).distinct()
     centres = layers.usable(layers.distinct_grids(grids)).where(F.col("center").isNotNull())
     marks = [
         poi_cells.select("cell", F.lit(1).alias("pois")),
-        centres.select(geohash.cell_of(F.col("center")).alias("cell"), F.lit(1).alias("grids")),
+        centres.select(geohash.cell_of("center").alias("cell"), F.lit(1).alias("grids")),
     ]
-    pairs = F.col("pois") * F.col("grids")
-    cells = pyramid.drill_down(materialize(union_all(marks)), pairs > 0)
-    return cells.select("length", pairs.alias("candidate_pairs"))
+    cells = pyramid.drill_down(materialize(union_all(marks)), "pois > 0 AND grids > 0")
+    return cells.selectExpr("length", "pois * grids AS candidate_pairs")
 
 
 def _found_pois_per_length(pois: DataFrame, grids: DataFrame) -> DataFrame:
     """A POI is found up to the longest geohash that it shares with a containing grid's centre."""
-    shared = geohash.shared_length(*(geohash.cell_of(F.col(c)) for c in ("position", "center")))
+    shared = geohash.shared_length(geohash.cell_of.sql("position"), geohash.cell_of.sql("center"))
     longest = containing_grids(pois, grids).groupBy("poi_id").agg(F.max(shared).alias("longest"))
     lengths = F.explode(F.sequence(F.lit(1), F.lit(geohash.MAX_PRECISION)))
     tally = longest.groupBy("longest").count().withColumn("length", lengths)

@@ -32,7 +32,7 @@ def _first_versions(grids: DataFrame) -> DataFrame:
 def _with_periods(known: DataFrame, revisions: DataFrame) -> DataFrame:
     """Known versions and new revisions together, with ``version`` and ``valid_to`` worked out."""
     rows = known.select(*GRID_UPDATES.columns).union(revisions.select(*GRID_UPDATES.columns))
-    counted = first_per_group(rows, ["grid_code", "valid_from"], [F.desc("revision_id")])
+    counted = first_per_group(rows, ["grid_code", "valid_from"], "revision_id DESC")
     numbered = (
         OrderedGroups.of(counted, ["grid_code"], ["valid_from"])
         .with_next("valid_from")
@@ -55,7 +55,7 @@ def grid_versions(grids: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """The last revision of each revised grid, whether or not it retires the grid."""
-    newest_first = [F.desc("valid_from"), F.desc("revision_id")]
+    newest_first = "valid_from DESC, revision_id DESC"
     return first_per_group(GRID_UPDATES.check(revisions), ["grid_code"], newest_first)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.operators.containment import HomeIndex
@@ -21,10 +21,7 @@ from gridmatch.sources.commits import CommittedTable
 from gridmatch.sources.tables import STORE_UPDATES, STORES
 
 _VERSION_COLUMNS = [*STORES.columns, "update_id", "deleted"]
-
-
-def _recency() -> Column:
-    return F.struct("update_time", "update_id")
+_RECENCY = "struct(update_time, update_id)"
 
 
 def _first_versions(stores: DataFrame) -> DataFrame:
@@ -79,13 +76,11 @@ class StoreTable:
         def winners() -> DataFrame:
             changes = _later_versions(updates)
             touched = Lookup.measured(changes.select("store_id").distinct())
-            stored = self.versions.read(only=touched).select(
-                "store_id",
-                _recency().alias("stored"),
-                F.col("grid_code").alias("previous_grid_code"),
+            stored = self.versions.read(only=touched).selectExpr(
+                "store_id", f"{_RECENCY} AS stored", "grid_code AS previous_grid_code"
             )
-            latest = first_per_group(changes, ["store_id"], [_recency().desc()])
-            is_newer = F.col("stored").isNull() | (_recency() > F.col("stored"))
+            latest = first_per_group(changes, ["store_id"], f"{_RECENCY} DESC")
+            is_newer = f"stored IS NULL OR {_RECENCY} > stored"
             newer = latest.join(stored, "store_id", "left").where(is_newer)
             return _with_grid_code(newer, self._homes)
 
@@ -98,7 +93,7 @@ def grid_history(stores: DataFrame, updates: DataFrame, grids: DataFrame) -> Dat
     A period lasts until the store moves to another grid or is deleted.
     """
     versions = _first_versions(stores).unionByName(_later_versions(updates))
-    counted = first_per_group(versions, ["store_id", "update_time"], [F.desc("update_id")])
+    counted = first_per_group(versions, ["store_id", "update_time"], "update_id DESC")
     homes = _with_grid_code(counted, home_index(grids))
     starts = homes.selectExpr("store_id", "update_time AS valid_from", "grid_code")
     exists = F.col("grid_code").isNotNull()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmatch.functions import rings
+from gridmatch.functions import quads
 from gridmatch.operators.containment import HomeIndex
 from gridmatch.operators.frames import first_per_group, union_all
 from gridmatch.operators.lookup import lookup_join
@@ -74,7 +74,7 @@ def _reconnect(grids: DataFrame) -> DataFrame:
     territory = ["area", "territory"]
     pieces = materialize(with_connected_area(grids, "piece", within=territory))
     weights = pieces.groupBy(*territory, "piece").agg(F.sum("weight").alias("weight"))
-    main = first_per_group(weights, territory, [F.desc("weight"), "piece"])
+    main = first_per_group(weights, territory, "weight DESC, piece")
     kept = lookup_join(pieces.drop("territory"), main.select("piece", "territory"), ["piece"], "left")
     return spread_to_unlabelled(kept, "territory")
 
@@ -88,7 +88,7 @@ def balance_territories(
         districts, which gives about as many territories as there are districts.
     """
     loaded = usable_grids_with(grids, poi_counts(pois, home_index(grids)))
-    loaded = materialize(loaded.withColumn("position", rings.middle(F.col("ring"))))
+    loaded = materialize(loaded.withColumn("position", quads.middle("ring")))
     mean_load = F.sum("poi_count") / F.greatest(F.count_distinct("district_code"), F.lit(1))
     target = pois_per_territory or loaded.agg(F.ceil(mean_load)).first()[0] or 1
 

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from gridmatch.functions import geohash
+from gridmatch.functions.positions import AXES
+from gridmatch.functions.rings import BOX
 from gridmatch.operators.frames import with_computed
 from gridmatch.sources import layers
 from gridmatch.sources.tables import RAW_POINTS
 
+# How far through a cell its lower bound, midpoint and upper bound lie.
+_SHARES = {"min": 0.0, "cell": 0.5, "max": 1.0}
+_MIDPOINT = ("cell_lat", "cell_lon")
 
-def _decoded(rows: DataFrame, text: Column) -> DataFrame:
-    hashed = with_computed(rows, geohash=text)
-    return with_computed(hashed, cell=geohash.decode(F.col("geohash")))
 
-
-def _midpoint() -> list[Column]:
-    return [
-        ((F.col(f"cell.min_{axis}") + F.col(f"cell.max_{axis}")) / 2).alias(f"cell_{axis}")
-        for axis in ("lat", "lon")
-    ]
+def _with_cell_extent(rows: DataFrame) -> DataFrame:
+    """Add the bounds and the midpoint of the cell that the ``geohash`` column names."""
+    extent = {
+        f"{name}_{axis}": geohash.degrees_at("cell", "length(geohash)", axis, share)
+        for axis in AXES
+        for name, share in _SHARES.items()
+    }
+    return with_computed(rows, cell=geohash.decode("geohash")).withColumns(extent)
 
 
 def check_round_trip(readings: DataFrame, precision: int = geohash.MAX_PRECISION) -> DataFrame:
@@ -29,19 +32,14 @@ def check_round_trip(readings: DataFrame, precision: int = geohash.MAX_PRECISION
     ``strictly_inside`` is false only for a reading on the cell's border.
     """
     points = layers.with_position(layers.located_readings(readings)).select("point_id", "position")
-    decoded = _decoded(points.distinct(), geohash.encode(F.col("position"), precision))
-
-    def between_bounds(axis: str) -> Column:
-        value = F.col(f"position.{axis}")
-        return (F.col(f"cell.min_{axis}") < value) & (value < F.col(f"cell.max_{axis}"))
-
-    inside = (between_bounds("lat") & between_bounds("lon")).alias("strictly_inside")
-    return decoded.select("point_id", "geohash", *_midpoint(), inside)
+    hashed = with_computed(points.distinct(), geohash=geohash.encode("position", precision))
+    inside = " AND ".join(f"min_{a} < position.{a} AND position.{a} < max_{a}" for a in AXES)
+    decoded = _with_cell_extent(hashed)
+    return decoded.selectExpr("point_id", "geohash", *_MIDPOINT, f"{inside} AS strictly_inside")
 
 
 def decode_area_hashes(readings: DataFrame) -> DataFrame:
     """Bounds and midpoint of the cell named by each ``area_hash``; nulls if it is no geohash."""
-    sent = RAW_POINTS.check(readings).where(F.col("area_hash").isNotNull())
-    hashes = sent.select("point_id", "area_hash").distinct()
-    decoded = _decoded(hashes, geohash.normalize(F.col("area_hash")))
-    return decoded.select("point_id", "geohash", "cell.*", *_midpoint())
+    sent = RAW_POINTS.check(readings).where("area_hash IS NOT NULL").select("point_id", "area_hash")
+    hashed = with_computed(sent.distinct(), geohash=geohash.normalize("area_hash"))
+    return _with_cell_extent(hashed).select("point_id", "geohash", *BOX, *_MIDPOINT)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.functions import geohash
@@ -13,14 +13,14 @@ from gridmatch.sources import layers
 
 def _distinct_positions(pois: DataFrame) -> DataFrame:
     points = layers.with_position(layers.located_pois(pois)).select("poi_id", "position").distinct()
-    cell = geohash.cell_of(F.col("position")).alias("cell")
+    cell = geohash.cell_of("position").alias("cell")
     return points.select(cell, F.lit(1).alias("poi_count"), "position.*")
 
 
 def density_levels(pois: DataFrame, longest: int = 8) -> DataFrame:
     """The number and mean position of the POIs in each occupied cell, at every zoom level."""
     return pyramid.roll_up(_distinct_positions(pois), 1, longest).select(
-        geohash.text_of(F.col("cell"), F.col("length")).alias("geohash"),
+        geohash.text_of("cell", "length").alias("geohash"),
         F.col("length").alias("geohash_length"),
         "poi_count",
         (F.col("lat") / F.col("poi_count")).alias("mean_lat"),
@@ -35,11 +35,13 @@ def adaptive_cells(pois: DataFrame, capacity: int = 200) -> DataFrame:
     12 characters cannot be split and may stay ``overfull``.
     """
     points = materialize(_distinct_positions(pois).select("cell", "poi_count"))
-    cell, length, overfull = F.col("cell"), F.col("length"), F.col("poi_count") > capacity
-    siblings = Window.partitionBy(geohash.coarsen(cell, F.greatest(length - 1, F.lit(1))), length)
-    cells = pyramid.drill_down(points, overfull).withColumn(
-        "parent_is_split", (length == 1) | (F.sum("poi_count").over(siblings) > capacity)
+    parent = geohash.coarsen.sql("cell", "greatest(length - 1, 1)")
+    cells = pyramid.drill_down(points, f"poi_count > {capacity}").selectExpr(
+        "*",
+        f"poi_count > {capacity} AS overfull",
+        f"sum(poi_count) OVER (PARTITION BY {parent}, length) AS parent_count",
     )
-    leaves = cells.where(F.col("parent_is_split") & (~overfull | (length == geohash.MAX_PRECISION)))
-    text = geohash.text_of(cell, length).alias("geohash")
-    return leaves.select(text, "poi_count", overfull.alias("overfull"))
+    reached = cells.where(f"length = 1 OR parent_count > {capacity}")
+    leaves = reached.where(f"NOT overfull OR length = {geohash.MAX_PRECISION}")
+    text = geohash.text_of("cell", "length").alias("geohash")
+    return leaves.select(text, "poi_count", "overfull")

@@ -34,7 +34,7 @@ def hot_cells(pois: DataFrame, min_share: float = 0.001, precision: int = 7) ->
     """
     counters = math.ceil(_COUNTERS_PER_HOT_CELL / min_share)
     points = layers.with_position(layers.located_pois(pois))
-    cells = points.select(geohash.cell_of(F.col("position"), precision).alias("cell"))
+    cells = points.select(geohash.cell_of("position", precision).alias("cell"))
     sketches = _by_partition(cells).agg(
         F.expr(f"approx_top_k_accumulate(cell, {counters}) AS sketch"), F.count("*").alias("rows")
     )
@@ -44,7 +44,7 @@ def hot_cells(pois: DataFrame, min_share: float = 0.001, precision: int = 7) ->
     frequent = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")
     estimates = merged.where("rows > 0").select("rows", F.inline(frequent))
     return estimates.where(F.col("count") >= F.col("rows") * (0.99 * min_share)).select(
-        geohash.text_of(F.col("item"), precision).alias("geohash"),
+        geohash.text_of("item", precision).alias("geohash"),
         F.col("count").alias("row_estimate"),
     )
 
@@ -55,8 +55,9 @@ def balanced_ranges(pois: DataFrame, max_ranges: int = 32) -> DataFrame:
     The bounds come from a quantile sketch and ``poi_rows`` is then counted exactly. Equal
     geohashes cannot be parted, so a stack of POIs makes its range larger and the ranges fewer.
     """
-    points = layers.with_position(layers.located_pois(pois)).select("position")
-    keys = with_computed(points, key=geohash.sort_key(geohash.cell_of(F.col("position"))))
+    points = layers.with_position(layers.located_pois(pois))
+    cells = points.select(geohash.cell_of("position").alias("cell"))
+    keys = with_computed(cells, key=geohash.sort_key("cell"))
     sketches = _by_partition(keys).agg(
         F.kll_sketch_agg_bigint("key", _QUANTILE_SKETCH_SIZE).alias("sketch")
     )
@@ -66,8 +67,10 @@ def balanced_ranges(pois: DataFrame, max_ranges: int = 32) -> DataFrame:
     cuts = sketches.agg(quantiles).first()[0] or []
 
     slot = sum(((F.col("key") >= cut).cast("int") for cut in set(cuts)), F.lit(0))
-    slots = keys.groupBy(slot).agg(F.min("key").alias("first_key"), F.count("*").alias("poi_rows"))
-    start = geohash.text_of_sort_key(F.col("first_key")).alias("start")
+    slots = keys.groupBy(slot).agg(
+        F.min_by("cell", "key").alias("first_cell"), F.count("*").alias("poi_rows")
+    )
+    start = geohash.text_of("first_cell", geohash.MAX_PRECISION).alias("start")
     ordered = slots.agg(F.sort_array(F.collect_list(F.struct(start, "poi_rows"))).alias("ranges"))
     number = F.col("range_no")
     return ordered.select("ranges", F.posexplode("ranges").alias("range_no", "range")).select(

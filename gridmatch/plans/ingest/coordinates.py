@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridmatch.functions import geohash, wkt
 from gridmatch.functions.positions import location_problem, parse_location
@@ -21,8 +20,8 @@ def validate_store_locations(stores: DataFrame, output: str) -> DataFrame:
     """
     located = layers.located_stores(stores)
     valid = layers.with_position(located).select(*STORES.columns, "position.*")
-    problem = location_problem(F.col("location")).alias("problem")
-    rejected = located.where(F.col("position").isNull()).select(*STORES.columns, problem)
+    problem = location_problem("location").alias("problem")
+    rejected = located.where("position IS NULL").select(*STORES.columns, problem)
     stored = union_all([keep(valid, f"{output}/valid"), keep(rejected, f"{output}/quarantine")])
     return stored.select("store_id", "location", "lat", "lon", "problem")
 
@@ -34,20 +33,20 @@ def store_point_geometries(
 
     Returns the points, with their geometry text and geohash.
     """
-    located, position = layers.located_readings(readings), F.col("position")
-    unusable = located.where(position.isNull()).dropDuplicates(["point_id"])
+    located = layers.located_readings(readings)
+    unusable = located.where("position IS NULL").dropDuplicates(["point_id"])
     keep(unusable.select(*RAW_POINTS.columns), f"{output}/quarantine")
     facts = ["point_id", "device_id", "event_time"]
     points = layers.with_position(located).select(*facts, "position").distinct()
-    geometry = wkt.point_text(position).alias("geometry")
-    cell = geohash.encode(position, precision).alias("geohash")
+    geometry = wkt.point_text("position").alias("geometry")
+    cell = geohash.encode("position", precision).alias("geohash")
     return keep(points.select(*facts, geometry, cell), f"{output}/points")
 
 
 def repair_swapped_axes(stores: DataFrame, grids: DataFrame) -> DataFrame:
     """The stores that lie in no grid as written, but in one when read as ``"lon,lat"``."""
     homes = home_index(grids)
-    swapped = parse_location(F.col("location"), lon_first=True)
+    swapped = parse_location("location", lon_first=True)
     candidates = with_computed(layers.located_stores(stores), swapped=swapped)
     lost = homes.assign(candidates.where("swapped IS NOT NULL")).where("grid_code IS NULL")
     found = housed(lost.selectExpr("store_id", "location", "swapped AS position"), homes)

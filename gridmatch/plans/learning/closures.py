@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -26,8 +26,8 @@ _WEIGHTS = 2**14
 _PRIOR_STRENGTH = 4.0
 
 
-def _examples(stores: DataFrame, grids: DataFrame, opened_before: str) -> DataFrame:
-    lifetime = utc.micros_between(F.col("on_date"), F.col("off_date"))
+def _examples(stores: DataFrame, grids: DataFrame, opened_before: date) -> DataFrame:
+    lifetime = utc.micros_between("on_date", "off_date")
     is_known = (F.col("on_date") < utc.midnight(opened_before)) & (F.zeroifnull(lifetime) >= 0)
     closed_early = F.coalesce(lifetime <= utc.micros(_EARLY), F.lit(False))
     matched = home_index(grids).assign(layers.located_stores(stores))
@@ -50,7 +50,7 @@ def _examples(stores: DataFrame, grids: DataFrame, opened_before: str) -> DataFr
 
 
 def predict_closures(
-    stores: DataFrame, grids: DataFrame, opened_before: str = "2023-01-01"
+    stores: DataFrame, grids: DataFrame, opened_before: date = date(2023, 1, 1)
 ) -> DataFrame:
     """Every store with its ``risk`` from a logistic regression on brand, trade, city and crowding.
 
@@ -60,7 +60,7 @@ def predict_closures(
     outcome = ["store_id", "held_out", "closed_early"]
     label = F.when(~F.col("held_out"), F.col("closed_early").cast("double")).alias("label")
     examples, training_count = materialize_measuring(
-        _examples(stores, grids, opened_before).select(*outcome, label, "features"), F.count("label")
+        _examples(stores, grids, opened_before).select(*outcome, label, "features"), "count(label)"
     )
     if not training_count:
         return examples.select(*outcome, F.lit(0.5).alias("risk"))

@@ -18,7 +18,7 @@ _MIN_VOTES = 2
 
 
 def _enclosing_cells() -> list[Column]:
-    return [F.shiftright("cell", _CELL_BITS[0] - bits) for bits in _CELL_BITS]
+    return [F.expr(f"cell & {geohash.mask_of_bits(bits)}") for bits in _CELL_BITS]
 
 
 def _majority_per_cell(training: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def _majority_per_cell(training: DataFrame) -> DataFrame:
     votes = backoff.per_key(finest, _enclosing_cells()).groupBy(*cell, "filed_district")
     tallies = votes.agg(F.sum("count").alias("votes"))
     trusted = tallies.where((F.col("votes") >= _MIN_VOTES) | (F.col("level") == len(_CELL_BITS) - 1))
-    winners = first_per_group(trusted, ["key", "level"], [F.desc("votes"), "filed_district"])
+    winners = first_per_group(trusted, ["key", "level"], "votes DESC, filed_district")
     return winners.selectExpr(*cell, "filed_district AS predicted_district")
 
 
@@ -37,9 +37,8 @@ def predict_districts(pois: DataFrame) -> DataFrame:
         "poi_id",
         (F.col("poi_id") % 5 == 0).alias("held_out"),
         F.col("district_code").alias("filed_district"),
-        geohash.cell_of(F.col("position")).alias("cell"),
+        geohash.cell_of("position").alias("cell"),
     )
-    finest_cell = F.shiftright(geohash.sort_key(F.col("cell")), 60 - _CELL_BITS[0])
-    points = materialize(points.distinct().withColumn("cell", finest_cell))
+    points = materialize(points.distinct().withColumn("cell", _enclosing_cells()[0]))
     model = _majority_per_cell(points.where("NOT held_out AND filed_district IS NOT NULL"))
     return backoff.predict(points, "cell", _enclosing_cells(), model).drop("cell")

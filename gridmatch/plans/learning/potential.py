@@ -20,7 +20,7 @@ def _examples(grids: DataFrame, stores: DataFrame, pois: DataFrame) -> DataFrame
     places = positions.groupBy("grid_code").agg(F.count("*").alias("places"))
     counted = usable_grids_with(grids, store_counts(stores, homes), places)
     counted = materialize(counted.select("grid_code", "ring", "store_count", "places"))
-    around = with_neighbourhood_sums(counted, size=F.lit(1), nearby=F.col("places"))
+    around = with_neighbourhood_sums(counted, size="1", nearby="places")
     own, typical = F.log1p("places"), F.log1p(F.col("nearby") / F.col("size"))
     features = F.array(own, own * own, typical, F.signum("places"))
     return around.select(
@@ -37,7 +37,7 @@ def predict_store_counts(grids: DataFrame, stores: DataFrame, pois: DataFrame) -
     A prediction never exceeds the largest count that the model was trained on.
     """
     examples, most = materialize_measuring(
-        _examples(grids, stores, pois), F.max(F.when(~F.col("held_out"), F.col("store_count")))
+        _examples(grids, stores, pois), "max(store_count) FILTER (WHERE NOT held_out)"
     )
     if most:
         regression = GeneralizedLinearRegression(

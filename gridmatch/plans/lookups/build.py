@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.functions import geohash, rings, wkt
-from gridmatch.operators.frames import with_computed
 from gridmatch.operators.validity import simple_grids
 from gridmatch.plans.homes import DEFAULT_PRECISION
 from gridmatch.sources import layers
@@ -14,10 +13,10 @@ from gridmatch.sources.tables import STORES
 
 
 def _per_geohash(rows: DataFrame, position: str, precision: int, **aggregates: Column) -> DataFrame:
-    cell = geohash.cell_of(F.col(position), precision).alias("cell")
+    cell = geohash.cell_of(position, precision).alias("cell")
     cells = rows.where(F.col(position).isNotNull()).groupBy(cell)
     summaries = cells.agg(*(value.alias(name) for name, value in aggregates.items()))
-    return summaries.select(geohash.text_of(F.col("cell"), precision).alias("geohash"), *aggregates)
+    return summaries.select(geohash.text_of("cell", precision).alias("geohash"), *aggregates)
 
 
 def store_lookup(stores: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
@@ -34,9 +33,8 @@ def store_lookup(stores: DataFrame, precision: int = DEFAULT_PRECISION) -> DataF
 
 def grid_lookup(grids: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
     """Per geohash the greatest code among the simple grids whose centroid it holds."""
-    simple = simple_grids(layers.distinct_grids(grids))
     return _per_geohash(
-        with_computed(simple, centroid=rings.centroid(F.col("ring"))),
+        simple_grids(layers.distinct_grids(grids)),
         "centroid",
         precision,
         grid_code=F.max("grid_code"),
@@ -46,7 +44,7 @@ def grid_lookup(grids: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFra
 
 def grid_buckets(grids: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
     """Per geohash the codes and polygons of all usable grids whose stated centre it holds."""
-    member = F.struct("grid_code", wkt.polygon_text(F.col("ring")).alias("polygon"))
+    member = F.struct("grid_code", wkt.polygon_text(wkt.closed.sql("ring")).alias("polygon"))
     buckets = _per_geohash(
         layers.usable(layers.distinct_grids(grids)),
         "center",
@@ -65,20 +63,20 @@ def cover_index(grids: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFra
     Joining points to this on their geohash finds every grid that contains them, which a lookup
     by centre does not. ``is_center_cell`` marks the one entry that such a lookup would have.
     """
-    boxes = layers.usable(layers.distinct_grids(grids)).withColumns(rings.box(F.col("ring")))
+    boxes = layers.usable(layers.distinct_grids(grids)).withColumns(rings.box("ring"))
     rows = boxes.select(
         "grid_code",
         "min_lon",
         "max_lon",
-        geohash.cell_of(F.col("center"), precision).alias("center_cell"),
-        F.explode(geohash.rows_between(F.col("min_lat"), F.col("max_lat"), precision)).alias("row"),
+        geohash.cell_of("center", precision).alias("center_cell"),
+        F.explode(geohash.indexes_between("min_lat", "max_lat", "lat", precision)).alias("row"),
     )
     # The shuffle lets many tasks share the rows of a huge grid.
-    columns = geohash.columns_between(F.col("min_lon"), F.col("max_lon"), precision)
+    columns = geohash.indexes_between("min_lon", "max_lon", "lon", precision)
     cells = rows.repartition("grid_code", "row").withColumn("column", F.explode(columns))
-    cell = geohash.cell_at(F.col("row"), F.col("column"))
+    cell = geohash.cell_at.sql("row", "`column`")
     return cells.select(
         geohash.text_of(cell, precision).alias("geohash"),
         "grid_code",
-        cell.eqNullSafe(F.col("center_cell")).alias("is_center_cell"),
+        F.expr(f"{cell} <=> center_cell AS is_center_cell"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmatch.functions import geohash, rings
+from gridmatch.functions import geohash, quads, rings
 from gridmatch.functions.positions import Point
 from gridmatch.operators.lookup import lookup_join
 from gridmatch.plans.homes import DEFAULT_PRECISION
@@ -24,15 +24,14 @@ def tag_readings(
     A lookup only approximates, so ``grid_contains`` tells whether that grid really holds the
     reading. The two lookups are combined first, which takes the readings through a single join.
     """
-    shapes = layers.distinct_grids(grids).select("grid_code", "ring")
+    shapes = layers.distinct_grids(grids).selectExpr("grid_code", *quads.corners("ring"))
     grid_entries = grid_lookup.select("geohash", "grid_code").join(shapes, "grid_code")
     store_entries = store_lookup.selectExpr("geohash", "store_id", "name AS store_name")
     entries = store_entries.join(grid_entries, "geohash", "full")
 
     points = layers.located_readings(readings).select("point_id", "position").distinct()
-    hashed = points.withColumn("geohash", geohash.encode(F.col("position"), precision))
-    corners = [Point.of(F.get("ring", i)) for i in range(4)]
-    side = rings.side_of_corners(corners, Point.of(F.col("position")))
-    contains = F.when(F.col("ring").isNotNull(), side == rings.INSIDE).alias("grid_contains")
-    tagged = lookup_join(hashed, entries, ["geohash"], "left")
-    return tagged.select("point_id", "geohash", "store_id", "store_name", "grid_code", contains)
+    hashed = points.withColumn("geohash", geohash.encode("position", precision))
+    contains = f"nvl2(grid_code, {quads.side.sql(Point.of('position'))} = {rings.INSIDE}, NULL)"
+    return lookup_join(hashed, entries, ["geohash"], "left").selectExpr(
+        "point_id", "geohash", "store_id", "store_name", "grid_code", f"{contains} AS grid_contains"
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridmatch.operators import proximity
 from gridmatch.operators.frames import union_all
 from gridmatch.operators.lookup import lookup_join
+from gridmatch.operators.nearest import with_nearest
 from gridmatch.session import materialize
 from gridmatch.sources import layers
 
@@ -23,7 +24,7 @@ def _placed_stores(stores: DataFrame, *columns: str) -> DataFrame:
 def nearest_stores(pois: DataFrame, stores: DataFrame) -> DataFrame:
     """Each valid POI once, with its nearest store at any distance."""
     points = layers.with_position(layers.located_pois(pois)).select("poi_id", "position")
-    found = proximity.with_nearest(points, _placed_stores(stores), "store_id")
+    found = with_nearest(points, _placed_stores(stores), "store_id")
     return found.select("poi_id", "store_id", "distance_m")
 
 
@@ -43,7 +44,7 @@ def count_competitors(stores: DataFrame, radius_m: float = 500) -> DataFrame:
     as_map = F.create_map(*(F.lit(part) for circle in circles.items() for part in circle))
     placed = _placed_stores(stores, "brand_id", "store_type_id")
     members = placed.select("store_id", "position", F.explode(as_map).alias("kind", "circle"))
-    members = members.where("circle IS NOT NULL")
+    members = materialize(members.where("circle IS NOT NULL"))
     counts = proximity.count_within(members, members, radius_m, by=["kind", "circle"])
     others = {
         kind: F.sum(F.when(F.col("kind") == kind, F.col("site_count") - 1).otherwise(0))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ _PERCENTILE_ACCURACY = 10_000
 
 
 def portray_grids(
-    grids: DataFrame, stores: DataFrame, pois: DataFrame, day: str = "2025-01-01"
+    grids: DataFrame, stores: DataFrame, pois: DataFrame, day: date = date(2025, 1, 1)
 ) -> DataFrame:
     """Every usable grid with its stores, those open as ``day`` begins, brands, trade and POIs."""
     homes, moment = home_index(grids), utc.midnight(day)
@@ -31,7 +33,7 @@ def portray_grids(
         F.count_distinct("brand_id").alias("brand_count"),
     )
     trades = members.where("store_type_id IS NOT NULL").groupBy("grid_code", "store_type_id").count()
-    main_trade = first_per_group(trades, ["grid_code"], [F.desc("count"), "store_type_id"])
+    main_trade = first_per_group(trades, ["grid_code"], "count DESC, store_type_id")
     counted = usable_grids_with(grids, counts, poi_counts(pois, homes))
     return counted.join(main_trade, "grid_code", "left").selectExpr(
         *counts.columns, "store_type_id AS top_store_type_id", "poi_count"
@@ -48,7 +50,7 @@ def rank_grids_in_districts(pois: DataFrame, grids: DataFrame, count: int = 10)
         .agg(F.count_distinct("poi_id").alias("poi_count"))
     )
     totals = loads.groupBy("district_code").agg(F.sum("poi_count").alias("total"))
-    busiest_first = [F.desc("poi_count"), "grid_code"]
+    busiest_first = "poi_count DESC, grid_code"
     top = top_per_group(loads, ["district_code"], busiest_first, count, "grid_rank")
     share = (F.col("poi_count") / F.col("total")).alias("district_share")
     ranked = top.join(totals, "district_code")
@@ -77,7 +79,7 @@ def store_stock_by_quarter(
     quarter_count = 4 * (last_year - first_year + 1)
 
     def quarter_of(time: str) -> Column:
-        day = utc.date_of(F.col(time))
+        day = utc.date_of(time)
         number = (F.year(day) - first_year) * 4 + F.quarter(day) - 1
         return F.when(number < 0, -1).otherwise(number)
 

@@ -36,7 +36,7 @@ def score_hotspots(stores: DataFrame, grids: DataFrame) -> DataFrame:
     counted = materialize(counted.select("grid_code", "ring", "store_count"))
     moments = counted.agg(F.count("*"), F.avg("store_count"), F.stddev_pop("store_count")).first()
     n, mean, deviation = map(F.lit, moments)
-    summed = neighbours.with_neighbourhood_sums(counted, size=F.lit(1), total=F.col("store_count"))
+    summed = neighbours.with_neighbourhood_sums(counted, size="1", total="store_count")
     size = F.col("size")
     expected_spread = deviation * F.sqrt(F.try_divide(size * (n - size), n - 1))
     z_score = F.try_divide(F.col("total") - mean * size, expected_spread)
@@ -65,21 +65,20 @@ def select_sites(pois: DataFrame, grids: DataFrame, sites_per_district: int = 5)
     loaded = usable_grids_with(grids, poi_counts(pois, home_index(grids)))
     coded = loaded.where("district_code IS NOT NULL")
     candidates = materialize(coded.selectExpr("grid_code", *district, "ring", "poi_count AS unserved"))
-    candidates = neighbours.with_neighbourhood_sums(candidates, district, gain=F.col("unserved"))
+    candidates = neighbours.with_neighbourhood_sums(candidates, district, gain="unserved")
     candidates = candidates.withColumn("served_before", F.lit(0))
-    corners = neighbours.corner_keys(F.col("ring"))
-    served_now = F.when(F.arrays_overlap(corners, "site_corners"), F.col("unserved")).otherwise(0)
+    served_now = "IF(arrays_overlap(ring, site_corners), unserved, 0)"
 
     picks = []
     for number in range(1, sites_per_district + 1):
         candidates = materialize(candidates.where("gain > 0"))
-        best = first_per_group(candidates, district, [F.desc("gain"), "grid_code"]).select(
+        best = first_per_group(candidates, district, "gain DESC, grid_code").select(
             *district,
             F.lit(number).alias("pick_no"),
             F.col("grid_code").alias("site"),
             F.col("gain").alias("added_pois"),
             (F.col("served_before") + F.col("gain")).alias("served_pois"),
-            corners.alias("site_corners"),
+            F.col("ring").alias("site_corners"),
         )
         sites = Lookup.measured(best)
         picks.append(sites.rows.drop("site_corners").withColumnRenamed("site", "grid_code"))
@@ -89,7 +88,7 @@ def select_sites(pois: DataFrame, grids: DataFrame, sites_per_district: int = 5)
             candidates = lowered.withColumns(
                 {
                     "gain": F.col("gain") - F.col("lost"),
-                    "unserved": F.col("unserved") - served_now,
+                    "unserved": F.col("unserved") - F.expr(served_now),
                     "served_before": F.col("served_pois"),
                 }
             ).select(*candidates.columns)

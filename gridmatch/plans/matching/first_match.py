@@ -33,7 +33,7 @@ def with_first_match(
     geohash.check_precision(precision)
     if Search(search) is Search.COMPLETE:
         return HomeIndex(shapes, carry).assign(points)
-    centred = shapes.withColumn("center_cell", geohash.cell_of(F.col("center"), precision))
-    hashed = points.withColumn("point_cell", geohash.cell_of(F.col("position"), precision))
+    centred = shapes.withColumn("center_cell", geohash.cell_of("center", precision))
+    hashed = points.withColumn("point_cell", geohash.cell_of("position", precision))
     index = HomeIndex(centred, carry, traits=["center_cell"])
-    return index.assign(hashed, lambda cell: cell == F.col("point_cell")).drop("point_cell")
+    return index.assign(hashed, "center_cell = point_cell").drop("point_cell")

@@ -22,19 +22,19 @@ def match_report(
     precision: int = DEFAULT_PRECISION,
 ) -> DataFrame:
     """One row of text per POI row that lies in a grid, describing the POI and its first grid."""
-    from_up_left = F.concat(F.slice("ring", 4, 1), F.slice("ring", 1, 3))
+    from_up_left = "concat(slice(ring, 4, 1), ring)"
     grid_columns = {
         "grid_location": wkt.polygon_text(from_up_left),
-        "grid_center_location": wkt.location_text(F.col("center")),
+        "grid_center_location": wkt.location_text("center"),
         "grid_district": F.col("district_code").cast("string"),
     }
     shapes = layers.grid_shapes(grids).withColumns(grid_columns)
     points = layers.with_position(layers.located_pois(pois))
     matched = with_first_match(points, shapes, search, precision, carry=list(grid_columns))
     return matched.where(F.col("grid_code").isNotNull()).select(
-        geohash.encode(F.col("position"), precision).alias("poi_geohash"),
+        geohash.encode("position", precision).alias("poi_geohash"),
         F.col("address").alias("poi_address"),
-        wkt.point_text(F.col("position")).alias("poi_location"),
+        wkt.point_text("position").alias("poi_location"),
         *grid_columns,
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.functions import utc
@@ -23,11 +23,10 @@ def match_as_of(readings: DataFrame, grids: DataFrame, revisions: DataFrame) ->
     """
     versions = layers.grid_shapes(grid_versions(grids, revisions))
     index = HomeIndex(versions, carry=["revision_id"], traits=["valid_from", "valid_to"])
-    time = F.col("event_time")
-
-    def in_force(start: Column, end: Column) -> Column:
-        return time.isNotNull() & (start.isNull() | (start <= time)) & (end.isNull() | (time < end))
-
+    in_force = (
+        "event_time >= coalesce(valid_from, event_time)"
+        " AND (valid_to IS NULL OR event_time < valid_to)"
+    )
     matched = index.assign(layers.located_readings(readings), in_force)
     return matched.select("point_id", "event_time", home_or_no_grid(), "revision_id").distinct()
 
@@ -35,7 +34,7 @@ def match_as_of(readings: DataFrame, grids: DataFrame, revisions: DataFrame) ->
 def daily_device_sketches(readings: DataFrame, grids: DataFrame) -> DataFrame:
     """Per grid and UTC ``day`` a sketch of the ``devices`` seen there."""
     points = housed(track_points(readings), home_index(grids))
-    days = points.groupBy("grid_code", utc.date_of(F.col("event_time")).alias("day"))
+    days = points.groupBy("grid_code", utc.date_of("event_time").alias("day"))
     return days.agg(F.hll_sketch_agg("device_id", _SKETCH_BITS).alias("devices"))
 
 

@@ -34,7 +34,7 @@ def _steps(readings: DataFrame, grids: DataFrame) -> OrderedGroups:
 
 
 def _step_micros() -> Column:
-    return utc.micros_between(F.col("previous.event_time"), F.col("event_time"))
+    return utc.micros_between("previous.event_time", "event_time")
 
 
 def visits(readings: DataFrame, grids: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:

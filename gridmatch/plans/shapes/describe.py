@@ -3,38 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gridmatch.functions import geohash, rings, wkt
+from gridmatch.functions import geohash, quads, rings, wkt
 from gridmatch.functions.positions import Point
-from gridmatch.operators.frames import with_computed
-from gridmatch.operators.validity import simple_grids, with_quad_shape
+from gridmatch.operators.validity import simple_grids, with_quad_facts
 from gridmatch.plans.homes import DEFAULT_PRECISION
 from gridmatch.sources import layers
 
 
 def polygons(grids: DataFrame) -> DataFrame:
     """Each grid row's polygon text, as written and unrepaired, and box; nulls if it is unusable."""
-    ring = F.col("ring")
-    facts = {"polygon": wkt.polygon_text(ring), **rings.box(ring)}
+    facts = {"polygon": wkt.polygon_text(wkt.closed.sql("ring")), **rings.box("ring")}
     return layers.grid_shapes(grids).withColumns(facts).select("grid_code", *facts)
 
 
 def centroids(grids: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
     """Each simple grid's true centroid and area, beside what its stated centre says."""
-    ring, center = F.col("ring"), F.col("center")
-    simple = simple_grids(layers.distinct_grids(grids))
-    return with_computed(simple, centroid=rings.centroid(ring)).select(
+    simple = simple_grids(layers.distinct_grids(grids)).selectExpr("*", *quads.corners("ring"))
+    is_inside = f"{quads.side.sql(Point.of('center'))} = {rings.INSIDE}"
+    return simple.selectExpr(
         "grid_code",
-        F.col("centroid.lat").alias("centroid_lat"),
-        F.col("centroid.lon").alias("centroid_lon"),
-        rings.signed_area(ring).alias("area"),
-        geohash.encode(F.col("centroid"), precision).alias("centroid_geohash"),
-        geohash.encode(center, precision).alias("center_geohash"),
-        (rings.side(ring, Point.of(center)) == rings.INSIDE).alias("holds_center"),
+        "centroid.lat AS centroid_lat",
+        "centroid.lon AS centroid_lon",
+        "area",
+        f"{geohash.encode.sql('centroid', precision)} AS centroid_geohash",
+        f"{geohash.encode.sql('center', precision)} AS center_geohash",
+        f"nvl2(center, {is_inside}, NULL) AS holds_center",
     )
 
 
 def classify(grids: DataFrame) -> DataFrame:
     """Each grid as unusable, flat, crossed, concave or convex, and the last two's direction."""
-    return with_quad_shape(layers.distinct_grids(grids)).select("grid_code", "shape", "clockwise")
+    return with_quad_facts(layers.distinct_grids(grids)).select("grid_code", "shape", "clockwise")

@@ -19,20 +19,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmatch.functions import rings, sphere, wkt
+from gridmatch.functions import quads, rings, sphere, wkt
 from gridmatch.functions.positions import Point, checked, parse_location, position
 from gridmatch.operators.dissolve import subtract
 from gridmatch.operators.frames import first_per_group, with_computed
 from gridmatch.operators.lookup import lookup_join
+from gridmatch.operators.nearest import with_nearest
 from gridmatch.operators.overlap import overlap_shares
-from gridmatch.operators.proximity import with_chain_group, with_nearest
-from gridmatch.operators.validity import simple_grids, with_quad_shape
+from gridmatch.operators.proximity import with_chain_group
+from gridmatch.operators.validity import simple_grids, with_quad_facts
 from gridmatch.session import materialize
 from gridmatch.sources.tables import POI_GRIDS, TYPED_CORNERS
 
 # Overlaps below this share of a grid are rounding noise along a shared edge.
 _NOISE_SHARE = 1e-9
 
+_IS_SOUND = "(shape = 'convex' AND bends = 4)"
+
 
 def _noting(step: str, happened: Column) -> Column:
     return F.when(happened, F.array_append("repairs", step)).otherwise(F.col("repairs"))
@@ -49,25 +52,19 @@ def _replace_corners(grids: DataFrame, step: str, corners: Column) -> DataFrame:
 
 
 def _unswap(grids: DataFrame) -> DataFrame:
-    written = F.array(*TYPED_CORNERS)
+    as_written = F.array(*map(checked, TYPED_CORNERS))
+    either_way = (F.coalesce(checked(c), position(f"{c}.lon", f"{c}.lat")) for c in TYPED_CORNERS)
     rows = POI_GRIDS.check(grids).dropDuplicates(["grid_code"])
-    rows = rows.withColumns(
-        {"corners": F.transform(written, checked), "repairs": F.array().cast("array<string>")}
-    )
-    either_way = F.transform(written, lambda c: F.coalesce(checked(c), position(c["lon"], c["lat"])))
-    return _replace_corners(rows, "unswapped", either_way)
+    rows = rows.withColumns({"corners": as_written, "repairs": F.array().cast("array<string>")})
+    return _replace_corners(rows, "unswapped", F.array(*either_way))
 
 
 def _untangle(grids: DataFrame) -> DataFrame:
-    middle = Point.of(rings.middle(F.col("ring")))
-
-    def with_bearing(corner: Column) -> Column:
-        bearing = F.atan2(corner["lat"] - middle.lat, corner["lon"] - middle.lon)
-        return F.struct(bearing, corner.alias("corner"))
-
-    in_order = F.sort_array(F.transform("ring", with_bearing))["corner"]
-    crossed = F.col("shape") == "crossed"
-    return _replace_corners(with_quad_shape(grids), "untangled", F.when(crossed, in_order))
+    bearing = "atan2(corner.lat - middle.lat, corner.lon - middle.lon)"
+    by_bearing = f"sort_array(transform(ring, corner -> struct({bearing}, corner AS corner)))"
+    shapes = with_quad_facts(grids).withColumn("middle", quads.middle("ring"))
+    in_order = F.expr(f"IF(shape = 'crossed', {by_bearing}.corner, NULL)")
+    return _replace_corners(shapes, "untangled", in_order)
 
 
 def _corner_rows(rows: DataFrame, *keys: str) -> DataFrame:
@@ -86,57 +83,53 @@ def _weld(grids: DataFrame, tolerance_m: float) -> DataFrame:
     rarity = 9 - F.least("count", F.lit(9))
     corner_id = F.concat(rarity, F.concat_ws(",", "position.lat", "position.lon"))
     groups = with_chain_group(uses.withColumn("id", corner_id), "id", tolerance_m, "leader")
-    target = parse_location(F.substr("leader", F.lit(2))).alias("target")
+    target = parse_location("substr(leader, 2)").alias("target")
     moves = groups.where("id != leader").select("position", target)
     moved = lookup_join(corners, moves, ["position"], "left").groupBy("grid_code")
     welded = moved.agg(_reassembled(F.coalesce("target", "position")).alias("welded"))
     return _replace_corners(grids.join(welded, "grid_code"), "welded", F.col("welded"))
 
 
-def _has_four_sound_corners(ring: Column) -> Column:
-    net_turn = F.aggregate(rings.turns(ring), F.lit(0.0), lambda total, turn: total + turn)
-    return F.coalesce(F.abs(net_turn) == 4, F.lit(False))
-
-
 def _guesses() -> Column:
     """Rings that a damaged cell may have had.
 
     Four complete a parallelogram from three of its corners. If it has just two different ones,
     another is the square on its first edge.
     """
-    corners = [F.get("corners", i) for i in range(4)]
+    corners = quads.vertices("corners")
     guesses = []
     for i in range(4):
         after, opposite, before = (Point.of(corners[(i + step) % 4]) for step in (1, 2, 3))
-        implied = position(*(a + b - c for a, b, c in zip(after, before, opposite)))
-        guesses.append(F.array(*corners[:i], implied, *corners[i + 1 :]))
+        implied = position.sql(*(f"{a} + {b} - {c}" for a, b, c in zip(after, before, opposite)))
+        guesses.append(f"array({', '.join([*corners[:i], implied, *corners[i + 1 :]])})")
     a, b = Point.of(corners[0]), Point.of(corners[1])
-    narrowing = F.cos(F.radians(a.lat))
-    north, east = (b.lon - a.lon) * narrowing, (a.lat - b.lat) / narrowing
-    square = F.array(*corners[:2], *(position(p.lat + north, p.lon + east) for p in (b, a)))
-    has_two_corners = F.size(F.array_distinct(F.array_compact("corners"))) == 2
-    return F.array(*guesses, F.when(has_two_corners, square))
+    north = f"({b.lon} - {a.lon}) * cos(radians({a.lat}))"
+    east = f"({a.lat} - {b.lat}) / cos(radians({a.lat}))"
+    far_side = [position.sql(f"{p.lat} + {north}", f"{p.lon} + {east}") for p in (b, a)]
+    square = f"array({', '.join(corners[:2] + far_side)})"
+    guesses.append(f"IF(size(array_distinct(array_compact(corners))) = 2, {square}, NULL)")
+    return F.array(*map(F.expr, guesses))
 
 
 def _restore(grids: DataFrame, tolerance_m: float) -> DataFrame:
-    is_sound = _has_four_sound_corners(F.col("ring"))
-    guesses = grids.where(~is_sound).select(
+    judged = with_quad_facts(grids)
+    guesses = judged.where(f"NOT {_IS_SOUND}").select(
         "grid_code",
         F.col("corners").alias("known"),
         F.posexplode(_guesses()).alias("guess", "corners"),
     )
     guessed = _corner_rows(guesses, "grid_code", "guess", "known").where("position IS NOT NULL")
-    is_known = F.get("known", F.col("number")).eqNullSafe(F.col("position"))
-    anchors = _corner_rows(grids.where(is_sound)).withColumn("anchor", F.col("position"))
+    is_known = F.expr("known[number] <=> position")
+    anchors = _corner_rows(judged.where(_IS_SOUND)).withColumn("anchor", F.col("position"))
     anchored = with_nearest(guessed.withColumn("known", is_known), anchors, "anchor", tolerance_m)
-    corner = F.when(F.col("known"), F.col("position")).otherwise(F.col("anchor"))
-    rebuilt = anchored.groupBy("grid_code", "guess").agg(_reassembled(corner).alias("restored"))
+    ring = _reassembled(F.expr("IF(known, position, anchor)")).alias("ring")
+    rebuilt = anchored.groupBy("grid_code", "guess").agg(ring)
 
-    restored = F.col("restored")
-    diagonals = sum(sphere.distance_m(F.get(restored, i), F.get(restored, i + 2)) for i in (0, 1))
-    plausible = rebuilt.where(_has_four_sound_corners(restored))
-    squarest = first_per_group(plausible, ["grid_code"], [diagonals, "guess"])
-    return _replace_corners(grids.join(squarest, "grid_code", "left"), "restored", restored)
+    plausible = with_quad_facts(rebuilt.where("size(array_compact(ring)) = 4")).where(_IS_SOUND)
+    diagonals = " + ".join(sphere.distance_m.sql(f"ring[{i}]", f"ring[{i + 2}]") for i in (0, 1))
+    squarest = first_per_group(plausible, ["grid_code"], f"{diagonals}, guess")
+    offered = grids.join(squarest.selectExpr("grid_code", "ring AS restored"), "grid_code", "left")
+    return _replace_corners(offered, "restored", F.col("restored"))
 
 
 def _with_standing(grids: DataFrame) -> DataFrame:
@@ -147,30 +140,30 @@ def _with_standing(grids: DataFrame) -> DataFrame:
     standing = F.struct(
         (-F.zeroifnull("count")).alias("untied"),
         F.size("repairs").alias("damage"),
-        rings.signed_area(F.col("ring")).alias("area"),
+        "area",
         "grid_code",
     )
     tied = grids.join(ties, "grid_code", "left")
-    return tied.select("grid_code", "ring", standing.alias("standing"))
+    return tied.select("grid_code", "ring", "area", standing.alias("standing"))
 
 
 def _ground_kept(grids: DataFrame) -> DataFrame:
     """``area``, ``outline`` and ``is_trimmed`` of each simple grid that keeps any ground."""
-    contenders = materialize(first_per_group(_with_standing(grids), ["ring"], ["standing"]))
+    contenders = materialize(first_per_group(_with_standing(grids), ["ring"], "standing"))
     pairs = overlap_shares(contenders, None, _NOISE_SHARE)
-    for side in ("left", "right"):
+    for side in "ab":
         whole = contenders.select("grid_code", F.struct("standing", "grid_code", "ring"))
-        pairs = pairs.join(whole.toDF(f"{side}_key", side), f"{side}_key")
+        pairs = pairs.join(whole.toDF(f"key_{side}", side), f"key_{side}")
     disputes = materialize(
-        pairs.select(F.least("left", "right").alias("won"), F.greatest("left", "right").alias("lost"))
+        pairs.select(F.least("a", "b").alias("won"), F.greatest("a", "b").alias("lost"))
     )
     losers = disputes.selectExpr("lost.grid_code AS loser", "lost.ring").distinct()
     cutters = disputes.selectExpr("lost.grid_code AS loser", "won.grid_code", "won.ring")
     trimmed = subtract(losers, cutters, "loser").toDF("grid_code", "area", "outline")
 
     undisputed = contenders.join(losers.selectExpr("loser AS grid_code"), "grid_code", "left_anti")
-    outline = wkt.multipolygon_text(rings.without_repeats(F.col("ring"))).alias("outline")
-    whole = undisputed.select("grid_code", "standing.area", outline)
+    outline = wkt.multipolygon_text(wkt.closed.sql("array_distinct(ring)")).alias("outline")
+    whole = undisputed.select("grid_code", "area", outline)
     return whole.unionByName(trimmed.withColumn("is_trimmed", F.lit(True)), True)
 
 
@@ -183,13 +176,13 @@ def repair_layer(grids: DataFrame, weld_m: float = 1.0, restore_m: float = 10.0)
     :param restore_m: how far an implied corner may be from the existing one that confirms it.
     """
     welded = materialize(_weld(materialize(_untangle(_unswap(grids))), weld_m))
-    mended = materialize(with_quad_shape(_restore(welded, restore_m)))
-    ground = _ground_kept(simple_grids(mended))
+    mended = materialize(with_quad_facts(_restore(welded, restore_m)))
+    ground = _ground_kept(simple_grids(mended.select("grid_code", "ring", "repairs")))
     fate = (
         F.when(F.col("clockwise").isNull(), "beyond_repair")
         .when(F.col("outline").isNull(), "covered")
         .when(F.col("is_trimmed"), "trimmed")
     )
     repairs = F.array_compact(F.array_append("repairs", fate)).alias("repairs")
-    repaired = mended.join(ground, "grid_code", "left")
+    repaired = mended.drop("area").join(ground, "grid_code", "left")
     return repaired.select("grid_code", "district_code", repairs, "area", "outline")

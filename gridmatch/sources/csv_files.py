@@ -87,11 +87,11 @@ def poi_records(lines: DataFrame) -> DataFrame:
     typed = with_computed(
         with_computed(lines, fields=fields),
         address=F.col("fields.address"),
-        lat=parse_number(F.col("fields.lat")),
-        lon=parse_number(F.col("fields.lon")),
+        lat=parse_number("fields.lat"),
+        lon=parse_number("fields.lon"),
         district_code=F.when(district.rlike(r"\A[+-]?[0-9]+\z"), district.try_cast("int")),
     )
-    has_position = position(F.col("lat"), F.col("lon")).isNotNull()
+    has_position = position("lat", "lon").isNotNull()
     accepted = has_position & (district.isNull() | F.col("district_code").isNotNull())
     return typed.select(
         "file_name",
@@ -103,5 +103,5 @@ def poi_records(lines: DataFrame) -> DataFrame:
 
 def accepted_points(records: DataFrame) -> DataFrame:
     """The accepted POI records, with their ``position``."""
-    place = position(F.col("lat"), F.col("lon")).alias("position")
+    place = position("lat", "lon").alias("position")
     return records.where("accepted").select("file_name", *POI_FIELDS, place)

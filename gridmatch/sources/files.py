@@ -27,6 +27,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(located) or ()]
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    system, located = _locate(spark, folder)
+    return system.getContentSummary(located).getLength()
+
+
 def depth(spark: SparkSession, folder: str) -> int:
     """How many names the folder's absolute path has."""
     system, located = _locate(spark, folder)

@@ -7,10 +7,10 @@ function here first checks its input's columns and types.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from gridmatch.functions.positions import Point, checked, in_range, parse_location, position
+from gridmatch.functions import quads, rings
+from gridmatch.functions.positions import checked, parse_location, position
 from gridmatch.operators.frames import with_computed
 from gridmatch.sources import tables
 
@@ -18,29 +18,24 @@ from gridmatch.sources import tables
 def located_pois(pois: DataFrame) -> DataFrame:
     """POIs with their position, and without any ``grid_code`` left by an earlier match."""
     rows = tables.POIS.check(pois).drop("grid_code")
-    return rows.withColumn("position", checked(F.col("location")))
+    return rows.withColumn("position", checked("location"))
 
 
 def located_stores(stores: DataFrame) -> DataFrame:
     """Stores, or changes to stores, with the position parsed from their location text."""
     rows = tables.STORES.check(stores).drop("grid_code")
-    return with_computed(rows, position=parse_location(F.col("location")))
+    return with_computed(rows, position=parse_location("location"))
 
 
 def located_readings(readings: DataFrame) -> DataFrame:
     """Bare (x, y) readings with their position: x is the longitude and y the latitude."""
     rows = tables.RAW_POINTS.check(readings)
-    return rows.withColumn("position", position(F.col("y"), F.col("x")))
+    return rows.withColumn("position", position("y", "x"))
 
 
 def with_position(points: DataFrame) -> DataFrame:
     """Only the points whose position is valid."""
-    return points.where(F.col("position").isNotNull())
-
-
-def _ring_if_usable(vertices: Column) -> Column:
-    all_valid = F.forall(vertices, lambda vertex: in_range(*Point.of(vertex)))
-    return F.when((F.size(vertices) >= 3) & all_valid, vertices)
+    return points.where("position IS NOT NULL")
 
 
 def _is_text_form(grids: DataFrame) -> bool:
@@ -50,14 +45,13 @@ def _is_text_form(grids: DataFrame) -> bool:
 def grid_shapes(grids: DataFrame) -> DataFrame:
     """Every row of a typed or text-form grid table, with ``ring`` and ``center`` as positions."""
     if _is_text_form(grids):
-        rows, names = tables.STORE_GRIDS.check(grids), tables.TEXT_CORNERS
-        corners = F.transform(F.array(*names), lambda text: parse_location(text))
-        center = parse_location(F.col("center"))
+        corners, center = tables.TEXT_CORNERS, parse_location("center")
+        parsed = {name: parse_location(name) for name in corners}
+        rows = with_computed(tables.STORE_GRIDS.check(grids), **parsed)
     else:
-        rows, names = tables.POI_GRIDS.check(grids), tables.TYPED_CORNERS
-        corners, center = F.array(*names), checked(F.col("center"))
-    rows = rows.withColumns({"ring": corners, "center": center}).drop(*names)
-    return with_computed(rows, ring=_ring_if_usable(F.col("ring")))
+        corners, center = tables.TYPED_CORNERS, checked("center")
+        rows = tables.POI_GRIDS.check(grids)
+    return rows.withColumns({"ring": quads.if_usable(*corners), "center": center}).drop(*corners)
 
 
 def distinct_grids(grids: DataFrame) -> DataFrame:
@@ -68,9 +62,9 @@ def distinct_grids(grids: DataFrame) -> DataFrame:
 
 def usable(shapes: DataFrame) -> DataFrame:
     """Only the shapes whose vertices are all valid."""
-    return shapes.where(F.col("ring").isNotNull())
+    return shapes.where("ring IS NOT NULL")
 
 
 def zone_shapes(zones: DataFrame) -> DataFrame:
     """Trade zones; ``ring`` is null unless it lists three or more vertices, all valid."""
-    return with_computed(tables.TRADE_ZONES.check(zones), ring=_ring_if_usable(F.col("ring")))
+    return with_computed(tables.TRADE_ZONES.check(zones), ring=rings.if_usable("ring"))

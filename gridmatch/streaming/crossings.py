@@ -40,7 +40,7 @@ class ZoneCrossingStream(StreamJob):
         self._crossings = CommittedTable(spark, f"{path}/crossings", crossing, key=["point_id"])
 
     def process(self, batch: DataFrame, number: int) -> None:
-        points = track_points(batch).withColumn("day", utc.date_of(F.col("event_time")))
+        points = track_points(batch).withColumn("day", utc.date_of("event_time"))
         self._tracks.commit(number, lambda: unseen_points(points, self._tracks))
         new = self._tracks.rows_of(number)
         touched_days = Lookup.measured(new.select("device_id", "day").distinct())

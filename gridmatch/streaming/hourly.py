@@ -56,10 +56,10 @@ class HourlyCountStream(StreamJob):
         return super().start(arrivals.dropDuplicates(["point_id", "received_time"]), **trigger)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        readings, count = materialize_measuring(batch, F.count("*"))
+        readings, count = materialize_measuring(batch, "count(*)")
         if not count:
             return
-        delay = utc.micros_between(F.col("event_time"), F.col("received_time"))
+        delay = utc.micros_between("event_time", "received_time")
         is_late = delay > utc.micros(self._max_delay)
         self.late_readings.commit(number, lambda: readings.where(is_late))
         self._sightings.commit(number, lambda: self._sighted(readings.where(~is_late)))
@@ -69,8 +69,8 @@ class HourlyCountStream(StreamJob):
         return self._counts.read()
 
     def _sighted(self, readings: DataFrame) -> DataFrame:
-        time = F.col("event_time")
-        hour, day = utc.hour_start(time).alias("hour_start"), utc.date_of(time).alias("day")
+        hour = utc.hour_start("event_time").alias("hour_start")
+        day = utc.date_of("event_time").alias("day")
         points = housed(layers.located_readings(readings), self._homes)
         return points.groupBy("grid_code", hour, "device_id", day).count()
 

@@ -34,12 +34,12 @@ class PointMatchStream(StreamJob):
         return self._points.read().drop("day")
 
     def _tagged(self, batch: DataFrame) -> DataFrame:
-        day = utc.date_of(F.col("received_time")).alias("day")
+        day = utc.date_of("received_time").alias("day")
         points = layers.located_readings(batch).select(
             "point_id", "device_id", "event_time", "position", day
         )
         tags = {
-            "geohash": geohash.encode(F.col("position"), self._precision),
+            "geohash": geohash.encode("position", self._precision),
             "grid_code": home_or_no_grid(),
         }
         return self._homes.assign(unseen_points(points, self._points)).withColumns(tags)
