@@ -26,4 +26,6 @@ class Formula:
 
     def sql(self, *operands, **options) -> str:
         """The expression as text, in parentheses."""
+        if any(isinstance(operand, Column) for operand in operands):
+            raise TypeError(f"{self._write.__name__} takes column names or SQL text, not Columns")
         return f"({self._write(*operands, **options)})"

@@ -17,6 +17,7 @@ MAX_PRECISION = 12
 
 # The 32 geohash characters, in the order of their values.
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
+_BASE_32_DIGITS = "0123456789abcdefghijklmnopqrstuv"
 
 _BITS = 30
 _STEPS = 1 << _BITS
@@ -142,13 +143,13 @@ def normalize(text: str) -> str:
 @Formula
 def decode(text: str) -> str:
     """The cell that a valid geohash names."""
-
-    def bits(n: int) -> str:
-        place = f"bigint(instr('{_TABLE}', substr({text}, {n}, 1)) - 1)"
-        three_at, two_at = _Character.number(n)
-        return f"shiftleft({place} >> 2, {three_at}) | shiftleft({place} & 3, {two_at})"
-
-    return " | ".join(map(bits, _LENGTHS))
+    digits = f"rpad(translate({text}, '{ALPHABET}', '{_BASE_32_DIGITS}'), {MAX_PRECISION}, '0')"
+    # Each digit in base 4 is one bit of the longitude and one of the latitude.
+    lat, lon = (
+        f"bigint(conv(translate(conv({digits}, 32, 4), '0123', '{bits}'), 2, 10))"
+        for bits in ("0101", "0011")
+    )
+    return cell_at.sql(lat, lon)
 
 
 @Formula

@@ -15,9 +15,9 @@ def plain(degrees: str) -> str:
     which is several times faster than a number format.
     """
     return f"""CASE
-        WHEN abs({degrees} - int({degrees})) <= 5e-{_PLACES + 1} THEN string(int({degrees}))
+        WHEN {degrees} = int({degrees}) THEN string(int({degrees}))
         WHEN abs({degrees}) > 1 THEN string({degrees})
-        ELSE format_number({degrees}, '0.{"#" * _PLACES}')
+        ELSE format_number(CAST({degrees} AS decimal(18, {_PLACES})), '0.{"#" * _PLACES}')
     END"""
 
 

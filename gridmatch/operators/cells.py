@@ -13,20 +13,17 @@ from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridmatch.operators.lookup import row_bytes
-from gridmatch.session import materialize
+from gridmatch.session import materialize_measuring
 
 # A shape's scale is the least n for which its box fits a square of 2**n degrees.
-_FINEST_SCALE = -20
+_SCALES = range(-20, 10)
 # A tier takes in shapes of another scale while that adds at most this much work per shape of the
 # layer, and never a shape more than 2**6 of its cells wide.
 _EXTRA_WORK_PER_SHAPE = 4
 _MIN_EXTRA_WORK = 2**14
 _MAX_SCALES_ABOVE = 6
-# What a cell key and its slot in a hash table add to each entry.
-_ENTRY_OVERHEAD_BYTES = 32
 # More than the columns of the finest tier. With a power of two, Spark's hash of a bigint would
 # fold row and column onto each other, and a city's cells would share a few hundred hash values.
 _ROW_STRIDE = 2_654_435_761
@@ -41,6 +38,7 @@ class Tier:
 
     @property
     def size(self) -> float:
+        """The side of a cell in degrees."""
         return 2.0**self.scale
 
     def step(self, degrees: str) -> str:
@@ -56,7 +54,7 @@ class Tier:
         return shapes.selectExpr("*", f"{self._each_step('lat')} AS _row")
 
     def by_cell(self, rows: DataFrame) -> DataFrame:
-        """Each result of :meth:`by_row` once for every ``_column``, with the key of the ``_cell``."""
+        """Each result of :meth:`by_row` once for every ``_column``, with its ``_cell``."""
         columns = rows.selectExpr("*", f"{self._each_step('lon')} AS _column")
         return columns.selectExpr("*", f"{_cell_key('_row', '_column')} AS _cell")
 
@@ -92,22 +90,24 @@ def plan_tiers(shapes_per_scale: Counter[int]) -> list[Tier]:
 
 
 class SizedShapes:
-    """Shapes with their box columns, computed once and tallied by scale (30 scales at most)."""
+    """Shapes with their box columns, computed once and tallied by scale on the way."""
 
     def __init__(self, shapes: DataFrame):
-        extent = f"greatest(max_lat - min_lat, max_lon - min_lon, {2.0**_FINEST_SCALE}D)"
-        self._rows = materialize(shapes.selectExpr("*", f"ceil(log2({extent})) AS _scale"))
-        entry_bytes = F.expr(f"sum({row_bytes(shapes)} + {_ENTRY_OVERHEAD_BYTES}) AS bytes")
-        tally = self._rows.groupBy("_scale").agg(F.count("*"), entry_bytes).collect()
-        self.counts = Counter({scale: count for scale, count, _ in tally})
-        self._bytes = {scale: size for scale, _, size in tally}
+        extent = f"greatest(max_lat - min_lat, max_lon - min_lon, {2.0 ** _SCALES[0]}D)"
+        scaled = shapes.selectExpr("*", f"ceil(log2({extent})) AS _scale")
+        # The sketch has far more counters than there are scales, so its tally is exact.
+        self._rows, tally, self._max_row_bytes = materialize_measuring(
+            scaled, f"approx_top_k(_scale, {len(_SCALES)})", f"max({row_bytes(scaled)})"
+        )
+        self.counts = Counter({entry["item"]: entry["count"] for entry in tally or ()})
 
     def of_scales(self, scales: tuple[int, ...]) -> DataFrame:
+        """The shapes that have one of these scales."""
+        if self.counts.keys() <= set(scales):
+            return self._rows.drop("_scale")
         return self._rows.where(f"_scale IN ({', '.join(map(str, scales))})").drop("_scale")
 
     def max_cover_bytes(self, scales: tuple[int, ...], tier: Tier) -> int:
         """An upper bound of the size of ``tier.cover(self.of_scales(scales))``."""
-        return sum(
-            self._bytes.get(scale, 0) * (2 ** max(scale - tier.scale, 0) + 1) ** 2
-            for scale in scales
-        )
+        cells = (self.counts[s] * (2 ** max(s - tier.scale, 0) + 1) ** 2 for s in scales)
+        return sum(cells) * self._max_row_bytes

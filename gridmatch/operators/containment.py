@@ -23,8 +23,11 @@ _PROBE_COLUMNS = ("_cell", "_salt", *_PROBE)
 _IN_BOX = "_lat >= min_lat AND _lat <= max_lat AND _lon >= min_lon AND _lon <= max_lon"
 _GRID_SIDE = quads.side.sql(_PROBE)
 
+# For each tier of a layer, its shapes by ``_cell``.
+_Entries = dict[Tier, Lookup]
 
-def _probing(points: DataFrame, tier: Tier) -> DataFrame:
+
+def _as_probes(points: DataFrame, tier: Tier) -> DataFrame:
     """Points with their cell, which is null without a position, and with plain coordinates."""
     return points.selectExpr(
         "*",
@@ -34,39 +37,45 @@ def _probing(points: DataFrame, tier: Tier) -> DataFrame:
     )
 
 
+def _in_boxes(points: DataFrame, entries: _Entries) -> DataFrame:
+    """One row per point and shape whose bounding box holds it."""
+    tiers = (shapes.join(_as_probes(points, tier), ["_cell"]) for tier, shapes in entries.items())
+    return union_all(tiers).where(_IN_BOX)
+
+
 def _with_corners(grids: DataFrame) -> DataFrame:
     return grids.where("ring IS NOT NULL").selectExpr("* EXCEPT (ring)", *quads.corners("ring"))
 
 
-def _grid_tiers(corners: DataFrame) -> list[tuple[Tier, Lookup]]:
+def _grid_entries(corners: DataFrame) -> _Entries:
     sized = SizedShapes(corners.selectExpr("*", *quads.box()))
 
-    def entries(tier: Tier) -> Lookup:
+    def by_cell(tier: Tier) -> Lookup:
         covered = tier.cover(sized.of_scales(tier.members))
         return Lookup(covered, sized.max_cover_bytes(tier.members, tier))
 
-    return [(tier, entries(tier)) for tier in plan_tiers(sized.counts)]
+    return {tier: by_cell(tier) for tier in plan_tiers(sized.counts)}
 
 
-class _Meeting:
-    """Points lined up with one tier's grids, for any number of joins on one partitioning."""
+class _JoinChain:
+    """Several joins of points to one tier's grids, which share one broadcast or one shuffle."""
 
-    def __init__(self, points: DataFrame, tier: Tier, entries: Lookup):
-        self.points, grids, keys = entries.line_up(_probing(points, tier), ["_cell"])
-        self._grids = grids.alias("grid")
+    def __init__(self, points: DataFrame, tier: Tier, grids: Lookup):
+        self._points, table, keys = grids.line_up(_as_probes(points, tier), ["_cell"])
+        self._grids = table.alias("grid")
         self._same_cell = " AND ".join(f"point.{key} = grid.{key}" for key in keys)
-        self._is_broadcast = entries.is_small
 
-    def join(self, how: str, side: int, condition: str = "true", *taken: str) -> None:
-        """Join the points to the grids on whose ``side`` they lie, adding the ``taken`` columns."""
-        on = F.expr(f"{self._same_cell} AND {_IN_BOX} AND {condition} AND {_GRID_SIDE} = {side}")
-        joined = self.points.alias("point").join(self._grids, on, how).selectExpr("point.*", *taken)
-        # Spark compiles consecutive broadcast joins into one method, and two of these would make
-        # it too long for the JVM to optimise.
-        self.points = fence(joined, "_lat") if self._is_broadcast else joined
+    def join(self, how: str, side: int, where: str = "true", take: Sequence[str] = ()) -> None:
+        """Join the points to the grids on whose ``side`` they lie, and ``take`` some columns."""
+        on = F.expr(f"{self._same_cell} AND {_IN_BOX} AND ({where}) AND {_GRID_SIDE} = {side}")
+        joined = self._points.alias("point").join(self._grids, on, how)
+        # Spark compiles consecutive hash joins into one method, and two of these would make it
+        # too long for the JVM to optimise.
+        self._points = fence(joined.selectExpr("point.*", *take), "_lat")
 
     def result(self) -> DataFrame:
-        return self.points.drop(*_PROBE_COLUMNS)
+        """The points as the joins have left them."""
+        return self._points.drop(*_PROBE_COLUMNS)
 
 
 class GridIndex:
@@ -76,14 +85,11 @@ class GridIndex:
     """
 
     def __init__(self, grids: DataFrame):
-        self._tiers = _grid_tiers(_with_corners(grids))
+        self._entries = _grid_entries(_with_corners(grids))
 
     def sides(self, points: DataFrame) -> DataFrame:
         """One row per point and grid whose box holds it, with the ``side`` on which it lies."""
-        pairs = union_all(
-            entries.join(_probing(points, tier), ["_cell"]) for tier, entries in self._tiers
-        )
-        judged = pairs.where(_IN_BOX).selectExpr("*", f"{_GRID_SIDE} AS side")
+        judged = _in_boxes(points, self._entries).selectExpr("*", f"{_GRID_SIDE} AS side")
         return judged.drop(*_PROBE_COLUMNS, *quads.CORNER_COLUMNS, *rings.BOX)
 
     def containing(self, points: DataFrame) -> DataFrame:
@@ -93,12 +99,12 @@ class GridIndex:
     def misses(self, points: DataFrame) -> DataFrame:
         """Each distinct point that no grid contains, and whether it is ``on_boundary`` of one."""
         rows = points.withColumn("on_boundary", F.lit(False))
-        for tier, entries in self._tiers:
-            meeting = _Meeting(rows, tier, entries)
-            meeting.join("anti", rings.INSIDE)
-            meeting.join("left", rings.BOUNDARY, "true", "min_lat IS NOT NULL AS _touches")
+        for tier, grids in self._entries.items():
+            chain = _JoinChain(rows, tier, grids)
+            chain.join("anti", rings.INSIDE)
+            chain.join("left", rings.BOUNDARY, take=["min_lat IS NOT NULL AS _touches"])
             touches = F.expr("on_boundary OR _touches")
-            rows = meeting.result().withColumn("on_boundary", touches).drop("_touches")
+            rows = chain.result().withColumn("on_boundary", touches).drop("_touches")
         on_any = F.bool_or("on_boundary").alias("on_boundary")
         return rows.groupBy(*quoted(points.columns)).agg(on_any)
 
@@ -115,9 +121,12 @@ class HomeIndex:
     def __init__(self, grids: DataFrame, carry: Sequence[str] = (), traits: Sequence[str] = ()):
         # Of grids that are alike in ring and traits only the smallest code can be a home, so a
         # pile of copies costs a point one test.
-        first = F.expr(f"min(struct({', '.join(['grid_code', *carry])})) AS _grid")
-        alike = _with_corners(grids).groupBy(*quads.CORNER_COLUMNS, *traits)
-        self._tiers = _grid_tiers(alike.agg(first))
+        first = F.expr(f"min(struct({', '.join(['grid_code', *carry])})) AS _first")
+        firsts = _with_corners(grids).groupBy(*quads.CORNER_COLUMNS, *traits).agg(first)
+        # Packed anew the struct cannot be null. Spark would otherwise filter on it for one of the
+        # two joins only, and then ship the index twice.
+        packed = firsts.selectExpr("* EXCEPT (_first)", "struct(_first.*) AS _grid")
+        self._entries = _grid_entries(packed)
 
     def assign(self, points: DataFrame, is_open: str = "true") -> DataFrame:
         """Every row of ``points`` exactly once, with its home's columns, null if it has none.
@@ -128,12 +137,14 @@ class HomeIndex:
 
         :param is_open: a SQL condition on the point's columns and the grid's traits.
         """
-        rows, homes = points, [f"_home{i}" for i in range(len(self._tiers))]
-        for home, (tier, entries) in zip(homes, self._tiers):
-            meeting = _Meeting(rows, tier, entries)
-            meeting.join("left", rings.INSIDE, f"({is_open})", f"_grid AS {home}")
-            meeting.join("anti", rings.INSIDE, f"_grid < {home} AND ({is_open})")
-            rows = meeting.result()
+        rows, homes = points, []
+        for tier, grids in self._entries.items():
+            home = f"_home{len(homes)}"
+            chain = _JoinChain(rows, tier, grids)
+            chain.join("left", rings.INSIDE, where=is_open, take=[f"_grid AS {home}"])
+            chain.join("anti", rings.INSIDE, where=f"_grid < {home} AND ({is_open})")
+            rows = chain.result()
+            homes.append(home)
         best = rows.selectExpr("*", f"least({', '.join(homes)}, NULL) AS _home")
         return best.selectExpr(*quoted(points.columns), "_home.*")
 
@@ -150,31 +161,31 @@ class ZoneIndex:
     def __init__(self, zones: DataFrame):
         usable = zones.select("zone_id", "ring").where("ring IS NOT NULL")
         sized = SizedShapes(usable.withColumns(rings.box("ring")))
-        self._tiers = [
-            (tier, Lookup.measured(self._entries(tier, spread(sized.of_scales(tier.members)))))
+        self._entries = {
+            tier: Lookup.measured(_edges_by_cell(spread(sized.of_scales(tier.members)), tier))
             for tier in plan_tiers(sized.counts)
-        ]
-
-    @staticmethod
-    def _entries(tier: Tier, zones: DataFrame) -> DataFrame:
-        def keeping(entries: DataFrame, condition: str) -> DataFrame:
-            return entries.withColumn("_edges", F.expr(f"filter(_edges, e -> {condition})"))
-
-        south, north = (tier.step(f"{end}(e.lat1, e.lat2)") for end in ("least", "greatest"))
-        east = tier.step("greatest(e.lon1, e.lon2)")
-        outlines = zones.withColumn("_edges", rings.edges("ring")).drop("ring")
-        rows = keeping(tier.by_row(outlines), f"{south} <= _row AND {north} >= _row")
-        cells = keeping(tier.by_cell(rows), f"{east} >= _column").drop("_row", "_column")
-        return fence(cells, "_edges").where("size(_edges) > 0")
+        }
 
     def containing(self, points: DataFrame) -> DataFrame:
         """One row per point and ``zone_id`` that strictly contains it. Points must be distinct."""
-        pairs = union_all(
-            entries.join(_probing(points, tier), ["_cell"]) for tier, entries in self._tiers
-        )
-        edges = pairs.where(_IN_BOX).selectExpr("* EXCEPT (_edges)", "explode(_edges) AS _edge")
+        pairs = _in_boxes(points, self._entries)
+        edges = pairs.selectExpr("* EXCEPT (_edges)", "explode(_edges) AS _edge")
         factor = rings.edge_factor(*rings.ends("_edge"), _PROBE)
         met = edges.withColumn("_factor", factor).where(f"_factor != {rings.OUTSIDE}")
         side = F.product("_factor").alias("_side")
         sides = met.groupBy(*quoted(points.columns), "zone_id").agg(side)
         return sides.where(f"_side = {rings.INSIDE}").drop("_side")
+
+
+def _edges_by_cell(zones: DataFrame, tier: Tier) -> DataFrame:
+    """Each zone under each ``_cell`` of its box, with the ``_edges`` in or east of that cell."""
+
+    def keeping(entries: DataFrame, condition: str) -> DataFrame:
+        return entries.withColumn("_edges", F.expr(f"filter(_edges, e -> {condition})"))
+
+    south, north = (tier.step(f"{end}(e.lat1, e.lat2)") for end in ("least", "greatest"))
+    east = tier.step("greatest(e.lon1, e.lon2)")
+    outlines = zones.withColumn("_edges", rings.edges("ring")).drop("ring")
+    rows = keeping(tier.by_row(outlines), f"{south} <= _row AND {north} >= _row")
+    cells = keeping(tier.by_cell(rows), f"{east} >= _column").drop("_row", "_column")
+    return fence(cells, "_edges").where("size(_edges) > 0")

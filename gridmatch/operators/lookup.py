@@ -7,22 +7,22 @@ share.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmatch.operators.frames import quoted
-from gridmatch.session import materialize, materialize_measuring
+from gridmatch.operators.skew import HotKeys
+from gridmatch.session import materialize_measuring, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.gridmatch.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
-# Hot keys are found in a sample of this share of the rows, and must occur this often in it.
-_SAMPLE_FRACTION = 0.01
-_MIN_SAMPLED_ROWS = 4
+# What a row's key and its slot take in a hash table.
+_HASH_ENTRY_BYTES = 48
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -53,34 +53,20 @@ def _bytes_of(value: str, kind: T.DataType) -> str:
 
 
 def row_bytes(rows: DataFrame) -> str:
-    """SQL for the memory that each row takes inside Spark, rounded up."""
-    return _bytes_of_fields(rows.schema, "")
-
-
-def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.selectExpr("*", f"xxhash64({', '.join(quoted(keys))}) AS _key")
-
-
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more than half a task's share of ``facts``, and how many ways to split each.
-
-    There cannot be more of them than twice the number of tasks, so they may be broadcast.
-    """
-    pieces = 2 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = _with_key_hash(facts.sample(_SAMPLE_FRACTION, 0), keys)
-    counts = materialize(sample.groupBy("_key").count())
-    share = F.col("count") / counts.selectExpr("sum(count)").scalar()
-    splits = counts.where(f"count >= {_MIN_SAMPLED_ROWS}")
-    ways = F.ceil(share * pieces).cast("int").alias("_ways")
-    return splits.select("_key", ways).where("_ways > 1")
+    """SQL for the memory that each row takes in a join's hash table, rounded up."""
+    return f"{_HASH_ENTRY_BYTES} + {_bytes_of_fields(rows.schema, '')}"
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A keyed table together with an upper bound of its size in bytes."""
+    """A table with few rows per key, together with an upper bound of its size in bytes.
+
+    :param find_hot_keys: is asked about the large side if the table cannot be broadcast.
+    """
 
     rows: DataFrame
     max_bytes: int
+    find_hot_keys: Callable[[DataFrame, Sequence[str]], HotKeys | None] = HotKeys.sampled
 
     @classmethod
     def measured(cls, rows: DataFrame) -> Lookup:
@@ -93,6 +79,7 @@ class Lookup:
 
     @property
     def is_empty(self) -> bool:
+        """Whether the table has no rows."""
         return not self.max_bytes
 
     @property
@@ -105,24 +92,14 @@ class Lookup:
     ) -> tuple[DataFrame, DataFrame, list[str]]:
         """Both sides made ready for a join, and the columns on which to join them.
 
-        These are ``keys``, followed by ``_salt`` if the table is too large to broadcast.
+        These are ``keys``, followed by ``_salt`` if a hot key has to be split.
         """
         if self.is_small:
             return facts, F.broadcast(self.rows), list(keys)
-
-        hot = F.broadcast(_hot_keys(facts, keys))
-
-        def salted(side: DataFrame, salt: str) -> DataFrame:
-            marked = _with_key_hash(side, keys).join(hot, "_key", "left")
-            return marked.selectExpr("* EXCEPT (_key, _ways)", f"{salt} AS _salt")
-
-        # A retried task must send each row where the lost attempt did, which rules out a random
-        # salt. The first column tells rows apart, and the partition number spreads exact copies.
-        first_column = quoted(facts.columns)[0]
-        one_salt = f"pmod(hash({first_column}, spark_partition_id()), coalesce(_ways, 1))"
-        every_salt = "explode(sequence(0, coalesce(_ways, 1) - 1))"
-        table = salted(self.rows, every_salt).hint("merge")
-        return salted(facts, one_salt), table, [*keys, "_salt"]
+        hot, strategy = self.find_hot_keys(facts, keys), self._shuffle_strategy()
+        if hot is None:
+            return facts, self.rows.hint(strategy), list(keys)
+        return hot.scatter(facts), hot.replicate(self.rows).hint(strategy), [*keys, "_salt"]
 
     def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join that keeps the order of ``facts``' columns."""
@@ -131,9 +108,37 @@ class Lookup:
         added = [name for name in joined.columns if name not in left.columns]
         return joined.selectExpr(*quoted([*facts.columns, *added]))
 
+    def _shuffle_strategy(self) -> str:
+        """Hashing spares sorting the large side, but only a merge join can spill to disk."""
+        spark = self.rows.sparkSession
+        fits_a_task = self.max_bytes <= shuffle_partitions(spark) * broadcast_limit(spark)
+        return "shuffle_hash" if fits_a_task else "merge"
+
 
 def lookup_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``facts`` to a keyed ``table`` that is used only once; see :class:`Lookup`."""
     return Lookup.measured(table).join(facts, keys, how)
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], min_rows: int = 1, **aggregates: Column
+) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, but never hold a group in one task.
+
+    They are null in a row with a null key, and in groups of fewer than ``min_rows``.
+
+    :param rows: is read twice.
+    """
+    named = (value.alias(name) for name, value in aggregates.items())
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("_count"), *named)
+    groups = groups.where(f"_count >= {min_rows}")
+    groups, size, total, largest = materialize_measuring(
+        groups, f"sum({row_bytes(groups)})", "sum(_count)", "max(_count)"
+    )
+
+    def counted_hot_keys(*_) -> HotKeys | None:
+        return HotKeys.from_counts(groups, keys, total, largest)
+
+    return Lookup(groups.drop("_count"), size, counted_hot_keys).join(rows, keys, "left")

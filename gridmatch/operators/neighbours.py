@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from gridmatch.functions import geohash
 from gridmatch.operators.frames import quoted, sum_by
 from gridmatch.operators.graph import spread_labels, with_component
-from gridmatch.operators.lookup import lookup_join
+from gridmatch.operators.lookup import lookup_join, with_group_totals
 
 # A set of corners is named by 128 bits: the exclusive or of its corners' hashes, under two seeds.
 _SUBSET = ["subset0", "subset1"]
 
 
-def _at_corners(grids: DataFrame, *columns: str) -> DataFrame:
+def at_corners(grids: DataFrame, *columns: str) -> DataFrame:
     """Each grid's columns once per distinct corner, with that corner's ``lat`` and ``lon``."""
     return grids.selectExpr(*columns, "inline(array_distinct(ring))")
 
@@ -28,8 +28,8 @@ def neighbourhood_members(grids: DataFrame) -> DataFrame:
     :func:`with_neighbourhood_sums`.
     """
     fields = ", ".join(quoted(name for name in grids.columns if name != "ring"))
-    members = _at_corners(grids, f"struct({fields}) AS member")
-    pairs = lookup_join(_at_corners(grids, "grid_code"), members, ["lat", "lon"])
+    members = at_corners(grids, f"struct({fields}) AS member")
+    pairs = lookup_join(at_corners(grids, "grid_code"), members, ["lat", "lon"])
     return pairs.select("grid_code", "member").distinct()
 
 
@@ -57,13 +57,15 @@ def with_neighbourhood_sums(
     :param grids: one row per ``grid_code``, with ``ring``. It is read several times.
     :param within: non-null columns that neighbours must agree on.
     """
-    keys = [*_SUBSET, *within]
-    valued = grids.selectExpr("ring", *within, *(f"{sql} AS {n}" for n, sql in amounts.items()))
-    contributing = valued.where(" OR ".join(f"{name} != 0" for name in amounts))
-    totals = sum_by([_corner_subsets(contributing, *within, *amounts).drop("sign")], *keys)
-    terms = lookup_join(_corner_subsets(grids, "grid_code", *within), totals, keys)
-    signed = terms.selectExpr("grid_code", *(f"sign * {name} AS {name}" for name in amounts))
-    return grids.join(sum_by([signed], "grid_code"), "grid_code", "left").fillna(0, list(amounts))
+    valued = grids.selectExpr("*", *(f"{sql} AS {name}" for name, sql in amounts.items()))
+    subsets = _corner_subsets(valued, "grid_code", *within, *amounts)
+    totals = {f"_all_{name}": F.sum(name) for name in amounts}
+    shared = with_group_totals(subsets, [*_SUBSET, *within], min_rows=2, **totals)
+    of_others = (f"sign * (_all_{name} - {name}) AS _others_{name}" for name in amounts)
+    terms = shared.dropna(subset=list(totals)).selectExpr("grid_code", *of_others)
+    joined = valued.join(sum_by([terms], "grid_code"), "grid_code", "left")
+    sums = (f"{name} + zeroifnull(_others_{name}) AS {name}" for name in amounts)
+    return joined.selectExpr(*quoted(grids.columns), *sums)
 
 
 def with_connected_area(grids: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -71,10 +73,9 @@ def with_connected_area(grids: DataFrame, name: str, within: Sequence[str] = ())
 
     :param within: non-null columns that neighbours must agree on.
     """
-    links = _at_corners(grids, "grid_code", *within)
-    keys = ["lat", "lon", *within]
-    leaders = links.groupBy(*keys).agg(F.min("grid_code").alias("leader"))
-    edges = lookup_join(links, leaders, keys).select("grid_code", "leader").distinct()
+    links, corner = at_corners(grids, "grid_code", *within), ["lat", "lon", *within]
+    led = with_group_totals(links, corner, min_rows=2, leader=F.min("grid_code"))
+    edges = led.where("leader < grid_code").select("grid_code", "leader")
     return with_component(grids, "grid_code", edges, name)
 
 
@@ -87,8 +88,8 @@ def spread_to_unlabelled(grids: DataFrame, label: str) -> DataFrame:
     # Adding zero turns -0 into 0, so that equal numbers have equal text.
     hub = "concat_ws(',', lat + 0D, lon + 0D) AS hub"
     place = f"{geohash.sort_key.sql(geohash.cell_of.sql('ring[0]'))} AS place"
-    links = _at_corners(grids.where(f"{label} IS NULL"), "grid_code AS node", place)
-    seeds = _at_corners(grids.where(f"{label} IS NOT NULL"), f"{label} AS label")
+    links = at_corners(grids.where(f"{label} IS NULL"), "grid_code AS node", place)
+    seeds = at_corners(grids.where(f"{label} IS NOT NULL"), f"{label} AS label")
     found = spread_labels(links.selectExpr("node", "place", hub), seeds.selectExpr("label", hub))
     joined = grids.join(found.toDF("grid_code", "hops", "_found"), "grid_code", "left")
     filled = {"hops": F.expr(f"IF({label} IS NULL, hops, 0)"), label: F.coalesce(label, "_found")}

@@ -15,7 +15,7 @@ from gridmatch.functions import sphere
 from gridmatch.operators import cubes
 from gridmatch.operators.frames import spread, sum_by, union_all
 from gridmatch.operators.graph import with_component
-from gridmatch.operators.lookup import Lookup, lookup_join
+from gridmatch.operators.lookup import Lookup, lookup_join, with_group_totals
 from gridmatch.session import materialize, materialize_measuring
 
 # A part is crowded beyond this many sites: opening a ball costs about as much as testing that
@@ -104,10 +104,10 @@ def with_is_crowded(points: DataFrame, radius_m: float, min_points: int) -> Data
     A point counts for itself. Where its clique alone has enough of them, it needs no search.
     """
     members = _in_cliques(points, radius_m)
-    full = members.groupBy("_clique").count().where(f"count >= {min_points}")
-    sized = materialize(lookup_join(members, full, ["_clique"], "left").drop("_clique"))
-    certain = sized.where("count IS NOT NULL").withColumnRenamed("count", "site_count")
-    counted = count_within(sized.where("count IS NULL").drop("count"), points, radius_m)
+    sized = with_group_totals(members, ["_clique"], min_points, site_count=F.count("*"))
+    sized = materialize(sized.drop("_clique"))
+    certain = sized.where("site_count IS NOT NULL")
+    counted = count_within(sized.where("site_count IS NULL").drop("site_count"), points, radius_m)
     verdict = f"site_count >= {min_points} AS is_crowded"
     return union_all([certain, counted]).selectExpr("* EXCEPT (site_count)", verdict)
 
@@ -123,7 +123,7 @@ def with_chain_group(
     :param by: non-null columns on which linked points must agree.
     """
     members = _in_cliques(points, radius_m, by)
-    leaders = members.groupBy("_clique").agg(F.min(point_id).alias("label"))
-    labelled = materialize(lookup_join(members, leaders, ["_clique"]).drop("_clique"))
+    labelled = with_group_totals(members, ["_clique"], label=F.min(point_id))
+    labelled = materialize(labelled.drop("_clique"))
     links = labels_within(labelled, labelled.withColumnRenamed("label", "site_label"), radius_m, by)
     return with_component(labelled, "label", links, name).drop("label")

@@ -37,7 +37,7 @@ def predict_store_counts(grids: DataFrame, stores: DataFrame, pois: DataFrame) -
     A prediction never exceeds the largest count that the model was trained on.
     """
     examples, most = materialize_measuring(
-        _examples(grids, stores, pois), "max(store_count) FILTER (WHERE NOT held_out)"
+        _examples(grids, stores, pois), "max(IF(held_out, 0, store_count))"
     )
     if most:
         regression = GeneralizedLinearRegression(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmatch.operators.lookup import Lookup, lookup_join
+from gridmatch.operators.lookup import Lookup, lookup_join, with_group_totals
 from gridmatch.plans.homes import home_index, housed_stores
 from gridmatch.session import materialize
 
@@ -21,8 +21,8 @@ def coverage_by_city(stores: DataFrame, grids: DataFrame) -> DataFrame:
     """
     members = _branded(stores, grids).where("city_code IS NOT NULL")
     presence = materialize(members.groupBy("brand_id", "city_code", "grid_code").count())
-    is_sole = (F.min("brand_id") == F.max("brand_id")).alias("is_sole")
-    flagged = lookup_join(presence, presence.groupBy("grid_code").agg(is_sole), ["grid_code"])
+    is_sole = F.min("brand_id") == F.max("brand_id")
+    flagged = with_group_totals(presence, ["grid_code"], is_sole=is_sole)
     brands = flagged.groupBy("city_code", "brand_id").agg(
         F.sum("count").alias("store_count"),
         F.count("*").alias("grid_count"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridmatch.operators import proximity
 from gridmatch.operators.frames import union_all
-from gridmatch.operators.lookup import lookup_join
+from gridmatch.operators.lookup import with_group_totals
 from gridmatch.operators.nearest import with_nearest
 from gridmatch.session import materialize
 from gridmatch.sources import layers
@@ -96,8 +96,7 @@ def group_duplicates(stores: DataFrame, radius_m: float = 50) -> DataFrame:
     grouped = proximity.with_chain_group(
         listings.where(comparable), "store_id", radius_m, "group_id", by=["name"]
     ).select("store_id", "group_id")
-    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
     alone = listings.where(~comparable).selectExpr(
         "store_id", "store_id AS group_id", "1L AS group_size"
     )
-    return lookup_join(grouped, sizes, ["group_id"]).unionByName(alone)
+    return with_group_totals(grouped, ["group_id"], group_size=F.count("*")).unionByName(alone)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmatch.plans.market import brands, distances, profiles, surroundings
+from gridmatch.plans.market import brands, distances, profiles, sites, surroundings
 from gridmatch.session import fresh_folder
 from gridmatch.sources.files import keep
 from gridmatch.sources.tables import POI_GRIDS, POIS, STORE_GRIDS, STORES, read
@@ -58,7 +58,7 @@ def dense_grid_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five grids per district for new stores, chosen to serve many POIs together."""
-    return surroundings.select_sites(*read(spark, data_dir, POIS, POI_GRIDS))
+    return sites.select_sites(*read(spark, data_dir, POIS, POI_GRIDS))
 
 
 def nearest_store_per_poi(spark: SparkSession, data_dir: str) -> DataFrame:

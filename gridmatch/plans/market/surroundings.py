@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.operators import neighbours
-from gridmatch.operators.frames import first_per_group, union_all
-from gridmatch.operators.lookup import Lookup, lookup_join
+from gridmatch.operators.lookup import with_group_totals
 from gridmatch.plans.homes import home_index, poi_counts, store_counts, usable_grids_with
 from gridmatch.session import materialize
 
@@ -49,47 +48,9 @@ def find_dense_regions(pois: DataFrame, grids: DataFrame, min_pois: int = 15) ->
     loaded = usable_grids_with(grids, poi_counts(pois, home_index(grids)))
     dense = loaded.where(F.col("poi_count") >= min_pois).select("grid_code", "ring", "poi_count")
     members = neighbours.with_connected_area(materialize(dense), "region_code")
-    regions = members.groupBy("region_code").agg(
-        F.count("*").alias("region_grids"), F.sum("poi_count").alias("region_pois")
-    )
-    return lookup_join(members.select("grid_code", "region_code"), regions, ["region_code"])
-
-
-def select_sites(pois: DataFrame, grids: DataFrame, sites_per_district: int = 5) -> DataFrame:
-    """Greedily pick, in every district at once, the grids that serve the most POIs not yet served.
-
-    A grid serves the POIs of itself and of its neighbours in the same district. Gains are summed
-    in full only once; after a pick they are lowered by what it has served.
-    """
-    district = ["district_code"]
-    loaded = usable_grids_with(grids, poi_counts(pois, home_index(grids)))
-    coded = loaded.where("district_code IS NOT NULL")
-    candidates = materialize(coded.selectExpr("grid_code", *district, "ring", "poi_count AS unserved"))
-    candidates = neighbours.with_neighbourhood_sums(candidates, district, gain="unserved")
-    candidates = candidates.withColumn("served_before", F.lit(0))
-    served_now = "IF(arrays_overlap(ring, site_corners), unserved, 0)"
-
-    picks = []
-    for number in range(1, sites_per_district + 1):
-        candidates = materialize(candidates.where("gain > 0"))
-        best = first_per_group(candidates, district, "gain DESC, grid_code").select(
-            *district,
-            F.lit(number).alias("pick_no"),
-            F.col("grid_code").alias("site"),
-            F.col("gain").alias("added_pois"),
-            (F.col("served_before") + F.col("gain")).alias("served_pois"),
-            F.col("ring").alias("site_corners"),
-        )
-        sites = Lookup.measured(best)
-        picks.append(sites.rows.drop("site_corners").withColumnRenamed("site", "grid_code"))
-        if number < sites_per_district:
-            beside_site = sites.join(candidates, district)
-            lowered = neighbours.with_neighbourhood_sums(beside_site, district, lost=served_now)
-            candidates = lowered.withColumns(
-                {
-                    "gain": F.col("gain") - F.col("lost"),
-                    "unserved": F.col("unserved") - F.expr(served_now),
-                    "served_before": F.col("served_pois"),
-                }
-            ).select(*candidates.columns)
-    return union_all(picks)
+    return with_group_totals(
+        members.select("grid_code", "region_code", "poi_count"),
+        ["region_code"],
+        region_grids=F.count("*"),
+        region_pois=F.sum("poi_count"),
+    ).drop("poi_count")

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridmatch.functions import geohash
 from gridmatch.operators.containment import HomeIndex

@@ -69,8 +69,7 @@ def resumable_poi_match(spark: SparkSession, data_dir: str, output: str | None =
     """Match all POIs into a stored table in two runs, the second resuming where the first stops."""
     poi_rows, grid_rows = read(spark, data_dir, POIS, POI_GRIDS)
     output = output or fresh_folder(spark, "poi-matches")
-    half = max(poi_rows.select("district_code").distinct().count() // 2, 1)
-    ResumableMatch(spark, output).run(poi_rows, grid_rows, max_units=half)
+    ResumableMatch(spark, output).run(poi_rows, grid_rows, steps=2, stop_after=1)
     resumed = ResumableMatch(spark, output)
-    resumed.run(poi_rows, grid_rows)
+    resumed.run(poi_rows, grid_rows, steps=1)
     return resumed.published()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.functions import geohash, wkt
+from gridmatch.operators.frames import spread
 from gridmatch.plans.homes import DEFAULT_PRECISION
 from gridmatch.plans.matching.first_match import Search, with_first_match
 from gridmatch.sources import csv_files, files, layers
@@ -29,7 +30,7 @@ def match_report(
         "grid_district": F.col("district_code").cast("string"),
     }
     shapes = layers.grid_shapes(grids).withColumns(grid_columns)
-    points = layers.with_position(layers.located_pois(pois))
+    points = spread(layers.with_position(layers.located_pois(pois)).select("address", "position"))
     matched = with_first_match(points, shapes, search, precision, carry=list(grid_columns))
     return matched.where(F.col("grid_code").isNotNull()).select(
         geohash.encode("position", precision).alias("poi_geohash"),

@@ -2,76 +2,78 @@
 
 from __future__ import annotations
 
-import sys
-from functools import partial
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmatch.operators.containment import HomeIndex
+from gridmatch.operators.lookup import Lookup, row_bytes
+from gridmatch.operators.skew import cluster_by
 from gridmatch.plans.homes import home_index, home_or_no_grid
-from gridmatch.session import materialize
+from gridmatch.session import materialize, materialize_measuring
 from gridmatch.sources import layers
 from gridmatch.sources.commits import CommittedTable
 
+_MATCH_DDL = "poi_id bigint, district_code int, grid_code string"
+
+# A unit's number is its district code, and below all codes for the POIs without one.
+_UNIT = f"coalesce(district_code, {-(2**32)}) AS unit"
+
 
 class ResumableMatch:
     """Matches POIs in units of one district, null being one too, and publishes them in steps.
 
-    A step commits its districts' matches and then records them in a ledger. A step that did not
-    finish its commit left nothing visible and is simply done again.
+    A step writes a range of districts to ``<path>/matches/step=<random>``, one folder each, and
+    then records them in ``<path>/ledger``. Only recorded steps are published, so whatever a
+    stopped step has left behind is never read, and its districts are simply matched again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.matches = CommittedTable(
-            spark,
-            f"{path}/matches",
-            "poi_id bigint, district_code int, grid_code string",
-            partition_by=["district_code"],
-        )
-        self.ledger = CommittedTable(spark, f"{path}/ledger", "district_code int, count bigint")
+        self._spark, self._matches = spark, f"{path}/matches"
+        self.ledger = CommittedTable(spark, f"{path}/ledger", "district_code int, step string")
 
     def published(self) -> DataFrame:
         """Each POI of the finished districts once, with its home or the empty string."""
-        return self.matches.read().select("poi_id", "district_code", "grid_code")
+        steps = self.ledger.read().select("step").distinct().collect()
+        reader = self._spark.read.schema(f"{_MATCH_DDL}, step string")
+        folders = [f"{self._matches}/step={row.step}" for row in steps]
+        if folders:
+            reader = reader.option("basePath", self._matches)
+        return reader.parquet(*folders).select("poi_id", "district_code", "grid_code")
 
     def run(
-        self,
-        pois: DataFrame,
-        grids: DataFrame,
-        units_per_step: int = 2000,
-        max_units: int = sys.maxsize,
-    ) -> int:
-        """Work off unfinished districts, and return how many this run finished.
+        self, pois: DataFrame, grids: DataFrame, steps: int = 4, stop_after: int | None = None
+    ) -> None:
+        """Match the districts that are not finished yet.
 
-        :param max_units: stop after this many, for example to fit a maintenance window.
+        :param steps: into how many parts to cut them. Each step scans the POI positions once and
+            is the most that a stop can undo.
+        :param stop_after: end after this many steps, for example to fit a maintenance window.
         """
-        self._update_ledger()
-        points, homes = layers.located_pois(pois), home_index(grids)
-        units = materialize(points.select("district_code").distinct())
-        finished = 0
-        while districts := self._unfinished(units, min(units_per_step, max_units - finished)):
-            match = partial(_match_districts, points, homes, districts)
-            self.matches.commit(self.matches.next_number(), match)
-            self._update_ledger()
-            finished += len(districts)
-        return finished
-
-    def _unfinished(self, units: DataFrame, count: int) -> list[int | None]:
-        waiting = units.subtract(self.ledger.read().select("district_code"))
-        return [row.district_code for row in waiting.orderBy("district_code").take(count)]
-
-    def _update_ledger(self) -> None:
-        for number in range(self.ledger.next_number(), self.matches.next_number()):
-            self.ledger.commit(number, self.matches.rows_of(number).groupBy("district_code").count)
-
-
-def _is_one_of(districts: list[int | None]) -> Column:
-    district = F.col("district_code")
-    is_listed = district.isin([code for code in districts if code is not None])
-    return is_listed | district.isNull() if None in districts else is_listed
-
+        points = layers.located_pois(pois).selectExpr("poi_id", "district_code", "position", _UNIT)
+        waiting, last_units = self._plan(points, steps)
+        if waiting.is_empty:
+            return
+        homes, is_later = home_index(grids), F.lit(True)
+        for last in last_units[:stop_after]:
+            in_step = is_later & (F.col("unit") <= last)
+            due = waiting.join(points.where(in_step), ["unit"], "left_semi")
+            matches = homes.assign(due).select("poi_id", "district_code", home_or_no_grid())
+            self._publish(matches.distinct(), waiting.rows.where(in_step))
+            is_later = F.col("unit") > last
+
+    def _plan(self, points: DataFrame, steps: int) -> tuple[Lookup, list[int]]:
+        """The unfinished units, and the number of the last unit of each step."""
+        finished = self.ledger.read().selectExpr(_UNIT)
+        units = points.select("district_code", "unit").distinct().join(finished, "unit", "anti")
+        shares = ", ".join(f"{(i + 1) / steps}D" for i in range(steps))
+        units, size, ends = materialize_measuring(
+            units, f"sum({row_bytes(units)})", f"percentile_approx(unit, array({shares}))"
+        )
+        return Lookup(units, size), sorted(set(ends or ()))
 
-def _match_districts(points: DataFrame, homes: HomeIndex, districts: list[int | None]) -> DataFrame:
-    matched = homes.assign(points.where(_is_one_of(districts)))
-    return matched.select("poi_id", "district_code", home_or_no_grid()).distinct()
+    def _publish(self, matches: DataFrame, units: DataFrame) -> None:
+        step = uuid.uuid4().hex
+        by_district = cluster_by(materialize(matches), ["district_code"])
+        by_district.write.partitionBy("district_code").parquet(f"{self._matches}/step={step}")
+        self.ledger.commit(self.ledger.next_number(), lambda: units.withColumn("step", F.lit(step)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from gridmatch.functions import geohash, quads, rings, wkt
 from gridmatch.functions.positions import Point
+from gridmatch.operators.frames import with_computed
 from gridmatch.operators.validity import simple_grids, with_quad_facts
 from gridmatch.plans.homes import DEFAULT_PRECISION
 from gridmatch.sources import layers
@@ -19,15 +20,19 @@ def polygons(grids: DataFrame) -> DataFrame:
 
 def centroids(grids: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
     """Each simple grid's true centroid and area, beside what its stated centre says."""
-    simple = simple_grids(layers.distinct_grids(grids)).selectExpr("*", *quads.corners("ring"))
+    hashed = with_computed(
+        simple_grids(layers.distinct_grids(grids)),
+        centroid_geohash=geohash.encode("centroid", precision),
+        center_geohash=geohash.encode("center", precision),
+    )
     is_inside = f"{quads.side.sql(Point.of('center'))} = {rings.INSIDE}"
-    return simple.selectExpr(
+    return hashed.selectExpr("*", *quads.corners("ring")).selectExpr(
         "grid_code",
         "centroid.lat AS centroid_lat",
         "centroid.lon AS centroid_lon",
         "area",
-        f"{geohash.encode.sql('centroid', precision)} AS centroid_geohash",
-        f"{geohash.encode.sql('center', precision)} AS center_geohash",
+        "centroid_geohash",
+        "center_geohash",
         f"nvl2(center, {is_inside}, NULL) AS holds_center",
     )
 

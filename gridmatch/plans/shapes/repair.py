@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmatch.functions import quads, rings, sphere, wkt
+from gridmatch.functions import quads, sphere, wkt
 from gridmatch.functions.positions import Point, checked, parse_location, position
 from gridmatch.operators.dissolve import subtract
 from gridmatch.operators.frames import first_per_group, with_computed
@@ -177,7 +177,7 @@ def repair_layer(grids: DataFrame, weld_m: float = 1.0, restore_m: float = 10.0)
     """
     welded = materialize(_weld(materialize(_untangle(_unswap(grids))), weld_m))
     mended = materialize(with_quad_facts(_restore(welded, restore_m)))
-    ground = _ground_kept(simple_grids(mended.select("grid_code", "ring", "repairs")))
+    ground = _ground_kept(simple_grids(mended))
     fate = (
         F.when(F.col("clockwise").isNull(), "beyond_repair")
         .when(F.col("outline").isNull(), "covered")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -29,6 +32,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("gridmatch").config(conf=conf).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor reaches, as named by ``spark.checkpoint.dir``.
 
@@ -57,8 +65,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measuring(rows: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
-    """:func:`materialize`, and a SQL aggregate of the stored rows; 0 if that is null."""
-    stored = materialize(rows)
-    [(value,)] = stored.selectExpr(f"{aggregate} AS value").collect()
-    return stored, value or 0
+def materialize_measuring(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """:func:`materialize`, and SQL aggregates of the rows from the same pass; 0 stands for null."""
+    observed = rows.observe("measures", *(F.expr(sql).alias(sql) for sql in aggregates))
+    stored = materialize(observed)
+    # An Observation object would wait for ever if a busy listener bus dropped its event.
+    values = json.loads(observed._jdf.queryExecution().observedMetrics().apply("measures").json())
+    return stored, *(values[sql] or 0 for sql in aggregates)

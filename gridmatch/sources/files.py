@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridmatch.operators.skew import cluster_by
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,9 +44,9 @@ def depth(spark: SparkSession, folder: str) -> int:
 def keep(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table, failing if the path exists, and return it as stored.
 
-    A partitioned table is rebalanced first: small partitions get one file each, and a huge one is
-    written by many tasks.
+    In a partitioned table small partitions get one file each, and a huge one is written by many
+    tasks.
     """
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+    balanced = cluster_by(rows, partition_by) if partition_by else rows
     balanced.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
