@@ -1,7 +1,7 @@
-"""The queries stated a second time, in plain SQL for DuckDB, to test the Spark jobs against.
+"""The jobs stated a second time, in plain SQL for DuckDB, to test the Spark code against.
 
-Each definition is the file ``<query>.sql`` beside the query's code. It reads the tables under
-their own names, and the common table expressions of ``shared_definitions.sql``.
+Each definition is the file ``<job>.sql`` beside the job's code. It reads the tables under their own
+names, and the common table expressions of ``shared_definitions.sql``.
 """
 
 from __future__ import annotations
@@ -10,18 +10,19 @@ import re
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
+_SHARED_EXPRESSION = re.compile(r"^((\w+) AS \(\n.*?^\))", re.MULTILINE | re.DOTALL)
 
 
-def sql_definitions(folder: Path = _PACKAGE / "plans") -> dict[str, str]:
-    """One self-contained SQL statement for each definition below a folder."""
+def complete_sql(query: str) -> str:
+    """A query preceded by the shared expressions that it needs, directly or through others."""
     shared = (_PACKAGE / "shared_definitions.sql").read_text()
-    expressions = re.findall(r"^((\w+) AS (?:MATERIALIZED )?\(\n.*?^\))", shared, re.M | re.S)
+    needed = [f"result AS (\n{query})"]
+    for text, name in reversed(_SHARED_EXPRESSION.findall(shared)):
+        if re.search(rf"\b{name}\b", " ".join(needed)):
+            needed.insert(0, text)
+    return "WITH " + ",\n".join(needed) + "\nSELECT * FROM result"
 
-    def complete(query: str) -> str:
-        needed: list[str] = []
-        for text, name in reversed(expressions):
-            if re.search(rf"\b{name}\b", " ".join([query, *needed])):
-                needed.insert(0, text)
-        return "WITH " + ",\n".join([*needed, f"result AS (\n{query})"]) + "\nSELECT * FROM result"
 
-    return {path.stem: complete(path.read_text()) for path in sorted(folder.rglob("*.sql"))}
+def sql_definitions(folder: Path = _PACKAGE / "plans") -> dict[str, str]:
+    """One self-contained SQL statement for each definition below a folder."""
+    return {path.stem: complete_sql(path.read_text()) for path in sorted(folder.rglob("*.sql"))}

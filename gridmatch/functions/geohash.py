@@ -17,7 +17,6 @@ MAX_PRECISION = 12
 
 # The 32 geohash characters, in the order of their values.
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
-_BASE_32_DIGITS = "0123456789abcdefghijklmnopqrstuv"
 
 _BITS = 30
 _STEPS = 1 << _BITS
@@ -70,6 +69,10 @@ def _index(degrees: str, axis: str) -> str:
     return f"({steps} + {_STEPS // 2} - int({degrees} = {_SPAN[axis] // 2}))"
 
 
+def _index_in(cell: str, axis: str) -> str:
+    return f"shiftright({cell}, {_BITS})" if axis == "lon" else f"({cell} & {_STEPS - 1})"
+
+
 @Formula
 def coarsen(cell: str, length: int | str) -> str:
     """The enclosing cell whose geohash has ``length`` characters."""
@@ -112,7 +115,7 @@ def sort_key(cell: str) -> str:
         # Reading binary digits in base 4 puts a zero bit before each of them.
         return f"bigint(conv(bin({index}), 4, 10))"
 
-    return f"2 * {spaced_out(f'{cell} >> {_BITS}')} + {spaced_out(f'{cell} & {_STEPS - 1}')}"
+    return f"2 * {spaced_out(_index_in(cell, 'lon'))} + {spaced_out(_index_in(cell, 'lat'))}"
 
 
 @Formula
@@ -121,7 +124,7 @@ def text_of(cell: str, length: int | str) -> str:
     if isinstance(length, str):
         return f"left({text_of.sql(cell, MAX_PRECISION)}, {length})"
     places = (
-        f"int((({cell} >> {three_at}) & 7) * 4 + (({cell} >> {two_at}) & 3) + 1)"
+        f"int((shiftright({cell}, {three_at}) & 7) * 4 + (shiftright({cell}, {two_at}) & 3) + 1)"
         for three_at, two_at in map(_Character.number, _LENGTHS[: check_precision(length)])
     )
     return " || ".join(f"substr('{_TABLE}', {place}, 1)" for place in places)
@@ -137,25 +140,37 @@ def encode(position: str, length: int | str) -> str:
 def normalize(text: str) -> str:
     """A geohash without surrounding spaces and in lower case, or null if it is not one."""
     pattern = rf"(?i)\A *+[{ALPHABET}]{{1,{MAX_PRECISION}}} *+\z"
-    return f"IF({text} RLIKE r'{pattern}', lower(trim({text})), NULL)"
+    lowered = f"translate(trim({text}), '{ALPHABET.upper()}', '{ALPHABET}')"
+    return f"IF({text} RLIKE r'{pattern}', {lowered}, NULL)"
 
 
 @Formula
 def decode(text: str) -> str:
     """The cell that a valid geohash names."""
-    digits = f"rpad(translate({text}, '{ALPHABET}', '{_BASE_32_DIGITS}'), {MAX_PRECISION}, '0')"
-    # Each digit in base 4 is one bit of the longitude and one of the latitude.
-    lat, lon = (
-        f"bigint(conv(translate(conv({digits}, 32, 4), '0123', '{bits}'), 2, 10))"
-        for bits in ("0101", "0011")
-    )
-    return cell_at.sql(lat, lon)
+
+    def bits(n: int) -> str:
+        place = f"bigint(instr('{_TABLE}', substr({text}, {n}, 1)) - 1)"
+        three_at, two_at = _Character.number(n)
+        return f"shiftleft({place} DIV 4, {three_at}) | shiftleft({place} & 3, {two_at})"
+
+    return " | ".join(map(bits, _LENGTHS))
 
 
 @Formula
 def degrees_at(cell: str, length: int | str, axis: str, share: float) -> str:
     """The latitude or longitude at this share of the way through a cell: 0 and 1 are its bounds."""
-    index = f"({cell} >> {_BITS})" if axis == "lon" else f"({cell} & {_STEPS - 1})"
     halvings = f"(5 * {length} + {int(axis == 'lon')}) DIV 2"
-    span = _SPAN[axis]
+    index, span = _index_in(cell, axis), _SPAN[axis]
     return f"{index} * {span / _STEPS}D - {span // 2} + {share * span}D / pow(2, {halvings})"
+
+
+@Formula
+def outline(cell: str, length: int | str) -> str:
+    """The closed ring around a cell, counter-clockwise from its south-west corner."""
+
+    def corner(*shares: int) -> str:
+        degrees = (f"{degrees_at.sql(cell, length, a, s)} AS {a}" for a, s in zip(_SPAN, shares))
+        return f"struct({', '.join(degrees)})"
+
+    ring = ", ".join([corner(0, 0), corner(0, 1), corner(1, 1), corner(1, 0), corner(0, 0)])
+    return f"IF({cell} IS NULL, NULL, array({ring}))"

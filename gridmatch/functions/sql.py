@@ -65,6 +65,14 @@ _FUNCTIONS = (
             {geohash.encode.sql("point", "chars")},
             NULL)""",
     ),
+    _Function(
+        "st_geomFromGeoHash(text string)",
+        RING_TYPE,
+        "The rectangle that a geohash names",
+        f"""transform(
+            array({geohash.decode.sql(geohash.normalize.sql("text"))}),
+            cell -> {geohash.outline.sql("cell", "length(trim(text))")})[0]""",
+    ),
     _Function(
         f"st_asText(point {POSITION_TYPE})",
         "string",

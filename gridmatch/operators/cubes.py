@@ -58,11 +58,18 @@ def in_own_cube(rows: DataFrame, edge: float, by: Sequence[str] = ()) -> DataFra
     return rows.withColumn("_cube", _cube_key(edge, *by))
 
 
+def _reach_along(axis: str, reach: str) -> str:
+    """Sites lie on the surface, so the reach is short along an axis that points up."""
+    radius = f"{sphere.EARTH_RADIUS_M}D"
+    level_share = f"sqrt(greatest(1 - {axis} * {axis} / ({radius} * {radius}), 1e-12))"
+    return f"{reach} * least({level_share} + {reach} / {radius}, 1D)"
+
+
 def in_cubes_around(rows: DataFrame, edge: float, reach: str, by: Sequence[str] = ()) -> DataFrame:
     """Each placed row once per ``_cube`` that may hold something within ``reach`` (SQL) of it."""
     names = [f"_step{axis}" for axis in XYZ]
     for axis, name in zip(XYZ, names):
-        first, last = (_step(f"{axis} {sign} {reach}", edge) for sign in "-+")
+        first, last = (_step(f"{axis} {sign} {_reach_along(axis, reach)}", edge) for sign in "-+")
         rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
     return rows.selectExpr("*", f"xxhash64({', '.join([*names, *by])}) AS _cube").drop(*names)
 

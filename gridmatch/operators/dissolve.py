@@ -62,7 +62,8 @@ def _exposed_pieces(edges: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
         f"exists(b.ring, vertex -> {offset} <= {_CLEARLY_ASIDE}D)"
         f" AND exists(b.ring, vertex -> {offset} >= -{_CLEARLY_ASIDE}D)"
     )
-    is_earlier, other_ring = F.expr("b.grid_code < a.grid_code IS TRUE"), _coordinates("b.ring")
+    is_earlier = F.expr("(b.grid_code < a.grid_code) IS TRUE")
+    other_ring = F.when(F.col("b.grid_code").isNotNull(), _coordinates("b.ring"))
     surrounded = (
         box_pairs(edges, shapes, by=[key])
         .where(reaches_line)

@@ -19,11 +19,11 @@ from gridmatch.operators.frames import first_per_group, quoted, spread, union_al
 from gridmatch.operators.lookup import Lookup
 from gridmatch.session import materialize_measuring
 
-_CUBE_EDGES_M = (512.0, 8192.0, cubes.WORLD_EDGE_M)
+_CUBE_EDGES_M = (512.0, 4096.0, cubes.WORLD_EDGE_M)
 # A part is crowded beyond this many sites. Few queries can afford larger parts, and so fewer
 # steps: as many sites as this number of tests divided by the queries.
 _CROWD = 64
-_AFFORDABLE_TESTS = 20_000_000
+_AFFORDABLE_TESTS = 4_000_000
 # Distances are compared in whole centimetres, so sites up to this much further may still win.
 _TIE_M = 0.011
 
@@ -97,4 +97,5 @@ def with_nearest(
     is_near = F.col("distance_m") <= max_distance_m
     answer = (F.when(is_near, F.col(name)).alias(name) for name in (site_id, "distance_m"))
     order = f"rint(distance_m * 100) NULLS LAST, {site_id}"
-    return first_per_group(measured.select(*quoted(queries.columns), *answer), queries.columns, order)
+    answers = measured.select(*quoted(queries.columns), *answer)
+    return first_per_group(answers, queries.columns, order)

@@ -60,7 +60,8 @@ class OrderedGroups:
             return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, last))
 
         rows = self._with_carry(F.sum(value), lambda amount, window: total(amount, window, -1))
-        running = total(value, self._within_piece, Window.currentRow) + F.zeroifnull("_carry")
+        in_piece = total(value, self._within_piece, Window.currentRow)
+        running = F.zeroifnull(in_piece) + F.zeroifnull("_carry")
         return replace(self, blocks=rows.withColumn(name, running).drop("_carry"))
 
     @property

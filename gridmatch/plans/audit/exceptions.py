@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridmatch.operators.containment import GridIndex
 from gridmatch.operators.lookup import lookup_join
 from gridmatch.operators.nearest import with_nearest
-from gridmatch.plans.homes import containing_grids, home_index
+from gridmatch.plans.homes import containing_grids, containing_rings, home_index
 from gridmatch.session import materialize
 from gridmatch.sources import layers
 
@@ -52,7 +52,7 @@ def matched_several_times(pois: DataFrame, grids: DataFrame) -> DataFrame:
 
 def misfiled(pois: DataFrame, grids: DataFrame) -> DataFrame:
     """The POIs that lie only in grids of other districts, with the first such grid's district."""
-    matches = containing_grids(pois, grids).where(F.col("grid_district").isNotNull())
+    matches = containing_rings(pois, grids, "grid_district").where("grid_district IS NOT NULL")
     verdicts = matches.groupBy("poi_id", "district_code").agg(
         F.bool_or(F.col("district_code").eqNullSafe(F.col("grid_district"))).alias("is_confirmed"),
         F.min(F.struct("grid_code", "grid_district")).alias("found"),
@@ -80,6 +80,6 @@ def stacks(pois: DataFrame, grids: DataFrame, min_pois: int = 5) -> DataFrame:
         .agg(F.count_distinct("address").alias("address_count"))
     )
     loads = placed.groupBy("grid_code").agg(F.sum("poi_count").alias("grid_pois"))
-    described = lookup_join(stacked.join(addresses, "position"), loads, ["grid_code"], "left")
+    described = lookup_join(stacked, loads, ["grid_code"], "left").join(addresses, "position")
     share = (F.col("poi_count") / F.col("grid_pois")).alias("grid_share")
     return described.select("position.*", "poi_count", "address_count", "grid_code", share)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridmatch.functions import geohash
 from gridmatch.operators import pyramid
 from gridmatch.operators.frames import sum_by, union_all
-from gridmatch.plans.homes import containing_grids
+from gridmatch.plans.homes import containing_rings
 from gridmatch.session import materialize, materialize_measuring
 from gridmatch.sources import layers
 
@@ -31,9 +31,11 @@ def summarize_match(pois: DataFrame, grids: DataFrame) -> DataFrame:
         F.count("ring").alias("usable_grids"),
         F.count_distinct("district_code").alias("district_count"),
     )
-    match_totals = containing_grids(pois, grids).agg(
-        F.count_distinct("poi_id").alias("matched_pois"),
-        F.count_distinct("grid_code").alias("occupied_grids"),
+    matches = containing_rings(pois, grids)
+    each_once = matches.groupingSets([["poi_id"], ["grid_code"]], "poi_id", "grid_code")
+    match_totals = each_once.agg(F.max("copies").alias("copies")).agg(
+        F.count("poi_id").alias("matched_pois"),
+        F.expr("sum(copies) FILTER (WHERE grid_code IS NOT NULL)").alias("occupied_grids"),
     )
     totals = sum_by([poi_totals, grid_totals, match_totals])
     summary, matched = materialize_measuring(totals, "sum(matched_pois)")
@@ -56,7 +58,7 @@ def count_matches_by_district(pois: DataFrame, grids: DataFrame) -> DataFrame:
     """Per district of either table its grids and POIs, and how many of those POIs match."""
     poi = ["poi_id", "district_code"]
     filed = layers.located_pois(pois).select(*poi, F.col("position").isNull().alias("invalid"))
-    matches = containing_grids(pois, grids).selectExpr(
+    matches = containing_rings(pois, grids, "grid_district").selectExpr(
         *poi, "true AS matched", "district_code = grid_district AS own_district"
     )
     flags = ("invalid", "matched", "own_district")
@@ -88,7 +90,8 @@ def _candidate_pairs_per_length(pois: DataFrame, grids: DataFrame) -> DataFrame:
 def _found_pois_per_length(pois: DataFrame, grids: DataFrame) -> DataFrame:
     """A POI is found up to the longest geohash that it shares with a containing grid's centre."""
     shared = geohash.shared_length(geohash.cell_of.sql("position"), geohash.cell_of.sql("center"))
-    longest = containing_grids(pois, grids).groupBy("poi_id").agg(F.max(shared).alias("longest"))
+    matches = containing_rings(pois, grids, "center")
+    longest = matches.groupBy("poi_id").agg(F.max(shared).alias("longest"))
     lengths = F.explode(F.sequence(F.lit(1), F.lit(geohash.MAX_PRECISION)))
     tally = longest.groupBy("longest").count().withColumn("length", lengths)
     return tally.selectExpr(

@@ -25,6 +25,7 @@ class StoreAssignment:
         self._rows = CommittedTable(spark, path, ddl, key=["store_id"])
 
     def read(self) -> DataFrame:
+        """The assignment as it stands."""
         return self._rows.read().select("store_id", "position", "grid_code")
 
     def load(self, stores: DataFrame, grids: DataFrame) -> None:
@@ -34,7 +35,7 @@ class StoreAssignment:
             homes = home_index(grids).assign(layers.located_stores(stores))
             return homes.withColumns({"grid_code": home_or_no_grid(), "old_grid_code": F.lit(None)})
 
-        self._rows.commit(0, matched)
+        self._rows.commit(matched, number=0)
 
     def revise(self, grids: DataFrame, revisions: DataFrame) -> DataFrame:
         """Bring the assignment up to the revised layer, and return the stores that changed grid.
@@ -51,12 +52,12 @@ class StoreAssignment:
         stored = self.read().withColumnRenamed("grid_code", "old_grid_code")
         revised = latest.selectExpr("grid_code AS old_grid_code", "true AS was_revised")
         flagged = lookup_join(stored, revised, ["old_grid_code"], "left")
-        affected = home_index(new_shapes).assign(flagged).where("was_revised OR grid_code IS NOT NULL")
+        in_new_shapes = home_index(new_shapes).assign(flagged)
+        affected = in_new_shapes.where("was_revised OR grid_code IS NOT NULL")
 
         homes = home_index(unrevised.unionByName(new_shapes))
-        rematched = homes.assign(affected.select(*stored.columns))
-        moved = rematched.withColumn("grid_code", home_or_no_grid()).where("grid_code != old_grid_code")
-        number = self._rows.next_number()
-        self._rows.commit(number, lambda: moved)
+        rematched = homes.assign(materialize(affected.select(*stored.columns)))
+        coded = rematched.withColumn("grid_code", home_or_no_grid())
+        number = self._rows.commit(lambda: coded.where("grid_code != old_grid_code"))
         changes = self._rows.rows_of(number)
         return changes.selectExpr("store_id", "old_grid_code", "grid_code AS new_grid_code")

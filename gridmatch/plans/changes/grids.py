@@ -70,14 +70,15 @@ class GridVersionTable:
         self._versions = CommittedTable(spark, path, ddl, key=["grid_code"])
 
     def read(self) -> DataFrame:
+        """The table as it stands."""
         return _with_shape(self._versions.read())
 
     def load(self, grids: DataFrame) -> None:
         """Write the grid table as the first versions, unless that has been done."""
-        self._versions.commit(0, lambda: _first_versions(grids))
+        self._versions.commit(lambda: _first_versions(grids), number=0)
 
     def merge(self, revisions: DataFrame) -> None:
         """Rewrite the history of the revised grids, and of no others."""
         revisions = GRID_UPDATES.check(revisions)
         known = self._versions.read(only=Lookup.measured(revisions.select("grid_code").distinct()))
-        self._versions.commit(self._versions.next_number(), lambda: _with_periods(known, revisions))
+        self._versions.commit(lambda: _with_periods(known, revisions))

@@ -68,7 +68,7 @@ class StoreTable:
             enriched = _with_grid_code(_first_versions(stores), self._homes)
             return enriched.withColumn("previous_grid_code", F.lit(None))
 
-        self.versions.commit(0, starting_rows)
+        self.versions.commit(starting_rows, number=0)
 
     def merge(self, updates: DataFrame, number: int | None = None) -> None:
         """Commit the changes that are newer than what is stored; only those are matched anew."""
@@ -84,7 +84,7 @@ class StoreTable:
             newer = latest.join(stored, "store_id", "left").where(is_newer)
             return _with_grid_code(newer, self._homes)
 
-        self.versions.commit(self.versions.next_number() if number is None else number, winners)
+        self.versions.commit(winners, number)
 
 
 def grid_history(stores: DataFrame, updates: DataFrame, grids: DataFrame) -> DataFrame:

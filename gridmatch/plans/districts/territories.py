@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridmatch.functions import quads
 from gridmatch.operators.containment import HomeIndex
 from gridmatch.operators.frames import first_per_group, union_all
-from gridmatch.operators.lookup import lookup_join
+from gridmatch.operators.lookup import lookup_join, with_group_totals
 from gridmatch.operators.neighbours import spread_to_unlabelled, with_connected_area
 from gridmatch.operators.ordered import OrderedGroups
 from gridmatch.plans.homes import home_index, poi_counts, usable_grids_with
@@ -26,8 +26,7 @@ def _with_host(grids: DataFrame) -> DataFrame:
     That is the grid itself, except for a stray that has no neighbour but lies on top of the
     tiling: it goes with the grid under its middle instead of forming a territory of its own.
     """
-    sizes = grids.groupBy("area").count()
-    sized = lookup_join(grids, sizes, ["area"])
+    sized = with_group_totals(grids, ["area"], count=F.count("*"))
     tiled = sized.where("count > 1")
     strays = sized.where("count = 1").withColumnRenamed("grid_code", "own_code")
     placed = HomeIndex(tiled).assign(strays)
@@ -56,15 +55,16 @@ def _cut(grids: DataFrame, target: int) -> DataFrame:
         return F.max(f"position.{axis}") - F.min(f"position.{axis}")
 
     wanted = F.greatest(F.round(F.sum("weight") / target), F.lit(1))
-    width_to_height = F.try_divide(span("lon") * F.cos(F.radians(F.min("position.lat"))), span("lat"))
-    fitting = F.greatest(F.round(F.sqrt(wanted * F.coalesce(width_to_height, wanted))), F.lit(1))
-    plans = grids.groupBy("area").agg(wanted.alias("wanted"), F.least(fitting, wanted).alias("strips"))
+    width = span("lon") * F.cos(F.radians(F.min("position.lat")))
+    width_to_height = F.coalesce(F.try_divide(width, span("lat")), wanted)
+    fitting = F.greatest(F.round(F.sqrt(wanted * width_to_height)), F.lit(1))
+    planned = with_group_totals(grids, ["area"], wanted=wanted, strips=F.least(fitting, wanted))
 
     def first_territory(strip: Column) -> Column:
         return F.ceil(strip * F.col("wanted") / F.col("strips"))
 
-    across = _with_slice(lookup_join(grids, plans, ["area"]), ["area"], "lon", F.col("wanted"))
-    strips = across.withColumn("strip", F.floor(F.col("slice") * F.col("strips") / F.col("wanted")))
+    across = _with_slice(planned, ["area"], "lon", F.col("wanted"))
+    strips = across.withColumn("strip", F.expr("floor(slice * strips / wanted)"))
     first, beyond = first_territory(F.col("strip")), first_territory(F.col("strip") + 1)
     along = _with_slice(strips, ["area", "strip"], "lat", beyond - first)
     return along.select(*grids.columns, (first + F.col("slice")).cast("int").alias("territory"))
@@ -74,8 +74,8 @@ def _reconnect(grids: DataFrame) -> DataFrame:
     territory = ["area", "territory"]
     pieces = materialize(with_connected_area(grids, "piece", within=territory))
     weights = pieces.groupBy(*territory, "piece").agg(F.sum("weight").alias("weight"))
-    main = first_per_group(weights, territory, "weight DESC, piece")
-    kept = lookup_join(pieces.drop("territory"), main.select("piece", "territory"), ["piece"], "left")
+    main = first_per_group(weights, territory, "weight DESC, piece").select("piece", "territory")
+    kept = lookup_join(pieces.drop("territory"), main, ["piece"], "left")
     return spread_to_unlabelled(kept, "territory")
 
 
@@ -103,9 +103,5 @@ def balance_territories(
     )
 
     members = hosted.join(territories, "host").select("grid_code", "territory_code", "poi_count")
-    members = materialize(members)
-    totals = members.groupBy("territory_code").agg(
-        F.count("*").alias("territory_grids"), F.sum("poi_count").alias("territory_pois")
-    )
-    described = lookup_join(members, totals, ["territory_code"])
-    return described.select(*members.columns, "territory_grids", "territory_pois")
+    totals = {"territory_grids": F.count("*"), "territory_pois": F.sum("poi_count")}
+    return with_group_totals(materialize(members), ["territory_code"], **totals)

@@ -38,11 +38,12 @@ def hot_cells(pois: DataFrame, min_share: float = 0.001, precision: int = 7) ->
     sketches = _by_partition(cells).agg(
         F.expr(f"approx_top_k_accumulate(cell, {counters}) AS sketch"), F.count("*").alias("rows")
     )
-    merged = sketches.agg(
+    # Spark cannot combine zero sketches. With a grouping key, no input gives no group.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("rows").alias("rows")
     )
     frequent = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")
-    estimates = merged.where("rows > 0").select("rows", F.inline(frequent))
+    estimates = merged.select("rows", F.inline(frequent))
     return estimates.where(F.col("count") >= F.col("rows") * (0.99 * min_share)).select(
         geohash.text_of("item", precision).alias("geohash"),
         F.col("count").alias("row_estimate"),

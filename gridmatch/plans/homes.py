@@ -63,11 +63,21 @@ def usable_grids_with(grids: DataFrame, *counts: DataFrame) -> DataFrame:
 
 
 def containing_grids(pois: DataFrame, grids: DataFrame) -> DataFrame:
-    """Each POI row once for every distinct typed grid that contains it.
+    """Each POI row once per typed grid that contains it, with its code and ``grid_district``."""
+    shapes = layers.distinct_grids(grids).withColumnRenamed("district_code", "grid_district")
+    index = GridIndex(shapes.select("grid_code", "ring", "grid_district"))
+    return index.containing(layers.located_pois(pois))
 
-    The grid brings its ``grid_code``, ``grid_district`` and ``center``.
+
+def containing_rings(pois: DataFrame, grids: DataFrame, *traits: str) -> DataFrame:
+    """:func:`containing_grids` with one ``grid_code``, the least, for all grids that are alike.
+
+    A pile of copies then costs a POI one row. ``copies`` tells how many codes it stands for.
+
+    :param traits: what must be alike besides the ring: ``grid_district``, ``center`` or neither.
     """
-    shapes = layers.distinct_grids(grids).select(
-        "grid_code", "ring", "center", F.col("district_code").alias("grid_district")
+    shapes = layers.grid_shapes(grids).withColumnRenamed("district_code", "grid_district")
+    piles = shapes.groupBy("ring", *traits).agg(
+        F.min("grid_code").alias("grid_code"), F.count_distinct("grid_code").alias("copies")
     )
-    return GridIndex(shapes).containing(layers.located_pois(pois))
+    return GridIndex(piles).containing(layers.located_pois(pois))

@@ -26,7 +26,7 @@ def _majority_per_cell(training: DataFrame) -> DataFrame:
     cell = ["level", "key"]
     votes = backoff.per_key(finest, _enclosing_cells()).groupBy(*cell, "filed_district")
     tallies = votes.agg(F.sum("count").alias("votes"))
-    trusted = tallies.where((F.col("votes") >= _MIN_VOTES) | (F.col("level") == len(_CELL_BITS) - 1))
+    trusted = tallies.where(f"votes >= {_MIN_VOTES} OR level = {len(_CELL_BITS) - 1}")
     winners = first_per_group(trusted, ["key", "level"], "votes DESC, filed_district")
     return winners.selectExpr(*cell, "filed_district AS predicted_district")
 

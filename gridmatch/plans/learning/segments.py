@@ -48,7 +48,7 @@ def segment_grids(
 
     sizes = members.groupBy("segment").agg(F.count_distinct("grid_code").alias("grids"))
     sums = members.groupBy("segment", "store_type_id").agg(F.sum("share").alias("total"))
-    means = sums.join(sizes, "segment").selectExpr("segment", "store_type_id", "total / grids AS mean")
+    means = sums.join(sizes, "segment").selectExpr("*", "total / grids AS mean")
     lengths = means.groupBy("segment").agg(F.sum(F.pow("mean", 2)).alias("squared_length"))
     compared = lookup_join(members, means.join(lengths, "segment"), ["segment", "store_type_id"])
 

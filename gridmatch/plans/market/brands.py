@@ -52,4 +52,4 @@ def colocation(stores: DataFrame, grids: DataFrame) -> DataFrame:
         pairs = spread.renamed(f"brand_{side}", f"grids_{side}").join(pairs, [f"brand_{side}"])
     grid_count = presence.agg(F.count_distinct("grid_code")).scalar()
     lift = (F.col("shared_grids") / F.col("grids_a")) * (grid_count / F.col("grids_b"))
-    return pairs.select("brand_a", "brand_b", "shared_grids", "grids_a", "grids_b", lift.alias("lift"))
+    return pairs.withColumn("lift", lift)

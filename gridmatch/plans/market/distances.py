@@ -15,6 +15,14 @@ from gridmatch.operators.nearest import with_nearest
 from gridmatch.session import materialize
 from gridmatch.sources import layers
 
+# What the stores of each kind of circle have in common.
+_CIRCLES = {
+    "all": "0",
+    "brand": "brand_id",
+    "trade": "store_type_id",
+    "both": f"shiftleft(bigint(brand_id), 32) | store_type_id & {2**32 - 1}",
+}
+
 
 def _placed_stores(stores: DataFrame, *columns: str) -> DataFrame:
     placed = layers.with_position(layers.located_stores(stores))
@@ -34,21 +42,15 @@ def count_competitors(stores: DataFrame, radius_m: float = 500) -> DataFrame:
     A store is counted in up to four circles of stores at once, and its rivals are those of its
     trade less those of both its trade and its brand.
     """
-    brand, trade = F.col("brand_id").cast("string"), F.col("store_type_id").cast("string")
-    circles = {
-        "all": F.lit(""),
-        "brand": brand,
-        "trade": trade,
-        "both": F.concat(brand, F.lit("/"), trade),
-    }
-    as_map = F.create_map(*(F.lit(part) for circle in circles.items() for part in circle))
-    placed = _placed_stores(stores, "brand_id", "store_type_id")
-    members = placed.select("store_id", "position", F.explode(as_map).alias("kind", "circle"))
+    circles = ", ".join(_CIRCLES.values())
+    members = _placed_stores(stores, "brand_id", "store_type_id").selectExpr(
+        "store_id", "position", f"posexplode(array({circles})) AS (kind, circle)"
+    )
     members = materialize(members.where("circle IS NOT NULL"))
     counts = proximity.count_within(members, members, radius_m, by=["kind", "circle"])
     others = {
-        kind: F.sum(F.when(F.col("kind") == kind, F.col("site_count") - 1).otherwise(0))
-        for kind in circles
+        name: F.expr(f"sum(IF(kind = {kind}, site_count - 1, 0))")
+        for kind, name in enumerate(_CIRCLES)
     }
     return counts.groupBy("store_id").agg(
         others["all"].alias("nearby_count"),

@@ -32,7 +32,7 @@ def portray_grids(
         F.count_if("is_open").alias("open_count"),
         F.count_distinct("brand_id").alias("brand_count"),
     )
-    trades = members.where("store_type_id IS NOT NULL").groupBy("grid_code", "store_type_id").count()
+    trades = members.groupBy("grid_code", "store_type_id").count().dropna()
     main_trade = first_per_group(trades, ["grid_code"], "count DESC, store_type_id")
     counted = usable_grids_with(grids, counts, poi_counts(pois, homes))
     return counted.join(main_trade, "grid_code", "left").selectExpr(
@@ -101,11 +101,10 @@ def store_stock_by_quarter(
         }
     )
     quarters = stocks.withColumn("shown", F.explode(F.sequence("quarter", "until")))
-    had_events = F.col("shown") == quarter
     rows = quarters.where("shown >= 0").select(
         "grid_code",
         F.add_months(F.lit(f"{first_year}-01-01"), F.col("shown") * 3).alias("quarter_start"),
-        *(F.when(had_events, F.col(name)).otherwise(0).alias(name) for name in ("opened", "closed")),
+        *(F.expr(f"IF(shown = quarter, {name}, 0) AS {name}") for name in ("opened", "closed")),
         "open_at_end",
     )
     return rows.where("opened + closed + open_at_end > 0")

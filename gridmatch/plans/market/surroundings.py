@@ -39,12 +39,12 @@ def score_hotspots(stores: DataFrame, grids: DataFrame) -> DataFrame:
     size = F.col("size")
     expected_spread = deviation * F.sqrt(F.try_divide(size * (n - size), n - 1))
     z_score = F.try_divide(F.col("total") - mean * size, expected_spread)
-    is_hot = F.coalesce(z_score >= _SIGNIFICANT_Z, F.lit(False))
-    return summed.select("grid_code", "store_count", z_score.alias("z_score"), is_hot.alias("is_hot"))
+    is_hot = F.coalesce(z_score >= _SIGNIFICANT_Z, F.lit(False)).alias("is_hot")
+    return summed.select("grid_code", "store_count", z_score.alias("z_score"), is_hot)
 
 
 def find_dense_regions(pois: DataFrame, grids: DataFrame, min_pois: int = 15) -> DataFrame:
-    """Each grid with at least ``min_pois`` POIs, and the region of such grids that it is part of."""
+    """Each grid with at least ``min_pois`` POIs, and its connected region of such grids."""
     loaded = usable_grids_with(grids, poi_counts(pois, home_index(grids)))
     dense = loaded.where(F.col("poi_count") >= min_pois).select("grid_code", "ring", "poi_count")
     members = neighbours.with_connected_area(materialize(dense), "region_code")

@@ -76,4 +76,4 @@ class ResumableMatch:
         step = uuid.uuid4().hex
         by_district = cluster_by(materialize(matches), ["district_code"])
         by_district.write.partitionBy("district_code").parquet(f"{self._matches}/step={step}")
-        self.ledger.commit(self.ledger.next_number(), lambda: units.withColumn("step", F.lit(step)))
+        self.ledger.commit(lambda: units.withColumn("step", F.lit(step)))

@@ -39,7 +39,7 @@ def daily_device_sketches(readings: DataFrame, grids: DataFrame) -> DataFrame:
 
 
 def estimate_devices(sketches: DataFrame) -> DataFrame:
-    """Per grid the days and about how many distinct devices, for any selection of daily sketches."""
+    """Per grid the days and about how many distinct devices, for any choice of daily sketches."""
     return sketches.groupBy("grid_code").agg(
         F.count("*").alias("day_count"),
         F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("device_estimate"),

@@ -21,6 +21,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # The jobs have many stages in common, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of each column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridmatch.operators.lookup import Lookup
 from gridmatch.sources import files
@@ -24,31 +24,42 @@ COMMITS_PER_SNAPSHOT = 16
 _SNAPSHOT_SHARE = 0.25
 
 
-@dataclass(frozen=True)
 class CommittedTable:
     """Without a ``key`` commits append. With one, they replace all rows of the keys they hold."""
 
-    spark: SparkSession
-    path: str
-    ddl: str
-    key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        ddl: str,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ):
+        self._spark, self._path, self._ddl = spark, path, ddl
+        self._key, self._partition_by = list(key), list(partition_by)
+        self._types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(ddl)}
 
     def next_number(self) -> int:
         """One more than the number of the last commit; 0 for a new table."""
         return max(self._folders("changes"), default=-1) + 1
 
-    def commit(self, number: int, make_rows: Callable[[], DataFrame]) -> None:
-        """Make and write the rows of commit ``number``, unless it exists already."""
-        if number in self._folders("changes"):
-            return
+    def commit(self, make_rows: Callable[[], DataFrame], number: int | None = None) -> int:
+        """Make and write the rows of a commit, unless it exists already, and return its number.
+
+        :param number: the next one by default.
+        """
+        if number is None:
+            number = self.next_number()
+        elif number in self._folders("changes"):
+            return number
         self._write("changes", number, make_rows())
-        if self.key and self._needs_snapshot():
+        if self._key and self._needs_snapshot():
             self._write("snapshots", number, self.read())
+        return number
 
     def rows_of(self, number: int) -> DataFrame:
         """The rows that one commit wrote."""
-        return self._scan([self._folders("changes")[number]]).drop("commit")
+        return self._scan([self._folders("changes")[number]]).select(*self._types)
 
     def read(self, only: Lookup | None = None) -> DataFrame:
         """The table as of its last commit.
@@ -56,14 +67,21 @@ class CommittedTable:
         :param only: limits the result to the rows that have these values, which for a keyed table
             must be of key columns. Other partitions are not read, and other rows not shuffled.
         """
-        if not self.key or self.next_number() < 2:
-            return self._scan(self._folders("changes").values(), only).drop("commit")
+        changes = self._folders("changes").values()
+        if not changes:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._types.items())
+            return self._spark.range(0).selectExpr(*nulls).limit(0)
+        if not self._key:
+            return self._scan(changes, only).select(*self._types)
         base_folder, later_folders = self._base_and_later()
-        base, later = self._scan([base_folder], only), self._scan(later_folders, only)
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
+        base = self._scan([base_folder], only)
+        if not later_folders:
+            return base.select(*self._types)
+        later = self._scan(later_folders, only)
+        age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("commit")))
         newest = later.withColumn("_age", age).where("_age = 1").drop("_age")
-        untouched = base.join(later.select(*self.key), list(self.key), "left_anti")
-        return newest.unionByName(untouched).drop("commit")
+        untouched = base.join(later.select(*self._key), self._key, "left_anti")
+        return newest.unionByName(untouched).select(*self._types)
 
     def _base_and_later(self) -> tuple[str, list[str]]:
         """The folder of the last snapshot or else the first commit, and those of later commits."""
@@ -75,31 +93,29 @@ class CommittedTable:
         base, later = self._base_and_later()
         if not later or len(later) % COMMITS_PER_SNAPSHOT:
             return False
-        changed_bytes = sum(files.size(self.spark, folder) for folder in later)
-        return changed_bytes >= _SNAPSHOT_SHARE * files.size(self.spark, base)
+        changed_bytes = sum(files.size(self._spark, folder) for folder in later)
+        return changed_bytes >= _SNAPSHOT_SHARE * files.size(self._spark, base)
 
     def _folders(self, kind: str) -> dict[int, str]:
-        markers = files.find(self.spark, f"{self.path}/{kind}", "commit=*/attempt=*/_SUCCESS")
+        markers = files.find(self._spark, f"{self._path}/{kind}", "commit=*/attempt=*/_SUCCESS")
         matches = (re.fullmatch(r"(.*/commit=(\d+)/[^/]+)/_SUCCESS", m) for m in sorted(markers))
         return {int(match[2]): match[1] for match in matches}
 
     def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        folder = f"{self.path}/{kind}/commit={number}/attempt={uuid.uuid4().hex}"
-        columns = self._scan([]).drop("commit").dtypes
-        typed = rows.selectExpr(*(f"CAST({name} AS {to}) AS {name}" for name, to in columns))
-        if self.partition_by:
-            typed = typed.hint("rebalance", *self.partition_by)
+        folder = f"{self._path}/{kind}/commit={number}/attempt={uuid.uuid4().hex}"
+        typed = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in self._types.items()))
+        if self._partition_by:
+            typed = typed.hint("rebalance", *self._partition_by)
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*self.partition_by).parquet(folder)
+        writer.partitionBy(*self._partition_by).parquet(folder)
 
-    def _scan(self, folders: Iterable[str], only: Lookup | None = None) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.ddl}, commit bigint, attempt string")
-        if folders := list(folders):
-            reader = reader.option("basePath", folders[0].rsplit("/", 2)[0])
-        rows = reader.parquet(*folders).drop("attempt")
+    def _scan(self, folders: Collection[str], only: Lookup | None = None) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._ddl}, commit bigint, attempt string")
+        parent = min(folders).rsplit("/", 2)[0]
+        rows = reader.option("basePath", parent).parquet(*folders).drop("attempt")
         if only is None:
             return rows
-        for name in set(self.partition_by).intersection(only.rows.columns):
+        for name in set(self._partition_by).intersection(only.rows.columns):
             partitions = [value for (value,) in only.rows.select(name).distinct().collect()]
             rows = rows.where(F.col(name).isin(partitions))
         return only.join(rows, only.rows.columns, "left_semi")

@@ -14,6 +14,7 @@ from gridmatch.plans.movement.tracks import TRACK_ORDER, track_points
 from gridmatch.session import materialize
 from gridmatch.sources import layers
 from gridmatch.sources.commits import CommittedTable
+from gridmatch.sources.tables import RAW_POINTS
 from gridmatch.streaming.job import StreamJob, unseen_points
 
 _READING = ["point_id", "device_id", "event_time"]
@@ -29,6 +30,8 @@ class ZoneCrossingStream(StreamJob):
     day or at the ends of other days.
     """
 
+    feed = RAW_POINTS
+
     def __init__(self, path: str, zones: DataFrame):
         super().__init__(path)
         self._zones = ZoneIndex(layers.zone_shapes(zones).select("zone_id", "ring"))
@@ -41,12 +44,12 @@ class ZoneCrossingStream(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         points = track_points(batch).withColumn("day", utc.date_of("event_time"))
-        self._tracks.commit(number, lambda: unseen_points(points, self._tracks))
+        self._tracks.commit(lambda: unseen_points(points, self._tracks), number)
         new = self._tracks.rows_of(number)
         touched_days = Lookup.measured(new.select("device_id", "day").distinct())
         same_day = self._tracks.read(only=touched_days)
-        self._day_ends.commit(number, lambda: _ends_of_days(same_day))
-        self._crossings.commit(number, lambda: self._crossed(self._changed_steps(new, same_day)))
+        self._day_ends.commit(lambda: _ends_of_days(same_day), number)
+        self._crossings.commit(lambda: self._crossed(self._changed_steps(new, same_day)), number)
 
     def result(self) -> DataFrame:
         crossings = self._crossings.read().where(F.col("zone_id").isNotNull())
@@ -67,7 +70,7 @@ class ZoneCrossingStream(StreamJob):
         )
         net = self._zones.containing(ends).groupBy(*_READING, "zone_id").sum("direction")
         crossings = net.toDF(*_READING, "zone_id", "net").where("net != 0")
-        named = crossings.selectExpr(*_READING, "zone_id", "IF(net > 0, 'enter', 'exit') AS crossing")
+        named = crossings.selectExpr("* EXCEPT (net)", "IF(net > 0, 'enter', 'exit') AS crossing")
         # A row without a zone replaces the crossings of an older reading that now has none.
         return union_all([named, steps.where("NOT is_new").select(*_READING)])
 

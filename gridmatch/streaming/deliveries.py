@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmatch.operators.frames import sum_by
@@ -13,7 +13,7 @@ from gridmatch.streaming.job import StreamJob
 
 
 class DeliveryMatchStream(StreamJob):
-    """Matches each file of :func:`csv_files.stream_lines` once and keeps a ledger of the files.
+    """Matches each delivered CSV file once and keeps a ledger of the files.
 
     Accepted records go to ``matches`` with their home or the empty string, others to
     ``quarantine``. A file without any record still gets its line in the ledger.
@@ -39,11 +39,14 @@ class DeliveryMatchStream(StreamJob):
             " unmatched_count bigint",
         )
 
+    def read_inbox(self, spark: SparkSession, folder: str, **options: str) -> DataFrame:
+        return csv_files.stream_lines(spark, folder, **options)
+
     def process(self, batch: DataFrame, number: int) -> None:
         records = csv_files.poi_records(batch)
-        self.matches.commit(number, lambda: self._matched(records))
-        self.quarantine.commit(number, lambda: records.where("NOT accepted"))
-        self._ledger.commit(number, lambda: self._tallied(batch, number))
+        self.matches.commit(lambda: self._matched(records), number)
+        self.quarantine.commit(lambda: records.where("NOT accepted"), number)
+        self._ledger.commit(lambda: self._tallied(batch, number), number)
 
     def result(self) -> DataFrame:
         return sum_by([self._ledger.read()], "file_name")

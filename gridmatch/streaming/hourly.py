@@ -29,6 +29,8 @@ class HourlyCountStream(StreamJob):
     after it was taken is not counted but kept in ``late_readings``.
     """
 
+    feed = RAW_POINTS
+
     def __init__(
         self,
         path: str,
@@ -61,9 +63,9 @@ class HourlyCountStream(StreamJob):
             return
         delay = utc.micros_between("event_time", "received_time")
         is_late = delay > utc.micros(self._max_delay)
-        self.late_readings.commit(number, lambda: readings.where(is_late))
-        self._sightings.commit(number, lambda: self._sighted(readings.where(~is_late)))
-        self._counts.commit(number, lambda: self._recounted(self._sightings.rows_of(number)))
+        self.late_readings.commit(lambda: readings.where(is_late), number)
+        self._sightings.commit(lambda: self._sighted(readings.where(~is_late)), number)
+        self._counts.commit(lambda: self._recounted(self._sightings.rows_of(number)), number)
 
     def result(self) -> DataFrame:
         return self._counts.read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,11 +14,6 @@ from gridmatch.sources.commits import CommittedTable
 from gridmatch.sources.tables import Table
 
 
-def read_feed(spark: SparkSession, folder: str, table: Table, **options: str) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream under the table's declared schema."""
-    return spark.readStream.schema(table.ddl).options(**options).parquet(folder)
-
-
 def unseen_points(points: DataFrame, log: CommittedTable) -> DataFrame:
     """Each ``point_id`` once, unless the log has it already.
 
@@ -38,9 +34,16 @@ class StreamJob(ABC):
     commits that it had completed are skipped then, so every row takes effect exactly once.
     """
 
+    # The table whose rows arrive.
+    feed: ClassVar[Table]
+
     def __init__(self, path: str):
         self._progress = f"{path}/progress"
 
+    def read_inbox(self, spark: SparkSession, folder: str, **options: str) -> DataFrame:
+        """The Parquet files that land in a folder, as a stream under the declared schema."""
+        return spark.readStream.schema(self.feed.ddl).options(**options).parquet(folder)
+
     @abstractmethod
     def process(self, batch: DataFrame, number: int) -> None:
         """Bring the tables up to date with one micro-batch."""

@@ -8,12 +8,15 @@ from gridmatch.functions import geohash, utc
 from gridmatch.plans.homes import DEFAULT_PRECISION, home_index, home_or_no_grid
 from gridmatch.sources import layers
 from gridmatch.sources.commits import CommittedTable
+from gridmatch.sources.tables import RAW_POINTS
 from gridmatch.streaming.job import StreamJob, unseen_points
 
 
 class PointMatchStream(StreamJob):
     """Appends each reading exactly once, with its geohash and its home or the empty string."""
 
+    feed = RAW_POINTS
+
     def __init__(self, path: str, grids: DataFrame, precision: int = DEFAULT_PRECISION):
         super().__init__(path)
         self._homes = home_index(grids)
@@ -27,7 +30,7 @@ class PointMatchStream(StreamJob):
         )
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self._points.commit(number, lambda: self._tagged(batch))
+        self._points.commit(lambda: self._tagged(batch), number)
 
     def result(self) -> DataFrame:
         return self._points.read().drop("day")

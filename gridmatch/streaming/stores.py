@@ -10,12 +10,15 @@ from gridmatch.operators.lookup import Lookup
 from gridmatch.plans.changes.stores import StoreTable
 from gridmatch.plans.homes import NO_GRID
 from gridmatch.sources.commits import CommittedTable
+from gridmatch.sources.tables import STORE_UPDATES
 from gridmatch.streaming.job import StreamJob
 
 
 class StoreUpsertStream(StreamJob):
     """Keeps each store's current row and grid. ``stores`` is loaded on the first run only."""
 
+    feed = STORE_UPDATES
+
     def __init__(self, path: str, stores: DataFrame, grids: DataFrame):
         super().__init__(path)
         self.stores = StoreTable(f"{path}/stores", grids)
@@ -40,16 +43,19 @@ class GridStoreCountStream(StoreUpsertStream):
             "grid_code string, initial_count bigint, store_count bigint",
             key=["grid_code"],
         )
-        self._counts.commit(0, lambda: self._gains(0).withColumn("initial_count", F.col("store_count")))
+        self._counts.commit(self._initial_counts, number=0)
 
     def process(self, batch: DataFrame, number: int) -> None:
         super().process(batch, number)
-        self._counts.commit(number + 1, lambda: self._recounted(self._gains(number + 1)))
+        self._counts.commit(lambda: self._recounted(self._gains(number + 1)), number + 1)
 
     def result(self) -> DataFrame:
         counts = self._counts.read().where("initial_count > 0 OR store_count > 0")
         return counts.withColumn("net_change", F.col("store_count") - F.col("initial_count"))
 
+    def _initial_counts(self) -> DataFrame:
+        return self._gains(0).withColumn("initial_count", F.col("store_count"))
+
     def _gains(self, commit: int) -> DataFrame:
         """By how much one commit of the store table changed each grid's ``store_count``."""
         moves = self.stores.versions.rows_of(commit).selectExpr(
