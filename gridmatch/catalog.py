@@ -13,12 +13,12 @@ from gridmatch import plans
 
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The functions of every topic's ``queries`` module, topic by topic."""
+    """The public functions of every topic's ``queries`` module, topic by topic."""
     topics = (topic.name for topic in pkgutil.iter_modules(plans.__path__) if topic.ispkg)
     modules = (importlib.import_module(f"{plans.__name__}.{topic}.queries") for topic in topics)
     return {
         name: job
         for module in modules
         for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }

@@ -10,12 +10,14 @@ it. The query opens the others in the next step, and so on down to single sites.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.functions import sphere
+from gridmatch.functions.positions import POSITION_TYPE
 from gridmatch.operators.frames import union_all
 from gridmatch.operators.lookup import Lookup
 from gridmatch.session import materialize_measuring
@@ -49,13 +51,13 @@ def steps(edge: float) -> list[str]:
     return [_step(axis, edge) for axis in XYZ]
 
 
-def _cube_key(edge: float, *columns: str) -> Column:
-    return F.expr(f"xxhash64({', '.join([*steps(edge), *columns])})")
+def _cube_key(edge: float, *numbers: str) -> Column:
+    return F.expr(f"xxhash64({edge}D, {', '.join(numbers)})")
 
 
 def in_own_cube(rows: DataFrame, edge: float, by: Sequence[str] = ()) -> DataFrame:
     """Placed rows with the key of their ``_cube``."""
-    return rows.withColumn("_cube", _cube_key(edge, *by))
+    return rows.withColumn("_cube", _cube_key(edge, *steps(edge), *by))
 
 
 def _reach_along(axis: str, reach: str) -> str:
@@ -71,7 +73,7 @@ def in_cubes_around(rows: DataFrame, edge: float, reach: str, by: Sequence[str]
     for axis, name in zip(XYZ, names):
         first, last = (_step(f"{axis} {sign} {_reach_along(axis, reach)}", edge) for sign in "-+")
         rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
-    return rows.selectExpr("*", f"xxhash64({', '.join([*names, *by])}) AS _cube").drop(*names)
+    return rows.withColumn("_cube", _cube_key(edge, *names, *by)).drop(*names)
 
 
 class Level(NamedTuple):
@@ -104,7 +106,7 @@ class Sites:
         sites = in_own_cube(self._table.rows, edge, self._by)
         while True:
             edge /= _PARTS_PER_EDGE
-            sites = sites.withColumn("_part", _cube_key(edge, *self._by, *self._apart))
+            sites = self._in_parts(sites, edge)
             balls = Lookup.measured(self._balls(sites, crowd).where(f"{edge >= _SMALLEST_PART_M}"))
             if balls.is_empty:
                 yield Level(self._entries(self._singles(sites)), has_balls=False)
@@ -114,6 +116,18 @@ class Sites:
             sites = balls.join(sites, ["_cube", "_part"], "left_semi")
             sites = sites.withColumn("_cube", F.col("_part"))
 
+    def overview(self, edges: Sequence[float]) -> Lookup:
+        """For the cubes of each edge, one ball per occupied cube of the next edge."""
+        parts = union_all(
+            self._in_parts(in_own_cube(self._table.rows, edge, self._by), part_edge)
+            for edge, part_edge in pairwise(edges)
+        )
+        no_site = F.lit(None).cast(POSITION_TYPE)
+        return Lookup.measured(self._balls(parts, crowd=0).withColumn("_site", no_site))
+
+    def _in_parts(self, sites: DataFrame, edge: float) -> DataFrame:
+        return sites.withColumn("_part", _cube_key(edge, *steps(edge), *self._by, *self._apart))
+
     def _balls(self, sites: DataFrame, crowd: int) -> DataFrame:
         diagonal = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in XYZ)
         measures = [f"(min({axis}) + max({axis})) / 2 AS _at{axis}" for axis in XYZ]

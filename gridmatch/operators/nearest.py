@@ -1,101 +1,106 @@
 """The exact nearest site by great-circle distance, however far away it is.
 
-What a query sees in its own cube tells how far it has to look at most, and it then opens the few
-cubes within that distance. Queries whose own cube is empty try again with larger cubes.
+Each distinct position is searched once. What it sees in its own cube sets a *limit* on how far it
+has to look, and it then opens the few cubes within that limit. A position whose own cube is empty
+finds the cubes to open by zooming in from the whole world.
 See :mod:`gridmatch.operators.cubes` for the terms.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.functions import sphere
 from gridmatch.operators import cubes
-from gridmatch.operators.frames import first_per_group, quoted, spread, union_all
-from gridmatch.operators.lookup import Lookup
-from gridmatch.session import materialize_measuring
+from gridmatch.operators.frames import first_per_group, spread
+from gridmatch.operators.lookup import Lookup, lookup_join
+from gridmatch.session import materialize, materialize_measuring, shuffle_partitions
 
-_CUBE_EDGES_M = (512.0, 4096.0, cubes.WORLD_EDGE_M)
-# A part is crowded beyond this many sites. Few queries can afford larger parts, and so fewer
-# steps: as many sites as this number of tests divided by the queries.
+_EDGE_M = 512.0
+_ZOOM_EDGES_M = (cubes.WORLD_EDGE_M, 2.0**20, 2.0**16, 2.0**12)
+# A part is crowded beyond this many sites.
 _CROWD = 64
-_AFFORDABLE_TESTS = 4_000_000
 # Distances are compared in whole centimetres, so sites up to this much further may still win.
 _TIE_M = 0.011
 
-_ASSURED = f"min({cubes.TO_CENTRE} + _radius) + {_TIE_M}D AS _limit"
-
-
-class _Search:
-    """The steps of the search for queries with these columns."""
-
-    def __init__(self, query: list[str], site_id: str):
-        self._query, self._site_id = quoted(query), site_id
-
-    def with_limit(self, frontier: DataFrame, entries: Lookup, *keys: str) -> DataFrame:
-        """Each distinct query with the ``_limit`` within which its cube is sure to have a site."""
-        seen = entries.join(frontier, ["_cube"], "left")
-        return seen.groupBy(*self._query, *keys).agg(F.expr(_ASSURED))
-
-    def contenders(self, frontier: DataFrame, entries: Lookup) -> DataFrame:
-        """The entries that come within a query's limit.
-
-        Joining a second time for these few is cheaper than sorting all that a query sees.
-        """
-        near = entries.join(frontier, ["_cube"]).where(f"{cubes.TO_CENTRE} - _radius <= _limit")
-        return near.selectExpr(*self._query, self._site_id, "_site", "_part AS _open")
-
-    def finalists(
-        self, limited: DataFrame, edge: float, top: cubes.Level, deeper: Iterator[cubes.Level]
-    ) -> DataFrame:
-        """For each query with a limit, a few sites among which its nearest is sure to be."""
-        frontier = cubes.in_cubes_around(cubes.placed(spread(limited)), edge, "_limit")
-        return cubes.descend(self.contenders(frontier, top.entries), top, deeper, self._visit)
-
-    def _visit(self, opened: DataFrame, entries: Lookup) -> DataFrame:
-        frontier = cubes.placed(opened.selectExpr(*self._query, "_cube"))
-        tightest = F.expr(f"min(_limit) OVER (PARTITION BY {', '.join(self._query)})")
-        limited = self.with_limit(frontier, entries, "_cube").withColumn("_limit", tightest)
-        return self.contenders(cubes.placed(limited), entries)
+# Spark groups by two numbers several times faster than by a struct of them.
+_PLACE = ["lat", "lon"]
+_POSITION = "struct(lat, lon)"
 
 
 def with_nearest(
     queries: DataFrame, sites: DataFrame, site_id: str, max_distance_m: float = math.inf
 ) -> DataFrame:
-    """Each distinct query with the ``site_id`` of its nearest site and the ``distance_m`` to it.
+    """Each query row with the ``site_id`` of its nearest site and the ``distance_m`` to it.
 
     Distances are compared in whole centimetres, and the least id wins a tie. Both columns are
     null if no site lies within ``max_distance_m``.
 
-    :param queries: ``position`` and the columns that identify a query.
+    :param queries: is read twice.
     """
-    search = _Search(queries.columns, site_id)
-    index = cubes.Sites(sites, f"min({site_id}) AS {site_id}")
+    index = cubes.Sites(sites.withColumnRenamed(site_id, "_id"), "min(_id) AS _id")
     reach = sphere.chord_m(max_distance_m) + _TIE_M
-    waiting, crowd, rows = queries, _CROWD, []
-    for size in _CUBE_EDGES_M:
-        edge = min(size, 2 * reach)
-        levels = index.levels(edge, crowd)
-        top = next(levels)
-        limited = search.with_limit(cubes.in_own_cube(cubes.placed(waiting), edge), top.entries)
-        if reach <= edge:
-            limited = limited.withColumn("_limit", F.least("_limit", F.lit(reach)))
-        limited, unlimited = materialize_measuring(limited, "count_if(_limit IS NULL)")
-        rows.append(search.finalists(limited, edge, top, levels))
-        if not unlimited:
-            break
-        waiting = spread(limited.where("_limit IS NULL").drop("_limit"))
-        crowd = max(_CROWD, _AFFORDABLE_TESTS // unlimited)
-
-    # Only in the last pass can a query find nothing, so each of those gets a row without a site.
-    distance = sphere.distance_m("position", "_site")
-    measured = union_all([*rows, limited]).withColumn("distance_m", distance)
-    is_near = F.col("distance_m") <= max_distance_m
-    answer = (F.when(is_near, F.col(name)).alias(name) for name in (site_id, "distance_m"))
-    order = f"rint(distance_m * 100) NULLS LAST, {site_id}"
-    answers = measured.select(*quoted(queries.columns), *answer)
-    return first_per_group(answers, queries.columns, order)
+    finalists = _finalists(queries.select("position.*").distinct(), index, reach)
+    measured = finalists.withColumn("distance_m", sphere.distance_m(_POSITION, "_site"))
+    near = measured.where(F.col("distance_m") <= max_distance_m)
+    nearest = first_per_group(near, _PLACE, "rint(distance_m * 100), _id")
+    answers = nearest.selectExpr("lat AS _lat", "lon AS _lon", f"_id AS {site_id}", "distance_m")
+    asking = queries.selectExpr("*", "position.lat AS _lat", "position.lon AS _lon")
+    return lookup_join(asking, answers, ["_lat", "_lon"], "left").drop("_lat", "_lon")
+
+
+def _finalists(places: DataFrame, sites: cubes.Sites, reach: float) -> DataFrame:
+    """For each place a few sites, among which its nearest is sure to be if that is within reach."""
+    edge = min(_EDGE_M, 2 * reach)
+    levels = sites.levels(edge, _CROWD)
+    top = next(levels)
+    limited = _with_limit(cubes.in_own_cube(_placed(places), edge), top.entries)
+    if reach <= 2 * edge:
+        limited = limited.withColumn("_limit", F.least("_limit", F.lit(reach)))
+    limited, unlimited = materialize_measuring(limited, "count_if(_limit IS NULL)")
+
+    step = _contenders(cubes.in_cubes_around(_placed(spread(limited)), edge, "_limit"), top.entries)
+    if unlimited:
+        opened = _zoom_in(limited.where("_limit IS NULL"), sites, edge)
+        step = step.unionByName(_look_inside(opened, top.entries))
+    return cubes.descend(step, top, levels, _look_inside)
+
+
+def _zoom_in(places: DataFrame, sites: cubes.Sites, edge: float) -> DataFrame:
+    """Each place once for every ``_cube`` of this edge that may hold its nearest site."""
+    overview = sites.overview([*_ZOOM_EDGES_M, edge])
+    opened = cubes.in_own_cube(_placed(places), cubes.WORLD_EDGE_M)
+    for _ in _ZOOM_EDGES_M:
+        opened = materialize(_look_inside(opened, overview)).withColumnRenamed("_open", "_cube")
+    return opened
+
+
+def _look_inside(opened: DataFrame, entries: Lookup) -> DataFrame:
+    """The contenders in the cubes that a place has opened, under the tightest limit they set."""
+    tasks = shuffle_partitions(opened.sparkSession)
+    frontier = _placed(opened.select(*_PLACE, "_cube").repartition(tasks, *_PLACE))
+    tightest = F.expr("min(_limit) OVER (PARTITION BY lat, lon)")
+    limited = _with_limit(frontier, entries, "_cube").withColumn("_limit", tightest)
+    return _contenders(_placed(limited), entries)
+
+
+def _with_limit(frontier: DataFrame, entries: Lookup, *keys: str) -> DataFrame:
+    """Each place with the ``_limit`` within which its cube is sure to have a site."""
+    assured = F.expr(f"min({cubes.TO_CENTRE} + _radius) + {_TIE_M}D AS _limit")
+    return entries.join(frontier, ["_cube"], "left").groupBy(*_PLACE, *keys).agg(assured)
+
+
+def _contenders(frontier: DataFrame, entries: Lookup) -> DataFrame:
+    """The entries that come within a place's limit.
+
+    Joining a second time for these few is cheaper than sorting all that a place sees.
+    """
+    near = entries.join(frontier, ["_cube"]).where(f"{cubes.TO_CENTRE} - _radius <= _limit")
+    return near.selectExpr(*_PLACE, "_id", "_site", "_part AS _open")
+
+
+def _placed(places: DataFrame) -> DataFrame:
+    return cubes.placed(places.selectExpr("*", f"{_POSITION} AS position"))

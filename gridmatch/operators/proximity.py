@@ -52,19 +52,20 @@ def _search(
 def count_within(
     queries: DataFrame, sites: DataFrame, radius_m: float, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The queries that have sites within the radius, with their ``site_count``.
+    """The queries that have sites within the radius, with ``site_count`` in place of ``position``.
 
-    :param queries: a stored table without repeated rows.
+    :param queries: a stored table whose other columns tell its rows apart.
     :param by: non-null columns on which a query and a site must agree.
     """
-    total = "sum(site_count) AS site_count"
+    keys, total = queries.drop("position").columns, "sum(site_count) AS site_count"
 
     def add_up(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy(*queries.columns, "_open").agg(F.expr(total))
+        sums = pairs.groupBy(*keys, "_open", "position.lat", "position.lon").agg(F.expr(total))
+        return sums.selectExpr(*keys, "struct(lat, lon) AS position", "_open", "site_count")
 
     index = cubes.Sites(sites.withColumn("site_count", F.lit(1)), total, by)
     counts = _search(queries, index, radius_m, _CROWD_FOR_COUNTS, by, add_up)
-    return sum_by([counts], *queries.columns)
+    return sum_by([counts.drop("position")], *keys)
 
 
 def labels_within(
@@ -106,10 +107,12 @@ def with_is_crowded(points: DataFrame, radius_m: float, min_points: int) -> Data
     members = _in_cliques(points, radius_m)
     sized = with_group_totals(members, ["_clique"], min_points, site_count=F.count("*"))
     sized = materialize(sized.drop("_clique"))
-    certain = sized.where("site_count IS NOT NULL")
-    counted = count_within(sized.where("site_count IS NULL").drop("site_count"), points, radius_m)
+    doubtful = sized.where("site_count IS NULL").drop("site_count")
+    counts = count_within(doubtful, points, radius_m)
+    counted = doubtful.join(counts, doubtful.drop("position").columns)
     verdict = f"site_count >= {min_points} AS is_crowded"
-    return union_all([certain, counted]).selectExpr("* EXCEPT (site_count)", verdict)
+    judged = union_all([sized.where("site_count IS NOT NULL"), counted])
+    return judged.selectExpr("* EXCEPT (site_count)", verdict)
 
 
 def with_chain_group(

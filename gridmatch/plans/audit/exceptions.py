@@ -33,7 +33,7 @@ def unmatched(pois: DataFrame, grids: DataFrame) -> DataFrame:
 def snap_unmatched(pois: DataFrame, grids: DataFrame, max_distance_m: float = 1000) -> DataFrame:
     """Each valid POI in no grid, with the usable grid whose centre is nearest, if one is close."""
     points = layers.with_position(layers.located_pois(pois)).select("poi_id", "position")
-    lost = _in_no_grid(points, grids).drop("on_boundary")
+    lost = materialize(_in_no_grid(points, grids).drop("on_boundary"))
     centres = layers.usable(layers.grid_shapes(grids)).selectExpr("grid_code", "center AS position")
     snapped = with_nearest(lost, layers.with_position(centres), "grid_code", max_distance_m)
     return snapped.select("poi_id", "grid_code", "distance_m")

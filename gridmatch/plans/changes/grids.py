@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmatch.operators.frames import first_per_group
-from gridmatch.operators.lookup import Lookup
 from gridmatch.operators.ordered import OrderedGroups
-from gridmatch.sources.commits import CommittedTable
+from gridmatch.sources.commits import CommittedTable, Selection
 from gridmatch.sources.tables import GRID_UPDATES, STORE_GRIDS, TEXT_SHAPE_COLUMNS
 
 
@@ -80,5 +79,5 @@ class GridVersionTable:
     def merge(self, revisions: DataFrame) -> None:
         """Rewrite the history of the revised grids, and of no others."""
         revisions = GRID_UPDATES.check(revisions)
-        known = self._versions.read(only=Lookup.measured(revisions.select("grid_code").distinct()))
+        known = self._versions.read(only=Selection(revisions.select("grid_code")))
         self._versions.commit(lambda: _with_periods(known, revisions))

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from gridmatch.operators.containment import HomeIndex
 from gridmatch.operators.frames import first_per_group
-from gridmatch.operators.lookup import Lookup
 from gridmatch.operators.ordered import OrderedGroups
 from gridmatch.plans.homes import home_index, home_or_no_grid
 from gridmatch.sources import layers
-from gridmatch.sources.commits import CommittedTable
+from gridmatch.sources.commits import CommittedTable, Selection
 from gridmatch.sources.tables import STORE_UPDATES, STORES
 
 _VERSION_COLUMNS = [*STORES.columns, "update_id", "deleted"]
@@ -75,7 +74,7 @@ class StoreTable:
 
         def winners() -> DataFrame:
             changes = _later_versions(updates)
-            touched = Lookup.measured(changes.select("store_id").distinct())
+            touched = Selection(changes.select("store_id"))
             stored = self.versions.read(only=touched).selectExpr(
                 "store_id", f"{_RECENCY} AS stored", "grid_code AS previous_grid_code"
             )

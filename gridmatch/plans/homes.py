@@ -23,9 +23,9 @@ def home_index(grids: DataFrame) -> HomeIndex:
     return HomeIndex(layers.grid_shapes(grids))
 
 
-def home_or_no_grid() -> Column:
-    """The ``grid_code`` that an index assigned, or ``NO_GRID``."""
-    return F.coalesce("grid_code", F.lit(NO_GRID)).alias("grid_code")
+def home_or_no_grid(no_grid: str | None = NO_GRID) -> Column:
+    """The ``grid_code`` that an index assigned, or ``no_grid`` where it found none."""
+    return F.coalesce("grid_code", F.lit(no_grid)).alias("grid_code")
 
 
 def housed(points: DataFrame, homes: HomeIndex) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +21,18 @@ def _per_geohash(rows: DataFrame, position: str, precision: int, **aggregates: C
     return summaries.select(geohash.text_of("cell", precision).alias("geohash"), *aggregates)
 
 
-def store_lookup(stores: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
-    """Per geohash the whole row of its store with the greatest id, and its number of stores."""
+def store_lookup(
+    stores: DataFrame, precision: int = DEFAULT_PRECISION, last_by: Sequence[str] = ()
+) -> DataFrame:
+    """Per geohash the whole row of its last store, and its number of stores.
+
+    :param last_by: columns that decide which store is last before the id does.
+    """
     entries = _per_geohash(
         layers.located_stores(stores),
         "position",
         precision,
-        store=F.max_by(F.struct(*STORES.columns), "store_id"),
+        store=F.max_by(F.struct(*STORES.columns), F.struct(*last_by, "store_id")),
         store_count=F.count("*"),
     )
     return entries.select("geohash", "store.*", "store_count")

@@ -33,7 +33,7 @@ def nearest_stores(pois: DataFrame, stores: DataFrame) -> DataFrame:
     """Each valid POI once, with its nearest store at any distance."""
     points = layers.with_position(layers.located_pois(pois)).select("poi_id", "position")
     found = with_nearest(points, _placed_stores(stores), "store_id")
-    return found.select("poi_id", "store_id", "distance_m")
+    return found.select("poi_id", "store_id", "distance_m").distinct()
 
 
 def count_competitors(stores: DataFrame, radius_m: float = 500) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridmatch.operators.frames import spread
 from gridmatch.plans.market import brands, distances, profiles, sites, surroundings
 from gridmatch.session import fresh_folder
 from gridmatch.sources.files import keep
@@ -68,14 +69,14 @@ def nearest_store_per_poi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competitors_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store the other stores, own-brand stores and rivals within 500 metres."""
-    return distances.count_competitors(STORES.read(spark, data_dir))
+    return distances.count_competitors(spread(STORES.read(spark, data_dir)))
 
 
 def store_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopping clusters found from store positions alone."""
-    return distances.cluster_stores(STORES.read(spark, data_dir))
+    return distances.cluster_stores(spread(STORES.read(spark, data_dir)))
 
 
 def duplicate_store_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings of one store that were entered again nearby under a retyped name."""
-    return distances.group_duplicates(STORES.read(spark, data_dir))
+    return distances.group_duplicates(spread(STORES.read(spark, data_dir)))

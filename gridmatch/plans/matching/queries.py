@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridmatch.operators.frames import spread
 from gridmatch.plans.matching import pois, reports, stores, zones
 from gridmatch.plans.matching.first_match import Search
 from gridmatch.plans.matching.resumable import ResumableMatch
@@ -26,15 +27,21 @@ def match_report_center_index(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the CSV report of the POIs found through the geohash of their grid's centre."""
-    report = reports.match_report(*read(spark, data_dir, POIS, POI_GRIDS), Search.CENTER)
-    return reports.write_report(report, output or fresh_folder(spark, "report"))
+    return _write_report(spark, data_dir, Search.CENTER, output)
 
 
 def match_report_complete(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the CSV report of all POIs that lie in a grid."""
-    report = reports.match_report(*read(spark, data_dir, POIS, POI_GRIDS), Search.COMPLETE)
+    return _write_report(spark, data_dir, Search.COMPLETE, output)
+
+
+def _write_report(
+    spark: SparkSession, data_dir: str, search: Search, output: str | None
+) -> DataFrame:
+    poi_rows, grid_rows = read(spark, data_dir, POIS, POI_GRIDS)
+    report = reports.match_report(spread(poi_rows), grid_rows, search)
     return reports.write_report(report, output or fresh_folder(spark, "report"))
 
 

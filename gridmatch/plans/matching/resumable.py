@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmatch.operators.lookup import Lookup, row_bytes
-from gridmatch.operators.skew import cluster_by
 from gridmatch.plans.homes import home_index, home_or_no_grid
-from gridmatch.session import materialize, materialize_measuring
+from gridmatch.session import materialize_measuring, shuffle_partitions
 from gridmatch.sources import layers
 from gridmatch.sources.commits import CommittedTable
 
@@ -74,6 +73,8 @@ class ResumableMatch:
 
     def _publish(self, matches: DataFrame, units: DataFrame) -> None:
         step = uuid.uuid4().hex
-        by_district = cluster_by(materialize(matches), ["district_code"])
+        # Ranges keep a small district in one file, and share a huge one among many tasks.
+        tasks = shuffle_partitions(self._spark)
+        by_district = matches.repartitionByRange(tasks, "district_code", "poi_id")
         by_district.write.partitionBy("district_code").parquet(f"{self._matches}/step={step}")
         self.ledger.commit(lambda: units.withColumn("step", F.lit(step)))

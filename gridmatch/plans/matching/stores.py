@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from gridmatch.functions import rings
 from gridmatch.operators.containment import GridIndex
-from gridmatch.plans.homes import DEFAULT_PRECISION, home_or_no_grid
+from gridmatch.operators.frames import quoted
+from gridmatch.plans.homes import DEFAULT_PRECISION, NO_GRID, home_or_no_grid
 from gridmatch.plans.matching.first_match import Search, with_first_match
 from gridmatch.sources import layers
-from gridmatch.sources.tables import STORES
+from gridmatch.sources.tables import STORE_LISTINGS
 
 
 def enrich_stores(
@@ -18,11 +19,21 @@ def enrich_stores(
     grids: DataFrame,
     search: Search = Search.COMPLETE,
     precision: int = DEFAULT_PRECISION,
+    *,
+    unmatched_value: str | None = NO_GRID,
+    lon_first: bool = False,
 ) -> DataFrame:
-    """Every store, unchanged, with the code of its first grid or the empty string."""
-    points, shapes = layers.located_stores(stores), layers.grid_shapes(grids)
+    """Every store, unchanged, with the code of its first grid or else ``unmatched_value``.
+
+    Stores need no id, and rows that are equal stay separate rows.
+
+    :param lon_first: whether both tables write their locations as ``"lon,lat"``.
+    """
+    listings = STORE_LISTINGS.check(stores).drop("grid_code")
+    points = layers.with_parsed_location(listings, lon_first=lon_first)
+    shapes = layers.grid_shapes(grids, lon_first=lon_first)
     matched = with_first_match(points, shapes, search, precision)
-    return matched.select(*STORES.columns, home_or_no_grid())
+    return matched.select(*quoted(listings.columns), home_or_no_grid(unmatched_value))
 
 
 def relate_stores_to_grids(stores: DataFrame, grids: DataFrame) -> DataFrame:

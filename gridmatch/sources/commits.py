@@ -11,11 +11,12 @@ import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridmatch.operators.lookup import Lookup
+from gridmatch.operators.lookup import Lookup, row_bytes
+from gridmatch.session import materialize_measuring
 from gridmatch.sources import files
 
 # After so many commits a keyed table is also written in full, provided that they amount to this
@@ -24,6 +25,25 @@ COMMITS_PER_SNAPSHOT = 16
 _SNAPSHOT_SHARE = 0.25
 
 
+class Selection:
+    """The keys that a batch touches, by which to read a small part of a large table.
+
+    :param partition: a column of ``keys`` by which the table is partitioned. Other partitions are
+        then not opened.
+    """
+
+    def __init__(self, keys: DataFrame, partition: str | None = None):
+        stored, size, values = materialize_measuring(
+            keys.distinct(), f"sum({row_bytes(keys)})", f"collect_set({partition or 0})"
+        )
+        self._keys = Lookup(stored, size)
+        self._in_partitions = F.col(partition).isin(values or []) if partition else F.lit(True)
+
+    def of(self, table: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._keys.join(table.where(self._in_partitions), self._keys.rows.columns, "semi")
+
+
 class CommittedTable:
     """Without a ``key`` commits append. With one, they replace all rows of the keys they hold."""
 
@@ -61,27 +81,27 @@ class CommittedTable:
         """The rows that one commit wrote."""
         return self._scan([self._folders("changes")[number]]).select(*self._types)
 
-    def read(self, only: Lookup | None = None) -> DataFrame:
+    def read(self, only: Selection | None = None) -> DataFrame:
         """The table as of its last commit.
 
-        :param only: limits the result to the rows that have these values, which for a keyed table
-            must be of key columns. Other partitions are not read, and other rows not shuffled.
+        :param only: limits the result. For a keyed table it must select by key columns.
         """
         changes = self._folders("changes").values()
         if not changes:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._types.items())
             return self._spark.range(0).selectExpr(*nulls).limit(0)
-        if not self._key:
-            return self._scan(changes, only).select(*self._types)
+        rows = self._newest_per_key(only) if self._key else self._scan(changes, only)
+        return rows.select(*self._types)
+
+    def _newest_per_key(self, only: Selection | None) -> DataFrame:
         base_folder, later_folders = self._base_and_later()
         base = self._scan([base_folder], only)
         if not later_folders:
-            return base.select(*self._types)
+            return base
         later = self._scan(later_folders, only)
-        age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("commit")))
-        newest = later.withColumn("_age", age).where("_age = 1").drop("_age")
-        untouched = base.join(later.select(*self._key), self._key, "left_anti")
-        return newest.unionByName(untouched).select(*self._types)
+        last = later.groupBy(*self._key).agg(F.max("commit").alias("_last"))
+        versions = base.unionByName(later).join(last, self._key, "left")
+        return versions.where("_last IS NULL OR commit = _last")
 
     def _base_and_later(self) -> tuple[str, list[str]]:
         """The folder of the last snapshot or else the first commit, and those of later commits."""
@@ -109,13 +129,8 @@ class CommittedTable:
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*self._partition_by).parquet(folder)
 
-    def _scan(self, folders: Collection[str], only: Lookup | None = None) -> DataFrame:
+    def _scan(self, folders: Collection[str], only: Selection | None = None) -> DataFrame:
         reader = self._spark.read.schema(f"{self._ddl}, commit bigint, attempt string")
         parent = min(folders).rsplit("/", 2)[0]
         rows = reader.option("basePath", parent).parquet(*folders).drop("attempt")
-        if only is None:
-            return rows
-        for name in set(self._partition_by).intersection(only.rows.columns):
-            partitions = [value for (value,) in only.rows.select(name).distinct().collect()]
-            rows = rows.where(F.col(name).isin(partitions))
-        return only.join(rows, only.rows.columns, "left_semi")
+        return only.of(rows) if only else rows

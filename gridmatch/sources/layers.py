@@ -1,8 +1,8 @@
 """Input tables in the two forms that the operators work on.
 
 *Points* have a ``position`` column and *shapes* a ``ring`` column. Either is null where the
-source's coordinates cannot be used, so that each job decides what happens to such rows. Every
-function here first checks its input's columns and types.
+source's coordinates cannot be used, so that each job decides what happens to such rows. A
+table's columns and types are checked on the way.
 """
 
 from __future__ import annotations
@@ -21,10 +21,14 @@ def located_pois(pois: DataFrame) -> DataFrame:
     return rows.withColumn("position", checked("location"))
 
 
+def with_parsed_location(rows: DataFrame, *, lon_first: bool = False) -> DataFrame:
+    """Any rows with the position that their ``location`` text names."""
+    return with_computed(rows, position=parse_location("location", lon_first=lon_first))
+
+
 def located_stores(stores: DataFrame) -> DataFrame:
     """Stores, or changes to stores, with the position parsed from their location text."""
-    rows = tables.STORES.check(stores).drop("grid_code")
-    return with_computed(rows, position=parse_location("location"))
+    return with_parsed_location(tables.STORES.check(stores).drop("grid_code"))
 
 
 def located_readings(readings: DataFrame) -> DataFrame:
@@ -42,11 +46,11 @@ def _is_text_form(grids: DataFrame) -> bool:
     return not set(tables.TEXT_CORNERS).isdisjoint(grids.columns)
 
 
-def grid_shapes(grids: DataFrame) -> DataFrame:
+def grid_shapes(grids: DataFrame, *, lon_first: bool = False) -> DataFrame:
     """Every row of a typed or text-form grid table, with ``ring`` and ``center`` as positions."""
     if _is_text_form(grids):
-        corners, center = tables.TEXT_CORNERS, parse_location("center")
-        parsed = {name: parse_location(name) for name in corners}
+        corners, center = tables.TEXT_CORNERS, parse_location("center", lon_first=lon_first)
+        parsed = {name: parse_location(name, lon_first=lon_first) for name in corners}
         rows = with_computed(tables.STORE_GRIDS.check(grids), **parsed)
     else:
         corners, center = tables.TYPED_CORNERS, checked("center")

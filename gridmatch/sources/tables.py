@@ -90,6 +90,7 @@ POI_GRIDS = Table(
         "district_code": "int",
     },
 )
+STORE_LISTINGS = Table("stores", STORE_COLUMNS)
 STORES = Table("stores", {"store_id": "bigint", **STORE_COLUMNS})
 STORE_GRIDS = Table("store_grids", {"grid_code": "string", **TEXT_SHAPE_COLUMNS})
 STORE_UPDATES = Table(

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from gridmatch.functions import utc
 from gridmatch.operators.containment import ZoneIndex
 from gridmatch.operators.frames import union_all
-from gridmatch.operators.lookup import Lookup
 from gridmatch.operators.ordered import OrderedGroups
 from gridmatch.plans.movement.tracks import TRACK_ORDER, track_points
 from gridmatch.session import materialize
 from gridmatch.sources import layers
-from gridmatch.sources.commits import CommittedTable
+from gridmatch.sources.commits import CommittedTable, Selection
 from gridmatch.sources.tables import RAW_POINTS
 from gridmatch.streaming.job import StreamJob, unseen_points
 
@@ -46,7 +45,7 @@ class ZoneCrossingStream(StreamJob):
         points = track_points(batch).withColumn("day", utc.date_of("event_time"))
         self._tracks.commit(lambda: unseen_points(points, self._tracks), number)
         new = self._tracks.rows_of(number)
-        touched_days = Lookup.measured(new.select("device_id", "day").distinct())
+        touched_days = Selection(new.select("device_id", "day"), partition="day")
         same_day = self._tracks.read(only=touched_days)
         self._day_ends.commit(lambda: _ends_of_days(same_day), number)
         self._crossings.commit(lambda: self._crossed(self._changed_steps(new, same_day)), number)
@@ -57,7 +56,7 @@ class ZoneCrossingStream(StreamJob):
 
     def _changed_steps(self, new: DataFrame, same_day: DataFrame) -> DataFrame:
         """The readings that are new or follow a new one, each with its ``previous`` position."""
-        other_days = self._day_ends.read(only=Lookup.measured(new.select("device_id").distinct()))
+        other_days = self._day_ends.read(only=Selection(new.select("device_id")))
         known = union_all([new.withColumn("is_new", F.lit(True)), same_day, other_days])
         points = known.groupBy(*_READING, "position").agg((F.count("is_new") > 0).alias("is_new"))
         tracks = OrderedGroups.of(points, ["device_id"], TRACK_ORDER)

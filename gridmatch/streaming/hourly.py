@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmatch.functions import utc
-from gridmatch.operators.lookup import Lookup
 from gridmatch.plans.homes import home_index, housed
 from gridmatch.session import materialize_measuring
 from gridmatch.sources import layers
-from gridmatch.sources.commits import CommittedTable
+from gridmatch.sources.commits import CommittedTable, Selection
 from gridmatch.sources.tables import RAW_POINTS
 from gridmatch.streaming.job import StreamJob
 
@@ -78,7 +77,7 @@ class HourlyCountStream(StreamJob):
 
     def _recounted(self, new_sightings: DataFrame) -> DataFrame:
         """Distinct counts cannot be added up, so the hours that a batch touches are recounted."""
-        touched = Lookup.measured(new_sightings.select(*_HOUR, "day").distinct())
+        touched = Selection(new_sightings.select(*_HOUR, "day"), partition="day")
         return (
             self._sightings.read(only=touched)
             .groupBy(*_HOUR)

@@ -8,9 +8,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gridmatch.operators.lookup import Lookup
-from gridmatch.session import materialize
-from gridmatch.sources.commits import CommittedTable
+from gridmatch.operators.lookup import lookup_join
+from gridmatch.sources.commits import CommittedTable, Selection
 from gridmatch.sources.tables import Table
 
 
@@ -22,9 +21,8 @@ def unseen_points(points: DataFrame, log: CommittedTable) -> DataFrame:
     """
     if not log.next_number():
         return points.distinct()
-    arrived = materialize(points.distinct())
-    seen = log.read(only=Lookup.measured(arrived.select("point_id", "day")))
-    return arrived.join(seen, "point_id", "left_anti")
+    seen = log.read(only=Selection(points.select("point_id", "day"), partition="day"))
+    return lookup_join(points, seen.select("point_id"), ["point_id"], "anti").distinct()
 
 
 class StreamJob(ABC):

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.operators.frames import sum_by
-from gridmatch.operators.lookup import Lookup
 from gridmatch.plans.changes.stores import StoreTable
 from gridmatch.plans.homes import NO_GRID
-from gridmatch.sources.commits import CommittedTable
+from gridmatch.sources.commits import CommittedTable, Selection
 from gridmatch.sources.tables import STORE_UPDATES
 from gridmatch.streaming.job import StreamJob
 
@@ -64,5 +63,5 @@ class GridStoreCountStream(StoreUpsertStream):
         return sum_by([moves.where(F.col("grid_code") != NO_GRID)], "grid_code")
 
     def _recounted(self, gains: DataFrame) -> DataFrame:
-        stored = self._counts.read(only=Lookup.measured(gains.select("grid_code")))
+        stored = self._counts.read(only=Selection(gains.select("grid_code")))
         return sum_by([stored, gains], "grid_code")

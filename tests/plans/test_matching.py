@@ -8,12 +8,15 @@ import pytest
 from gridmatch.catalog import batch_jobs
 from gridmatch.plans.districts.queries import district_partitioned_write
 from gridmatch.plans.ingest.queries import raw_points_to_geometry, store_location_validation
+from gridmatch.plans.lookups.build import store_lookup
 from gridmatch.plans.matching.first_match import Search
 from gridmatch.plans.matching.reports import match_report, write_report
 from gridmatch.plans.matching.resumable import ResumableMatch
-from gridmatch.sources.tables import POI_GRIDS, POIS, STORES, read
+from gridmatch.plans.matching.stores import enrich_stores
+from gridmatch.sources.tables import POI_GRIDS, POIS, STORE_GRIDS, STORE_LISTINGS, STORES, read
 from tests.support import brute_force
-from tests.support.frames import by_key, frame, square, typed_grid
+from tests.support.frames import by_key, frame, square, text_grid, typed_grid
+from tests.support.odd_tables import START
 
 
 def _one_poi_report(spark, search, precision):
@@ -41,6 +44,22 @@ def test_an_empty_report_is_announced_and_not_written(spark, tmp_path, caplog):
     assert not (tmp_path / "report").exists()
 
 
+def test_stores_without_ids_are_enriched_longitude_first(spark):
+    locations = ["121.5,31.5", "121.5,31.5", "31.5,121.5"]
+    stores = frame(spark, STORE_LISTINGS.ddl, [{"location": text} for text in locations])
+    grids = frame(spark, STORE_GRIDS.ddl, [text_grid("G", square(121, 31, 1))])
+    enriched = enrich_stores(stores, grids, unmatched_value="none", lon_first=True)
+    assert enriched.columns == [*STORE_LISTINGS.columns, "grid_code"]
+    assert sorted(row.grid_code for row in enriched.collect()) == ["G", "G", "none"]
+
+
+def test_the_store_lookup_can_prefer_the_latest_update(spark):
+    times = {1: START, 2: START, 3: None}
+    stores = [{"store_id": i, "location": "1,2", "update_time": time} for i, time in times.items()]
+    lookup = store_lookup(frame(spark, STORES.ddl, stores), last_by=["update_time"])
+    assert lookup.select("store_id", "store_count").collect() == [(2, 3)]
+
+
 def test_the_summary_says_when_nothing_matches(spark, empty_dir, caplog):
     assert set(batch_jobs()["match_summary"](spark, empty_dir).first()) == {0}
     assert "No POI lies in any grid" in caplog.text

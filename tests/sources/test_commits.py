@@ -2,9 +2,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from gridmatch.operators.lookup import Lookup
 from gridmatch.sources import commits
-from gridmatch.sources.commits import CommittedTable
+from gridmatch.sources.commits import CommittedTable, Selection
 from tests.support.frames import frame
 
 DDL = "key int, value string"
@@ -57,4 +56,5 @@ def test_a_limited_read_opens_only_its_partitions(spark, tmp_path):
     _commit(spark, table, [(1, "a"), (2, "b")])
     # Made up for the test: a file that would fail the read if it were opened.
     next(tmp_path.glob("changes/*/*/key=2/*.parquet")).write_text("not Parquet")
-    assert _rows(table, only=Lookup.measured(frame(spark, "key int", [(1,)]))) == [(1, "a")]
+    first = Selection(frame(spark, "key int", [(1,)]), partition="key")
+    assert _rows(table, only=first) == [(1, "a")]
