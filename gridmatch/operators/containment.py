@@ -137,16 +137,32 @@ class HomeIndex:
 
         :param is_open: a SQL condition on the point's columns and the grid's traits.
         """
-        rows, homes = points, []
+        hits = self._hits(points, is_open, drop_beaten=True)
+        return hits.selectExpr(*quoted(points.columns), "_home.*")
+
+    def assign_distinct(self, points: DataFrame, is_open: str = "true") -> DataFrame:
+        """:meth:`assign` for points that may repeat: each once, with its home for its position.
+
+        The shuffle that merges the repeats also takes the smallest code, which saves a join.
+
+        :param points: are told apart by their columns other than ``position``.
+        """
+        keys = quoted(points.drop("position").columns)
+        hits = self._hits(points, is_open, drop_beaten=False)
+        return hits.groupBy(*keys).agg(F.min("_home").alias("_home")).selectExpr(*keys, "_home.*")
+
+    def _hits(self, points: DataFrame, is_open: str, *, drop_beaten: bool) -> DataFrame:
+        """Points with a ``_home`` to choose from, which is null if they lie in no grid."""
+        homes = []
         for tier, grids in self._entries.items():
             home = f"_home{len(homes)}"
-            chain = _JoinChain(rows, tier, grids)
+            chain = _JoinChain(points, tier, grids)
             chain.join("left", rings.INSIDE, where=is_open, take=[f"_grid AS {home}"])
-            chain.join("anti", rings.INSIDE, where=f"_grid < {home} AND ({is_open})")
-            rows = chain.result()
+            if drop_beaten:
+                chain.join("anti", rings.INSIDE, where=f"_grid < {home} AND ({is_open})")
+            points = chain.result()
             homes.append(home)
-        best = rows.selectExpr("*", f"least({', '.join(homes)}, NULL) AS _home")
-        return best.selectExpr(*quoted(points.columns), "_home.*")
+        return points.selectExpr("*", f"least({', '.join(homes)}, NULL) AS _home")
 
 
 class ZoneIndex:
@@ -167,13 +183,16 @@ class ZoneIndex:
         }
 
     def containing(self, points: DataFrame) -> DataFrame:
-        """One row per point and ``zone_id`` that strictly contains it. Points must be distinct."""
+        """One row per point and zone that strictly contains it, with ``zone_id`` for ``position``.
+
+        :param points: must differ in their other columns.
+        """
         pairs = _in_boxes(points, self._entries)
         edges = pairs.selectExpr("* EXCEPT (_edges)", "explode(_edges) AS _edge")
         factor = rings.edge_factor(*rings.ends("_edge"), _PROBE)
         met = edges.withColumn("_factor", factor).where(f"_factor != {rings.OUTSIDE}")
         side = F.product("_factor").alias("_side")
-        sides = met.groupBy(*quoted(points.columns), "zone_id").agg(side)
+        sides = met.groupBy(*quoted(points.drop("position").columns), "zone_id").agg(side)
         return sides.where(f"_side = {rings.INSIDE}").drop("_side")
 
 

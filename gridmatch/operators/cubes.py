@@ -111,9 +111,9 @@ class Sites:
             if balls.is_empty:
                 yield Level(self._entries(self._singles(sites)), has_balls=False)
                 return
-            singles = self._singles(balls.join(sites, ["_cube", "_part"], "left_anti"))
+            singles = self._singles(balls.join(sites, ["_cube", "_part"], "anti"))
             yield Level(self._entries(union_all([singles, balls.rows])), has_balls=True)
-            sites = balls.join(sites, ["_cube", "_part"], "left_semi")
+            sites = balls.join(sites, ["_cube", "_part"], "semi")
             sites = sites.withColumn("_cube", F.col("_part"))
 
     def overview(self, edges: Sequence[float]) -> Lookup:

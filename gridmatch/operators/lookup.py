@@ -8,7 +8,7 @@ share.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from gridmatch.session import materialize_measuring, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.gridmatch.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 128 * 2**20
+# A broadcast is built by one thread, so a table that serves a single join is shuffled sooner.
+_SINGLE_USE_SHARE = 0.25
 
 # What a row's key and its slot take in a hash table.
 _HASH_ENTRY_BYTES = 48
@@ -61,11 +63,13 @@ def row_bytes(rows: DataFrame) -> str:
 class Lookup:
     """A table with few rows per key, together with an upper bound of its size in bytes.
 
+    :param limit_share: how much of the broadcast limit the table may take.
     :param find_hot_keys: is asked about the large side if the table cannot be broadcast.
     """
 
     rows: DataFrame
     max_bytes: int
+    limit_share: float = 1.0
     find_hot_keys: Callable[[DataFrame, Sequence[str]], HotKeys | None] = HotKeys.sampled
 
     @classmethod
@@ -85,7 +89,7 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the table will be broadcast."""
-        return self.max_bytes <= broadcast_limit(self.rows.sparkSession)
+        return self.max_bytes <= self.limit_share * broadcast_limit(self.rows.sparkSession)
 
     def line_up(
         self, facts: DataFrame, keys: Sequence[str]
@@ -119,7 +123,7 @@ def lookup_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``facts`` to a keyed ``table`` that is used only once; see :class:`Lookup`."""
-    return Lookup.measured(table).join(facts, keys, how)
+    return replace(Lookup.measured(table), limit_share=_SINGLE_USE_SHARE).join(facts, keys, how)
 
 
 def with_group_totals(
@@ -141,4 +145,5 @@ def with_group_totals(
     def counted_hot_keys(*_) -> HotKeys | None:
         return HotKeys.from_counts(groups, keys, total, largest)
 
-    return Lookup(groups.drop("_count"), size, counted_hot_keys).join(rows, keys, "left")
+    totals = Lookup(groups.drop("_count"), size, _SINGLE_USE_SHARE, counted_hot_keys)
+    return totals.join(rows, keys, "left")

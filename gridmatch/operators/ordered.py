@@ -1,9 +1,8 @@
 """Window functions over groups of any size.
 
-A plain window sorts a whole group in one task, which stalls on a hot district or device. Here
-the rows are first cut into even blocks by range of (group, order), and windows run per group
-and block. Only the first and last group of a block can continue in another one, so what has to
-be handed across the cuts is at most two rows per block.
+A plain window sorts a whole group in one task, which stalls on a hot district or device. Here the
+rows of hot groups are first cut into even *blocks* by range, and windows run per group and block.
+One summary row per block then carries what the window needs across the cuts.
 """
 
 from __future__ import annotations
@@ -14,8 +13,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridmatch.session import materialize_measuring
+from gridmatch.operators.skew import HotKeys
+from gridmatch.session import materialize
 
+# The block of all groups that are not cut.
+_WHOLE = -1
 _PIECE = ["_block", "_group"]
 
 
@@ -24,21 +26,24 @@ class OrderedGroups:
     """Rows grouped by ``keys`` and ordered by ``order`` (ascending, nulls first, without ties)."""
 
     blocks: DataFrame
-    cut_pieces: DataFrame | None
     keys: Sequence[str]
     order: Sequence[str]
+    has_cuts: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        ranges = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
-        # The range bounds come from a sample, so they must be fixed before they are used twice.
-        blocks, last_block = materialize_measuring(ranges, "max(_block)")
-        blocks = blocks.withColumn("_group", F.struct(*keys))
-        ends = F.explode(F.array(F.min("_group"), F.max("_group"))).alias("_group")
-        return cls(blocks, blocks.groupBy("_block").agg(ends) if last_block else None, keys, order)
+        """Compute ``rows`` once and cut their hot groups."""
+        rows = materialize(rows).withColumn("_block", F.lit(_WHOLE))
+        if hot_keys := HotKeys.sampled(rows, keys):
+            hot, others = hot_keys.separate(rows)
+            ranges = hot.repartitionByRange(*keys, *order)
+            # The bounds come from a sample, so they must be fixed before they are used twice.
+            rows = others.union(materialize(ranges.withColumn("_block", F.spark_partition_id())))
+        return cls(rows.withColumn("_group", F.struct(*keys)), keys, order, bool(hot_keys))
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with the columns added so far."""
         return self.blocks.drop(*_PIECE)
 
     def where(self, condition: Column) -> OrderedGroups:
@@ -66,7 +71,8 @@ class OrderedGroups:
 
     @property
     def _within_piece(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
+        piece = [*self.keys, "_block"] if self.has_cuts else self.keys
+        return Window.partitionBy(*piece).orderBy(*self.order)
 
     def _with_neighbour(
         self, name: str, value: Column, shift: Callable, outermost: Callable
@@ -79,11 +85,13 @@ class OrderedGroups:
     def _with_carry(
         self, summary: Column, hand_over: Callable[[Column, WindowSpec], Column]
     ) -> DataFrame:
-        """Add ``_carry``: what a piece gets from the summaries of its group's other pieces."""
-        if self.cut_pieces is None:
+        """Add ``_carry``: what a piece gets from the summaries of its group's other pieces.
+
+        There are at most as many pieces as hot keys and blocks together: three per task.
+        """
+        if not self.has_cuts:
             return self.blocks.withColumn("_carry", F.lit(None))
-        at_cuts = self.blocks.join(F.broadcast(self.cut_pieces), _PIECE, "left_semi")
-        summaries = at_cuts.groupBy(*_PIECE).agg(summary.alias("_summary"))
+        pieces = self.blocks.where(F.col("_block") != _WHOLE).groupBy(*_PIECE)
         carry = hand_over(F.col("_summary"), Window.partitionBy("_group").orderBy("_block"))
-        carries = summaries.select(*_PIECE, carry.alias("_carry"))
+        carries = pieces.agg(summary.alias("_summary")).select(*_PIECE, carry.alias("_carry"))
         return self.blocks.join(F.broadcast(carries), _PIECE, "left")

@@ -86,7 +86,7 @@ def labels_within(
         if not open_count:
             return proven
         # One close pair is proof enough, so balls are opened only for labels that lack one.
-        return proven.unionByName(lookup_join(doubtful, proven.select(*pair), pair, "left_anti"))
+        return proven.unionByName(lookup_join(doubtful, proven.select(*pair), pair, "anti"))
 
     index = cubes.Sites(sites, "true AS _present", by, apart=["site_label"])
     seekers = queries.select("label", "position", *by)

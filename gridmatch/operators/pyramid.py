@@ -34,6 +34,6 @@ def drill_down(points: DataFrame, worth_splitting: str) -> DataFrame:
     coarse = materialize(roll_up(points, 1, _LAST_COARSE_LENGTH))
     to_split = coarse.where(f"length = {_LAST_COARSE_LENGTH}").where(worth_splitting)
     placed = points.withColumn("parent", geohash.coarsen("cell", _LAST_COARSE_LENGTH))
-    inside = lookup_join(placed, to_split.selectExpr("cell AS parent"), ["parent"], "left_semi")
+    inside = lookup_join(placed, to_split.selectExpr("cell AS parent"), ["parent"], "semi")
     fine = roll_up(inside.drop("parent"), _LAST_COARSE_LENGTH + 1, geohash.MAX_PRECISION)
     return coarse.unionByName(fine)

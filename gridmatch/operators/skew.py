@@ -52,6 +52,11 @@ class HotKeys:
         )
         return cls.from_counts(counts, keys, total, largest)
 
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that have a hot key, and all others."""
+        hot, others = (self._joined(rows, how).drop("_key") for how in ("semi", "anti"))
+        return hot, others
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Each row with one ``_salt`` out of its key's.
 
@@ -66,9 +71,10 @@ class HotKeys:
         return self._salted(rows, "explode(sequence(0, coalesce(_ways, 1) - 1))")
 
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
-        hashed = rows.selectExpr("*", _key_hash(self.keys))
-        marked = hashed.join(F.broadcast(self.ways), "_key", "left")
-        return marked.selectExpr("* EXCEPT (_key, _ways)", f"{salt} AS _salt")
+        return self._joined(rows, "left").selectExpr("* EXCEPT (_key, _ways)", f"{salt} AS _salt")
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.selectExpr("*", _key_hash(self.keys)).join(F.broadcast(self.ways), "_key", how)
 
 
 def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -92,4 +92,4 @@ def simple_zones(zones: DataFrame) -> DataFrame:
     merged = with_computed(spread(zones), ring=rings.without_repeats("ring"))
     signed = materialize(with_computed(merged, area=rings.signed_area("ring")).where("area != 0"))
     turned = {"ring": F.expr("IF(area < 0, reverse(ring), ring)"), "area": F.abs("area")}
-    return signed.join(_self_touching(signed), "zone_id", "left_anti").withColumns(turned)
+    return signed.join(_self_touching(signed), "zone_id", "anti").withColumns(turned)

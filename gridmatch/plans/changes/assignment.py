@@ -47,7 +47,7 @@ class StoreAssignment:
         """
         latest = materialize(latest_revisions(revisions))
         new_shapes = latest.where("NOT retired").select(*STORE_GRIDS.columns)
-        unrevised = grids.select(*STORE_GRIDS.columns).join(latest, "grid_code", "left_anti")
+        unrevised = grids.select(*STORE_GRIDS.columns).join(latest, "grid_code", "anti")
 
         stored = self.read().withColumnRenamed("grid_code", "old_grid_code")
         revised = latest.selectExpr("grid_code AS old_grid_code", "true AS was_revised")

@@ -31,8 +31,9 @@ def check_round_trip(readings: DataFrame, precision: int = geohash.MAX_PRECISION
 
     ``strictly_inside`` is false only for a reading on the cell's border.
     """
-    points = layers.with_position(layers.located_readings(readings)).select("point_id", "position")
-    hashed = with_computed(points.distinct(), geohash=geohash.encode("position", precision))
+    valid = layers.with_position(layers.located_readings(readings))
+    points = layers.distinct_points(valid, "point_id")
+    hashed = with_computed(points, geohash=geohash.encode("position", precision))
     inside = " AND ".join(f"min_{a} < position.{a} AND position.{a} < max_{a}" for a in AXES)
     decoded = _with_cell_extent(hashed)
     return decoded.selectExpr("point_id", "geohash", *_MIDPOINT, f"{inside} AS strictly_inside")

@@ -12,7 +12,7 @@ from gridmatch.sources import layers
 
 
 def _distinct_positions(pois: DataFrame) -> DataFrame:
-    points = layers.with_position(layers.located_pois(pois)).select("poi_id", "position").distinct()
+    points = layers.distinct_points(layers.with_position(layers.located_pois(pois)), "poi_id")
     cell = geohash.cell_of("position").alias("cell")
     return points.select(cell, F.lit(1).alias("poi_count"), "position.*")
 

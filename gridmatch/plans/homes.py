@@ -30,7 +30,7 @@ def home_or_no_grid(no_grid: str | None = NO_GRID) -> Column:
 
 def housed(points: DataFrame, homes: HomeIndex) -> DataFrame:
     """The points that have a home, with its ``grid_code``."""
-    return homes.assign(layers.with_position(points)).where(F.col("grid_code").isNotNull())
+    return homes.assign(layers.with_position(points)).where("grid_code IS NOT NULL")
 
 
 def housed_stores(stores: DataFrame, homes: HomeIndex) -> DataFrame:
@@ -39,8 +39,9 @@ def housed_stores(stores: DataFrame, homes: HomeIndex) -> DataFrame:
 
 
 def housed_poi_ids(pois: DataFrame, homes: HomeIndex) -> DataFrame:
-    """Each ``poi_id`` that has a home once, with its ``grid_code``."""
-    return housed(layers.located_pois(pois), homes).select("poi_id", "grid_code").distinct()
+    """Each ``poi_id`` that has a home once, with that home's columns."""
+    points = layers.located_pois(pois).select("poi_id", "position")
+    return homes.assign_distinct(points).where("grid_code IS NOT NULL")
 
 
 def poi_counts(pois: DataFrame, homes: HomeIndex) -> DataFrame:

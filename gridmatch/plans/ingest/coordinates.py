@@ -37,7 +37,7 @@ def store_point_geometries(
     unusable = located.where("position IS NULL").dropDuplicates(["point_id"])
     keep(unusable.select(*RAW_POINTS.columns), f"{output}/quarantine")
     facts = ["point_id", "device_id", "event_time"]
-    points = layers.with_position(located).select(*facts, "position").distinct()
+    points = layers.distinct_points(layers.with_position(located), *facts)
     geometry = wkt.point_text("position").alias("geometry")
     cell = geohash.encode("position", precision).alias("geohash")
     return keep(points.select(*facts, geometry, cell), f"{output}/points")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.operators.neighbours import with_neighbourhood_sums
-from gridmatch.plans.homes import home_index, housed, store_counts, usable_grids_with
+from gridmatch.plans.homes import home_index, store_counts, usable_grids_with
 from gridmatch.session import materialize, materialize_measuring
 from gridmatch.sources import layers
 
@@ -16,7 +16,7 @@ from gridmatch.sources import layers
 def _examples(grids: DataFrame, stores: DataFrame, pois: DataFrame) -> DataFrame:
     # Distinct positions are counted, so that a stack on a fallback coordinate is one place.
     homes = home_index(grids)
-    positions = housed(layers.located_pois(pois), homes).select("position", "grid_code").distinct()
+    positions = homes.assign_distinct(layers.located_pois(pois).select("position", "position.*"))
     places = positions.groupBy("grid_code").agg(F.count("*").alias("places"))
     counted = usable_grids_with(grids, store_counts(stores, homes), places)
     counted = materialize(counted.select("grid_code", "ring", "store_count", "places"))

@@ -28,7 +28,7 @@ def tag_readings(
     store_entries = store_lookup.selectExpr("geohash", "store_id", "name AS store_name")
     entries = store_entries.join(grid_entries, "geohash", "full")
 
-    points = layers.located_readings(readings).select("point_id", "position").distinct()
+    points = layers.distinct_points(layers.located_readings(readings), "point_id")
     hashed = points.withColumn("geohash", geohash.encode("position", precision))
     contains = f"nvl2(grid_code, {quads.side.sql(Point.of('position'))} = {rings.INSIDE}, NULL)"
     return lookup_join(hashed, entries, ["geohash"], "left").selectExpr(

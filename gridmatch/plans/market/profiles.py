@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from gridmatch.functions import utc
 from gridmatch.operators.containment import HomeIndex
 from gridmatch.operators.frames import first_per_group, top_per_group
-from gridmatch.plans.homes import home_index, housed, housed_stores, poi_counts, usable_grids_with
+from gridmatch.plans.homes import (
+    home_index,
+    housed_poi_ids,
+    housed_stores,
+    poi_counts,
+    usable_grids_with,
+)
 from gridmatch.session import materialize
 from gridmatch.sources import layers
 
@@ -43,12 +49,8 @@ def portray_grids(
 def rank_grids_in_districts(pois: DataFrame, grids: DataFrame, count: int = 10) -> DataFrame:
     """Each district's grids with the most POIs, and their share of all POIs in its grids."""
     homes = HomeIndex(layers.grid_shapes(grids), carry=["district_code"])
-    members = housed(layers.located_pois(pois).select("poi_id", "position"), homes)
-    loads = (
-        members.where("district_code IS NOT NULL")
-        .groupBy("district_code", "grid_code")
-        .agg(F.count_distinct("poi_id").alias("poi_count"))
-    )
+    members = housed_poi_ids(pois, homes).where("district_code IS NOT NULL")
+    loads = members.groupBy("district_code", "grid_code").agg(F.count("*").alias("poi_count"))
     totals = loads.groupBy("district_code").agg(F.sum("poi_count").alias("total"))
     busiest_first = "poi_count DESC, grid_code"
     top = top_per_group(loads, ["district_code"], busiest_first, count, "grid_rank")

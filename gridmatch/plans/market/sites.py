@@ -95,7 +95,7 @@ def _demands(grids: DataFrame, shortlist: DataFrame) -> DataFrame:
 def _still_unserved(grids: DataFrame, picks: DataFrame) -> DataFrame:
     """The grids of the districts with a doubtful pick, less what the certain picks serve."""
     unfinished = picks.where("NOT is_certain").select(_DISTRICT).distinct()
-    sites = grids.join(picks.where("is_certain"), "grid_code", "left_semi")
+    sites = grids.join(picks.where("is_certain"), "grid_code", "semi")
     touching = lookup_join(
         at_corners(grids, "grid_code", _DISTRICT), at_corners(sites, _DISTRICT), _CORNER, "semi"
     )

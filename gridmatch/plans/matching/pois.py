@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.operators.containment import GridIndex
@@ -29,9 +29,12 @@ def match_all_grids(pois: DataFrame, grids: DataFrame) -> DataFrame:
     ``match_rank`` numbers a POI's grids by code, and ``same_district`` tells whether both are
     filed under the same district.
     """
-    same_district = F.coalesce(F.col("district_code") == F.col("grid_district"), F.lit(False))
-    pairs = containing_grids(pois, grids).select(
-        "poi_id", "grid_code", same_district.alias("same_district")
+    match = F.expr("struct(grid_code, (district_code = grid_district) IS TRUE AS same_district)")
+    matches = F.sort_array(F.collect_set(match)).alias("matches")
+    return (
+        containing_grids(pois, grids)
+        .groupBy("poi_id")
+        .agg(matches)
+        .selectExpr("poi_id", "posexplode(matches) AS (earlier, grid)")
+        .selectExpr("poi_id", "grid.grid_code", "earlier + 1 AS match_rank", "grid.same_district")
     )
-    rank = F.row_number().over(Window.partitionBy("poi_id").orderBy("grid_code"))
-    return pairs.distinct().select("poi_id", "grid_code", rank.alias("match_rank"), "same_district")

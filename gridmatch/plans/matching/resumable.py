@@ -56,9 +56,9 @@ class ResumableMatch:
         homes, is_later = home_index(grids), F.lit(True)
         for last in last_units[:stop_after]:
             in_step = is_later & (F.col("unit") <= last)
-            due = waiting.join(points.where(in_step), ["unit"], "left_semi")
-            matches = homes.assign(due).select("poi_id", "district_code", home_or_no_grid())
-            self._publish(matches.distinct(), waiting.rows.where(in_step))
+            due = waiting.join(points.where(in_step), ["unit"], "semi").drop("unit")
+            matches = homes.assign_distinct(due).withColumn("grid_code", home_or_no_grid())
+            self._publish(matches, waiting.rows.where(in_step))
             is_later = F.col("unit") > last
 
     def _plan(self, points: DataFrame, steps: int) -> tuple[Lookup, list[int]]:

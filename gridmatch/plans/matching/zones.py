@@ -26,9 +26,8 @@ _ZONES_AGAINST_STORES = """
 
 def zone_poi_pairs(zones: DataFrame, pois: DataFrame) -> DataFrame:
     """``zone_id`` and ``poi_id``, once for each POI that a zone contains."""
-    index = ZoneIndex(layers.zone_shapes(zones).select("zone_id", "ring"))
-    points = layers.with_position(layers.located_pois(pois)).select("poi_id", "position")
-    return index.containing(points.distinct()).select("zone_id", "poi_id")
+    points = layers.distinct_points(layers.located_pois(pois), "poi_id")
+    return ZoneIndex(layers.zone_shapes(zones)).containing(points).select("zone_id", "poi_id")
 
 
 def zone_reach(zones: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ def match_as_of(readings: DataFrame, grids: DataFrame, revisions: DataFrame) ->
         "event_time >= coalesce(valid_from, event_time)"
         " AND (valid_to IS NULL OR event_time < valid_to)"
     )
-    matched = index.assign(layers.located_readings(readings), in_force)
-    return matched.select("point_id", "event_time", home_or_no_grid(), "revision_id").distinct()
+    points = layers.located_readings(readings).select("point_id", "event_time", "position")
+    return index.assign_distinct(points, in_force).withColumn("grid_code", home_or_no_grid())
 
 
 def daily_device_sketches(readings: DataFrame, grids: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def track_points(readings: DataFrame) -> DataFrame:
 
 def _steps(readings: DataFrame, grids: DataFrame) -> OrderedGroups:
     """Each track point once, with its home and the time and home of the ``previous`` point."""
-    points = home_index(grids).assign(track_points(readings)).drop("position").distinct()
+    points = home_index(grids).assign_distinct(track_points(readings))
     tracks = OrderedGroups.of(points, ["device_id"], TRACK_ORDER)
     return tracks.with_previous("event_time", "grid_code")
 

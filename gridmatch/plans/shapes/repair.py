@@ -136,7 +136,7 @@ def _with_standing(grids: DataFrame) -> DataFrame:
     """Add ``standing``, which sorts first for the grid that keeps a disputed piece of ground."""
     corners = _corner_rows(grids, "grid_code")
     shared = corners.groupBy("position").count().where("count > 1").select("position")
-    ties = lookup_join(corners, shared, ["position"], "left_semi").groupBy("grid_code").count()
+    ties = lookup_join(corners, shared, ["position"], "semi").groupBy("grid_code").count()
     standing = F.struct(
         (-F.zeroifnull("count")).alias("untied"),
         F.size("repairs").alias("damage"),
@@ -161,7 +161,7 @@ def _ground_kept(grids: DataFrame) -> DataFrame:
     cutters = disputes.selectExpr("lost.grid_code AS loser", "won.grid_code", "won.ring")
     trimmed = subtract(losers, cutters, "loser").toDF("grid_code", "area", "outline")
 
-    undisputed = contenders.join(losers.selectExpr("loser AS grid_code"), "grid_code", "left_anti")
+    undisputed = contenders.join(losers.selectExpr("loser AS grid_code"), "grid_code", "anti")
     outline = wkt.multipolygon_text(wkt.closed.sql("array_distinct(ring)")).alias("outline")
     whole = undisputed.select("grid_code", "area", outline)
     return whole.unionByName(trimmed.withColumn("is_trimmed", F.lit(True)), True)

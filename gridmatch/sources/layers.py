@@ -8,9 +8,10 @@ table's columns and types are checked on the way.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridmatch.functions import quads, rings
-from gridmatch.functions.positions import checked, parse_location, position
+from gridmatch.functions.positions import AXES, checked, parse_location, position
 from gridmatch.operators.frames import with_computed
 from gridmatch.sources import tables
 
@@ -42,6 +43,13 @@ def with_position(points: DataFrame) -> DataFrame:
     return points.where("position IS NOT NULL")
 
 
+def distinct_points(points: DataFrame, *columns: str) -> DataFrame:
+    """Each point once, with its position and these columns, which must include its id."""
+    lat, lon = (F.first(f"position.{axis}").alias(axis) for axis in AXES)
+    firsts = points.groupBy(*columns).agg(lat, lon)
+    return firsts.select(*columns, position(*AXES).alias("position"))
+
+
 def _is_text_form(grids: DataFrame) -> bool:
     return not set(tables.TEXT_CORNERS).isdisjoint(grids.columns)
 

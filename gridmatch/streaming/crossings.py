@@ -33,7 +33,7 @@ class ZoneCrossingStream(StreamJob):
 
     def __init__(self, path: str, zones: DataFrame):
         super().__init__(path)
-        self._zones = ZoneIndex(layers.zone_shapes(zones).select("zone_id", "ring"))
+        self._zones = ZoneIndex(layers.zone_shapes(zones))
         spark = zones.sparkSession
         point = f"{_READING_DDL}, position struct<lat: double, lon: double>, day date"
         crossing = f"{_READING_DDL}, zone_id bigint, crossing string"
@@ -43,7 +43,7 @@ class ZoneCrossingStream(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         points = track_points(batch).withColumn("day", utc.date_of("event_time"))
-        self._tracks.commit(lambda: unseen_points(points, self._tracks), number)
+        self._tracks.commit(lambda: unseen_points(points, self._tracks).distinct(), number)
         new = self._tracks.rows_of(number)
         touched_days = Selection(new.select("device_id", "day"), partition="day")
         same_day = self._tracks.read(only=touched_days)

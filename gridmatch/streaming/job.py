@@ -14,15 +14,15 @@ from gridmatch.sources.tables import Table
 
 
 def unseen_points(points: DataFrame, log: CommittedTable) -> DataFrame:
-    """Each ``point_id`` once, unless the log has it already.
+    """The points whose ``point_id`` the log does not have yet.
 
     Repeats are exact copies and so have the same ``day``. Only those days of the log are read,
     which finds a repeat however late it is without keeping every id in a state store.
     """
     if not log.next_number():
-        return points.distinct()
+        return points
     seen = log.read(only=Selection(points.select("point_id", "day"), partition="day"))
-    return lookup_join(points, seen.select("point_id"), ["point_id"], "anti").distinct()
+    return lookup_join(points, seen.select("point_id"), ["point_id"], "anti")
 
 
 class StreamJob(ABC):

@@ -36,12 +36,13 @@ class PointMatchStream(StreamJob):
         return self._points.read().drop("day")
 
     def _tagged(self, batch: DataFrame) -> DataFrame:
-        day = utc.date_of("received_time").alias("day")
         points = layers.located_readings(batch).select(
-            "point_id", "device_id", "event_time", "position", day
+            "point_id",
+            "device_id",
+            "event_time",
+            "position",
+            geohash.cell_of("position").alias("cell"),
+            utc.date_of("received_time").alias("day"),
         )
-        tags = {
-            "geohash": geohash.encode("position", self._precision),
-            "grid_code": home_or_no_grid(),
-        }
-        return self._homes.assign(unseen_points(points, self._points)).withColumns(tags)
+        tags = {"geohash": geohash.text_of("cell", self._precision), "grid_code": home_or_no_grid()}
+        return self._homes.assign_distinct(unseen_points(points, self._points)).withColumns(tags)
