@@ -36,6 +36,13 @@ def box() -> list[str]:
     ]
 
 
+@Formula
+def as_ring() -> str:
+    """The ring that :func:`corners` took apart."""
+    positions = (f"struct({lat} AS lat, {lon} AS lon)" for lat, lon in _CORNERS)
+    return f"array({', '.join(positions)})"
+
+
 @Formula
 def if_usable(*locations: str) -> str:
     """The ring through four locations if all are valid, else null."""

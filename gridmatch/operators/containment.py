@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.functions import quads, rings
@@ -47,8 +47,17 @@ def _with_corners(grids: DataFrame) -> DataFrame:
     return grids.where("ring IS NOT NULL").selectExpr("* EXCEPT (ring)", *quads.corners("ring"))
 
 
-def _grid_entries(corners: DataFrame) -> _Entries:
-    sized = SizedShapes(corners.selectExpr("*", *quads.box()))
+def merge_copies(grids: DataFrame, traits: Sequence[str], aggregate: Column) -> DataFrame:
+    """One row for all usable grids that are alike in ``ring`` and traits, with their aggregate.
+
+    However many copies of a grid there are, they then cost a point one test.
+    """
+    merged = _with_corners(grids).groupBy(*quads.CORNER_COLUMNS, *traits).agg(aggregate)
+    return merged.withColumn("ring", quads.as_ring()).drop(*quads.CORNER_COLUMNS)
+
+
+def _grid_entries(grids: DataFrame) -> _Entries:
+    sized = SizedShapes(_with_corners(grids).selectExpr("*", *quads.box()))
 
     def by_cell(tier: Tier) -> Lookup:
         covered = tier.cover(sized.of_scales(tier.members))
@@ -85,7 +94,7 @@ class GridIndex:
     """
 
     def __init__(self, grids: DataFrame):
-        self._entries = _grid_entries(_with_corners(grids))
+        self._entries = _grid_entries(grids)
 
     def sides(self, points: DataFrame) -> DataFrame:
         """One row per point and grid whose box holds it, with the ``side`` on which it lies."""
@@ -119,10 +128,8 @@ class HomeIndex:
     """
 
     def __init__(self, grids: DataFrame, carry: Sequence[str] = (), traits: Sequence[str] = ()):
-        # Of grids that are alike in ring and traits only the smallest code can be a home, so a
-        # pile of copies costs a point one test.
         first = F.expr(f"min(struct({', '.join(['grid_code', *carry])})) AS _first")
-        firsts = _with_corners(grids).groupBy(*quads.CORNER_COLUMNS, *traits).agg(first)
+        firsts = merge_copies(grids, traits, first)
         # Packed anew the struct cannot be null. Spark would otherwise filter on it for one of the
         # two joins only, and then ship the index twice.
         packed = firsts.selectExpr("* EXCEPT (_first)", "struct(_first.*) AS _grid")

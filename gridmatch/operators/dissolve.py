@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridmatch.functions import rings
 from gridmatch.functions.positions import Point
 from gridmatch.kernels import outlines
+from gridmatch.operators.containment import merge_copies
 from gridmatch.operators.frames import union_all
 from gridmatch.operators.lookup import lookup_join
 from gridmatch.operators.overlap import box_pairs
@@ -29,8 +30,8 @@ def _coordinates(ring: str) -> Column:
 
 
 def _distinct_rings(grids: DataFrame, key: str) -> DataFrame:
-    ring = rings.without_repeats("ring").alias("ring")
-    return materialize(grids.groupBy(key, ring).agg(F.min("grid_code").alias("grid_code")))
+    firsts = merge_copies(grids, [key], F.min("grid_code").alias("grid_code"))
+    return materialize(firsts.withColumn("ring", F.array_distinct("ring")))
 
 
 def _each_edge(shapes: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def subtract(frames: DataFrame, cutters: DataFrame, key: str) -> DataFrame:
     :param cutters: ``key``, ``grid_code`` and ``ring``.
     """
     shapes = _distinct_rings(cutters, key)
-    frames = frames.select(key, rings.without_repeats("ring").alias("ring"))
+    frames = frames.select(key, F.array_distinct("ring").alias("ring"))
     inner = lookup_join(_unshared_edges(shapes, key), frames.toDF(key, "frame"), [key])
     outer = _each_edge(frames).selectExpr(key, "array(stop, start) AS ring")
     edges = union_all([inner, outer])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.functions.positions import AXES
-from gridmatch.operators.containment import GridIndex
+from gridmatch.operators.containment import GridIndex, merge_copies
 from gridmatch.operators.lookup import Lookup, lookup_join
 from gridmatch.operators.nearest import with_nearest
 from gridmatch.plans.homes import containing_grids, containing_rings, home_index
@@ -21,7 +21,8 @@ END"""
 
 
 def _in_no_grid(points: DataFrame, grids: DataFrame) -> DataFrame:
-    return GridIndex(layers.grid_shapes(grids).select("ring").distinct()).misses(points)
+    distinct_rings = merge_copies(layers.grid_shapes(grids), [], F.count("*")).select("ring")
+    return GridIndex(distinct_rings).misses(points)
 
 
 def unmatched(pois: DataFrame, grids: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridmatch.functions import geohash
 from gridmatch.operators import pyramid
+from gridmatch.operators.containment import GridIndex, merge_copies
 from gridmatch.operators.frames import sum_by, union_all
 from gridmatch.plans.homes import containing_rings
 from gridmatch.session import materialize, materialize_measuring
@@ -31,13 +32,7 @@ def summarize_match(pois: DataFrame, grids: DataFrame) -> DataFrame:
         F.count("ring").alias("usable_grids"),
         F.count_distinct("district_code").alias("district_count"),
     )
-    matches = containing_rings(pois, grids)
-    each_once = matches.groupingSets([["poi_id"], ["grid_code"]], "poi_id", "grid_code")
-    match_totals = each_once.agg(F.max("copies").alias("copies")).agg(
-        F.count("poi_id").alias("matched_pois"),
-        F.expr("sum(copies) FILTER (WHERE grid_code IS NOT NULL)").alias("occupied_grids"),
-    )
-    totals = sum_by([poi_totals, grid_totals, match_totals])
+    totals = sum_by([poi_totals, grid_totals, _match_totals(pois, grids)])
     summary, matched = materialize_measuring(totals, "sum(matched_pois)")
     if not matched:
         _log.warning("No POI lies in any grid.")
@@ -54,6 +49,17 @@ def summarize_match(pois: DataFrame, grids: DataFrame) -> DataFrame:
     )
 
 
+def _match_totals(pois: DataFrame, grids: DataFrame) -> DataFrame:
+    """How many POIs lie in a grid, and how many grids hold a POI."""
+    pile = F.expr("struct(min(grid_code) AS code, count(*) AS grids) AS pile")
+    index = GridIndex(merge_copies(layers.distinct_grids(grids), [], pile).select("ring", "pile.*"))
+    matches = index.containing(layers.located_pois(pois))
+    each_once = matches.groupingSets([["poi_id"], ["code", "grids"]], "poi_id", "code", "grids")
+    return each_once.count().selectExpr(
+        "count(poi_id) AS matched_pois", "sum(grids) AS occupied_grids"
+    )
+
+
 def count_matches_by_district(pois: DataFrame, grids: DataFrame) -> DataFrame:
     """Per district of either table its grids and POIs, and how many of those POIs match."""
     poi = ["poi_id", "district_code"]

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmatch.operators.containment import GridIndex, HomeIndex
+from gridmatch.operators.containment import GridIndex, HomeIndex, merge_copies
 from gridmatch.sources import layers
 
 # The geohash length that jobs use unless told otherwise: cells of about 1.2 km by 0.6 km.
@@ -70,15 +70,11 @@ def containing_grids(pois: DataFrame, grids: DataFrame) -> DataFrame:
     return index.containing(layers.located_pois(pois))
 
 
-def containing_rings(pois: DataFrame, grids: DataFrame, *traits: str) -> DataFrame:
+def containing_rings(pois: DataFrame, grids: DataFrame, trait: str) -> DataFrame:
     """:func:`containing_grids` with one ``grid_code``, the least, for all grids that are alike.
 
-    A pile of copies then costs a POI one row. ``copies`` tells how many codes it stands for.
-
-    :param traits: what must be alike besides the ring: ``grid_district``, ``center`` or neither.
+    :param trait: what must be alike besides the ring: ``grid_district`` or ``center``.
     """
     shapes = layers.grid_shapes(grids).withColumnRenamed("district_code", "grid_district")
-    piles = shapes.groupBy("ring", *traits).agg(
-        F.min("grid_code").alias("grid_code"), F.count_distinct("grid_code").alias("copies")
-    )
-    return GridIndex(piles).containing(layers.located_pois(pois))
+    firsts = merge_copies(shapes, [trait], F.min("grid_code").alias("grid_code"))
+    return GridIndex(firsts).containing(layers.located_pois(pois))
