@@ -1,4 +1,4 @@
-"""Which ground belongs to which district."""
+"""Which ground belongs to which district, and what lies on it."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.operators.dissolve import dissolve
+from gridmatch.operators.frames import sum_by
 from gridmatch.operators.neighbours import spread_to_unlabelled
 from gridmatch.operators.validity import simple_grids
+from gridmatch.plans.homes import home_index, poi_counts, store_counts, usable_grids_with
 from gridmatch.session import materialize
 from gridmatch.sources import layers
 
@@ -30,3 +32,15 @@ def fill_districts(grids: DataFrame) -> DataFrame:
     """
     filled = spread_to_unlabelled(materialize(_district_shapes(grids)), "district_code")
     return filled.select("grid_code", "district_code", "hops")
+
+
+def portray_districts(grids: DataFrame, pois: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per district of the usable grids, null too, the POIs and stores whose home is there.
+
+    Stores have no district of their own, so this is how they are compared between districts.
+    """
+    homes = home_index(grids)
+    counted = usable_grids_with(grids, poi_counts(pois, homes), store_counts(stores, homes))
+    amounts = counted.selectExpr("district_code", "1 AS grid_count", "poi_count", "store_count")
+    totals = sum_by([amounts], "district_code")
+    return totals.withColumn("pois_per_store", F.try_divide("poi_count", "store_count"))

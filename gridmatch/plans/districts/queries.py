@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmatch.plans.districts import extent, layout, territories
 from gridmatch.session import fresh_folder
-from gridmatch.sources.tables import POI_GRIDS, POIS, read
+from gridmatch.sources.tables import POI_GRIDS, POIS, STORES, read
 
 
 def district_partitioned_write(
@@ -27,6 +27,11 @@ def district_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return extent.outline_districts(POI_GRIDS.read(spark, data_dir))
 
 
+def district_portrait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district its grids, the POIs and stores that lie in them, and the POIs per store."""
+    return extent.portray_districts(*read(spark, data_dir, POI_GRIDS, POIS, STORES))
+
+
 def fill_grid_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each grid without a district given that of the nearest grid that has one."""
     return extent.fill_districts(POI_GRIDS.read(spark, data_dir))

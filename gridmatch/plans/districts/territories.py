@@ -1,107 +1,107 @@
 """Regrouping grids into connected, compact territories with about equal numbers of POIs.
 
-Every connected area of the layer is cut into north-south strips, and each strip into
+Every connected *area* of the layer is cut into north-south strips, and each strip into
 territories, at equal shares of its POIs. Where a river or a ragged edge parts a territory, its
 lesser pieces go to the territories next to them, so that each territory is connected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.functions import quads
 from gridmatch.operators.containment import HomeIndex
-from gridmatch.operators.frames import first_per_group, union_all
+from gridmatch.operators.frames import first_per_group
 from gridmatch.operators.lookup import lookup_join, with_group_totals
 from gridmatch.operators.neighbours import spread_to_unlabelled, with_connected_area
 from gridmatch.operators.ordered import OrderedGroups
 from gridmatch.plans.homes import home_index, poi_counts, usable_grids_with
 from gridmatch.session import materialize
 
+_WIDTH_TO_HEIGHT = """try_divide(
+    (max(position.lon) - min(position.lon)) * cos(radians(min(position.lat))),
+    max(position.lat) - min(position.lat))"""
 
-def _with_host(grids: DataFrame) -> DataFrame:
-    """Add ``host``, the grid whose territory a grid shares.
+
+def balance_territories(
+    pois: DataFrame, grids: DataFrame, pois_per_territory: int | None = None
+) -> DataFrame:
+    """Each usable grid with its POIs, its ``territory_code`` and that territory's totals.
+
+    :param pois_per_territory: the load to aim for. By default it is the mean of today's
+        districts, which gives about as many territories as there are districts.
+    """
+    loaded = usable_grids_with(grids, poi_counts(pois, home_index(grids)))
+    loaded = materialize(loaded.withColumn("position", quads.middle("ring")))
+    mean_load = "ceil(sum(poi_count) / greatest(count(DISTINCT district_code), 1))"
+    target = pois_per_territory or loaded.selectExpr(mean_load).first()[0] or 1
+
+    in_areas = materialize(with_connected_area(loaded, "area"))
+    guests = materialize(_hosts_of(in_areas))
+    # A single grid cannot be split, so one above the target counts as exactly one territory.
+    weight = F.expr(f"least(sum(poi_count), {target}) AS weight")
+    weights = guests.groupBy(F.col("host").alias("grid_code")).agg(weight)
+    hosts = in_areas.select("grid_code", "ring", "position", "area").join(weights, "grid_code")
+    territories = _reconnect(materialize(_cut(materialize(hosts), target))).selectExpr(
+        "grid_code AS host", "concat(area, '/', territory) AS territory_code"
+    )
+
+    members = guests.join(territories, "host").select("grid_code", "territory_code", "poi_count")
+    totals = {"territory_grids": F.count("*"), "territory_pois": F.sum("poi_count")}
+    return with_group_totals(materialize(members), ["territory_code"], **totals)
+
+
+def _hosts_of(grids: DataFrame) -> DataFrame:
+    """Each grid's code and ``poi_count``, and the ``host`` whose territory it shares.
 
     That is the grid itself, except for a stray that has no neighbour but lies on top of the
     tiling: it goes with the grid under its middle instead of forming a territory of its own.
     """
-    sized = with_group_totals(grids, ["area"], count=F.count("*"))
-    tiled = sized.where("count > 1")
-    strays = sized.where("count = 1").withColumnRenamed("grid_code", "own_code")
-    placed = HomeIndex(tiled).assign(strays)
-    hosted = placed.withColumns(
-        {"host": F.coalesce("grid_code", "own_code"), "grid_code": F.col("own_code")}
+    sized = with_group_totals(grids, ["area"], area_grids=F.count("*"))
+    tiled, strays = sized.where("area_grids > 1"), sized.where("area_grids = 1")
+    placed = HomeIndex(tiled).assign_distinct(
+        strays.selectExpr("grid_code AS stray", "poi_count", "position")
     )
-    return union_all([tiled.withColumn("host", F.col("grid_code")), hosted]).select(
-        *grids.columns, "host"
+    return tiled.selectExpr("grid_code", "poi_count", "grid_code AS host").union(
+        placed.selectExpr("stray", "poi_count", "coalesce(grid_code, stray)")
     )
 
 
-def _with_slice(grids: DataFrame, group: list[str], axis: str, slices: Column) -> DataFrame:
-    """Add ``slice``: which of so many equal shares of its group's weight a grid falls in."""
-    ordered = OrderedGroups.of(grids, group, [f"position.{axis}", "grid_code"])
-    running = ordered.with_running_sum("running", F.col("weight")).rows
-    totals = ordered.rows.groupBy(*group).agg(F.sum("weight").alias("total"))
-    share = (F.col("running") - F.col("weight") / 2) / (F.col("total") + 0.5)
-    sliced = lookup_join(running, totals, group).withColumn("slice", F.floor(share * slices))
-    return materialize(sliced.drop("running", "total"))
-
-
 def _cut(grids: DataFrame, target: int) -> DataFrame:
-    """Add ``territory``, a number within the grid's area."""
+    """Add ``territory``, a number within the grid's area.
 
-    def span(axis: str) -> Column:
-        return F.max(f"position.{axis}") - F.min(f"position.{axis}")
+    An area gets as many strips as make its territories about square. Territory t lies in strip
+    ``floor(t * strips / wanted)``.
+    """
+    wanted = f"greatest(round(sum(weight) / {target}), 1)"
+    squarest = f"round(sqrt({wanted} * coalesce({_WIDTH_TO_HEIGHT}, {wanted})))"
+    strips = f"least(greatest({squarest}, 1), {wanted})"
+    planned = with_group_totals(grids, ["area"], wanted=F.expr(wanted), strips=F.expr(strips))
 
-    wanted = F.greatest(F.round(F.sum("weight") / target), F.lit(1))
-    width = span("lon") * F.cos(F.radians(F.min("position.lat")))
-    width_to_height = F.coalesce(F.try_divide(width, span("lat")), wanted)
-    fitting = F.greatest(F.round(F.sqrt(wanted * width_to_height)), F.lit(1))
-    planned = with_group_totals(grids, ["area"], wanted=wanted, strips=F.least(fitting, wanted))
+    in_strips = _with_share_before(planned, ["area"], "lon").withColumn(
+        "strip", F.expr("floor(floor(share * wanted) * strips / wanted)")
+    )
+    first, beyond = "ceil(strip * wanted / strips)", "ceil((strip + 1) * wanted / strips)"
+    return _with_share_before(in_strips, ["area", "strip"], "lat").selectExpr(
+        *grids.columns, f"int({first} + floor(share * ({beyond} - {first}))) AS territory"
+    )
 
-    def first_territory(strip: Column) -> Column:
-        return F.ceil(strip * F.col("wanted") / F.col("strips"))
 
-    across = _with_slice(planned, ["area"], "lon", F.col("wanted"))
-    strips = across.withColumn("strip", F.expr("floor(slice * strips / wanted)"))
-    first, beyond = first_territory(F.col("strip")), first_territory(F.col("strip") + 1)
-    along = _with_slice(strips, ["area", "strip"], "lat", beyond - first)
-    return along.select(*grids.columns, (first + F.col("slice")).cast("int").alias("territory"))
+def _with_share_before(grids: DataFrame, group: list[str], axis: str) -> DataFrame:
+    """Add the ``share``, below 1, of the group's weight that lies before a grid's middle."""
+    ordered = OrderedGroups.of(grids, group, [f"position.{axis}", "grid_code"])
+    running = ordered.with_running_sum("running", F.col("weight")).rows
+    totals = ordered.rows.groupBy(*group).agg(F.sum("weight").alias("total"))
+    share = F.expr("(running - weight / 2) / (total + 0.5D)")
+    return lookup_join(running, totals, group).withColumn("share", share).drop("running", "total")
 
 
 def _reconnect(grids: DataFrame) -> DataFrame:
+    """Keep each territory's heaviest piece, and let those pieces grow into the others."""
     territory = ["area", "territory"]
     pieces = materialize(with_connected_area(grids, "piece", within=territory))
     weights = pieces.groupBy(*territory, "piece").agg(F.sum("weight").alias("weight"))
     main = first_per_group(weights, territory, "weight DESC, piece").select("piece", "territory")
     kept = lookup_join(pieces.drop("territory"), main, ["piece"], "left")
     return spread_to_unlabelled(kept, "territory")
-
-
-def balance_territories(
-    pois: DataFrame, grids: DataFrame, pois_per_territory: int | None = None
-) -> DataFrame:
-    """Each usable grid with its POIs, its ``territory_code`` and that territory's totals.
-
-    :param pois_per_territory: the load to aim for. By default it is the mean of today's
-        districts, which gives about as many territories as there are districts.
-    """
-    loaded = usable_grids_with(grids, poi_counts(pois, home_index(grids)))
-    loaded = materialize(loaded.withColumn("position", quads.middle("ring")))
-    mean_load = F.sum("poi_count") / F.greatest(F.count_distinct("district_code"), F.lit(1))
-    target = pois_per_territory or loaded.agg(F.ceil(mean_load)).first()[0] or 1
-
-    hosted = materialize(_with_host(materialize(with_connected_area(loaded, "area"))))
-    # A single grid cannot be split, so one above the target counts as exactly one territory.
-    weight = F.least(F.sum("poi_count"), F.lit(target)).alias("weight")
-    weights = hosted.groupBy(F.col("host").alias("grid_code")).agg(weight)
-    hosts = hosted.select("grid_code", "ring", "position", "area").join(weights, "grid_code")
-    territories = _reconnect(_cut(materialize(hosts), target)).select(
-        F.col("grid_code").alias("host"),
-        F.concat_ws("/", "area", "territory").alias("territory_code"),
-    )
-
-    members = hosted.join(territories, "host").select("grid_code", "territory_code", "poi_count")
-    totals = {"territory_grids": F.count("*"), "territory_pois": F.sum("poi_count")}
-    return with_group_totals(materialize(members), ["territory_code"], **totals)

@@ -1,12 +1,14 @@
-"""Readings against the grid layer, one by one or as daily summaries."""
+"""Readings against grids and trade zones, one by one or as daily summaries."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmatch.functions import utc
-from gridmatch.operators.containment import HomeIndex
+from gridmatch.functions import geohash, utc
+from gridmatch.functions.positions import AXES, position
+from gridmatch.operators.containment import HomeIndex, ZoneIndex
+from gridmatch.operators.frames import with_computed
 from gridmatch.plans.changes.grids import grid_versions
 from gridmatch.plans.homes import home_index, home_or_no_grid, housed
 from gridmatch.plans.movement.tracks import track_points
@@ -31,6 +33,33 @@ def match_as_of(readings: DataFrame, grids: DataFrame, revisions: DataFrame) ->
     return index.assign_distinct(points, in_force).withColumn("grid_code", home_or_no_grid())
 
 
+def match_area_hashes(readings: DataFrame, grids: DataFrame, min_length: int = 7) -> DataFrame:
+    """Each reading that sent a geohash instead of a position, with the home of the cell's middle.
+
+    :param min_length: a shorter geohash is too vague to name a grid, and gets the empty string.
+        Cells of 7 characters are about 150 m wide.
+    """
+    unplaced = layers.located_readings(readings).where("position IS NULL")
+    sent = with_computed(unplaced, geohash=geohash.normalize("area_hash"))
+    cells = with_computed(sent.where("geohash IS NOT NULL"), cell=geohash.decode("geohash"))
+    middle = position(*(geohash.degrees_at.sql("cell", "length(geohash)", a, 0.5) for a in AXES))
+    place = F.when(F.length("geohash") >= min_length, middle).alias("position")
+    matched = home_index(grids).assign_distinct(cells.select("point_id", "geohash", place))
+    return matched.withColumn("grid_code", home_or_no_grid())
+
+
+def count_zone_visitors(readings: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per trade zone and UTC day, the readings inside the zone and their distinct devices."""
+    timed = layers.located_readings(readings).where("event_time IS NOT NULL")
+    dated = timed.withColumn("day", utc.date_of("event_time"))
+    points = layers.distinct_points(dated, "point_id", "device_id", "day")
+    days = ZoneIndex(layers.zone_shapes(zones)).containing(points).groupBy("zone_id", "day")
+    counts = days.agg(
+        F.count("*").alias("point_count"), F.count_distinct("device_id").alias("device_count")
+    )
+    return zones.select("zone_id", "store_id").join(counts, "zone_id")
+
+
 def daily_device_sketches(readings: DataFrame, grids: DataFrame) -> DataFrame:
     """Per grid and UTC ``day`` a sketch of the ``devices`` seen there."""
     points = housed(track_points(readings), home_index(grids))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridmatch.plans.movement import presence, tracks
 from gridmatch.session import fresh_folder
 from gridmatch.sources.files import keep
-from gridmatch.sources.tables import GRID_UPDATES, RAW_POINTS, STORE_GRIDS, read
+from gridmatch.sources.tables import GRID_UPDATES, RAW_POINTS, STORE_GRIDS, TRADE_ZONES, read
 
 
 def points_match_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +15,16 @@ def points_match_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return presence.match_as_of(*read(spark, data_dir, RAW_POINTS, STORE_GRIDS, GRID_UPDATES))
 
 
+def area_hash_grid_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid of each reading that sent only a geohash, which a match by position loses."""
+    return presence.match_area_hashes(*read(spark, data_dir, RAW_POINTS, STORE_GRIDS))
+
+
+def zone_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings and devices in each trade zone per day, to show how busy it is."""
+    return presence.count_zone_visitors(*read(spark, data_dir, RAW_POINTS, TRADE_ZONES))
+
+
 def grid_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's readings condensed into visits to grids."""
     return tracks.visits(*read(spark, data_dir, RAW_POINTS, STORE_GRIDS))

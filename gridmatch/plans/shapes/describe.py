@@ -1,4 +1,4 @@
-"""Facts about single grids."""
+"""Facts about single grids and zones."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from gridmatch.functions import geohash, quads, rings, wkt
 from gridmatch.functions.positions import Point
 from gridmatch.operators.frames import with_computed
-from gridmatch.operators.validity import simple_grids, with_quad_facts
+from gridmatch.operators.validity import simple_grids, simple_zones, with_quad_facts
 from gridmatch.plans.homes import DEFAULT_PRECISION
 from gridmatch.sources import layers
 
@@ -40,3 +40,14 @@ def centroids(grids: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame
 def classify(grids: DataFrame) -> DataFrame:
     """Each grid as unusable, flat, crossed, concave or convex, and the last two's direction."""
     return with_quad_facts(layers.distinct_grids(grids)).select("grid_code", "shape", "clockwise")
+
+
+def classify_zones(zones: DataFrame) -> DataFrame:
+    """Each zone as unusable, degenerate or simple, with the area of a simple one.
+
+    A degenerate ring is flat, or crosses or touches itself; the jobs that measure areas skip it.
+    """
+    shapes = layers.zone_shapes(zones)
+    areas = simple_zones(shapes.select("zone_id", "ring")).select("zone_id", "area")
+    shape = "nvl2(area, 'simple', nvl2(ring, 'degenerate', 'unusable')) AS shape"
+    return shapes.join(areas, "zone_id", "left").selectExpr("zone_id", "store_id", shape, "area")

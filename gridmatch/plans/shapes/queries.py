@@ -23,6 +23,11 @@ def grid_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.classify(POI_GRIDS.read(spark, data_dir))
 
 
+def zone_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trade zone's kind of ring, to find the zones that need redrawing."""
+    return describe.classify_zones(TRADE_ZONES.read(spark, data_dir))
+
+
 def grid_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of grids that overlap, and by how much."""
     return overlaps.overlapping_grids(POI_GRIDS.read(spark, data_dir))

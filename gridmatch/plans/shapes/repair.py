@@ -16,155 +16,19 @@ A grid that is no polygon even then is marked ``beyond_repair``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from gridmatch.functions import quads, sphere, wkt
-from gridmatch.functions.positions import Point, checked, parse_location, position
-from gridmatch.operators.dissolve import subtract
-from gridmatch.operators.frames import first_per_group, with_computed
-from gridmatch.operators.lookup import lookup_join
-from gridmatch.operators.nearest import with_nearest
-from gridmatch.operators.overlap import overlap_shares
-from gridmatch.operators.proximity import with_chain_group
 from gridmatch.operators.validity import simple_grids, with_quad_facts
+from gridmatch.plans.shapes import mending, trimming
 from gridmatch.session import materialize
-from gridmatch.sources.tables import POI_GRIDS, TYPED_CORNERS
+from gridmatch.sources.tables import POI_GRIDS
 
-# Overlaps below this share of a grid are rounding noise along a shared edge.
-_NOISE_SHARE = 1e-9
-
-_IS_SOUND = "(shape = 'convex' AND bends = 4)"
-
-
-def _noting(step: str, happened: Column) -> Column:
-    return F.when(happened, F.array_append("repairs", step)).otherwise(F.col("repairs"))
-
-
-def _replace_corners(grids: DataFrame, step: str, corners: Column) -> DataFrame:
-    """Use the new corners where they are given and differ, and note the step there."""
-    changed = F.coalesce(corners != F.col("corners"), F.lit(False))
-    chosen = F.when(changed, corners).otherwise(F.col("corners"))
-    repaired = with_computed(grids, corners=chosen, repairs=_noting(step, changed))
-    complete = F.forall("corners", lambda corner: corner.isNotNull())
-    ring = F.when(complete, F.col("corners")).alias("ring")
-    return repaired.select("grid_code", "district_code", "corners", "repairs", ring)
-
-
-def _unswap(grids: DataFrame) -> DataFrame:
-    as_written = F.array(*map(checked, TYPED_CORNERS))
-    either_way = (F.coalesce(checked(c), position(f"{c}.lon", f"{c}.lat")) for c in TYPED_CORNERS)
-    rows = POI_GRIDS.check(grids).dropDuplicates(["grid_code"])
-    rows = rows.withColumns({"corners": as_written, "repairs": F.array().cast("array<string>")})
-    return _replace_corners(rows, "unswapped", F.array(*either_way))
-
-
-def _untangle(grids: DataFrame) -> DataFrame:
-    bearing = "atan2(corner.lat - middle.lat, corner.lon - middle.lon)"
-    by_bearing = f"sort_array(transform(ring, corner -> struct({bearing}, corner AS corner)))"
-    shapes = with_quad_facts(grids).withColumn("middle", quads.middle("ring"))
-    in_order = F.expr(f"IF(shape = 'crossed', {by_bearing}.corner, NULL)")
-    return _replace_corners(shapes, "untangled", in_order)
-
-
-def _corner_rows(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.select(*keys, F.posexplode("corners").alias("number", "position"))
-
-
-def _reassembled(corner: Column) -> Column:
-    """The aggregate that undoes :func:`_corner_rows`."""
-    return F.sort_array(F.collect_list(F.struct("number", corner.alias("corner"))))["corner"]
-
-
-def _weld(grids: DataFrame, tolerance_m: float) -> DataFrame:
-    corners = _corner_rows(grids, "grid_code")
-    uses = corners.where(F.col("position").isNotNull()).groupBy("position").count()
-    # A group is named after its least id, so the id starts with a digit that favours busy corners.
-    rarity = 9 - F.least("count", F.lit(9))
-    corner_id = F.concat(rarity, F.concat_ws(",", "position.lat", "position.lon"))
-    groups = with_chain_group(uses.withColumn("id", corner_id), "id", tolerance_m, "leader")
-    target = parse_location("substr(leader, 2)").alias("target")
-    moves = groups.where("id != leader").select("position", target)
-    moved = lookup_join(corners, moves, ["position"], "left").groupBy("grid_code")
-    welded = moved.agg(_reassembled(F.coalesce("target", "position")).alias("welded"))
-    return _replace_corners(grids.join(welded, "grid_code"), "welded", F.col("welded"))
-
-
-def _guesses() -> Column:
-    """Rings that a damaged cell may have had.
-
-    Four complete a parallelogram from three of its corners. If it has just two different ones,
-    another is the square on its first edge.
-    """
-    corners = quads.vertices("corners")
-    guesses = []
-    for i in range(4):
-        after, opposite, before = (Point.of(corners[(i + step) % 4]) for step in (1, 2, 3))
-        implied = position.sql(*(f"{a} + {b} - {c}" for a, b, c in zip(after, before, opposite)))
-        guesses.append(f"array({', '.join([*corners[:i], implied, *corners[i + 1 :]])})")
-    a, b = Point.of(corners[0]), Point.of(corners[1])
-    north = f"({b.lon} - {a.lon}) * cos(radians({a.lat}))"
-    east = f"({a.lat} - {b.lat}) / cos(radians({a.lat}))"
-    far_side = [position.sql(f"{p.lat} + {north}", f"{p.lon} + {east}") for p in (b, a)]
-    square = f"array({', '.join(corners[:2] + far_side)})"
-    guesses.append(f"IF(size(array_distinct(array_compact(corners))) = 2, {square}, NULL)")
-    return F.array(*map(F.expr, guesses))
-
-
-def _restore(grids: DataFrame, tolerance_m: float) -> DataFrame:
-    judged = with_quad_facts(grids)
-    guesses = judged.where(f"NOT {_IS_SOUND}").select(
-        "grid_code",
-        F.col("corners").alias("known"),
-        F.posexplode(_guesses()).alias("guess", "corners"),
-    )
-    guessed = _corner_rows(guesses, "grid_code", "guess", "known").where("position IS NOT NULL")
-    is_known = F.expr("known[number] <=> position")
-    anchors = _corner_rows(judged.where(_IS_SOUND)).withColumn("anchor", F.col("position"))
-    anchored = with_nearest(guessed.withColumn("known", is_known), anchors, "anchor", tolerance_m)
-    ring = _reassembled(F.expr("IF(known, position, anchor)")).alias("ring")
-    rebuilt = anchored.groupBy("grid_code", "guess").agg(ring)
-
-    plausible = with_quad_facts(rebuilt.where("size(array_compact(ring)) = 4")).where(_IS_SOUND)
-    diagonals = " + ".join(sphere.distance_m.sql(f"ring[{i}]", f"ring[{i + 2}]") for i in (0, 1))
-    squarest = first_per_group(plausible, ["grid_code"], f"{diagonals}, guess")
-    offered = grids.join(squarest.selectExpr("grid_code", "ring AS restored"), "grid_code", "left")
-    return _replace_corners(offered, "restored", F.col("restored"))
-
-
-def _with_standing(grids: DataFrame) -> DataFrame:
-    """Add ``standing``, which sorts first for the grid that keeps a disputed piece of ground."""
-    corners = _corner_rows(grids, "grid_code")
-    shared = corners.groupBy("position").count().where("count > 1").select("position")
-    ties = lookup_join(corners, shared, ["position"], "semi").groupBy("grid_code").count()
-    standing = F.struct(
-        (-F.zeroifnull("count")).alias("untied"),
-        F.size("repairs").alias("damage"),
-        "area",
-        "grid_code",
-    )
-    tied = grids.join(ties, "grid_code", "left")
-    return tied.select("grid_code", "ring", "area", standing.alias("standing"))
-
-
-def _ground_kept(grids: DataFrame) -> DataFrame:
-    """``area``, ``outline`` and ``is_trimmed`` of each simple grid that keeps any ground."""
-    contenders = materialize(first_per_group(_with_standing(grids), ["ring"], "standing"))
-    pairs = overlap_shares(contenders, None, _NOISE_SHARE)
-    for side in "ab":
-        whole = contenders.select("grid_code", F.struct("standing", "grid_code", "ring"))
-        pairs = pairs.join(whole.toDF(f"key_{side}", side), f"key_{side}")
-    disputes = materialize(
-        pairs.select(F.least("a", "b").alias("won"), F.greatest("a", "b").alias("lost"))
-    )
-    losers = disputes.selectExpr("lost.grid_code AS loser", "lost.ring").distinct()
-    cutters = disputes.selectExpr("lost.grid_code AS loser", "won.grid_code", "won.ring")
-    trimmed = subtract(losers, cutters, "loser").toDF("grid_code", "area", "outline")
-
-    undisputed = contenders.join(losers.selectExpr("loser AS grid_code"), "grid_code", "anti")
-    outline = wkt.multipolygon_text(wkt.closed.sql("array_distinct(ring)")).alias("outline")
-    whole = undisputed.select("grid_code", "area", outline)
-    return whole.unionByName(trimmed.withColumn("is_trimmed", F.lit(True)), True)
+_FATE = """CASE
+    WHEN shape NOT IN ('convex', 'concave') THEN array('beyond_repair')
+    WHEN outline IS NULL THEN array('covered')
+    WHEN is_trimmed THEN array('trimmed')
+    ELSE array()
+END"""
 
 
 def repair_layer(grids: DataFrame, weld_m: float = 1.0, restore_m: float = 10.0) -> DataFrame:
@@ -175,14 +39,11 @@ def repair_layer(grids: DataFrame, weld_m: float = 1.0, restore_m: float = 10.0)
     :param weld_m: corners at most this far apart are one corner.
     :param restore_m: how far an implied corner may be from the existing one that confirms it.
     """
-    welded = materialize(_weld(materialize(_untangle(_unswap(grids))), weld_m))
-    mended = materialize(with_quad_facts(_restore(welded, restore_m)))
-    ground = _ground_kept(simple_grids(mended))
-    fate = (
-        F.when(F.col("clockwise").isNull(), "beyond_repair")
-        .when(F.col("outline").isNull(), "covered")
-        .when(F.col("is_trimmed"), "trimmed")
-    )
-    repairs = F.array_compact(F.array_append("repairs", fate)).alias("repairs")
-    repaired = mended.drop("area").join(ground, "grid_code", "left")
-    return repaired.select("grid_code", "district_code", repairs, "area", "outline")
+    distinct = POI_GRIDS.check(grids).dropDuplicates(["grid_code"])
+    untangled = materialize(mending.untangle(mending.unswap(distinct)))
+    welded = materialize(mending.weld(untangled, weld_m))
+    mended = materialize(mending.restore(welded, restore_m))
+    ground = trimming.ground_kept(simple_grids(mended))
+    repaired = with_quad_facts(mended).drop("area").join(ground, "grid_code", "left")
+    repairs = f"concat(repairs, {_FATE}) AS repairs"
+    return repaired.selectExpr("grid_code", "district_code", repairs, "area", "outline")

@@ -2,6 +2,7 @@
 
 import csv
 import re
+from random import Random
 
 import pytest
 
@@ -13,7 +14,16 @@ from gridmatch.plans.matching.first_match import Search
 from gridmatch.plans.matching.reports import match_report, write_report
 from gridmatch.plans.matching.resumable import ResumableMatch
 from gridmatch.plans.matching.stores import enrich_stores
-from gridmatch.sources.tables import POI_GRIDS, POIS, STORE_GRIDS, STORE_LISTINGS, STORES, read
+from gridmatch.plans.movement.presence import match_area_hashes
+from gridmatch.sources.tables import (
+    POI_GRIDS,
+    POIS,
+    RAW_POINTS,
+    STORE_GRIDS,
+    STORE_LISTINGS,
+    STORES,
+    read,
+)
 from tests.support import brute_force
 from tests.support.frames import by_key, frame, square, text_grid, typed_grid
 from tests.support.odd_tables import START
@@ -60,6 +70,24 @@ def test_the_store_lookup_can_prefer_the_latest_update(spark):
     assert lookup.select("store_id", "store_count").collect() == [(2, 3)]
 
 
+def test_readings_with_only_a_geohash_are_matched_if_it_is_fine_enough(spark, odd, odd_dir):
+    random, rings = Random(0), brute_force.usable_rings(odd["poi_grids"])
+    readings = [{"point_id": -1, "area_hash": "s0000000", "x": 1.0, "y": 1.0}]
+    readings += [{"point_id": -2, "area_hash": "not a hash"}, {"point_id": -3}]
+    expected = {}
+    for point_id in range(200):
+        length = random.choice((6, 8, 12))
+        sizes = [span / 2 ** (5 * length // 2) for span in (180, 360)]
+        middle = tuple((random.uniform(-0.015, 0.015) // size + 0.5) * size for size in sizes)
+        text = brute_force.geohash(middle, length)
+        readings += [{"point_id": point_id, "area_hash": f" {text.upper()}"}] * 2
+        codes = brute_force.containing(rings, middle) if length > 6 else []
+        expected[point_id] = (text, min(codes, default=""))
+    grids = STORE_GRIDS.read(spark, odd_dir)
+    matched = match_area_hashes(frame(spark, RAW_POINTS.ddl, readings), grids)
+    assert by_key(matched, "point_id", "geohash", "grid_code") == expected
+
+
 def test_the_summary_says_when_nothing_matches(spark, empty_dir, caplog):
     assert set(batch_jobs()["match_summary"](spark, empty_dir).first()) == {0}
     assert "No POI lies in any grid" in caplog.text
