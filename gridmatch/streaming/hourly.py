@@ -53,8 +53,10 @@ class HourlyCountStream(StreamJob):
         )
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        arrivals = stream.withWatermark("received_time", self._max_disorder)
-        return super().start(arrivals.dropDuplicates(["point_id", "received_time"]), **trigger)
+        # Spark's watermark starts at the epoch, and would drop readings that are dated before it.
+        dated = stream.selectExpr("*", "greatest(received_time, timestamp_seconds(1)) AS arrival")
+        arrivals = dated.withWatermark("arrival", self._max_disorder)
+        return super().start(arrivals.dropDuplicates(["point_id", "arrival"]), **trigger)
 
     def process(self, batch: DataFrame, number: int) -> None:
         readings, count = materialize_measuring(batch, "count(*)")

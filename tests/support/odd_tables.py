@@ -15,6 +15,7 @@ SIDE = 2.0**-9
 HOT_POSITION = (SIDE / 4, SIDE / 2)
 START = datetime(2025, 3, 3, tzinfo=UTC)
 
+_BEFORE_EPOCH = datetime(1969, 12, 31, tzinfo=UTC)
 _STEPS = range(-5, 5)
 _INVALID = [None, (None, 1.0), (math.nan, 0.0), (0.0, math.inf), (91.0, 0.0), (0.0, -180.5)]
 _REMOTE = [(90.0, 180.0), (-90.0, -180.0), (0.0, 0.0), (-0.0, 0.0), (10.5, 20.5), (20.5, 10.5)]
@@ -148,7 +149,7 @@ def _readings(random: Random) -> list[dict]:
             "device_id": random.choice((None, 0, 0, -1, 2, 3)),
             "area_hash": random.choice([None, "", " EZS42 ", "z" * 12, "z" * 13, "s", "ail", "0"]),
             "event_time": time if random.random() < 0.95 else None,
-            "received_time": time + delay,
+            "received_time": time + delay if point_id % 50 else _BEFORE_EPOCH,
         }
         readings.append(reading | dict(zip("yx", place or (None, None))))
     return readings
