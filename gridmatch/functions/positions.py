@@ -9,9 +9,9 @@ from gridmatch.functions.formula import Formula
 POSITION_TYPE = "struct<lat:double,lon:double>"
 AXES = ("lat", "lon")
 
-# A decimal number with optional sign, exponent and surrounding spaces. Spark's cast alone would
-# also accept "NaN", "Infinity", "1d" and hexadecimal.
-_NUMBER = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
+# Made of these characters, a text is a decimal number exactly if Spark's cast takes it. The cast
+# alone would also take "NaN", "Infinity", "1d" and hexadecimal.
+_NUMERALS = "[0-9.eE +-]++"
 
 
 class Point(NamedTuple):
@@ -22,13 +22,10 @@ class Point(NamedTuple):
 
     @classmethod
     def of(cls, location: str) -> Point:
+        """The two fields of a ``struct<lat, lon>``."""
         return cls(f"{location}.lat", f"{location}.lon")
 
 
-def _is_number_pair(text: str) -> str:
-    return rf"{text} RLIKE r'\A{_NUMBER},{_NUMBER}\z'"
-
-
 @Formula
 def in_range(lat: str, lon: str) -> str:
     """Whether lat is within ±90 and lon within ±180. Spark orders NaN above every number."""
@@ -50,23 +47,31 @@ def checked(location: str) -> str:
 @Formula
 def parse_number(text: str) -> str:
     """The double that a decimal text stands for, else null."""
-    return rf"IF({text} RLIKE r'\A{_NUMBER}\z', try_cast({text} AS DOUBLE), NULL)"
+    return rf"IF({text} RLIKE r'\A{_NUMERALS}\z', try_cast({text} AS DOUBLE), NULL)"
 
 
 @Formula
-def parse_location(text: str, *, lon_first: bool = False) -> str:
-    """The position written as ``"lat,lon"`` (or ``"lon,lat"``), else null. Never raises."""
+def parse_pair(text: str, *, lon_first: bool = False) -> str:
+    """``"lat,lon"`` (or ``"lon,lat"``) as a location yet to be :func:`checked`. Never raises."""
     first, last = (f"try_cast(substring_index({text}, ',', {end}) AS DOUBLE)" for end in (1, -1))
-    place = position.sql(last, first) if lon_first else position.sql(first, last)
-    return f"IF({_is_number_pair(text)}, {place}, NULL)"
+    lat, lon = (last, first) if lon_first else (first, last)
+    is_pair = rf"{text} RLIKE r'\A{_NUMERALS},{_NUMERALS}\z'"
+    return f"IF({is_pair}, named_struct('lat', {lat}, 'lon', {lon}), NULL)"
+
+
+@Formula
+def parse_location(text: str, *, lon_first: bool = False) -> str:
+    """:func:`parse_pair` if that is a valid position, else null."""
+    return checked.sql(parse_pair.sql(text, lon_first=lon_first))
 
 
 @Formula
 def location_problem(text: str) -> str:
     """Why :func:`parse_location` refuses a text, or null if it accepts it."""
+    lat, lon = Point.of(parse_pair.sql(text))
     return f"""CASE
         WHEN {text} IS NULL OR trim({text}) = '' THEN 'missing'
         WHEN regexp_count({text}, ',') != 1 THEN 'field_count'
-        WHEN NOT {_is_number_pair(text)} THEN 'not_number'
-        WHEN {parse_location.sql(text)} IS NULL THEN 'out_of_range'
+        WHEN {lat} IS NULL OR {lon} IS NULL THEN 'not_number'
+        WHEN NOT {in_range.sql(lat, lon)} THEN 'out_of_range'
     END"""

@@ -32,8 +32,6 @@ WORLD_EDGE_M = 2.0**24
 
 _PARTS_PER_EDGE = 4
 _SMALLEST_PART_M = 1e-4
-# An entry has a site's columns and three numbers more, so it is less than twice as large.
-_ENTRY_GROWTH = 2
 
 
 def placed(rows: DataFrame) -> DataFrame:
@@ -109,10 +107,10 @@ class Sites:
             sites = self._in_parts(sites, edge)
             balls = Lookup.measured(self._balls(sites, crowd).where(f"{edge >= _SMALLEST_PART_M}"))
             if balls.is_empty:
-                yield Level(self._entries(self._singles(sites)), has_balls=False)
+                yield Level(_by_cube(self._singles(sites)), has_balls=False)
                 return
             singles = self._singles(balls.join(sites, ["_cube", "_part"], "anti"))
-            yield Level(self._entries(union_all([singles, balls.rows])), has_balls=True)
+            yield Level(_by_cube(union_all([singles, balls.rows])), has_balls=True)
             sites = balls.join(sites, ["_cube", "_part"], "semi")
             sites = sites.withColumn("_cube", F.col("_part"))
 
@@ -140,9 +138,10 @@ class Sites:
         centred = sites.drop(*self._by).withColumnsRenamed({axis: f"_at{axis}" for axis in XYZ})
         return centred.selectExpr("* EXCEPT (_part)", "0D AS _radius", "bigint(NULL) AS _part")
 
-    def _entries(self, rows: DataFrame) -> Lookup:
-        entries = Lookup(rows, _ENTRY_GROWTH * self._table.max_bytes)
-        return entries if entries.is_small else Lookup.measured(rows)
+
+def _by_cube(entries: DataFrame) -> Lookup:
+    """A query runs through all entries of a cube, which is far faster if they lie side by side."""
+    return Lookup.measured(entries.repartition("_cube").sortWithinPartitions("_cube"))
 
 
 def descend(

@@ -11,7 +11,7 @@ from gridmatch.operators.frames import quoted
 from gridmatch.plans.homes import DEFAULT_PRECISION, NO_GRID, home_or_no_grid
 from gridmatch.plans.matching.first_match import Search, with_first_match
 from gridmatch.sources import layers
-from gridmatch.sources.tables import STORE_LISTINGS
+from gridmatch.sources.tables import STORE_LISTINGS, SchemaError
 
 
 def enrich_stores(
@@ -25,11 +25,14 @@ def enrich_stores(
 ) -> DataFrame:
     """Every store, unchanged, with the code of its first grid or else ``unmatched_value``.
 
-    Stores need no id, and rows that are equal stay separate rows.
+    Stores need no id, and rows that are equal stay separate rows. Further columns come along, but
+    none may be called ``position``.
 
     :param lon_first: whether both tables write their locations as ``"lon,lat"``.
     """
     listings = STORE_LISTINGS.check(stores).drop("grid_code")
+    if "position" in listings.columns:
+        raise SchemaError(f"{STORE_LISTINGS.name}: the column name position is reserved")
     points = layers.with_parsed_location(listings, lon_first=lon_first)
     shapes = layers.grid_shapes(grids, lon_first=lon_first)
     matched = with_first_match(points, shapes, search, precision)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.functions import quads, rings
-from gridmatch.functions.positions import AXES, checked, parse_location, position
+from gridmatch.functions.positions import AXES, checked, parse_pair, position
 from gridmatch.operators.frames import with_computed
 from gridmatch.sources import tables
 
@@ -24,7 +24,8 @@ def located_pois(pois: DataFrame) -> DataFrame:
 
 def with_parsed_location(rows: DataFrame, *, lon_first: bool = False) -> DataFrame:
     """Any rows with the position that their ``location`` text names."""
-    return with_computed(rows, position=parse_location("location", lon_first=lon_first))
+    pairs = with_computed(rows, position=parse_pair("location", lon_first=lon_first))
+    return pairs.withColumn("position", checked("position"))
 
 
 def located_stores(stores: DataFrame) -> DataFrame:
@@ -57,13 +58,14 @@ def _is_text_form(grids: DataFrame) -> bool:
 def grid_shapes(grids: DataFrame, *, lon_first: bool = False) -> DataFrame:
     """Every row of a typed or text-form grid table, with ``ring`` and ``center`` as positions."""
     if _is_text_form(grids):
-        corners, center = tables.TEXT_CORNERS, parse_location("center", lon_first=lon_first)
-        parsed = {name: parse_location(name, lon_first=lon_first) for name in corners}
-        rows = with_computed(tables.STORE_GRIDS.check(grids), **parsed)
+        corners = tables.TEXT_CORNERS
+        pairs = {name: parse_pair(name, lon_first=lon_first) for name in corners}
+        rows = with_computed(tables.STORE_GRIDS.check(grids), **pairs)
+        rows = rows.withColumn("center", parse_pair("center", lon_first=lon_first))
     else:
-        corners, center = tables.TYPED_CORNERS, checked("center")
-        rows = tables.POI_GRIDS.check(grids)
-    return rows.withColumns({"ring": quads.if_usable(*corners), "center": center}).drop(*corners)
+        corners, rows = tables.TYPED_CORNERS, tables.POI_GRIDS.check(grids)
+    shape = {"ring": quads.if_usable(*corners), "center": checked("center")}
+    return rows.withColumns(shape).drop(*corners)
 
 
 def distinct_grids(grids: DataFrame) -> DataFrame:

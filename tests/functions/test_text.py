@@ -21,7 +21,10 @@ ACCEPTED = {
 REFUSED = {
     "missing": [None, "", "   "],
     "field_count": ["31.2", "1,2,3", "1;2", "1，2", "\t"],
-    "not_number": ["a,b", ",", "1,", "NaN,0", "Infinity,0", "1d,2", "0x1p0,1", "1,2\n", "١,2"],
+    "not_number": [
+        *("a,b", ",", "1,", "NaN,0", "Infinity,0", "1d,2", "0x1p0,1", "1,2\n", "١,2"),
+        *(" ,1", ".,1", "1,-", "1 2,3", "1e,2", "e1,2", "1.2.3,4", "+-1,2", "- 1,2", "1e1.5,2"),
+    ],
     "out_of_range": ["95.0,10.0", "0,180.0000001", "1e999,0"],
 }
 

@@ -13,6 +13,12 @@ def test_every_mismatch_is_named(spark, empty_dir):
         enrich_stores(broken, grids)
 
 
+def test_a_column_that_would_be_overwritten_is_refused(spark, empty_dir):
+    stores, grids = read(spark, empty_dir, STORES, STORE_GRIDS)
+    with pytest.raises(SchemaError, match="position is reserved"):
+        enrich_stores(stores.withColumn("position", F.lit("ground floor")), grids)
+
+
 def test_grids_are_checked_too(spark, empty_dir):
     pois, grids = read(spark, empty_dir, POIS, POI_GRIDS)
     with pytest.raises(SchemaError, match="poi_grids: up_left is missing"):
