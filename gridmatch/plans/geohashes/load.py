@@ -68,9 +68,8 @@ def balanced_ranges(pois: DataFrame, max_ranges: int = 32) -> DataFrame:
     cuts = sketches.agg(quantiles).first()[0] or []
 
     slot = sum(((F.col("key") >= cut).cast("int") for cut in set(cuts)), F.lit(0))
-    slots = keys.groupBy(slot).agg(
-        F.min_by("cell", "key").alias("first_cell"), F.count("*").alias("poi_rows")
-    )
+    by_slot = keys.withColumn("slot", slot).groupBy("slot")
+    slots = by_slot.agg(F.min_by("cell", "key").alias("first_cell"), F.count("*").alias("poi_rows"))
     start = geohash.text_of("first_cell", geohash.MAX_PRECISION).alias("start")
     ordered = slots.agg(F.sort_array(F.collect_list(F.struct(start, "poi_rows"))).alias("ranges"))
     number = F.col("range_no")
