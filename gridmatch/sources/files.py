@@ -35,6 +35,12 @@ def size(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(located).getLength()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host by which Spark resolves it, for use outside Spark."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toUri().toASCIIString()
+
+
 def depth(spark: SparkSession, folder: str) -> int:
     """How many names the folder's absolute path has."""
     system, located = _locate(spark, folder)
