@@ -6,44 +6,104 @@ import zlib
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmatch.llm import bpe
+from gridmatch.llm import bpe, production
 from gridmatch.llm.arrays import flat_values
 from gridmatch.llm.bpe_vocabulary import Vocabulary
 from gridmatch.llm.frames import annotate
-from gridmatch.llm.tables import DOCUMENTS, load
+from gridmatch.llm.labels import in_fold
+from gridmatch.llm.quality import score_quality
+from gridmatch.llm.secret_scan import scan_secrets
+from gridmatch.llm.sharding import shard_documents
+from gridmatch.llm.tables import DOCUMENTS, EMBEDDINGS, load
 from gridmatch.llm.token_store import read_token_store, write_token_store
+from gridmatch.llm.toxicity import score_toxicity
+from gridmatch.llm.vector_search import build_index, search
 from gridmatch.operators.frames import spread
 from gridmatch.session import fresh_folder
 
-END_OF_DOCUMENT = 0
+
+def bit_sliced_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest quantised inner product."""
+    vectors = load(spark, data_dir, EMBEDDINGS)
+    return search(build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each secret in the documents, with its place and a digest that does not give it away."""
+    docs = _documents(spark, data_dir)
+    scanned = scan_secrets(docs, production.secret_scanner(docs), F.col("source"))
+    found = scanned.select("doc_id", "text", F.inline("findings"))
+    digest = "sha2(substr(text, start + 1, end - start), 256) AS secret_sha256"
+    return found.selectExpr("* EXCEPT (text)", digest)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the least id in its group of near duplicates."""
+    groups = production.NEAR_DUPLICATES.groups(_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learnt from the labels outside a held-out quarter."""
+    scored = score_quality(_documents(spark, data_dir), production.quality_model(spark, data_dir))
+    held_out = in_fold(*production.QUALITY_HELD_OUT)
+    return _verdicts(scored, held_out, F.col("quality"), production.QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from the labels outside a held-out fifth."""
+    scored = score_toxicity(_documents(spark, data_dir), production.toxicity_model(spark, data_dir))
+    held_out = in_fold(*production.TOXICITY_HELD_OUT)
+    return _verdicts(scored, held_out, F.col("toxicity"), production.TOXICITY_THRESHOLD)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give digests of the ids and of the decoded text."""
-    vocabulary = Vocabulary.load()
-    docs = spread(load(spark, data_dir, DOCUMENTS))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
-        "doc_id",
-        "bigint(size(token_ids)) AS n_tokens",
-        "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
-    )
+    return production.tokenized(_documents(spark, data_dir)).drop("token_ids")
 
 
 def token_plane_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the corpus as binary token files, and read back each document's place and checksum."""
     output = output or fresh_folder(spark, "tokens")
     encoder = bpe.library_encoder(Vocabulary.load())
-    write_token_store(load(spark, data_dir, DOCUMENTS), output, encoder, END_OF_DOCUMENT)
+    write_token_store(load(spark, data_dir, DOCUMENTS), output, encoder, production.END_OF_DOCUMENT)
     stored = read_token_store(spark, output)
     return annotate(stored, _checksums, "ids_crc32 bigint", F.col("token_ids")).selectExpr(
         "doc_id", "start", "bigint(size(token_ids)) AS n_tokens", "ids_crc32"
     )
 
 
+def entropy_balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the production mix takes of each document, beside its source's target."""
+    plan = production.source_mix().plan(_documents(spark, data_dir))
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken")
+
+
+def best_fit_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in one of eight shards of nearly equal bytes; copies stay together."""
+    return shard_documents(load(spark, data_dir, DOCUMENTS), shards=8).selectExpr(
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load(spark, data_dir, DOCUMENTS))
+
+
+def _verdicts(scored: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    predicted = (score >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted)
+
+
 def _checksums(lists: pa.ListArray) -> list[pa.Array]:
     ids, bounds = flat_values(lists)
     ids = ids.astype("<u4")
