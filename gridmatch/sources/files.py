@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridmatch.operators.frames import quoted
 from gridmatch.operators.skew import cluster_by
 
 
@@ -55,4 +56,4 @@ def keep(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
     """
     balanced = cluster_by(rows, partition_by) if partition_by else rows
     balanced.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*quoted(rows.columns))
