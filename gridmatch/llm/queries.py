@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmatch.llm import bpe, production
-from gridmatch.llm.arrays import flat_values
 from gridmatch.llm.bpe_vocabulary import Vocabulary
-from gridmatch.llm.frames import annotate
 from gridmatch.llm.labels import in_fold
 from gridmatch.llm.quality import score_quality
 from gridmatch.llm.secret_scan import scan_secrets
@@ -70,8 +64,7 @@ def token_plane_files(spark: SparkSession, data_dir: str, output: str | None = N
     output = output or fresh_folder(spark, "tokens")
     encoder = bpe.library_encoder(Vocabulary.load())
     write_token_store(load(spark, data_dir, DOCUMENTS), output, encoder, production.END_OF_DOCUMENT)
-    stored = read_token_store(spark, output)
-    return annotate(stored, _checksums, "ids_crc32 bigint", F.col("token_ids")).selectExpr(
+    return read_token_store(spark, output).selectExpr(
         "doc_id", "start", "bigint(size(token_ids)) AS n_tokens", "ids_crc32"
     )
 
@@ -102,9 +95,3 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _verdicts(scored: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
     predicted = (score >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted)
-
-
-def _checksums(lists: pa.ListArray) -> list[pa.Array]:
-    ids, bounds = flat_values(lists)
-    ids = ids.astype("<u4")
-    return [pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)], pa.int64())]

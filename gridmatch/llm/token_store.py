@@ -12,6 +12,7 @@ what a lost executor leaves behind is never read.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain, groupby
@@ -31,7 +32,7 @@ from gridmatch.sources import files
 
 _DOCUMENTS = "doc_id bigint, file string, offset bigint, n_tokens bigint"
 _FILES = "file string, first_token bigint"
-_TOKENS = "doc_id bigint, start bigint, token_ids array<int>"
+_TOKENS = "doc_id bigint, start bigint, token_ids array<int>, ids_crc32 bigint"
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 
@@ -67,7 +68,11 @@ def write_token_store(
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` (the ids of all documents before it) and ``token_ids`` per document."""
+    """``doc_id``, ``start`` (the ids of all documents before it) and ``token_ids`` per document.
+
+    ``ids_crc32`` is the checksum of the ids that were read, as little-endian 32-bit integers. It
+    does not depend on the layout, so stores and their copies can be compared by it.
+    """
     documents = spark.read.schema(_DOCUMENTS).parquet(f"{path}/documents")
     # There is one file for each task that wrote the store.
     starts = F.broadcast(spark.read.schema(_FILES).parquet(f"{path}/files"))
@@ -114,4 +119,6 @@ def _read_batch(reader: PlaneReader, entries: list[dict]) -> pa.RecordBatch:
     ids = [reader.read(entry["offset"], entry["n_tokens"]) for entry in entries]
     lists = as_lists(np.concatenate(ids), bounds_of([len(of_one) for of_one in ids]))
     schema = pa.schema({"doc_id": pa.int64(), "start": pa.int64()})
-    return pa.RecordBatch.from_pylist(entries, schema).append_column("token_ids", lists)
+    checksums = pa.array([zlib.crc32(of_one.astype("<u4")) for of_one in ids], pa.int64())
+    places = pa.RecordBatch.from_pylist(entries, schema)
+    return places.append_column("token_ids", lists).append_column("ids_crc32", checksums)
