@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 CONTEXT_CHARS = 48
 
 # The one group of each pattern is the candidate. They are meant to miss little, not to be precise.
+# Of candidates that start together, the earlier pattern has the say.
 _PATTERNS = {
     "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*(\w[\w+/=\s]{30,}[\w+/=])",
     "url_password": r"://[^\s:/@]+:([^\s/@]{4,})@",
@@ -75,11 +76,11 @@ def find_spans(texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
         for kind, pattern in _PATTERNS.items()
     }
     for row in np.flatnonzero(np.any(list(present.values()), axis=0)):
-        text, kinds = texts[row].as_py(), {}
+        text, spans = texts[row].as_py(), {}
         for kind in (kind for kind in _PATTERNS if present[kind][row]):
             for match in re.finditer(_PATTERNS[kind], text, re.ASCII):
-                kinds.setdefault(match.span(1), kind)
-        yield row, text, [Span(*place, kind) for place, kind in sorted(kinds.items())]
+                spans.setdefault(match.start(1), Span(*match.span(1), kind))
+        yield row, text, sorted(spans.values())
 
 
 class Describer:

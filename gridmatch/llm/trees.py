@@ -115,9 +115,10 @@ def fit_forest(
     Each tree sees a bootstrap sample, and each of its nodes a random third of the features.
     """
     grower, random, trees = _Grower(features, depth, ridge=1e-9), np.random.default_rng(seed), []
+    every_third = np.tile(np.arange(features.shape[1]) % 3 == 0, (2**depth - 1, 1))
     for _ in range(count):
         repeats = random.poisson(size=len(labels)).astype(float)
-        allowed = random.random((2**depth - 1, features.shape[1])) < 1 / 3
+        allowed = random.permuted(every_third, axis=1)
         trees.append(grower.grow(repeats * labels / count, repeats, allowed)[0])
     return Ensemble(*map(np.array, zip(*trees)))
 
