@@ -95,7 +95,9 @@ class IMatch:
         """
         agreeing = F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
         present = F.size(F.array_compact(F.zip_with(a, b, lambda x, y: F.coalesce(x, y))))
-        return (1 - F.pow(self.shrink, agreeing)) / (1 - F.pow(self.shrink, present))
+        # The count is nearly Poisson, and for that the mean of this base's powers is ``d``.
+        base = max(1 + math.log(self.shrink), 0.0)
+        return (1 - F.pow(base, agreeing)) / (1 - F.pow(base, present))
 
     def _signature(self, terms: Column, subset: int) -> Column:
         salt = F.lit(self.seed * self.subsets + subset)
