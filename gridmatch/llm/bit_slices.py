@@ -65,7 +65,7 @@ class SlicedBlock:
 
 
 def _weighted_sum(addends: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The slices of each query's sum: an attribute is added, shifted, for each bit of its weight."""
+    """Each query's sum in slices: an attribute is added, shifted, for each bit of its weight."""
     attributes, magnitude = weights.shape[1], np.abs(weights)
     addend = np.arange(attributes) + attributes * (weights < 0)
     by_shift = []

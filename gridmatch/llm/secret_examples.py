@@ -85,7 +85,7 @@ _FALLBACK_WORDS = "account create default manager number request service update
 def starter_findings(
     spark: SparkSession, dictionary: Sequence[str], count: int = 5000, seed: int = 0
 ) -> DataFrame:
-    """The findings in ``count`` made-up snippets, as :func:`secret_scan.train_scanner` takes them."""
+    """The findings in ``count`` made-up snippets, as ``train_scanner`` takes them."""
     writer = _SnippetWriter(dictionary or _FALLBACK_WORDS, random.Random(seed))
     snippets = [writer.snippet() for _ in range(count)]
     texts = pa.array([re.sub("[«»]", "", marked) for marked, _ in snippets])

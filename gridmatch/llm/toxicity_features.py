@@ -81,8 +81,8 @@ def count_terms(groups: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         words, group = _Words(batch["text"]), batch["group"].to_numpy()
         for of_forms in (words.plain, *words.stems()):
             terms = of_forms.dictionary_encode()
-            uses = pc.unique(terms.indices.to_numpy()[words.form] * np.int64(len(batch)) + words.text)
-            term, text = np.divmod(uses.to_numpy(), len(batch))
+            uses = terms.indices.to_numpy()[words.form] * np.int64(len(batch)) + words.text
+            term, text = np.divmod(pc.unique(uses).to_numpy(), len(batch))
             size = len(terms.dictionary) * groups
             counts = np.bincount(term * groups + group[text], minlength=size).astype(np.int32)
             lists = as_lists(counts, np.arange(0, size + 1, groups))
