@@ -22,12 +22,13 @@ def _with_place(pois: DataFrame) -> DataFrame:
     """Add ``place``: the town, street and house number that an address names, in upper case.
 
     An address is taken as parts between commas or line breaks. The first holds the street and
-    its number, in either order, and the last begins with the town.
+    its number, in either order, and the last begins with the town, of one word or several.
     """
     parted = with_computed(pois, parts=F.split(F.upper("address"), r"[,\n]"))
     first, last = F.get("parts", 0), F.try_element_at("parts", F.lit(-1))
+    town = F.regexp_extract(last, r"\p{L}[\p{L} .'-]*+", 0)
     place = F.struct(
-        F.regexp_extract(last, r"\p{L}+", 0).alias("town"),
+        F.regexp_replace(town, r"\P{L}+", "").alias("town"),
         F.regexp_replace(first, r"\P{L}+", "").alias("street"),
         F.regexp_extract(first, r"[0-9]+", 0).try_cast("bigint").alias("number"),
     )

@@ -5,14 +5,15 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.functions import utc
+from gridmatch.operators.frames import union_all
 from gridmatch.operators.lookup import lookup_join
 from gridmatch.plans.homes import home_index
+from gridmatch.plans.learning.vectors import dimensions, sparse_vector
 from gridmatch.session import materialize, materialize_measuring
 from gridmatch.sources import layers
 
@@ -20,8 +21,6 @@ _EARLY = timedelta(days=730)
 _CATEGORIES = ["brand_id", "store_type_id", "city_code"]
 # The crowds that a store shares its grid with: all stores, its trade's and its brand's.
 _CROWDS = {"in_grid": [], "of_trade": ["store_type_id"], "of_brand": ["brand_id"]}
-# Categories are hashed into this many weights, however many brands and cities there are.
-_WEIGHTS = 2**14
 # A weight is pulled towards zero as if by this much evidence, which keeps small brands modest.
 _PRIOR_STRENGTH = 4.0
 
@@ -44,9 +43,19 @@ def _examples(stores: DataFrame, grids: DataFrame, opened_before: date) -> DataF
     for name, alike in _CROWDS.items():
         crowd = housed.groupBy("grid_code", *alike).agg(F.log(F.count("*")).alias(name))
         examples = lookup_join(examples, crowd, ["grid_code", *alike], "left").fillna(0, [name])
-    as_text = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _CATEGORIES}
-    hasher = FeatureHasher(inputCols=[*_CATEGORIES, *_CROWDS], outputCol="features")
-    return hasher.setNumFeatures(_WEIGHTS).transform(examples.withColumns(as_text))
+    return _with_features(examples, housed)
+
+
+def _with_features(examples: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add a vector with a 1 for each of the store's categories, null included, then its crowds."""
+    kinds = [f"concat_ws('=', {kind}, {name}) AS category" for kind, name in enumerate(_CATEGORIES)]
+    known, count = dimensions(union_all(map(stores.selectExpr, kinds)))
+    for name, kind in zip(_CATEGORIES, kinds):
+        numbered = known.join(examples.selectExpr("*", kind).drop(name), ["category"])
+        examples = numbered.withColumnRenamed("dimension", name).drop("category")
+    indices = F.array(*_CATEGORIES, *(F.lit(count + i) for i in range(len(_CROWDS))))
+    values = F.array(*(F.lit(1.0) for _ in _CATEGORIES), *_CROWDS)
+    return examples.withColumn("features", sparse_vector(count + len(_CROWDS), indices, values))
 
 
 def predict_closures(

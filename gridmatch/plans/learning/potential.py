@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -32,10 +34,7 @@ def _examples(grids: DataFrame, stores: DataFrame, pois: DataFrame) -> DataFrame
 
 
 def predict_store_counts(grids: DataFrame, stores: DataFrame, pois: DataFrame) -> DataFrame:
-    """Each usable grid's stores beside the number that a Poisson regression expects there.
-
-    A prediction never exceeds the largest count that the model was trained on.
-    """
+    """Each usable grid's stores beside the number that a Poisson regression expects there."""
     examples, most = materialize_measuring(
         _examples(grids, stores, pois), "max(IF(held_out, 0, store_count))"
     )
@@ -46,5 +45,5 @@ def predict_store_counts(grids: DataFrame, stores: DataFrame, pois: DataFrame) -
         scored = regression.fit(examples.where("NOT held_out")).transform(examples)
     else:
         scored = examples.withColumn("prediction", F.lit(0.0))
-    predicted = F.least("prediction", F.lit(float(most))).alias("predicted_stores")
-    return scored.select("grid_code", "held_out", "store_count", predicted)
+    finite = F.least("prediction", F.lit(sys.float_info.max))
+    return scored.select("grid_code", "held_out", "store_count", finite.alias("predicted_stores"))

@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmatch.operators.lookup import lookup_join
 from gridmatch.plans.homes import home_index, housed_stores
+from gridmatch.plans.learning.vectors import dimensions, sparse_vector
 from gridmatch.session import materialize
 
-# Clustering looks at this many of the commonest types. Distances take in all of them.
-_MAX_DIMENSIONS = 256
-
 
 def _mixes(stores: DataFrame, grids: DataFrame, min_stores: int) -> DataFrame:
     """One row per grid and store type, with the type's ``share`` of the grid's ``store_count``."""
@@ -25,16 +22,15 @@ def _mixes(stores: DataFrame, grids: DataFrame, min_stores: int) -> DataFrame:
 
 
 def _segments(mixes: DataFrame, count: int, seed: int) -> DataFrame:
-    popularity = mixes.groupBy("store_type_id").count().orderBy(F.desc("count"), "store_type_id")
-    types = [row.store_type_id for row in popularity.take(_MAX_DIMENSIONS)]
-    if not types:
-        return mixes.select("grid_code", F.lit(0).alias("segment"))
-    entries = F.collect_list(F.struct("store_type_id", "share"))
-    shares = mixes.where(F.col("store_type_id").isin(types)).groupBy("grid_code")
-    sparse = shares.agg(F.map_from_entries(entries).alias("shares"))
-    dense = F.transform(F.lit(types), lambda kind: F.zeroifnull(F.try_element_at("shares", kind)))
-    every_grid = mixes.select("grid_code").distinct().join(sparse, "grid_code", "left")
-    vectors = materialize(every_grid.select("grid_code", array_to_vector(dense).alias("features")))
+    types, type_count = dimensions(mixes.select("store_type_id"))
+    shares = F.expr("sort_array(collect_list(struct(dimension, share))) AS mix")
+    grids = materialize(types.join(mixes, ["store_type_id"]).groupBy("grid_code").agg(shares))
+    first_mixes = grids.select("mix").distinct().limit(count + 1)
+    if first_mixes.count() <= count:
+        numbered = first_mixes.withColumn("segment", F.row_number().over(Window.orderBy("mix")) - 1)
+        return grids.join(F.broadcast(numbered), "mix").drop("mix")
+    features = sparse_vector(type_count, F.col("mix.dimension"), F.col("mix.share"))
+    vectors = materialize(grids.select("grid_code", features.alias("features")))
     model = KMeans(k=count, seed=seed, tol=1e-3, predictionCol="segment").fit(vectors)
     return model.transform(vectors).drop("features")
 

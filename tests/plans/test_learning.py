@@ -8,9 +8,11 @@ import pytest
 from gridmatch.definitions import complete_sql
 from gridmatch.plans.learning import queries
 from gridmatch.plans.learning.addresses import predict_positions
-from gridmatch.sources.tables import POIS
+from gridmatch.plans.learning.potential import predict_store_counts
+from gridmatch.plans.learning.segments import segment_grids
+from gridmatch.sources.tables import POIS, STORE_GRIDS, STORES
 from tests.support import brute_force
-from tests.support.frames import by_key, frame, write_tables
+from tests.support.frames import by_key, frame, square, text_grid, write_tables
 from tests.support.odd_tables import START
 from tests.support.results import run_sql
 
@@ -62,6 +64,37 @@ def test_an_address_is_placed_by_its_text_whatever_its_case(spark):
     assert by_key(placed, "poi_id", "predicted_lat", "predicted_lon") == expected
 
 
+def test_towns_that_share_a_first_word_stay_apart(spark):
+    pois = [(i, "1 Elm Road, New Ton (rear)", (1.0, 2.0)) for i in (1, 2, 3, 4)]
+    pois += [(i, "1 Elm Road, New Haven", (5.0, 6.0)) for i in (6, 7, 8)]
+    placed = by_key(predict_positions(frame(spark, POIS.ddl, pois)), "poi_id", "predicted_lat")
+    assert placed == {poi_id: lat for poi_id, _, (lat, _) in pois}
+
+
+def _row_of_grids(spark, store_types):
+    """A grid for each list of store types, a degree apart, and the stores in them."""
+    grids = [text_grid(str(n), square(0, n, 0.5)) for n in range(len(store_types))]
+    stores = [(n, kind) for n, kinds in enumerate(store_types) for kind in kinds]
+    rows = [
+        {"store_id": i, "location": f"0.25,{n}.25", "store_type_id": kind}
+        for i, (n, kind) in enumerate(stores)
+    ]
+    return frame(spark, STORES.ddl, rows), frame(spark, STORE_GRIDS.ddl, grids)
+
+
+def test_potential_may_exceed_all_training_counts_and_ignores_held_out_ones(spark):
+    counts = enumerate([80, 5, 10, 20, 40])
+    places = [((k + 1) / 1000, n + 0.25) for n, count in counts for k in range(count)]
+    pois = frame(spark, POIS.ddl, [{"poi_id": i, "location": p} for i, p in enumerate(places)])
+
+    def predicted(held_out_count):
+        stores, grids = _row_of_grids(spark, [[1] * n for n in (held_out_count, 1, 2, 4, 8)])
+        return by_key(predict_store_counts(grids, stores, pois), "grid_code", "predicted_stores")
+
+    before = predicted(0)
+    assert before["0"] > 10 and predicted(50) == pytest.approx(before)
+
+
 def test_store_counts_are_predicted(spark, sample_dir):
     rows = queries.learn_grid_store_potential(spark, sample_dir).toPandas()
     tested, mean = rows[rows.held_out], rows[~rows.held_out].store_count.mean()
@@ -92,6 +125,19 @@ def test_segments_explain_the_mixes(spark, request, folder):
     assert squares.sum() < 0.7 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("repeats", [[1], [1, 2, 1]])
+def test_equal_mixes_share_the_only_segment(spark, repeats):
+    rows = segment_grids(*_row_of_grids(spark, [[1, 1, 2, 3, 4] * n for n in repeats])).collect()
+    assert [row[2:] for row in rows] == [(0, pytest.approx(0, abs=1e-7))] * len(repeats)
+
+
+def test_segments_take_in_all_store_types(spark):
+    store_types = [[*range(300), *[1000 + n % 5] * 30] for n in range(100)]
+    rows = segment_grids(*_row_of_grids(spark, store_types)).collect()
+    assert len({(int(row.grid_code) % 5, row.segment) for row in rows}) == 5
+    assert [row.distance for row in rows] == pytest.approx([0] * 100, abs=1e-7)
+
+
 def test_closures_are_ranked(spark, large_dir):
     rows = queries.learn_store_closure(spark, large_dir)
     tested = rows.where("held_out AND closed_early IS NOT NULL").toPandas()
