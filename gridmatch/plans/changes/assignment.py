@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from gridmatch.operators.lookup import lookup_join
 from gridmatch.plans.changes.grids import latest_revisions
 from gridmatch.plans.homes import home_index, home_or_no_grid
-from gridmatch.session import materialize
+from gridmatch.session import materialize, materialize_measuring
 from gridmatch.sources import layers
 from gridmatch.sources.commits import CommittedTable
-from gridmatch.sources.tables import STORE_GRIDS
+from gridmatch.sources.tables import GRID_UPDATES, STORE_GRIDS
 
 
 class StoreAssignment:
@@ -22,7 +22,10 @@ class StoreAssignment:
             "store_id bigint, position struct<lat: double, lon: double>,"
             " grid_code string, old_grid_code string"
         )
+        self._spark = spark
         self._rows = CommittedTable(spark, path, ddl, key=["store_id"])
+        # Before a commit of the rows is made, this notes for which revisions it is meant.
+        self._runs = CommittedTable(spark, f"{path}/runs", "revisions bigint, number bigint")
 
     def read(self) -> DataFrame:
         """The assignment as it stands."""
@@ -41,11 +44,27 @@ class StoreAssignment:
         """Bring the assignment up to the revised layer, and return the stores that changed grid.
 
         Only a store whose grid was revised, or that lies in a revised shape, is matched again.
+        Repeating the last call, finished or not, returns the same list and changes nothing more.
 
         :param grids: the layer that was loaded.
         :param revisions: all its revisions so far.
         """
-        latest = materialize(latest_revisions(revisions))
+        checksum = f"bit_xor(xxhash64({', '.join(GRID_UPDATES.columns)}))"
+        latest, digest = materialize_measuring(latest_revisions(revisions), checksum)
+        number = self._rows.commit(lambda: self._moves(grids, latest), self._commit_for(digest))
+        changes = self._rows.rows_of(number)
+        return changes.selectExpr("store_id", "old_grid_code", "grid_code AS new_grid_code")
+
+    def _commit_for(self, digest: int) -> int:
+        runs = self._runs.next_number()
+        if runs and (last := self._runs.rows_of(runs - 1).first()).revisions == digest:
+            return last.number
+        number = self._rows.next_number()
+        note = f"{digest} AS revisions", f"{number} AS number"
+        self._runs.commit(lambda: self._spark.range(1, numPartitions=1).selectExpr(*note))
+        return number
+
+    def _moves(self, grids: DataFrame, latest: DataFrame) -> DataFrame:
         new_shapes = latest.where("NOT retired").select(*STORE_GRIDS.columns)
         unrevised = grids.select(*STORE_GRIDS.columns).join(latest, "grid_code", "anti")
 
@@ -58,6 +77,4 @@ class StoreAssignment:
         homes = home_index(unrevised.unionByName(new_shapes))
         rematched = homes.assign(materialize(affected.select(*stored.columns)))
         coded = rematched.withColumn("grid_code", home_or_no_grid())
-        number = self._rows.commit(lambda: coded.where("grid_code != old_grid_code"))
-        changes = self._rows.rows_of(number)
-        return changes.selectExpr("store_id", "old_grid_code", "grid_code AS new_grid_code")
+        return coded.where("grid_code != old_grid_code")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridmatch.operators.frames import first_per_group
 from gridmatch.operators.ordered import OrderedGroups
-from gridmatch.sources.commits import CommittedTable, Selection
+from gridmatch.sources.commits import CommittedTable
 from gridmatch.sources.tables import GRID_UPDATES, STORE_GRIDS, TEXT_SHAPE_COLUMNS
 
 
@@ -66,7 +66,7 @@ class GridVersionTable:
 
     def __init__(self, spark: SparkSession, path: str):
         ddl = f"{GRID_UPDATES.ddl}, version int, valid_to timestamp"
-        self._versions = CommittedTable(spark, path, ddl, key=["grid_code"])
+        self._versions = CommittedTable(spark, path, ddl, key=["grid_code"], bucket_by="grid_code")
 
     def read(self) -> DataFrame:
         """The table as it stands."""
@@ -79,5 +79,5 @@ class GridVersionTable:
     def merge(self, revisions: DataFrame) -> None:
         """Rewrite the history of the revised grids, and of no others."""
         revisions = GRID_UPDATES.check(revisions)
-        known = self._versions.read(only=Selection(revisions.select("grid_code")))
+        known = self._versions.read(only=revisions.select("grid_code"))
         self._versions.commit(lambda: _with_periods(known, revisions))

@@ -16,7 +16,7 @@ from gridmatch.operators.frames import first_per_group
 from gridmatch.operators.ordered import OrderedGroups
 from gridmatch.plans.homes import home_index, home_or_no_grid
 from gridmatch.sources import layers
-from gridmatch.sources.commits import CommittedTable, Selection
+from gridmatch.sources.commits import CommittedTable
 from gridmatch.sources.tables import STORE_UPDATES, STORES
 
 _VERSION_COLUMNS = [*STORES.columns, "update_id", "deleted"]
@@ -32,39 +32,38 @@ def _later_versions(updates: DataFrame) -> DataFrame:
     return STORE_UPDATES.check(updates).select(*_VERSION_COLUMNS)
 
 
-def _with_grid_code(versions: DataFrame, homes: HomeIndex) -> DataFrame:
-    """Add ``grid_code``: the home, the empty string without one, and null for a deletion."""
-    matched = homes.assign(layers.located_stores(versions))
-    return matched.withColumn("grid_code", F.when(~F.col("deleted"), home_or_no_grid()))
-
-
 class StoreTable:
     """The stored table of stores with their grid codes.
 
     Deleted stores stay in it as markers, so that an older change cannot bring them back. Each row
-    also tells the ``previous_grid_code`` of the row that it replaced.
+    also tells the ``previous_grid_code`` of the row that it replaced. Either code is stored as null
+    for a store that is deleted or has no home.
     """
 
     def __init__(self, path: str, grids: DataFrame):
         self._grids = grids
         extra = "update_id bigint, deleted boolean, grid_code string, previous_grid_code string"
-        self.versions = CommittedTable(
-            grids.sparkSession, path, f"{STORES.ddl}, {extra}", key=["store_id"]
-        )
+        spark, ddl = grids.sparkSession, f"{STORES.ddl}, {extra}"
+        self.versions = CommittedTable(spark, path, ddl, key=["store_id"], bucket_by="store_id")
 
     @cached_property
     def _homes(self) -> HomeIndex:
         return home_index(self._grids)
 
+    def _with_home(self, versions: DataFrame) -> DataFrame:
+        matched = self._homes.assign(layers.located_stores(versions))
+        return matched.withColumn("grid_code", F.when(~F.col("deleted"), F.col("grid_code")))
+
     def read(self) -> DataFrame:
         """The stores that exist now, with ``update_id`` and ``grid_code``."""
-        return self.versions.read().where("NOT deleted").drop("deleted", "previous_grid_code")
+        current = self.versions.read().where("NOT deleted").drop("deleted", "previous_grid_code")
+        return current.withColumn("grid_code", home_or_no_grid())
 
     def load(self, stores: DataFrame) -> None:
         """Write the starting rows as commit 0, unless that has been done."""
 
         def starting_rows() -> DataFrame:
-            enriched = _with_grid_code(_first_versions(stores), self._homes)
+            enriched = self._with_home(_first_versions(stores))
             return enriched.withColumn("previous_grid_code", F.lit(None))
 
         self.versions.commit(starting_rows, number=0)
@@ -74,14 +73,13 @@ class StoreTable:
 
         def winners() -> DataFrame:
             changes = _later_versions(updates)
-            touched = Selection(changes.select("store_id"))
-            stored = self.versions.read(only=touched).selectExpr(
+            stored = self.versions.read(only=changes.select("store_id")).selectExpr(
                 "store_id", f"{_RECENCY} AS stored", "grid_code AS previous_grid_code"
             )
             latest = first_per_group(changes, ["store_id"], f"{_RECENCY} DESC")
             is_newer = f"stored IS NULL OR {_RECENCY} > stored"
             newer = latest.join(stored, "store_id", "left").where(is_newer)
-            return _with_grid_code(newer, self._homes)
+            return self._with_home(newer)
 
         self.versions.commit(winners, number)
 
@@ -93,8 +91,9 @@ def grid_history(stores: DataFrame, updates: DataFrame, grids: DataFrame) -> Dat
     """
     versions = _first_versions(stores).unionByName(_later_versions(updates))
     counted = first_per_group(versions, ["store_id", "update_time"], "update_id DESC")
-    homes = _with_grid_code(counted, home_index(grids))
-    starts = homes.selectExpr("store_id", "update_time AS valid_from", "grid_code")
+    homes = home_index(grids).assign(layers.located_stores(counted))
+    grid_code = F.when(~F.col("deleted"), home_or_no_grid()).alias("grid_code")
+    starts = homes.select("store_id", F.col("update_time").alias("valid_from"), grid_code)
     exists = F.col("grid_code").isNotNull()
     periods = (
         OrderedGroups.of(starts, ["store_id"], ["valid_from"])

@@ -33,7 +33,7 @@ def match_files(spark: SparkSession, poi_folder: str, grid_path: str, output: st
     :param output: must not exist yet.
     """
     files.refuse_existing(spark, output)
-    grids = csv_files.read_csv(spark, grid_path, STORE_GRIDS.ddl, header=True, line_end=None)
+    grids = csv_files.read_export(spark, grid_path, STORE_GRIDS.ddl)
     records = csv_files.poi_records(csv_files.read_lines(spark, poi_folder))
     matched = home_index(grids).assign(csv_files.accepted_points(records))
     result = matched.select("file_name", "address", "lat", "lon", home_or_no_grid())

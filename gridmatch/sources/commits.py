@@ -1,15 +1,21 @@
 """Parquet tables that change by numbered commits, for jobs that merge, resume or stream.
 
-Commit ``n`` is an ordinary Parquet write to ``changes/commit=n/attempt=<random>``. It counts from
+Commit ``n`` is an ordinary Parquet write to ``changes/commit=n/attempt=n-<random>``. It counts from
 the moment Spark puts ``_SUCCESS`` there. A failed attempt is never read, no file is ever replaced,
 and a job that repeats a commit after a restart changes nothing. A table has one writer at a time.
+
+Folders of like age are compacted: commits ``m`` to ``n`` become ``commit=n/attempt=m-<random>``. A
+reader follows these names back from the last commit. So it finds the live folders without listing
+the others, and there are at most ``FOLDERS_PER_LEVEL - 1`` for each power of that number.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,33 +25,23 @@ from gridmatch.operators.lookup import Lookup, row_bytes
 from gridmatch.session import materialize_measuring
 from gridmatch.sources import files
 
-# After so many commits a keyed table is also written in full, provided that they amount to this
-# share of its size. That bounds both what a reader has to merge and what a writer has to rewrite.
-COMMITS_PER_SNAPSHOT = 16
-_SNAPSHOT_SHARE = 0.25
-
-
-class Selection:
-    """The keys that a batch touches, by which to read a small part of a large table.
+FOLDERS_PER_LEVEL = 8
+_BUCKETS = 4096
 
-    :param partition: a column of ``keys`` by which the table is partitioned. Other partitions are
-        then not opened.
-    """
-
-    def __init__(self, keys: DataFrame, partition: str | None = None):
-        stored, size, values = materialize_measuring(
-            keys.distinct(), f"sum({row_bytes(keys)})", f"collect_set({partition or 0})"
-        )
-        self._keys = Lookup(stored, size)
-        self._in_partitions = F.col(partition).isin(values or []) if partition else F.lit(True)
 
-    def of(self, table: DataFrame) -> DataFrame:
-        """The rows that have one of the keys."""
-        return self._keys.join(table.where(self._in_partitions), self._keys.rows.columns, "semi")
+class _Folder(NamedTuple):
+    first: int
+    last: int
+    path: str
 
 
 class CommittedTable:
-    """Without a ``key`` commits append. With one, they replace all rows of the keys they hold."""
+    """Without a ``key`` commits append. With one, they replace all rows of the keys they hold.
+
+    :param partition_by: a date or integer column, whose values get folders of their own.
+    :param bucket_by: SQL whose hash orders the rows within files. A limited read then skips the
+        row groups and pages of other buckets.
+    """
 
     def __init__(
         self,
@@ -53,84 +49,112 @@ class CommittedTable:
         path: str,
         ddl: str,
         key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
+        bucket_by: str | None = None,
     ):
-        self._spark, self._path, self._ddl = spark, path, ddl
-        self._key, self._partition_by = list(key), list(partition_by)
+        self._spark, self._path, self._ddl = spark, f"{path}/changes", ddl
+        self._key, self._partition, self._bucket_by = list(key), partition_by, bucket_by
+        self._bucket = f"pmod(hash({bucket_by}), {_BUCKETS})" if bucket_by else "0"
         self._types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(ddl)}
+        self._last_seen = 0
 
     def next_number(self) -> int:
         """One more than the number of the last commit; 0 for a new table."""
-        return max(self._folders("changes"), default=-1) + 1
+        low, step = self._last_seen + 1 if self._ending_at(self._last_seen) else 0, 1
+        while self._ending_at(low + step - 1):
+            low, step = low + step, 2 * step
+        low += bisect_left(range(low, low + step - 1), True, key=lambda n: not self._ending_at(n))
+        self._last_seen = max(low - 1, 0)
+        return low
 
     def commit(self, make_rows: Callable[[], DataFrame], number: int | None = None) -> int:
         """Make and write the rows of a commit, unless it exists already, and return its number.
 
-        :param number: the next one by default.
+        :param number: the next one by default. None may be left out.
         """
-        if number is None:
-            number = self.next_number()
-        elif number in self._folders("changes"):
+        following = self.next_number()
+        if number is not None and number > following:
+            raise ValueError(f"Commit {number} of {self._path} comes before commit {following}")
+        if number is not None and number < following:
             return number
-        self._write("changes", number, make_rows())
-        if self._key and self._needs_snapshot():
-            self._write("snapshots", number, self.read())
-        return number
+        self._write(following, following, make_rows())
+        self._compact()
+        return following
 
     def rows_of(self, number: int) -> DataFrame:
         """The rows that one commit wrote."""
-        return self._scan([self._folders("changes")[number]]).select(*self._types)
+        return self._scan([max(self._ending_at(number)).path]).select(*self._types)
 
-    def read(self, only: Selection | None = None) -> DataFrame:
+    def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table as of its last commit.
 
-        :param only: limits the result. For a keyed table it must select by key columns.
+        :param only: limits the result to the rows that agree with one of these in all their
+            columns. Those must tell the partition and bucket, and be key columns if there are any.
         """
-        changes = self._folders("changes").values()
-        if not changes:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._types.items())
-            return self._spark.range(0).selectExpr(*nulls).limit(0)
-        rows = self._newest_per_key(only) if self._key else self._scan(changes, only)
-        return rows.select(*self._types)
-
-    def _newest_per_key(self, only: Selection | None) -> DataFrame:
-        base_folder, later_folders = self._base_and_later()
-        base = self._scan([base_folder], only)
-        if not later_folders:
-            return base
-        later = self._scan(later_folders, only)
+        return self._merged(self._live_folders(), only)
+
+    def _ending_at(self, number: int) -> list[_Folder]:
+        markers = files.find(self._spark, f"{self._path}/commit={number}", "attempt=*/_SUCCESS")
+        matches = (re.fullmatch(r"(.*/attempt=(\d+)-\w+)/_SUCCESS", marker) for marker in markers)
+        return [_Folder(int(match[2]), number, match[1]) for match in matches]
+
+    def _live_folders(self) -> list[_Folder]:
+        folders, end = [], self.next_number()
+        while end:
+            folders.insert(0, min(self._ending_at(end - 1)))
+            end = folders[0].first
+        return folders
+
+    def _compact(self) -> None:
+        """Merge the largest aligned block that the last commit completes.
+
+        If a stop prevents this, the block is merged as a part of the next larger one.
+        """
+        count, span = self.next_number(), 1
+        while count % (span * FOLDERS_PER_LEVEL) == 0:
+            span *= FOLDERS_PER_LEVEL
+        if span > 1:
+            block = [folder for folder in self._live_folders() if folder.first >= count - span]
+            self._write(count - span, count - 1, self._merged(block))
+
+    def _merged(self, folders: Sequence[_Folder], only: DataFrame | None = None) -> DataFrame:
+        paths = [folder.path for folder in folders]
+        scan = self._scan if only is None or not paths else self._limited_scan(only)
+        if not self._key or len(paths) < 2:
+            return scan(paths).select(*self._types)
+        base, later = scan(paths[:1]), scan(paths[1:])
         last = later.groupBy(*self._key).agg(F.max("commit").alias("_last"))
         versions = base.unionByName(later).join(last, self._key, "left")
-        return versions.where("_last IS NULL OR commit = _last")
-
-    def _base_and_later(self) -> tuple[str, list[str]]:
-        """The folder of the last snapshot or else the first commit, and those of later commits."""
-        changes = self._folders("changes")
-        start, base = max(self._folders("snapshots").items(), default=min(changes.items()))
-        return base, [folder for number, folder in changes.items() if number > start]
-
-    def _needs_snapshot(self) -> bool:
-        base, later = self._base_and_later()
-        if not later or len(later) % COMMITS_PER_SNAPSHOT:
-            return False
-        changed_bytes = sum(files.size(self._spark, folder) for folder in later)
-        return changed_bytes >= _SNAPSHOT_SHARE * files.size(self._spark, base)
-
-    def _folders(self, kind: str) -> dict[int, str]:
-        markers = files.find(self._spark, f"{self._path}/{kind}", "commit=*/attempt=*/_SUCCESS")
-        matches = (re.fullmatch(r"(.*/commit=(\d+)/[^/]+)/_SUCCESS", m) for m in sorted(markers))
-        return {int(match[2]): match[1] for match in matches}
-
-    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        folder = f"{self._path}/{kind}/commit={number}/attempt={uuid.uuid4().hex}"
+        return versions.where("_last IS NULL OR commit = _last").select(*self._types)
+
+    def _limited_scan(self, only: DataFrame) -> Callable[[Sequence[str]], DataFrame]:
+        distinct = (f"collect_set({sql})" for sql in (self._partition or "NULL", self._bucket))
+        keys, size, values, buckets = materialize_measuring(
+            only.distinct(), f"sum({row_bytes(only)})", *distinct
+        )
+
+        def listed(items: list) -> str:
+            return ",".join(map(str, items or ["NULL"]))
+
+        def scan(paths: Sequence[str]) -> DataFrame:
+            if self._partition:
+                touched = f"{self._partition}={{{listed(values)}}}"
+                paths = [part for path in paths for part in files.find(self._spark, path, touched)]
+            rows = self._scan(paths).where(f"_bucket IN ({listed(buckets)})")
+            return Lookup(keys, size).join(rows, keys.columns, "semi")
+
+        return scan
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._ddl}, _bucket int, commit bigint, attempt string")
+        return (reader.option("basePath", self._path) if paths else reader).parquet(*paths)
+
+    def _write(self, first: int, last: int, rows: DataFrame) -> None:
         typed = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in self._types.items()))
-        if self._partition_by:
-            typed = typed.hint("rebalance", *self._partition_by)
+        typed = typed.selectExpr("*", f"{self._bucket} AS _bucket")
+        partition = [self._partition] if self._partition else []
+        if layout := partition + ["_bucket"] * bool(self._bucket_by):
+            typed = typed.hint("rebalance", layout[0]).sortWithinPartitions(*layout)
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*self._partition_by).parquet(folder)
-
-    def _scan(self, folders: Collection[str], only: Selection | None = None) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._ddl}, commit bigint, attempt string")
-        parent = min(folders).rsplit("/", 2)[0]
-        rows = reader.option("basePath", parent).parquet(*folders).drop("attempt")
-        return only.of(rows) if only else rows
+        folder = f"{self._path}/commit={last}/attempt={first}-{uuid.uuid4().hex}"
+        writer.partitionBy(*partition).parquet(folder)

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import re
+from collections.abc import Set
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from gridmatch.functions.positions import parse_number, position
 from gridmatch.operators.frames import with_computed
 from gridmatch.sources import files
 
+_log = logging.getLogger(__name__)
+
 # Quotes are doubled inside a quoted field, and backslashes and spaces are ordinary characters.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Spark reads a quoted empty field as null unless null has another spelling. This one is made of
@@ -19,6 +25,8 @@ POI_FIELDS = ("address", "lat", "lon", "district_code")
 POI_HEADER = ",".join(POI_FIELDS)
 _POI_TEXT_SCHEMA = ", ".join(f"{name} string" for name in POI_FIELDS)
 _DELIVERY_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+# Spark's own markers, and names like those of partitions, which it reads despite their underscore.
+_NOT_A_LOST_DELIVERY = re.compile(r"_SUCCESS|_temporary|\..*\.crc|_.*=.*")
 
 _QUOTED_FIELD = r'(?:"[^"]*+")++'
 _BARE_FIELD = r'[^",]++(?:"[^",]*+"[^",]*+)*+'
@@ -34,18 +42,34 @@ def write_csv(rows: DataFrame, path: str, *, header: bool, single_file: bool = F
     gathered.write.options(**_DIALECT, header=header, lineSep="\n").csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, ddl: str, *, header: bool, line_end: str | None = "\n"
-) -> DataFrame:
-    """Read CSV files under a declared schema; fields may span lines.
+def read_csv(spark: SparkSession, path: str, ddl: str, *, header: bool) -> DataFrame:
+    """Read what :func:`write_csv` wrote, one file to a task, since fields may span lines.
 
     A header must name the schema's columns in order.
+    """
+    return _reader(spark, ddl).csv(path, header=header, lineSep="\n", multiLine=True)
+
+
+def read_export(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """Read CSV files that have a header, with any line ends. Many tasks share a large file.
 
-    :param line_end: as :func:`write_csv` writes it by default; ``None`` detects it per file.
+    That is impossible only if a field spans lines, which a line with an open quote shows.
     """
-    options = {"multiLine": True, "nullValue": _NULL_SPELLING, "enforceSchema": False}
-    reader = spark.read.schema(ddl).options(**_DIALECT, **options)
-    return reader.csv(path, header=header, lineSep=line_end)
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return _reader(spark, ddl).csv(path, header=True, multiLine=not open_quotes.isEmpty())
+
+
+def _reader(spark: SparkSession, ddl: str) -> DataFrameReader:
+    return spark.read.schema(ddl).options(**_DIALECT, nullValue=_NULL_SPELLING, enforceSchema=False)
+
+
+def report_skipped(spark: SparkSession, folder: str, reported: Set[str] = frozenset()) -> set[str]:
+    """The deliveries that Spark's reader takes for hidden files. It warns of those not reported."""
+    names = (path.rsplit("/", 1)[1] for path in files.find(spark, folder, "[_.]*"))
+    skipped = {name for name in names if not _NOT_A_LOST_DELIVERY.fullmatch(name)}
+    for name in sorted(skipped - reported):
+        _log.warning("%s in %s is skipped until it is renamed to start otherwise.", name, folder)
+    return skipped
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,6 +77,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     A delivery may also be a folder of parts, whose name is then the ``file_name``.
     """
+    report_skipped(spark, folder)
     return _named_lines(spark.read.options(**_DELIVERY_OPTIONS).text(folder), folder)
 
 

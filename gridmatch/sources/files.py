@@ -30,12 +30,6 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(located) or ()]
 
 
-def size(spark: SparkSession, folder: str) -> int:
-    """The bytes of all files below a folder."""
-    system, located = _locate(spark, folder)
-    return system.getContentSummary(located).getLength()
-
-
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with the scheme and host by which Spark resolves it, for use outside Spark."""
     system, located = _locate(spark, path)

@@ -12,7 +12,7 @@ from gridmatch.operators.ordered import OrderedGroups
 from gridmatch.plans.movement.tracks import TRACK_ORDER, track_points
 from gridmatch.session import materialize
 from gridmatch.sources import layers
-from gridmatch.sources.commits import CommittedTable, Selection
+from gridmatch.sources.commits import CommittedTable
 from gridmatch.sources.tables import RAW_POINTS
 from gridmatch.streaming.job import StreamJob, unseen_points
 
@@ -37,16 +37,20 @@ class ZoneCrossingStream(StreamJob):
         spark = zones.sparkSession
         point = f"{_READING_DDL}, position struct<lat: double, lon: double>, day date"
         crossing = f"{_READING_DDL}, zone_id bigint, crossing string"
-        self._tracks = CommittedTable(spark, f"{path}/tracks", point, partition_by=["day"])
-        self._day_ends = CommittedTable(spark, f"{path}/day_ends", point, key=["device_id", "day"])
+        self._tracks = CommittedTable(
+            spark, f"{path}/tracks", point, partition_by="day", bucket_by="device_id"
+        )
+        self._day_ends = CommittedTable(
+            spark, f"{path}/day_ends", point, key=["device_id", "day"], bucket_by="device_id"
+        )
         self._crossings = CommittedTable(spark, f"{path}/crossings", crossing, key=["point_id"])
 
     def process(self, batch: DataFrame, number: int) -> None:
         points = track_points(batch).withColumn("day", utc.date_of("event_time"))
-        self._tracks.commit(lambda: unseen_points(points, self._tracks).distinct(), number)
-        new = self._tracks.rows_of(number)
-        touched_days = Selection(new.select("device_id", "day"), partition="day")
-        same_day = self._tracks.read(only=touched_days)
+        log = self._tracks
+        log.commit(lambda: unseen_points(points, log, "device_id").distinct(), number)
+        new = log.rows_of(number)
+        same_day = log.read(only=new.select("device_id", "day"))
         self._day_ends.commit(lambda: _ends_of_days(same_day), number)
         self._crossings.commit(lambda: self._crossed(self._changed_steps(new, same_day)), number)
 
@@ -56,7 +60,7 @@ class ZoneCrossingStream(StreamJob):
 
     def _changed_steps(self, new: DataFrame, same_day: DataFrame) -> DataFrame:
         """The readings that are new or follow a new one, each with its ``previous`` position."""
-        other_days = self._day_ends.read(only=Selection(new.select("device_id")))
+        other_days = self._day_ends.read(only=new.select("device_id"))
         known = union_all([new.withColumn("is_new", F.lit(True)), same_day, other_days])
         points = known.groupBy(*_READING, "position").agg((F.count("is_new") > 0).alias("is_new"))
         tracks = OrderedGroups.of(points, ["device_id"], TRACK_ORDER)

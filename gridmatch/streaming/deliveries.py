@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmatch.operators.frames import sum_by
-from gridmatch.plans.homes import NO_GRID, home_index, home_or_no_grid
+from gridmatch.plans.homes import home_index, home_or_no_grid
 from gridmatch.sources import csv_files
 from gridmatch.sources.commits import CommittedTable
 from gridmatch.streaming.job import StreamJob
@@ -16,18 +16,20 @@ class DeliveryMatchStream(StreamJob):
     """Matches each delivered CSV file once and keeps a ledger of the files.
 
     Accepted records go to ``matches`` with their home or the empty string, others to
-    ``quarantine``. A file without any record still gets its line in the ledger.
+    ``quarantine``. A file without any record still gets its line in the ledger. Spark does not
+    read a file whose name starts with ``_`` or ``.``; those are logged and listed in ``skipped``.
     """
 
     def __init__(self, path: str, grids: DataFrame):
         super().__init__(path)
         self._homes = home_index(grids)
+        self._inbox, self.skipped = None, set()
         spark = grids.sparkSession
         self.matches = CommittedTable(
             spark,
             f"{path}/matches",
             "file_name string, address string, lat double, lon double, district_code int,"
-            " grid_code string",
+            " grid_code string, is_matched boolean",
         )
         self.quarantine = CommittedTable(
             spark, f"{path}/quarantine", "file_name string, raw_line string"
@@ -40,9 +42,12 @@ class DeliveryMatchStream(StreamJob):
         )
 
     def read_inbox(self, spark: SparkSession, folder: str, **options: str) -> DataFrame:
+        self._inbox = folder
+        self._note_skipped(spark)
         return csv_files.stream_lines(spark, folder, **options)
 
     def process(self, batch: DataFrame, number: int) -> None:
+        self._note_skipped(batch.sparkSession)
         records = csv_files.poi_records(batch)
         self.matches.commit(lambda: self._matched(records), number)
         self.quarantine.commit(lambda: records.where("NOT accepted"), number)
@@ -51,12 +56,17 @@ class DeliveryMatchStream(StreamJob):
     def result(self) -> DataFrame:
         return sum_by([self._ledger.read()], "file_name")
 
+    def _note_skipped(self, spark: SparkSession) -> None:
+        if self._inbox:
+            self.skipped = csv_files.report_skipped(spark, self._inbox, self.skipped)
+
     def _matched(self, records: DataFrame) -> DataFrame:
         matched = self._homes.assign(csv_files.accepted_points(records))
-        return matched.withColumn("grid_code", home_or_no_grid())
+        is_matched = F.col("grid_code").isNotNull()
+        return matched.withColumns({"is_matched": is_matched, "grid_code": home_or_no_grid()})
 
     def _tallied(self, lines: DataFrame, number: int) -> DataFrame:
-        record, is_matched = F.lit(1).alias("record_count"), F.col("grid_code") != NO_GRID
+        record, is_matched = F.lit(1).alias("record_count"), F.col("is_matched")
         rejected = self.quarantine.rows_of(number).select(
             "file_name", record, F.lit(1).alias("rejected_count")
         )

@@ -6,15 +6,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from gridmatch.functions import utc
 from gridmatch.plans.homes import home_index, housed
-from gridmatch.session import materialize_measuring
 from gridmatch.sources import layers
-from gridmatch.sources.commits import CommittedTable, Selection
+from gridmatch.sources.commits import CommittedTable
 from gridmatch.sources.tables import RAW_POINTS
-from gridmatch.streaming.job import StreamJob
+from gridmatch.streaming.job import ARRIVAL_MINUTE, StreamJob, unseen_points
 
 _HOUR = ["grid_code", "hour_start"]
 
@@ -22,48 +20,41 @@ _HOUR = ["grid_code", "hour_start"]
 class HourlyCountStream(StreamJob):
     """Keeps exact counts per home and UTC hour of ``event_time``, the open hours included.
 
-    The stream must come in order of ``received_time``, give or take ``max_disorder``. The
-    watermark that bounds the state for dropping repeats runs on that column, so a sender whose
-    clock runs ahead cannot make other readings late. A reading received more than ``max_delay``
-    after it was taken is not counted but kept in ``late_readings``.
+    Readings may be delivered in any order and any number of times, since repeats are found in a
+    stored log and not behind a watermark. A reading received more than ``max_delay`` after it was
+    taken is not counted but kept in ``late_readings``.
     """
 
     feed = RAW_POINTS
 
-    def __init__(
-        self,
-        path: str,
-        grids: DataFrame,
-        max_delay: timedelta = timedelta(hours=24),
-        max_disorder: str = "24 hours",
-    ):
+    def __init__(self, path: str, grids: DataFrame, max_delay: timedelta = timedelta(hours=24)):
         super().__init__(path)
-        self._homes = home_index(grids)
-        self._max_delay, self._max_disorder = max_delay, max_disorder
+        self._homes, self._max_delay = home_index(grids), max_delay
         spark, hour = grids.sparkSession, "grid_code string, hour_start timestamp"
         self.late_readings = CommittedTable(spark, f"{path}/late", RAW_POINTS.ddl)
+        self._readings = CommittedTable(
+            spark,
+            f"{path}/readings",
+            f"{RAW_POINTS.ddl}, day date",
+            partition_by="day",
+            bucket_by=ARRIVAL_MINUTE,
+        )
         self._sightings = CommittedTable(
             spark,
             f"{path}/sightings",
             f"{hour}, device_id bigint, count bigint, day date",
-            partition_by=["day"],
+            partition_by="day",
+            bucket_by="hour_start",
         )
         self._counts = CommittedTable(
             spark, f"{path}/counts", f"{hour}, point_count bigint, device_count bigint", key=_HOUR
         )
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        # Spark's watermark starts at the epoch, and would drop readings that are dated before it.
-        dated = stream.selectExpr("*", "greatest(received_time, timestamp_seconds(1)) AS arrival")
-        arrivals = dated.withWatermark("arrival", self._max_disorder)
-        return super().start(arrivals.dropDuplicates(["point_id", "arrival"]), **trigger)
-
     def process(self, batch: DataFrame, number: int) -> None:
-        readings, count = materialize_measuring(batch, "count(*)")
-        if not count:
-            return
-        delay = utc.micros_between("event_time", "received_time")
-        is_late = delay > utc.micros(self._max_delay)
+        dated, log = batch.withColumn("day", utc.date_of("received_time")), self._readings
+        log.commit(lambda: unseen_points(dated, log, "received_time").distinct(), number)
+        readings = log.rows_of(number)
+        is_late = utc.micros_between("event_time", "received_time") > utc.micros(self._max_delay)
         self.late_readings.commit(lambda: readings.where(is_late), number)
         self._sightings.commit(lambda: self._sighted(readings.where(~is_late)), number)
         self._counts.commit(lambda: self._recounted(self._sightings.rows_of(number)), number)
@@ -79,9 +70,8 @@ class HourlyCountStream(StreamJob):
 
     def _recounted(self, new_sightings: DataFrame) -> DataFrame:
         """Distinct counts cannot be added up, so the hours that a batch touches are recounted."""
-        touched = Selection(new_sightings.select(*_HOUR, "day"), partition="day")
         return (
-            self._sightings.read(only=touched)
+            self._sightings.read(only=new_sightings.select(*_HOUR, "day"))
             .groupBy(*_HOUR)
             .agg(
                 F.sum("count").alias("point_count"),

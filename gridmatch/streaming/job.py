@@ -9,19 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmatch.operators.lookup import lookup_join
-from gridmatch.sources.commits import CommittedTable, Selection
+from gridmatch.sources.commits import CommittedTable
 from gridmatch.sources.tables import Table
 
+# A log of readings that is bucketed this way is read only for the minutes that a batch touches.
+ARRIVAL_MINUTE = "unix_seconds(received_time) DIV 60"
 
-def unseen_points(points: DataFrame, log: CommittedTable) -> DataFrame:
+
+def unseen_points(points: DataFrame, log: CommittedTable, bucket_column: str) -> DataFrame:
     """The points whose ``point_id`` the log does not have yet.
 
-    Repeats are exact copies and so have the same ``day``. Only those days of the log are read,
-    which finds a repeat however late it is without keeping every id in a state store.
+    Repeats are exact copies and so have the same ``day`` and bucket. Only those parts of the log
+    are read, which finds a repeat however late it is without keeping every id in a state store.
     """
     if not log.next_number():
         return points
-    seen = log.read(only=Selection(points.select("point_id", "day"), partition="day"))
+    seen = log.read(only=points.select("point_id", "day", bucket_column))
     return lookup_join(points, seen.select("point_id"), ["point_id"], "anti")
 
 

@@ -9,7 +9,7 @@ from gridmatch.plans.homes import DEFAULT_PRECISION, home_index, home_or_no_grid
 from gridmatch.sources import layers
 from gridmatch.sources.commits import CommittedTable
 from gridmatch.sources.tables import RAW_POINTS
-from gridmatch.streaming.job import StreamJob, unseen_points
+from gridmatch.streaming.job import ARRIVAL_MINUTE, StreamJob, unseen_points
 
 
 class PointMatchStream(StreamJob):
@@ -25,24 +25,27 @@ class PointMatchStream(StreamJob):
             grids.sparkSession,
             f"{path}/points",
             "point_id bigint, device_id bigint, event_time timestamp, geohash string,"
-            " grid_code string, day date",
-            partition_by=["day"],
+            " grid_code string, received_time timestamp, day date",
+            partition_by="day",
+            bucket_by=ARRIVAL_MINUTE,
         )
 
     def process(self, batch: DataFrame, number: int) -> None:
         self._points.commit(lambda: self._tagged(batch), number)
 
     def result(self) -> DataFrame:
-        return self._points.read().drop("day")
+        return self._points.read().drop("received_time", "day")
 
     def _tagged(self, batch: DataFrame) -> DataFrame:
         points = layers.located_readings(batch).select(
             "point_id",
             "device_id",
             "event_time",
+            "received_time",
             "position",
             geohash.cell_of("position").alias("cell"),
             utc.date_of("received_time").alias("day"),
         )
         tags = {"geohash": geohash.text_of("cell", self._precision), "grid_code": home_or_no_grid()}
-        return self._homes.assign_distinct(unseen_points(points, self._points)).withColumns(tags)
+        new = unseen_points(points, self._points, "received_time")
+        return self._homes.assign_distinct(new).withColumns(tags)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmatch.operators.frames import sum_by
 from gridmatch.plans.changes.stores import StoreTable
-from gridmatch.plans.homes import NO_GRID
-from gridmatch.sources.commits import CommittedTable, Selection
+from gridmatch.sources.commits import CommittedTable
 from gridmatch.sources.tables import STORE_UPDATES
 from gridmatch.streaming.job import StreamJob
 
@@ -41,6 +40,7 @@ class GridStoreCountStream(StoreUpsertStream):
             f"{path}/counts",
             "grid_code string, initial_count bigint, store_count bigint",
             key=["grid_code"],
+            bucket_by="grid_code",
         )
         self._counts.commit(self._initial_counts, number=0)
 
@@ -60,8 +60,8 @@ class GridStoreCountStream(StoreUpsertStream):
         moves = self.stores.versions.rows_of(commit).selectExpr(
             "stack(2, grid_code, 1, previous_grid_code, -1) AS (grid_code, store_count)"
         )
-        return sum_by([moves.where(F.col("grid_code") != NO_GRID)], "grid_code")
+        return sum_by([moves.where("grid_code IS NOT NULL")], "grid_code")
 
     def _recounted(self, gains: DataFrame) -> DataFrame:
-        stored = self._counts.read(only=Selection(gains.select("grid_code")))
+        stored = self._counts.read(only=gains.select("grid_code"))
         return sum_by([stored, gains], "grid_code")

@@ -39,7 +39,9 @@ def test_a_revised_assignment_equals_a_fresh_match(spark, odd_dir, tmp_path):
     assignment = StoreAssignment(spark, str(tmp_path))
     assignment.load(stores, grids)
     assignment.revise(grids, revisions.where("revision_id < 60"))
-    assignment.revise(grids, revisions)
+    changes = sorted(assignment.revise(grids, revisions).collect())
+    repeated = StoreAssignment(spark, str(tmp_path)).revise(grids, revisions)
+    assert changes and sorted(repeated.collect()) == changes
     fresh = enrich_stores(stores, grid_versions(grids, revisions).where("valid_to IS NULL"))
     columns = "store_id", "grid_code"
     assert by_key(assignment.read(), *columns) == by_key(fresh, *columns)

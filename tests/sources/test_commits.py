@@ -1,9 +1,10 @@
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from gridmatch.sources import commits
-from gridmatch.sources.commits import CommittedTable, Selection
+from gridmatch.sources import commits, files
+from gridmatch.sources.commits import CommittedTable
 from tests.support.frames import frame
 
 DDL = "key int, value string"
@@ -27,12 +28,12 @@ def test_commits_append_and_a_repeated_one_changes_nothing(spark, tmp_path):
 
 
 def test_a_commit_replaces_all_rows_of_its_keys(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "COMMITS_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(commits, "FOLDERS_PER_LEVEL", 3)
     table = CommittedTable(spark, str(tmp_path), DDL, key=["key"])
     _commit(spark, table, [(1, "a"), (1, "b"), (2, "c"), (3, "d")])
     _commit(spark, table, [(1, "e"), (2, "f")])
     _commit(spark, table, [(2, "g"), (2, "h")])
-    assert (tmp_path / "snapshots" / "commit=2").exists()
+    assert list(tmp_path.glob("changes/commit=2/attempt=0-*"))
     assert _rows(table) == [(1, "e"), (2, "g"), (2, "h"), (3, "d")]
     _commit(spark, table, [(3, "i")])
     assert _rows(table) == [(1, "e"), (2, "g"), (2, "h"), (3, "i")]
@@ -52,9 +53,45 @@ def test_a_failed_or_half_written_commit_is_never_read(spark, tmp_path):
 
 
 def test_a_limited_read_opens_only_its_partitions(spark, tmp_path):
-    table = CommittedTable(spark, str(tmp_path), DDL, partition_by=["key"])
+    table = CommittedTable(spark, str(tmp_path), DDL, partition_by="key")
     _commit(spark, table, [(1, "a"), (2, "b")])
     # Made up for the test: a file that would fail the read if it were opened.
     next(tmp_path.glob("changes/*/*/key=2/*.parquet")).write_text("not Parquet")
-    first = Selection(frame(spark, "key int", [(1,)]), partition="key")
-    assert _rows(table, only=first) == [(1, "a")]
+    assert _rows(table, only=frame(spark, "key int", [(1,), (3,)])) == [(1, "a")]
+    assert _rows(table, only=frame(spark, "key int", [])) == []
+
+
+def test_a_limited_read_asks_the_files_for_its_buckets_only(spark, tmp_path, capsys):
+    table = CommittedTable(spark, str(tmp_path), DDL, key=["key"], bucket_by="key")
+    _commit(spark, table, [(key, "old") for key in range(500)])
+    _commit(spark, table, [(7, "new")])
+    only = frame(spark, "key int", [(7,), (8,)])
+    assert _rows(table, only) == [(7, "new"), (8, "old")]
+    table.read(only).explain("formatted")
+    assert "In(_bucket" in capsys.readouterr().out
+    for file in tmp_path.rglob("*.parquet"):
+        buckets = pq.ParquetFile(file).read()["_bucket"].to_pylist()
+        assert buckets == sorted(buckets)
+
+
+def test_a_long_history_leaves_few_folders_to_find_and_open(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "FOLDERS_PER_LEVEL", 3)
+    table = CommittedTable(spark, str(tmp_path), DDL)
+    for number in range(31):
+        with monkeypatch.context() as stopped:
+            if number == 8:
+                stopped.setattr(table, "_compact", lambda: None)
+            _commit(spark, table, [(number, "")])
+
+    searched, find = set(), files.find
+    monkeypatch.setattr(files, "find", lambda *args: searched.add(args[1]) or find(*args))
+    assert _rows(table) == [(number, "") for number in range(31)]
+    assert sorted(folder[-2:] for folder in searched) == ["26", "29", "30", "31"]
+    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 3
+    assert table.rows_of(26).collect() == [(26, "")]
+    assert CommittedTable(spark, str(tmp_path), DDL).next_number() == 31
+
+
+def test_no_commit_may_be_left_out(spark, tmp_path):
+    with pytest.raises(ValueError, match="before commit 0"):
+        _commit(spark, CommittedTable(spark, str(tmp_path), DDL), [], number=1)

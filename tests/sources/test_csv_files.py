@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from gridmatch.plans.ingest.deliveries import ingest_poi_files
-from gridmatch.sources.csv_files import POI_HEADER, read_csv, write_csv
+from gridmatch.sources.csv_files import POI_HEADER, read_csv, read_export, write_csv
 from tests.support.frames import frame
 
 # Made up for the test: lines as careless suppliers deliver them.
@@ -55,3 +55,14 @@ def test_any_text_reads_back_unchanged(spark, tmp_path, header):
     write_csv(frame(spark, ddl, rows), str(tmp_path / "out"), header=header)
     stored = read_csv(spark, str(tmp_path / "out"), ddl, header=header)
     assert Counter(stored.collect()) == Counter(rows)
+
+
+@pytest.mark.parametrize(("field", "is_shared"), [('a ""b""', True), ("a\nb", False)])
+def test_many_tasks_share_an_export_unless_a_field_spans_lines(spark, tmp_path, field, is_shared):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    lines = ["id,text", *(f'{n},"{field}"' for n in range(500))]
+    (tmp_path / "export.csv").write_bytes("\r\n".join(lines).encode())
+    rows = read_export(session, str(tmp_path), "id int, text string")
+    assert sorted(rows.collect()) == [(n, field.replace('""', '"')) for n in range(500)]
+    assert (rows.rdd.getNumPartitions() > 1) == is_shared

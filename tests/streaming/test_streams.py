@@ -17,7 +17,7 @@ from gridmatch.streaming.hourly import HourlyCountStream
 from gridmatch.streaming.points import PointMatchStream
 from gridmatch.streaming.stores import GridStoreCountStream
 from tests.support import brute_force
-from tests.support.frames import by_key, frame, square, typed_grid, write_file
+from tests.support.frames import by_key, frame, square, text_grid, typed_grid, write_file
 from tests.support.results import assert_same_rows, run_sql
 
 
@@ -77,7 +77,8 @@ def test_each_reading_is_tagged_once(replay, odd, readings):
     assert by_key(job.result(), "point_id", "device_id") == devices
 
 
-def test_hourly_counts_leave_out_only_late_readings(replay, odd, readings):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_hourly_counts_leave_out_only_late_readings(replay, odd, readings, newest_first):
     late, devices = [], defaultdict(list)
     for reading in filter(itemgetter("event_time"), readings):
         if reading["received_time"] - reading["event_time"] > timedelta(hours=24):
@@ -86,7 +87,7 @@ def test_hourly_counts_leave_out_only_late_readings(replay, odd, readings):
             hour = reading["event_time"].replace(minute=0)
             devices[reading["home"], hour].append(reading["device_id"])
 
-    in_order = sorted(odd["raw_points"], key=itemgetter("received_time"))
+    in_order = sorted(odd["raw_points"], key=itemgetter("received_time"), reverse=newest_first)
     job = replay(HourlyCountStream, [STORE_GRIDS], in_order)
     counts = [tuple(row.values()) for row in job.result().toArrow().to_pylist()]
     expected = [(*hour, len(ids), len(set(ids) - {None})) for hour, ids in devices.items()]
@@ -137,3 +138,23 @@ def test_each_delivered_file_is_counted_once(spark, tmp_path):
     assert sorted(job.result().collect()) == [("a.csv", 4, 1, 2, 1), ("b.csv", 0, 0, 0, 0)]
     assert sorted(row.grid_code for row in job.matches.read().collect()) == ["", "A", "A"]
     assert job.quarantine.read().collect() == [("a.csv", '"open,1,1,1')]
+
+
+def test_a_grid_whose_code_is_empty_is_a_home(spark, tmp_path):
+    grids = frame(spark, STORE_GRIDS.ddl, [text_grid("", square(0, 0, 1))])
+    stores = [{"store_id": 1, "location": ".5,.5"}, {"store_id": 2, "location": "5,5"}]
+    counts = GridStoreCountStream(str(tmp_path / "counts"), frame(spark, STORES.ddl, stores), grids)
+    assert counts.result().collect() == [("", 1, 1, 0)]
+
+    lines = frame(spark, "file_name string, line string", [("a", ",.5,.5,"), ("a", ",5,5,")])
+    deliveries = DeliveryMatchStream(str(tmp_path / "deliveries"), grids)
+    deliveries.process(lines, 0)
+    assert deliveries.result().collect() == [("a", 2, 0, 1, 1)]
+
+
+def test_files_that_spark_hides_are_reported(spark, tmp_path, caplog):
+    for name in ("a.csv", "_b.csv", ".c.csv", "_SUCCESS"):
+        (tmp_path / name).touch()
+    job = DeliveryMatchStream(str(tmp_path / "job"), frame(spark, POI_GRIDS.ddl, []))
+    job.read_inbox(spark, str(tmp_path))
+    assert job.skipped == {"_b.csv", ".c.csv"} and "_b.csv" in caplog.text
