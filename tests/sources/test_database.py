@@ -68,3 +68,11 @@ def test_a_table_of_another_shape_is_refused(spark, url):
 def test_connection_settings_stay_out_of_logs():
     # The address and the password are made up for the test.
     assert "hidden" not in repr(Database("jdbc:x://hidden.example", {"password": "hidden"}))
+
+
+def test_an_outlying_id_leaves_the_ranges_even(spark, url):
+    keys = [-(2**62), *range(1000), *range(10**9, 10**9 + 200), 2**62]
+    frame(spark, "id bigint", zip(keys)).write.jdbc(url, "outliers")
+    rows = Database(url, connections=4).read(spark, "outliers", "id")
+    loads = Counter(rows.selectExpr("spark_partition_id()").collect()).values()
+    assert sum(loads) == len(keys) and max(loads) < 1.3 * len(keys) / 4
