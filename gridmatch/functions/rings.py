@@ -41,6 +41,13 @@ def if_usable(vertices: str) -> str:
     return f"IF(size({vertices}) >= 3 AND {all_valid}, {vertices}, NULL)"
 
 
+@Formula
+def closed_if_usable(vertices: str) -> str:
+    """:func:`if_usable`, with the first vertex repeated at the end unless it is already."""
+    is_open = f"get({vertices}, 0) != get({vertices}, size({vertices}) - 1)"
+    return f"concat({if_usable.sql(vertices)}, slice({vertices}, 1, int({is_open})))"
+
+
 @Formula
 def edges(ring: str) -> str:
     """The edges in order, as structs of the ``EDGE_FIELDS``."""

@@ -22,6 +22,14 @@ class _Function(NamedTuple):
     body: str
 
 
+# The arguments as the formulas need them: null unless they are valid.
+_POINT, _POLYGON = positions.checked.sql("point"), rings.if_usable.sql("polygon")
+
+
+def _if_usable(body: str) -> str:
+    return f"IF({_POLYGON} IS NULL, NULL, {body})"
+
+
 _FUNCTIONS = (
     _Function(
         "st_makePoint(x double, y double)",
@@ -39,21 +47,19 @@ _FUNCTIONS = (
         f"st_makePolygon(points {RING_TYPE})",
         RING_TYPE,
         "The polygon through three or more valid points, closed if it is not yet",
-        f"""concat(
-            {rings.if_usable.sql("points")},
-            slice(points, 1, int(get(points, 0) != get(points, size(points) - 1))))""",
+        rings.closed_if_usable.sql("points"),
     ),
     _Function(
         f"st_contains(polygon {RING_TYPE}, point {POSITION_TYPE})",
         "boolean",
         "Whether the point is strictly inside the polygon by the even-odd rule",
-        rings.contains.sql("polygon", "point"),
+        _if_usable(rings.contains.sql("polygon", _POINT)),
     ),
     _Function(
         f"st_centroid(polygon {RING_TYPE})",
         POSITION_TYPE,
         "The planar centroid weighted by signed area, unless that is zero or it is out of range",
-        rings.centroid.sql("polygon"),
+        _if_usable(rings.centroid.sql("polygon")),
     ),
     _Function(
         f"st_geoHash(point {POSITION_TYPE}, chars int)",
@@ -77,13 +83,13 @@ _FUNCTIONS = (
         f"st_asText(point {POSITION_TYPE})",
         "string",
         "A point as well-known text",
-        wkt.point_text.sql("point"),
+        wkt.point_text.sql(_POINT),
     ),
     _Function(
         f"st_polygonAsText(polygon {RING_TYPE})",
         "string",
         "A polygon as well-known text",
-        wkt.polygon_text.sql("polygon"),
+        wkt.polygon_text.sql(rings.closed_if_usable.sql("polygon")),
     ),
 )
 

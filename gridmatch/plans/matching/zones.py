@@ -15,11 +15,14 @@ _ZONES_AGAINST_STORES = """
     WITH areas AS (SELECT zone_id, store_id, st_makePolygon(ring) AS polygon FROM {zones}),
          places AS (SELECT store_id, st_pointFromLocation(location) AS point FROM {stores})
     SELECT zone_id,
-           store_id,
+           areas.store_id,
            st_asText(point) AS store_point,
            st_contains(polygon, point) AS holds_store,
            st_geoHash(st_centroid(polygon), {precision}) AS centroid_geohash
-    FROM areas LEFT JOIN places USING (store_id)
+    FROM areas
+    -- Zones without a store are dealt out by their own id, or one task would get them all.
+    LEFT JOIN places
+        ON coalesce(areas.store_id, zone_id) = places.store_id AND areas.store_id IS NOT NULL
     WHERE polygon IS NOT NULL
 """
 
