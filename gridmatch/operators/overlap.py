@@ -44,13 +44,16 @@ def box_pairs(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         return met.where(f"{boxes_meet} AND {counts_here}").select("a", "b")
 
     # Shapes of different tiers meet in the cells of the coarser one.
-    found, finer = [], ()
+    meetings, finer = [], ()
     for tier in plan_tiers(sized_a.counts + sized_b.counts):
-        found.append(pairs(tier, tier.members, tier.members + finer))
-        if finer:
-            found.append(pairs(tier, finer, tier.members))
+        meetings += [(tier, tier.members, tier.members + finer), (tier, finer, tier.members)]
         finer += tier.members
-    return union_all(found)
+    attended = [
+        (tier, scales_a, scales_b)
+        for tier, scales_a, scales_b in meetings
+        if sized_a.counts.keys() & scales_a and sized_b.counts.keys() & scales_b
+    ]
+    return union_all(pairs(*meeting) for meeting in attended or meetings[:1])
 
 
 def _by_edge(rows: DataFrame, name: str) -> DataFrame:

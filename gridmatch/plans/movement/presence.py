@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmatch.functions import geohash, utc
-from gridmatch.functions.positions import AXES, position
+from gridmatch.functions import geohash, rings, utc
 from gridmatch.operators.containment import HomeIndex, ZoneIndex
 from gridmatch.operators.frames import with_computed
+from gridmatch.operators.lookup import lookup_join
+from gridmatch.operators.overlap import overlap_shares
+from gridmatch.operators.validity import simple_grids
 from gridmatch.plans.changes.grids import grid_versions
-from gridmatch.plans.homes import home_index, home_or_no_grid, housed
+from gridmatch.plans.homes import NO_GRID, home_index, home_or_no_grid, housed
 from gridmatch.plans.movement.tracks import track_points
+from gridmatch.session import materialize
 from gridmatch.sources import layers
 
 # A HyperLogLog sketch with 2**13 registers takes 8 KB at most and errs by about 1.2%.
 _SKETCH_BITS = 13
+# Overlaps below this share of the smaller shape are rounding noise along an edge.
+_NOISE_SHARE = 1e-6
 
 
 def match_as_of(readings: DataFrame, grids: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -33,19 +38,39 @@ def match_as_of(readings: DataFrame, grids: DataFrame, revisions: DataFrame) ->
     return index.assign_distinct(points, in_force).withColumn("grid_code", home_or_no_grid())
 
 
-def match_area_hashes(readings: DataFrame, grids: DataFrame, min_length: int = 7) -> DataFrame:
-    """Each reading that sent a geohash instead of a position, with the home of the cell's middle.
+def match_area_hashes(readings: DataFrame, grids: DataFrame) -> DataFrame:
+    """Each reading that sent a geohash instead of a position, with its likeliest grid.
 
-    :param min_length: a shorter geohash is too vague to name a grid, and gets the empty string.
-        Cells of 7 characters are about 150 m wide.
+    That is the simple grid that covers most of the geohash cell, the smallest code among equals.
+    ``cell_share`` is the part that it covers and ``grid_count`` the number of grids that reach into
+    the cell, so both tell how vague a short geohash is. A reading without a grid has the empty
+    string, and the ``problem`` invalid_geohash or no_grid.
     """
-    unplaced = layers.located_readings(readings).where("position IS NULL")
-    sent = with_computed(unplaced, geohash=geohash.normalize("area_hash"))
-    cells = with_computed(sent.where("geohash IS NOT NULL"), cell=geohash.decode("geohash"))
-    middle = position(*(geohash.degrees_at.sql("cell", "length(geohash)", a, 0.5) for a in AXES))
-    place = F.when(F.length("geohash") >= min_length, middle).alias("position")
-    matched = home_index(grids).assign_distinct(cells.select("point_id", "geohash", place))
-    return matched.withColumn("grid_code", home_or_no_grid())
+    unplaced = layers.located_readings(readings).where("position IS NULL AND area_hash IS NOT NULL")
+    sent = unplaced.select("point_id", geohash.normalize("area_hash").alias("geohash"))
+    sent = materialize(sent.distinct())
+    likeliest = _likeliest_grids(sent.select("geohash").dropna().distinct(), grids)
+    problem = "IF(geohash IS NULL, 'invalid_geohash', IF(grid IS NULL, 'no_grid', NULL))"
+    return lookup_join(sent, likeliest, ["geohash"], "left").selectExpr(
+        "point_id",
+        "geohash",
+        f"coalesce(grid.code, '{NO_GRID}') AS grid_code",
+        "zeroifnull(grid.share) AS cell_share",
+        "zeroifnull(grid_count) AS grid_count",
+        f"{problem} AS problem",
+    )
+
+
+def _likeliest_grids(geohashes: DataFrame, grids: DataFrame) -> DataFrame:
+    ring = f"slice({geohash.outline.sql('cell', 'length(geohash)')}, 1, 4) AS ring"
+    cells = with_computed(geohashes, cell=geohash.decode("geohash")).selectExpr("geohash", ring)
+    cells = cells.withColumn("area", rings.signed_area("ring"))
+    shapes = simple_grids(layers.distinct_grids(grids).select("grid_code", "ring"))
+    pairs = overlap_shares(shapes, cells, _NOISE_SHARE)
+    # Shares are compared in single precision, so that rounding errors break no tie.
+    best = "min_by(struct(key_a AS code, share_b AS share), struct(-float(share_b), key_a)) AS grid"
+    per_cell = pairs.groupBy(F.col("key_b").alias("geohash"))
+    return per_cell.agg(F.expr(best), F.count("*").alias("grid_count"))
 
 
 def count_zone_visitors(readings: DataFrame, zones: DataFrame) -> DataFrame:
