@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from gridmatch.operators.frames import quoted
 from gridmatch.operators.skew import HotKeys
-from gridmatch.session import materialize_measuring, shuffle_partitions
+from gridmatch.session import materialize_measuring, rereadable, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.gridmatch.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 128 * 2**20
@@ -64,13 +64,14 @@ class Lookup:
     """A table with few rows per key, together with an upper bound of its size in bytes.
 
     :param limit_share: how much of the broadcast limit the table may take.
-    :param find_hot_keys: is asked about the large side if the table cannot be broadcast.
+    :param counted_hot_keys: gives the hot keys of the large side if they are known. Otherwise
+        that side is sampled, and stored first if it comes out of a shuffle.
     """
 
     rows: DataFrame
     max_bytes: int
     limit_share: float = 1.0
-    find_hot_keys: Callable[[DataFrame, Sequence[str]], HotKeys | None] = HotKeys.sampled
+    counted_hot_keys: Callable[[], HotKeys | None] | None = None
 
     @classmethod
     def measured(cls, rows: DataFrame) -> Lookup:
@@ -100,7 +101,12 @@ class Lookup:
         """
         if self.is_small:
             return facts, F.broadcast(self.rows), list(keys)
-        hot, strategy = self.find_hot_keys(facts, keys), self._shuffle_strategy()
+        if self.counted_hot_keys:
+            hot = self.counted_hot_keys()
+        else:
+            facts = rereadable(facts)
+            hot = HotKeys.sampled(facts, keys)
+        strategy = self._shuffle_strategy(keys)
         if hot is None:
             return facts, self.rows.hint(strategy), list(keys)
         return hot.scatter(facts), hot.replicate(self.rows).hint(strategy), [*keys, "_salt"]
@@ -112,11 +118,15 @@ class Lookup:
         added = [name for name in joined.columns if name not in left.columns]
         return joined.selectExpr(*quoted([*facts.columns, *added]))
 
-    def _shuffle_strategy(self) -> str:
-        """Hashing spares sorting the large side, but only a merge join can spill to disk."""
+    def _shuffle_strategy(self, keys: Sequence[str]) -> str:
+        """Hashing spares sorting the large side but cannot spill, so the largest part must fit."""
         spark = self.rows.sparkSession
-        fits_a_task = self.max_bytes <= shuffle_partitions(spark) * broadcast_limit(spark)
-        return "shuffle_hash" if fits_a_task else "merge"
+        tasks, limit = shuffle_partitions(spark), broadcast_limit(spark)
+        if self.max_bytes > tasks * limit:
+            return "merge"
+        parts = self.rows.groupBy(F.pmod(F.hash(*quoted(keys)), F.lit(tasks)))
+        sizes = parts.agg(F.expr(f"sum({row_bytes(self.rows)}) AS bytes"))
+        return "shuffle_hash" if sizes.where(f"bytes > {limit}").isEmpty() else "merge"
 
 
 def lookup_join(
@@ -142,7 +152,7 @@ def with_group_totals(
         groups, f"sum({row_bytes(groups)})", "sum(_count)", "max(_count)"
     )
 
-    def counted_hot_keys(*_) -> HotKeys | None:
+    def counted_hot_keys() -> HotKeys | None:
         return HotKeys.from_counts(groups, keys, total, largest)
 
     totals = Lookup(groups.drop("_count"), size, _SINGLE_USE_SHARE, counted_hot_keys)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmatch.functions.positions import AXES
 from gridmatch.operators.containment import GridIndex, merge_copies
-from gridmatch.operators.lookup import Lookup, lookup_join
+from gridmatch.operators.lookup import lookup_join
 from gridmatch.operators.nearest import with_nearest
 from gridmatch.plans.homes import containing_grids, containing_rings, home_index
 from gridmatch.session import materialize
@@ -72,16 +72,16 @@ def stacks(pois: DataFrame, grids: DataFrame, min_pois: int = 5) -> DataFrame:
 
     Many different addresses on one position are the mark of a geocoder's fallback coordinate.
     """
-    points = layers.with_position(layers.located_pois(pois)).select("*", "position.*")
-    homes = home_index(grids).assign_distinct(points.select("poi_id", "position", *AXES))
-    places = materialize(homes.groupBy(*AXES, "grid_code").agg(F.count("*").alias("poi_count")))
-    stacked = Lookup.measured(places.where(F.col("poi_count") >= min_pois))
-    addresses = (
-        stacked.join(points, AXES)
-        .groupBy(*places.columns)
-        .agg(F.count_distinct("address").alias("address_count"))
+    points = layers.with_position(layers.located_pois(pois))
+    digests = points.selectExpr("poi_id", "position.*", "unhex(md5(address)) AS address")
+    counts = digests.groupBy(*AXES).agg(
+        F.count_distinct("poi_id").alias("poi_count"),
+        F.count_distinct("address").alias("address_count"),
     )
+    homes = home_index(grids).assign(counts.withColumn("position", F.struct(*AXES)))
+    places = materialize(homes.drop("position"))
     loads = places.groupBy("grid_code").agg(F.sum("poi_count").alias("grid_pois"))
-    return lookup_join(addresses, loads, ["grid_code"], "left").selectExpr(
+    stacked = places.where(F.col("poi_count") >= min_pois)
+    return lookup_join(stacked, loads, ["grid_code"], "left").selectExpr(
         *AXES, "poi_count", "address_count", "grid_code", "poi_count / grid_pois AS grid_share"
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -67,6 +68,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """The rows, materialized if reading them a second time would repeat a shuffle."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return materialize(rows) if re.search(r"(^|- )Exchange ", plan) else rows
+
+
 def materialize_measuring(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, *tuple[Any, ...]]:
     """:func:`materialize`, and SQL aggregates of the rows from the same pass; 0 stands for null."""
     observed = rows.observe("measures", *(F.expr(sql).alias(sql) for sql in aggregates))
