@@ -21,6 +21,16 @@ def at_corners(grids: DataFrame, *columns: str) -> DataFrame:
     return grids.selectExpr(*columns, "inline(array_distinct(ring))")
 
 
+def with_isolation(grids: DataFrame) -> DataFrame:
+    """Add ``is_isolated``: whether the grid has no neighbour. ``grids`` is read twice."""
+    corners = at_corners(grids, "grid_code").groupBy("lat", "lon")
+    users = corners.agg(F.min("grid_code").alias("grid_code"), F.count("*").alias("users"))
+    own = users.where("users = 1").groupBy("grid_code").agg(F.count("*").alias("_own_corners"))
+    return grids.join(own, "grid_code", "left").selectExpr(
+        *quoted(grids.columns), "_own_corners <=> size(array_distinct(ring)) AS is_isolated"
+    )
+
+
 def neighbourhood_members(grids: DataFrame) -> DataFrame:
     """Each ``grid_code`` once with itself and once with each neighbour, as the struct ``member``.
 

@@ -1,8 +1,9 @@
 """Regrouping grids into connected, compact territories with about equal numbers of POIs.
 
-Every connected *area* of the layer is cut into north-south strips, and each strip into
-territories, at equal shares of its POIs. Where a river or a ragged edge parts a territory, its
-lesser pieces go to the territories next to them, so that each territory is connected.
+A grid that has a territory's load by itself becomes one. Every connected *area* of the others is
+cut into north-south strips, and each strip into territories, at equal shares of its POIs. Where a
+river or a ragged edge parts a territory, its lesser pieces go to the territories next to them.
+Territories that are still uneven then shift their borders with their neighbours, pair by pair.
 """
 
 from __future__ import annotations
@@ -11,24 +12,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.functions import quads
+from gridmatch.kernels.borders import shift_border
 from gridmatch.operators.containment import HomeIndex
 from gridmatch.operators.frames import first_per_group
 from gridmatch.operators.lookup import lookup_join, with_group_totals
-from gridmatch.operators.neighbours import spread_to_unlabelled, with_connected_area
+from gridmatch.operators.neighbours import (
+    at_corners,
+    spread_to_unlabelled,
+    with_connected_area,
+    with_isolation,
+)
 from gridmatch.operators.ordered import OrderedGroups
 from gridmatch.plans.homes import home_index, poi_counts, usable_grids_with
-from gridmatch.session import materialize
+from gridmatch.session import materialize, materialize_measuring
 
 _WIDTH_TO_HEIGHT = """try_divide(
     (max(position.lon) - min(position.lon)) * cos(radians(min(position.lat))),
     max(position.lat) - min(position.lat))"""
+_MAX_BORDER_SHIFTS = 12
 
 
 def balance_territories(
-    pois: DataFrame, grids: DataFrame, pois_per_territory: int | None = None
+    pois: DataFrame,
+    grids: DataFrame,
+    pois_per_territory: int | None = None,
+    tolerance: float = 0.25,
 ) -> DataFrame:
     """Each usable grid with its POIs, its ``territory_code`` and that territory's totals.
 
+    A territory whose load is off ``target_pois`` by more than the tolerance has an ``exception``:
+    overloaded_grid, isolated_area if it has no neighbour to share with, or else uneven.
+
     :param pois_per_territory: the load to aim for. By default it is the mean of today's
         districts, which gives about as many territories as there are districts.
     """
@@ -36,20 +50,31 @@ def balance_territories(
     loaded = materialize(loaded.withColumn("position", quads.middle("ring")))
     mean_load = "ceil(sum(poi_count) / greatest(count(DISTINCT district_code), 1))"
     target = pois_per_territory or loaded.selectExpr(mean_load).first()[0] or 1
-
-    in_areas = materialize(with_connected_area(loaded, "area"))
-    guests = materialize(_hosts_of(in_areas))
-    # A single grid cannot be split, so one above the target counts as exactly one territory.
-    weight = F.expr(f"least(sum(poi_count), {target}) AS weight")
-    weights = guests.groupBy(F.col("host").alias("grid_code")).agg(weight)
-    hosts = in_areas.select("grid_code", "ring", "position", "area").join(weights, "grid_code")
-    territories = _reconnect(materialize(_cut(materialize(hosts), target))).selectExpr(
-        "grid_code AS host", "concat(area, '/', territory) AS territory_code"
+    lightest, heaviest = (1 - tolerance) * target, (1 + tolerance) * target
+
+    guests = materialize(_hosts_of(loaded))
+    weights = guests.groupBy("host").sum("poi_count").toDF("grid_code", "weight")
+    hosts = materialize(loaded.select("grid_code", "ring", "position").join(weights, "grid_code"))
+    is_full = F.col("weight") >= lightest
+    in_areas = materialize(with_connected_area(hosts.where(~is_full), "area"))
+    cut = _reconnect(materialize(_cut(in_areas, target))).selectExpr(
+        *hosts.columns,
+        "concat(area, '/', territory) AS territory_code",
+        "IF(wanted = 1, 'isolated_area', 'uneven') AS exception",
     )
+    full = hosts.where(is_full).selectExpr("grid_code", "grid_code || '/0'", "'overloaded_grid'")
+    shared = _evened(cut, lightest, heaviest).select("grid_code", "territory_code", "exception")
 
-    members = guests.join(territories, "host").select("grid_code", "territory_code", "poi_count")
+    members = guests.join(shared.union(full).withColumnRenamed("grid_code", "host"), "host")
     totals = {"territory_grids": F.count("*"), "territory_pois": F.sum("poi_count")}
-    return with_group_totals(materialize(members), ["territory_code"], **totals)
+    return with_group_totals(materialize(members), ["territory_code"], **totals).selectExpr(
+        "grid_code",
+        "territory_code",
+        "poi_count",
+        *totals,
+        f"bigint({target}) AS target_pois",
+        f"IF(territory_pois BETWEEN {lightest} AND {heaviest}, NULL, exception) AS exception",
+    )
 
 
 def _hosts_of(grids: DataFrame) -> DataFrame:
@@ -58,8 +83,8 @@ def _hosts_of(grids: DataFrame) -> DataFrame:
     That is the grid itself, except for a stray that has no neighbour but lies on top of the
     tiling: it goes with the grid under its middle instead of forming a territory of its own.
     """
-    sized = with_group_totals(grids, ["area"], area_grids=F.count("*"))
-    tiled, strays = sized.where("area_grids > 1"), sized.where("area_grids = 1")
+    marked = materialize(with_isolation(grids))
+    tiled, strays = marked.where("NOT is_isolated"), marked.where("is_isolated")
     placed = HomeIndex(tiled).assign_distinct(
         strays.selectExpr("grid_code AS stray", "poi_count", "position")
     )
@@ -84,7 +109,7 @@ def _cut(grids: DataFrame, target: int) -> DataFrame:
     )
     first, beyond = "ceil(strip * wanted / strips)", "ceil((strip + 1) * wanted / strips)"
     return _with_share_before(in_strips, ["area", "strip"], "lat").selectExpr(
-        *grids.columns, f"int({first} + floor(share * ({beyond} - {first}))) AS territory"
+        *grids.columns, "wanted", f"int({first} + floor(share * ({beyond} - {first}))) AS territory"
     )
 
 
@@ -105,3 +130,50 @@ def _reconnect(grids: DataFrame) -> DataFrame:
     main = first_per_group(weights, territory, "weight DESC, piece").select("piece", "territory")
     kept = lookup_join(pieces.drop("territory"), main, ["piece"], "left")
     return spread_to_unlabelled(kept, "territory")
+
+
+def _evened(grids: DataFrame, lightest: float, heaviest: float) -> DataFrame:
+    """Shift borders while an uneven territory has a neighbour with which that was not tried yet.
+
+    In each pass a territory is in one pair at most, and a task holds the grids of one pair.
+    """
+    grids, tried = materialize(grids), []
+    for _ in range(_MAX_BORDER_SHIFTS):
+        pairs = _adjacent_pairs(grids).where(f"light.load < {lightest} OR heavy.load > {heaviest}")
+        for earlier in tried:
+            pairs = pairs.join(earlier, ["light", "heavy"], "anti")
+        pairs, count = materialize_measuring(_steepest(pairs), "count(*)")
+        if not count:
+            break
+        tried.append(pairs)
+        sides = pairs.selectExpr(
+            "light.code AS receiver",
+            "stack(2, light.code, false, heavy.code, true) AS (territory_code, is_heavier)",
+        )
+        corners = "transform(ring, corner -> xxhash64(corner)) AS corners"
+        both = grids.join(sides, "territory_code").selectExpr(
+            "receiver", "is_heavier", "grid_code", "weight", "position.*", corners
+        )
+        ceded = both.groupBy("receiver").applyInPandas(
+            shift_border, "grid_code string, receiver string"
+        )
+        owner = F.coalesce("receiver", "territory_code")
+        moved = grids.join(ceded, "grid_code", "left").withColumn("territory_code", owner)
+        grids = materialize(moved.drop("receiver"))
+    return grids
+
+
+def _adjacent_pairs(grids: DataFrame) -> DataFrame:
+    """The ``light`` and the ``heavy`` territory of each corner, as structs of load and code."""
+    loaded = with_group_totals(grids, ["territory_code"], load=F.sum("weight"))
+    corners = at_corners(loaded, "struct(load, territory_code AS code) AS side")
+    ends = F.min("side").alias("light"), F.max("side").alias("heavy")
+    pairs = corners.groupBy("lat", "lon").agg(*ends).where("light.load < heavy.load")
+    return pairs.select("light", "heavy").distinct()
+
+
+def _steepest(pairs: DataFrame) -> DataFrame:
+    """The pairs that for both their territories are the one with the widest gap."""
+    of_each = pairs.selectExpr("*", "explode(array(light.code, heavy.code)) AS code")
+    chosen = first_per_group(of_each, ["code"], "light.load - heavy.load, light, heavy")
+    return chosen.groupBy("light", "heavy").count().where("count = 2").drop("count")

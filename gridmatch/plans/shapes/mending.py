@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.functions import quads, sphere
-from gridmatch.functions.positions import Point, checked, position
+from gridmatch.functions.positions import AXES, Point, checked, position
+from gridmatch.operators.containment import GridIndex
 from gridmatch.operators.frames import first_per_group, with_computed
 from gridmatch.operators.lookup import lookup_join, with_group_totals
 from gridmatch.operators.nearest import with_nearest
+from gridmatch.operators.neighbours import with_isolation
+from gridmatch.operators.overlap import box_pairs
 from gridmatch.operators.proximity import with_chain_group
 from gridmatch.operators.validity import with_quad_facts
 from gridmatch.session import materialize
@@ -76,6 +79,41 @@ def restore(grids: DataFrame, tolerance_m: float) -> DataFrame:
     return _replace_corners(offered, "restored", F.col("restored"))
 
 
+def realign(grids: DataFrame, max_shift: float) -> DataFrame:
+    """Move each cell that has slipped off the tiling back into the gap that it left.
+
+    Such a cell shares no corner with another. Each of its corners goes to the nearest corner of a
+    fitting cell of about its size, if all four have one and no fitting cell lies between them.
+
+    :param max_shift: how far a corner may move, as a share of the cell's side.
+    """
+    sound = with_quad_facts(grids).where(_IS_SOUND).select("grid_code", "ring", "area")
+    cells = materialize(with_isolation(sound))
+    loose, fitting = cells.where("is_isolated"), cells.where("NOT is_isolated")
+
+    reach = f"{max_shift}D * sqrt(area)"
+    low, high = (
+        ", ".join(f"array_{end}(ring.{axis}) {sign} {reach} AS {axis}" for axis in AXES)
+        for end, sign in (("min", "-"), ("max", "+"))
+    )
+    widened = f"array(struct({low}), struct({high})) AS ring"
+    seekers = loose.selectExpr("grid_code", "area", f"{reach} AS reach", "ring AS corners", widened)
+    offers = (
+        box_pairs(fitting, seekers)
+        .where("a.area BETWEEN b.area / 2 AND b.area * 2")
+        .selectExpr("b.*", "explode(a.ring) AS anchor")
+        .selectExpr("*", "posexplode(corners) AS (number, corner)")
+        .selectExpr("*", "hypot(anchor.lat - corner.lat, anchor.lon - corner.lon) AS shift")
+        .where("shift <= reach")
+    )
+    nearest = (f"min(IF(number = {i}, struct(shift, anchor), NULL)).anchor" for i in range(4))
+    snapped = offers.groupBy("grid_code").agg(quads.if_usable(*nearest).alias("ring"))
+    gaps = with_quad_facts(snapped).where(_IS_SOUND)
+    middles = gaps.selectExpr("grid_code", "ring AS gap", f"{quads.middle.sql('ring')} AS position")
+    vacant = GridIndex(fitting.select("ring")).misses(materialize(middles))
+    return _replace_corners(grids.join(vacant, "grid_code", "left"), "realigned", F.col("gap"))
+
+
 def _guesses() -> list[str]:
     """SQL for the rings that a damaged cell may have had.
 

@@ -7,8 +7,10 @@ The steps, with the word that each adds to a grid's ``repairs``:
 3. ``welded``: corners a hair apart become one, which closes the sliver between their cells.
 4. ``restored``: a missing, doubled or dented corner, or the far side of a flat ring, is put back
    where the rest of the cell implies it, provided that another grid has a corner there. This
-   closes the gaps that damaged cells leave. Gaps without a cell, such as rivers, stay open.
-5. ``trimmed`` or ``covered``: a grid gives up the ground that a grid of higher standing has too,
+   closes the gaps that damaged cells leave.
+5. ``realigned``: a cell that has slipped as a whole is snapped back to its neighbours' corners.
+   Gaps without a cell, such as rivers, stay open.
+6. ``trimmed`` or ``covered``: a grid gives up the ground that a grid of higher standing has too,
    which may be all of it. Grids that fit the tiling stand highest.
 
 A grid that is no polygon even then is marked ``beyond_repair``.
@@ -31,18 +33,22 @@ _FATE = """CASE
 END"""
 
 
-def repair_layer(grids: DataFrame, weld_m: float = 1.0, restore_m: float = 10.0) -> DataFrame:
+def repair_layer(
+    grids: DataFrame, weld_m: float = 1.0, restore_m: float = 10.0, max_shift: float = 0.5
+) -> DataFrame:
     """Each grid once, with its ``repairs`` and the ``area`` and ``outline`` that it ends up with.
 
     The last two are null for a grid that is covered by others or beyond repair.
 
     :param weld_m: corners at most this far apart are one corner.
     :param restore_m: how far an implied corner may be from the existing one that confirms it.
+    :param max_shift: how far a cell may have slipped, as a share of its side.
     """
     distinct = POI_GRIDS.check(grids).dropDuplicates(["grid_code"])
     untangled = materialize(mending.untangle(mending.unswap(distinct)))
     welded = materialize(mending.weld(untangled, weld_m))
-    mended = materialize(mending.restore(welded, restore_m))
+    restored = materialize(mending.restore(welded, restore_m))
+    mended = materialize(mending.realign(restored, max_shift))
     ground = trimming.ground_kept(simple_grids(mended))
     repaired = with_quad_facts(mended).drop("area").join(ground, "grid_code", "left")
     repairs = f"concat(repairs, {_FATE}) AS repairs"

@@ -62,3 +62,14 @@ def test_territories_are_connected_and_complete(spark, odd, odd_dir):
         members = [code for code in rings if territories[code] == territory]
         assert territory[1:] == (len(members), sum(loads[code] for code in members))
         assert len(set(brute_force.components(members, adjoin).values())) == 1
+
+
+def test_only_overloaded_grids_and_isolated_areas_miss_the_target(spark, data_root):
+    rows = balanced_grid_territories(spark, str(data_root / "sf0.1")).toPandas()
+    territories = rows.sort_values("poi_count").groupby("territory_code").tail(1)
+    load = territories["territory_pois"] / territories["target_pois"]
+    area = territories["territory_code"].str.rpartition("/")[0]
+    is_overloaded = territories["poi_count"] > 1.25 * territories["target_pois"]
+    assert list(territories["exception"].isna()) == list(load.between(0.75, 1.25))
+    assert list(territories["exception"] == "overloaded_grid") == list(is_overloaded)
+    assert (load.between(0.75, 1.25) | is_overloaded | ~area.duplicated(keep=False)).all()

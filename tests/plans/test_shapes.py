@@ -108,3 +108,12 @@ def test_each_kind_of_damage_is_mended_and_named(spark):
     expected |= {code: ([code], None) for code in ("covered", "beyond_repair")}
     expected["trimmed"] = (["trimmed"], SIDE**2 / 2)
     assert by_key(repair_layer(grids), "grid_code", "repairs", "area") == expected
+
+
+def test_a_shifted_cell_returns_to_its_gap_and_a_river_stays_open(spark):
+    columns = 0, 1, 2, 4, 5
+    rings = {f"{y} {x}": square(y * SIDE, x * SIDE, SIDE) for y in range(3) for x in columns}
+    rings["1 1"] = square(1.1 * SIDE, 1.1 * SIDE, SIDE)
+    grids = frame(spark, POI_GRIDS.ddl, [typed_grid(code, ring) for code, ring in rings.items()])
+    expected = dict.fromkeys(rings, ([], SIDE**2)) | {"1 1": (["realigned"], SIDE**2)}
+    assert by_key(repair_layer(grids), "grid_code", "repairs", "area") == expected
