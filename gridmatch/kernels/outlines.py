@@ -11,6 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ Span = tuple[Fraction | float, Fraction | float]
 
 _LEFT, _RIGHT = 1, -1
 _EDGES = pa.list_(pa.list_(pa.list_(pa.float64())))
+_CHAINS = pa.list_(pa.struct([("points", pa.list_(pa.float64())), ("text", pa.string())]))
 _POLYGONS = pa.struct([("area", pa.float64()), ("text", pa.string())])
 
 
@@ -86,28 +88,57 @@ def exposed_pieces(edge: pa.Array, earlier: pa.Array, later: pa.Array, frame: pa
     return pa.array(list(map(_exposed, *columns)), _EDGES)
 
 
-def _loops(pieces: Iterable[Edge]) -> Iterator[np.ndarray]:
-    """Chain pieces into rings that visit no point twice, taking the sharpest left turn at forks."""
+def _chains_of_tile(pieces: Iterable[Edge]) -> Iterator[dict]:
+    """Join pieces at each point that only one leaves; a tile holds all that leave its points."""
     exits = defaultdict(list)
     for start, end in sorted(pieces):
         exits[tuple(start)].append(tuple(end))
+    passed = {end for ends in exits.values() for end in ends if len(exits.get(end, ())) == 1}
+    for start in sorted(exits, key=passed.__contains__):
+        while exits[start]:
+            points = [start, exits[start].pop()]
+            while points[-1] in passed and exits[points[-1]]:
+                points.append(exits[points[-1]].pop())
+            pairs = (" ".join(np.format_float_positional(v, trim="-") for v in p) for p in points)
+            yield {"points": np.ravel(points), "text": ", ".join(pairs)}
 
-    def turn(a: Point, b: Point, c: Point) -> float:
-        ux, uy, vx, vy = b[0] - a[0], b[1] - a[1], c[0] - b[0], c[1] - b[1]
-        return math.atan2(ux * vy - uy * vx, ux * vx + uy * vy)
 
-    for origin in list(exits):
-        path, came_from, here = {origin: None}, origin, origin
+def chains(pieces: pa.Array) -> pa.Array:
+    """For the pieces that start in each tile, their unbranched runs as coordinates and as text."""
+    return pa.array([list(_chains_of_tile(tile.as_py())) for tile in pieces], _CHAINS)
+
+
+class _Chain(NamedTuple):
+    points: np.ndarray
+    text: str
+
+
+def _joined(parts: Sequence[_Chain]) -> _Chain:
+    first, *later = parts
+    points = np.concatenate([first.points, *(part.points[1:] for part in later)])
+    return _Chain(points, ",".join([first.text, *(part.text.partition(",")[2] for part in later)]))
+
+
+def _turn(before: _Chain, after: _Chain) -> float:
+    (ux, uy), (vx, vy) = before.points[-1] - before.points[-2], after.points[1] - after.points[0]
+    return math.atan2(ux * vy - uy * vx, ux * vx + uy * vy)
+
+
+def _loops(parts: Iterable[_Chain]) -> Iterator[_Chain]:
+    """Stitch chains into rings that visit no point twice, by the sharpest left turn at forks."""
+    exits = defaultdict(list)
+    for part in parts:
+        exits[tuple(part.points[0])].append(part)
+    for here in list(exits):
+        path, last = {}, None
         while exits[here]:
-            step = max(exits[here], key=lambda end: turn(came_from, here, end))
-            exits[here].remove(step)
-            came_from, here = here, step
-            loop = []
+            choice = np.argmax([_turn(last, part) for part in exits[here]]) if last else 0
+            last = path[here] = exits[here].pop(choice)
+            here, closed = tuple(last.points[-1]), []
             while here in path:
-                loop.append(path.popitem()[0])
-            path[here] = None
-            if len(loop) > 2:
-                yield np.array([*reversed(loop), here])
+                closed.append(path.popitem()[1])
+            if closed and len((loop := _joined(closed[::-1])).points) > 3:
+                yield loop
 
 
 def _area(loop: np.ndarray) -> float:
@@ -121,26 +152,29 @@ def _encloses(loop: np.ndarray, point: np.ndarray) -> bool:
     return np.count_nonzero(((y[:-1] > 0) != (y[1:] > 0)) & passes_east) % 2 == 1
 
 
-def _multipolygon(pieces: Iterable[Edge]) -> dict:
-    loops = sorted(((_area(loop), loop) for loop in _loops(pieces)), key=lambda pair: pair[0])
+def _multipolygon(parts: pa.StructArray) -> dict:
+    stitched = _loops(
+        _Chain(points.values.to_numpy().reshape(-1, 2), text.as_py())
+        for points, text in zip(*parts.flatten())
+    )
+    loops = sorted(((_area(loop.points), loop) for loop in stitched), key=lambda pair: pair[0])
     polygons = [[loop] for area, loop in loops if area > 0]
-    lows = np.array([shell.min(axis=0) for shell, in polygons]).reshape(-1, 2)
-    highs = np.array([shell.max(axis=0) for shell, in polygons]).reshape(-1, 2)
+    shells = [shell.points for (shell,) in polygons]
+    lows = np.array([shell.min(axis=0) for shell in shells]).reshape(-1, 2)
+    highs = np.array([shell.max(axis=0) for shell in shells]).reshape(-1, 2)
     for hole in (loop for area, loop in loops if area < 0):
-        probe = hole[:2].mean(axis=0)
+        probe = hole.points[:2].mean(axis=0)
         around = np.flatnonzero(((lows <= probe) & (probe <= highs)).all(axis=1))
-        next((polygons[i] for i in around if _encloses(polygons[i][0], probe)), []).append(hole)
+        next((polygons[i] for i in around if _encloses(shells[i], probe)), []).append(hole)
 
     def listed(parts: Iterable[str]) -> str:
         return f"({', '.join(parts)})"
 
-    def ring_text(loop: np.ndarray) -> str:
-        return listed(" ".join(np.format_float_positional(v, trim="-") for v in p) for p in loop)
-
-    body = listed(listed(map(ring_text, polygon)) for polygon in polygons) if polygons else "EMPTY"
-    return {"area": math.fsum(area for area, _ in loops), "text": f"MULTIPOLYGON {body}"}
+    body = listed(listed(f"({loop.text})" for loop in polygon) for polygon in polygons)
+    area = math.fsum(area for area, _ in loops)
+    return {"area": area, "text": f"MULTIPOLYGON {body if polygons else 'EMPTY'}"}
 
 
-def multipolygons(pieces: pa.Array) -> pa.Array:
-    """For each list of outline pieces, the ``area`` they enclose and its well-known ``text``."""
-    return pa.array(list(map(_multipolygon, pieces.to_pylist())), _POLYGONS)
+def multipolygons(parts: pa.Array) -> pa.Array:
+    """For each list of :func:`chains`, the ``area`` they enclose and its well-known ``text``."""
+    return pa.array([_multipolygon(of_key.values) for of_key in parts], _POLYGONS)

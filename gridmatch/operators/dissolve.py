@@ -1,8 +1,9 @@
 """Union and difference of grids, worked out edge by edge so that a group may be of any size.
 
 Edges that two grids share cancel in an aggregation, which removes nearly all of a tiling. Each
-remaining edge is joined to the grids that touch it and cut against them. Only the finished
-outline, which is the output row itself, is gathered in one place.
+remaining edge is joined to the grids that touch it, and only if one of them may hide a part of it
+does it go to Python to be cut. The pieces are chained tile by tile. Only those chains, which make
+up the output row itself, are gathered in one place.
 
 All rings must be simple and counter-clockwise; see :mod:`gridmatch.operators.validity`.
 """
@@ -16,13 +17,14 @@ from gridmatch.functions import rings
 from gridmatch.functions.positions import Point
 from gridmatch.kernels import outlines
 from gridmatch.operators.containment import merge_copies
-from gridmatch.operators.frames import union_all
+from gridmatch.operators.frames import union_all, with_computed
 from gridmatch.operators.lookup import lookup_join
 from gridmatch.operators.overlap import box_pairs
 from gridmatch.session import materialize
 
 # Above the rounding error of any cross product of positions, so that its sign can be trusted.
 _CLEARLY_ASIDE = 1e-10
+_TILES_PER_DEGREE = 8
 
 
 def _coordinates(ring: str) -> Column:
@@ -56,34 +58,58 @@ def _unshared_edges(shapes: DataFrame, key: str) -> DataFrame:
     return directed.where("up != down").selectExpr(key, "grid_code", ring)
 
 
+def _parted(a: str, b: str, left: str, right: str) -> str:
+    """SQL for whether each of two lists of vertices lies on its side of a segment, or at an end."""
+    offset = rings.cross.sql(*map(Point.of, (a, b, "_vertex")))
+    at_end = f"_vertex = {a} OR _vertex = {b}"
+    return " AND ".join(
+        f"forall({vertices}, _vertex -> {at_end} OR {side}{offset} > {_CLEARLY_ASIDE}D)"
+        for vertices, side in ((left, ""), (right, "-"))
+    )
+
+
+def _hides_nothing() -> str:
+    """SQL that holds for most rings ``b`` that hide no part of edge ``a``, and for no other.
+
+    A line then parts the two: either that of the edge, or that of an edge of the ring.
+    """
+    nothing, following = "slice(a.ring, 1, 0)", "b.ring[(_i + 1) % size(b.ring)]"
+    by_edge = (_parted(f"a.ring[{i}]", f"a.ring[{1 - i}]", "b.ring", nothing) for i in (0, 1))
+    by_ring = _parted("b.ring[_i]", following, "b.ring", "a.ring")
+    parted = f"{' OR '.join(by_edge)} OR exists(sequence(0, size(b.ring) - 1), _i -> {by_ring})"
+    has_both_ends = "array_contains(b.ring, a.ring[0]) AND array_contains(b.ring, a.ring[1])"
+    is_own = "b.grid_code IS NULL OR b.grid_code <=> a.grid_code"
+    return f"{is_own} OR NOT ({has_both_ends}) AND ({parted})"
+
+
 def _exposed_pieces(edges: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
     """``key`` and ``piece`` for what the shapes of the same key leave uncovered of each edge."""
-    offset = rings.cross.sql(*map(Point.of, ("a.ring[0]", "a.ring[1]", "vertex")))
-    reaches_line = (
-        f"exists(b.ring, vertex -> {offset} <= {_CLEARLY_ASIDE}D)"
-        f" AND exists(b.ring, vertex -> {offset} >= -{_CLEARLY_ASIDE}D)"
-    )
     is_earlier = F.expr("(b.grid_code < a.grid_code) IS TRUE")
-    other_ring = F.when(F.col("b.grid_code").isNotNull(), _coordinates("b.ring"))
-    surrounded = (
-        box_pairs(edges, shapes, by=[key])
-        .where(reaches_line)
+    cutter = F.when(~F.expr(_hides_nothing()), _coordinates("b.ring"))
+    surrounded = materialize(
+        with_computed(box_pairs(edges, shapes, by=[key]), cutter=cutter)
         .groupBy("a")
         .agg(
-            F.collect_list(F.when(is_earlier, other_ring)).alias("earlier"),
-            F.collect_list(F.when(~is_earlier, other_ring)).alias("later"),
+            F.collect_list(F.when(is_earlier, F.col("cutter"))).alias("earlier"),
+            F.collect_list(F.when(~is_earlier, F.col("cutter"))).alias("later"),
         )
     )
+    is_whole = F.expr("size(earlier) + size(later) = 0 AND a.frame IS NULL")
+    whole = surrounded.where(is_whole).select(f"a.{key}", _coordinates("a.ring").alias("piece"))
     cut = F.arrow_udf(outlines.exposed_pieces, "array<array<array<double>>>")
     pieces = cut(_coordinates("a.ring"), "earlier", "later", _coordinates("a.frame"))
-    return surrounded.select(f"a.{key}", F.explode(pieces).alias("piece"))
+    return whole.union(surrounded.where(~is_whole).select(f"a.{key}", F.explode(pieces)))
 
 
 def _chained(pieces: DataFrame, key: str) -> DataFrame:
-    chain = F.arrow_udf(outlines.multipolygons, "struct<area: double, text: string>")
-    gathered = pieces.groupBy(key).agg(F.collect_list("piece").alias("pieces"))
-    chained = gathered.select(key, chain("pieces").alias("polygons"))
-    return chained.select(key, "polygons.area", F.col("polygons.text").alias("outline"))
+    chain = F.arrow_udf(outlines.chains, "array<struct<points: array<double>, text: string>>")
+    stitch = F.arrow_udf(outlines.multipolygons, "struct<area: double, text: string>")
+    tile = (F.floor(F.col("piece")[0][axis] * _TILES_PER_DEGREE) for axis in (0, 1))
+    tiles = pieces.groupBy(key, *tile).agg(F.collect_list("piece").alias("pieces"))
+    chains = tiles.select(key, F.explode(chain("pieces")).alias("chain"))
+    gathered = chains.groupBy(key).agg(F.sort_array(F.collect_list("chain")).alias("chains"))
+    stitched = gathered.select(key, stitch("chains").alias("polygons"))
+    return stitched.select(key, "polygons.area", F.col("polygons.text").alias("outline"))
 
 
 def dissolve(grids: DataFrame, key: str) -> DataFrame:
