@@ -17,6 +17,7 @@ from gridmatch.plans.matching.first_match import Search
 from gridmatch.plans.matching.reports import match_report, write_report
 from gridmatch.session import build_session
 from gridmatch.sources.database import Database
+from gridmatch.sources.files import refuse_existing
 from gridmatch.sources.tables import POI_GRIDS, POIS, STORE_GRIDS, STORES, TRADE_ZONES, read
 from gridmatch.streaming.crossings import ZoneCrossingStream
 from gridmatch.streaming.deliveries import DeliveryMatchStream
@@ -37,6 +38,15 @@ _STREAMS = {
 _DATA = {"required": True, "help": "the folder that holds <table>.parquet"}
 _OUTPUT = {"required": True, "help": "a path that does not exist yet"}
 _PRECISION = {"type": int, "choices": range(1, MAX_PRECISION + 1), "help": "geohash characters"}
+# The options of the run command that are passed to jobs with a parameter of that name.
+_JOB_OPTIONS = {
+    "precision": _PRECISION,
+    "lon_first": {"action": "store_true", "help": 'location text is "lon,lat"'},
+    "grid_buckets": {"help": "the table that grid_buckets_build stored"},
+    "cover_index": {"help": "the table that grid_cover_index stored"},
+    "store_lookup": {"help": "the table that store_lookup_build stored"},
+    "grid_lookup": {"help": "the table that grid_lookup_build stored"},
+}
 
 
 def _list_jobs(_: Namespace) -> None:
@@ -47,13 +57,23 @@ def _list_jobs(_: Namespace) -> None:
 
 def _run(args: Namespace) -> None:
     """Run a batch job on a folder of Parquet tables."""
-    spark, job = build_session(), batch_jobs()[args.job]
+    job = batch_jobs()[args.job]
+    accepted = inspect.signature(job).parameters
+    options = {name: getattr(args, name) for name in _JOB_OPTIONS if getattr(args, name)}
+    if refused := options.keys() - accepted:
+        raise SystemExit(f"{args.job} does not take {', '.join(map(_flag, sorted(refused)))}")
+    if "output" in accepted:
+        options["output"] = args.tables or args.output and f"{args.output.rstrip('/')}.tables"
+    spark = build_session()
     if args.output is None:
-        job(spark, args.data).show()
-    elif "output" in inspect.signature(job).parameters:
-        job(spark, args.data, args.output)
+        job(spark, args.data, **options).show()
     else:
-        job(spark, args.data).write.parquet(args.output)
+        refuse_existing(spark, args.output)
+        job(spark, args.data, **options).write.parquet(args.output)
+
+
+def _flag(option: str) -> str:
+    return "--" + option.replace("_", "-")
 
 
 def _report(args: Namespace) -> None:
@@ -108,6 +128,9 @@ def _parser() -> ArgumentParser:
     run.add_argument("job", choices=batch_jobs(), metavar="JOB")
     run.add_argument("--data", **_DATA)
     run.add_argument("--output", help="where to store the result; without it, some rows are shown")
+    run.add_argument("--tables", help="where a job keeps its own files; OUTPUT.tables by default")
+    for name, settings in _JOB_OPTIONS.items():
+        run.add_argument(_flag(name), **settings)
 
     report = command("report", _report)
     report.add_argument("--data", **_DATA)

@@ -47,6 +47,14 @@ def polygon_text(closed_ring: str) -> str:
     return f"concat('POLYGON ((', {_path(closed_ring)}, '))')"
 
 
+@Formula
+def polygon_vertices(text: str) -> str:
+    """The closed ring that :func:`polygon_text` wrote."""
+    lat, lon = (f"double(substring_index(_pair, ' ', {end}))" for end in (-1, 1))
+    pairs = f"split(btrim({text}, 'POLYGON ()'), ', ')"
+    return f"transform({pairs}, _pair -> struct({lat} AS lat, {lon} AS lon))"
+
+
 @Formula
 def multipolygon_text(closed_ring: str) -> str:
     """The same polygon as a ``MULTIPOLYGON`` of one part."""

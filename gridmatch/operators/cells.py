@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from gridmatch.functions import geohash
 from gridmatch.operators.lookup import row_bytes
 from gridmatch.session import materialize_measuring
 
@@ -66,6 +67,17 @@ class Tier:
         return f"explode(sequence({self.step(f'min_{axis}')}, {self.step(f'max_{axis}')}))"
 
 
+@dataclass(frozen=True)
+class GeohashTier:
+    """The cells of a lookup table that is keyed by geohashes of one length."""
+
+    length: int
+
+    def cell(self, lat: str, lon: str) -> str:
+        """SQL for the key of the cell that holds a position."""
+        return geohash.cell_of.sql(f"named_struct('lat', {lat}, 'lon', {lon})", self.length)
+
+
 def _cell_key(row: str, column: str) -> str:
     """Row and column in one bigint, the kind of key that Spark joins on fastest."""
     return f"({row} * {_ROW_STRIDE} + {column})"

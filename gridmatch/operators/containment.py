@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmatch.functions import quads, rings
+from gridmatch.functions import geohash, quads, rings
 from gridmatch.functions.positions import Point
-from gridmatch.operators.cells import SizedShapes, Tier, plan_tiers
+from gridmatch.operators.cells import GeohashTier, SizedShapes, Tier, plan_tiers
 from gridmatch.operators.frames import fence, quoted, spread, union_all
 from gridmatch.operators.lookup import Lookup
+from gridmatch.session import rereadable
 
 _PROBE = Point("_lat", "_lon")
 _PROBE_COLUMNS = ("_cell", "_salt", *_PROBE)
@@ -24,10 +25,10 @@ _IN_BOX = "_lat >= min_lat AND _lat <= max_lat AND _lon >= min_lon AND _lon <= m
 _GRID_SIDE = quads.side.sql(_PROBE)
 
 # For each tier of a layer, its shapes by ``_cell``.
-_Entries = dict[Tier, Lookup]
+_Entries = dict[Tier | GeohashTier, Lookup]
 
 
-def _as_probes(points: DataFrame, tier: Tier) -> DataFrame:
+def _as_probes(points: DataFrame, tier: Tier | GeohashTier) -> DataFrame:
     """Points with their cell, which is null without a position, and with plain coordinates."""
     return points.selectExpr(
         "*",
@@ -39,6 +40,8 @@ def _as_probes(points: DataFrame, tier: Tier) -> DataFrame:
 
 def _in_boxes(points: DataFrame, entries: _Entries) -> DataFrame:
     """One row per point and shape whose bounding box holds it."""
+    if not all(shapes.is_small for shapes in entries.values()):
+        points = rereadable(points)
     tiers = (shapes.join(_as_probes(points, tier), ["_cell"]) for tier, shapes in entries.items())
     return union_all(tiers).where(_IN_BOX)
 
@@ -69,7 +72,7 @@ def _grid_entries(grids: DataFrame) -> _Entries:
 class _JoinChain:
     """Several joins of points to one tier's grids, which share one broadcast or one shuffle."""
 
-    def __init__(self, points: DataFrame, tier: Tier, grids: Lookup):
+    def __init__(self, points: DataFrame, tier: Tier | GeohashTier, grids: Lookup):
         self._points, table, keys = grids.line_up(_as_probes(points, tier), ["_cell"])
         self._grids = table.alias("grid")
         self._same_cell = " AND ".join(f"point.{key} = grid.{key}" for key in keys)
@@ -135,7 +138,9 @@ class HomeIndex:
         packed = firsts.selectExpr("* EXCEPT (_first)", "struct(_first.*) AS _grid")
         self._entries = _grid_entries(packed)
 
-    def assign(self, points: DataFrame, is_open: str = "true") -> DataFrame:
+    def assign(
+        self, points: DataFrame, is_open: str = "true", *, with_ring: bool = False
+    ) -> DataFrame:
         """Every row of ``points`` exactly once, with its home's columns, null if it has none.
 
         Each point is joined to the grids that contain it, and an anti-join on the same key drops
@@ -143,9 +148,10 @@ class HomeIndex:
         no shuffle by it.
 
         :param is_open: a SQL condition on the point's columns and the grid's traits.
+        :param with_ring: also give the home's ``ring``, which takes no further room in the index.
         """
-        hits = self._hits(points, is_open, drop_beaten=True)
-        return hits.selectExpr(*quoted(points.columns), "_home.*")
+        hits = self._hits(points, is_open, drop_beaten=True, with_ring=with_ring)
+        return hits.selectExpr(*quoted(points.columns), "_home.*", *["_ring AS ring"] * with_ring)
 
     def assign_distinct(self, points: DataFrame, is_open: str = "true") -> DataFrame:
         """:meth:`assign` for points that may repeat: each once, with its home for its position.
@@ -158,18 +164,43 @@ class HomeIndex:
         hits = self._hits(points, is_open, drop_beaten=False)
         return hits.groupBy(*keys).agg(F.min("_home").alias("_home")).selectExpr(*keys, "_home.*")
 
-    def _hits(self, points: DataFrame, is_open: str, *, drop_beaten: bool) -> DataFrame:
+    def _hits(
+        self, points: DataFrame, is_open: str, *, drop_beaten: bool, with_ring: bool = False
+    ) -> DataFrame:
         """Points with a ``_home`` to choose from, which is null if they lie in no grid."""
         homes = []
         for tier, grids in self._entries.items():
             home = f"_home{len(homes)}"
+            take = [f"_grid AS {home}", *[f"{quads.as_ring.sql()} AS {home}_ring"] * with_ring]
             chain = _JoinChain(points, tier, grids)
-            chain.join("left", rings.INSIDE, where=is_open, take=[f"_grid AS {home}"])
+            chain.join("left", rings.INSIDE, where=is_open, take=take)
             if drop_beaten:
                 chain.join("anti", rings.INSIDE, where=f"_grid < {home} AND ({is_open})")
             points = chain.result()
             homes.append(home)
-        return points.selectExpr("*", f"least({', '.join(homes)}, NULL) AS _home")
+        hits = points.selectExpr("*", f"least({', '.join(homes)}, NULL) AS _home")
+        if not with_ring:
+            return hits
+        choices = " ".join(f"WHEN {home} THEN {home}_ring" for home in homes)
+        return hits.selectExpr("*", f"CASE _home {choices} END AS _ring")
+
+
+class ListedHomeIndex(HomeIndex):
+    """A :class:`HomeIndex` that tests a point only against the grids listed under its geohash.
+
+    :param entries: ``geohash``, all of one length, with ``grid_code`` and ``ring``.
+    """
+
+    def __init__(self, entries: DataFrame):
+        first = entries.select("geohash").first()
+        tier = GeohashTier(len(first.geohash) if first else geohash.MAX_PRECISION)
+        listed = _with_corners(entries).selectExpr(
+            f"{geohash.decode.sql('geohash')} AS _cell",
+            "struct(grid_code) AS _grid",
+            *quads.CORNER_COLUMNS,
+            *quads.box(),
+        )
+        self._entries = {tier: Lookup.measured(listed)}
 
 
 class ZoneIndex:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridmatch.functions import geohash, rings, wkt
 from gridmatch.operators.validity import simple_grids
 from gridmatch.plans.homes import DEFAULT_PRECISION
+from gridmatch.session import shuffle_partitions
 from gridmatch.sources import layers
 from gridmatch.sources.tables import STORES
 
@@ -22,14 +23,18 @@ def _per_geohash(rows: DataFrame, position: str, precision: int, **aggregates: C
 
 
 def store_lookup(
-    stores: DataFrame, precision: int = DEFAULT_PRECISION, last_by: Sequence[str] = ()
+    stores: DataFrame,
+    precision: int = DEFAULT_PRECISION,
+    last_by: Sequence[str] = (),
+    *,
+    lon_first: bool = False,
 ) -> DataFrame:
     """Per geohash the whole row of its last store, and its number of stores.
 
     :param last_by: columns that decide which store is last before the id does.
     """
     entries = _per_geohash(
-        layers.located_stores(stores),
+        layers.located_stores(stores, lon_first=lon_first),
         "position",
         precision,
         store=F.max_by(F.struct(*STORES.columns), F.struct(*last_by, "store_id")),
@@ -38,10 +43,12 @@ def store_lookup(
     return entries.select("geohash", "store.*", "store_count")
 
 
-def grid_lookup(grids: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
+def grid_lookup(
+    grids: DataFrame, precision: int = DEFAULT_PRECISION, *, lon_first: bool = False
+) -> DataFrame:
     """Per geohash the greatest code among the simple grids whose centroid it holds."""
     return _per_geohash(
-        simple_grids(layers.distinct_grids(grids)),
+        simple_grids(layers.distinct_grids(grids, lon_first=lon_first)),
         "centroid",
         precision,
         grid_code=F.max("grid_code"),
@@ -49,11 +56,13 @@ def grid_lookup(grids: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFra
     )
 
 
-def grid_buckets(grids: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
+def grid_buckets(
+    grids: DataFrame, precision: int = DEFAULT_PRECISION, *, lon_first: bool = False
+) -> DataFrame:
     """Per geohash the codes and polygons of all usable grids whose stated centre it holds."""
     member = F.struct("grid_code", wkt.polygon_text(wkt.closed.sql("ring")).alias("polygon"))
     buckets = _per_geohash(
-        layers.usable(layers.distinct_grids(grids)),
+        layers.usable(layers.distinct_grids(grids, lon_first=lon_first)),
         "center",
         precision,
         members=F.sort_array(F.collect_list(member)),
@@ -64,23 +73,27 @@ def grid_buckets(grids: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFr
     )
 
 
-def cover_index(grids: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
+def cover_index(
+    grids: DataFrame, precision: int = DEFAULT_PRECISION, *, lon_first: bool = False
+) -> DataFrame:
     """Each usable grid under every geohash that its bounding box touches.
 
     Joining points to this on their geohash finds every grid that contains them, which a lookup
     by centre does not. ``is_center_cell`` marks the one entry that such a lookup would have.
     """
-    boxes = layers.usable(layers.distinct_grids(grids)).withColumns(rings.box("ring"))
-    rows = boxes.select(
+    shapes = layers.usable(layers.distinct_grids(grids, lon_first=lon_first))
+    rows = shapes.withColumns(rings.box("ring")).select(
         "grid_code",
         "min_lon",
         "max_lon",
         geohash.cell_of("center", precision).alias("center_cell"),
         F.explode(geohash.indexes_between("min_lat", "max_lat", "lat", precision)).alias("row"),
     )
-    # The shuffle lets many tasks share the rows of a huge grid.
+    # The shuffle lets all tasks share the rows of a huge grid. Their number is stated, since Spark
+    # would merge partitions that look tiny before the explode.
+    shared = rows.repartition(shuffle_partitions(grids.sparkSession), "grid_code", "row")
     columns = geohash.indexes_between("min_lon", "max_lon", "lon", precision)
-    cells = rows.repartition("grid_code", "row").withColumn("column", F.explode(columns))
+    cells = shared.withColumn("column", F.explode(columns))
     cell = geohash.cell_at.sql("row", "`column`")
     return cells.select(
         geohash.text_of(cell, precision).alias("geohash"),

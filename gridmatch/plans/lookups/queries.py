@@ -4,47 +4,80 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridmatch.plans.homes import DEFAULT_PRECISION
 from gridmatch.plans.lookups import build, tagging
 from gridmatch.session import fresh_folder
 from gridmatch.sources.files import keep
-from gridmatch.sources.tables import POI_GRIDS, RAW_POINTS, STORE_GRIDS, STORES
+from gridmatch.sources.tables import POI_GRIDS, RAW_POINTS, STORE_GRIDS, STORES, read
 
 
-def store_lookup_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def store_lookup_build(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    precision: int = DEFAULT_PRECISION,
+    lon_first: bool = False,
+) -> DataFrame:
     """Store the lookup from a geohash to one whole store row."""
-    lookup = build.store_lookup(STORES.read(spark, data_dir))
+    lookup = build.store_lookup(STORES.read(spark, data_dir), precision, lon_first=lon_first)
     return keep(lookup, output or fresh_folder(spark, "store-lookup"))
 
 
-def grid_lookup_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def grid_lookup_build(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    precision: int = DEFAULT_PRECISION,
+    lon_first: bool = False,
+) -> DataFrame:
     """Store the lookup from the geohash of a grid's centroid to one grid code."""
-    lookup = build.grid_lookup(STORE_GRIDS.read(spark, data_dir))
+    lookup = build.grid_lookup(STORE_GRIDS.read(spark, data_dir), precision, lon_first=lon_first)
     return keep(lookup, output or fresh_folder(spark, "grid-lookup"))
 
 
-def grid_buckets_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def grid_buckets_build(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    precision: int = DEFAULT_PRECISION,
+    lon_first: bool = False,
+) -> DataFrame:
     """Store the lookup from a geohash to all store grids centred in it, with their polygons."""
-    buckets = build.grid_buckets(STORE_GRIDS.read(spark, data_dir))
+    buckets = build.grid_buckets(STORE_GRIDS.read(spark, data_dir), precision, lon_first=lon_first)
     return keep(buckets, output or fresh_folder(spark, "grid-buckets"))
 
 
-def grids_by_geohash(spark: SparkSession, data_dir: str) -> DataFrame:
+def grids_by_geohash(
+    spark: SparkSession, data_dir: str, precision: int = DEFAULT_PRECISION
+) -> DataFrame:
     """Per geohash, the POI grids that the centre search of the match report has to choose from."""
-    return build.grid_buckets(POI_GRIDS.read(spark, data_dir))
+    return build.grid_buckets(POI_GRIDS.read(spark, data_dir), precision)
 
 
-def grid_cover_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def grid_cover_index(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    precision: int = DEFAULT_PRECISION,
+    lon_first: bool = False,
+) -> DataFrame:
     """Store the index from a geohash to every grid that may contain a point of it."""
-    index = build.cover_index(STORE_GRIDS.read(spark, data_dir))
+    index = build.cover_index(STORE_GRIDS.read(spark, data_dir), precision, lon_first=lon_first)
     return keep(index, output or fresh_folder(spark, "cover-index"))
 
 
-def points_through_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_through_lookups(
+    spark: SparkSession,
+    data_dir: str,
+    precision: int = DEFAULT_PRECISION,
+    store_lookup: str | None = None,
+    grid_lookup: str | None = None,
+) -> DataFrame:
     """Tag readings from the store and grid lookups, and verify the grid that they name."""
-    grids = STORE_GRIDS.read(spark, data_dir)
-    return tagging.tag_readings(
-        RAW_POINTS.read(spark, data_dir),
-        build.store_lookup(STORES.read(spark, data_dir)),
-        build.grid_lookup(grids),
-        grids,
-    )
+    readings, grids = read(spark, data_dir, RAW_POINTS, STORE_GRIDS)
+    if store_lookup:
+        stores = spark.read.parquet(store_lookup)
+    else:
+        stores = build.store_lookup(STORES.read(spark, data_dir), precision)
+    codes = spark.read.parquet(grid_lookup) if grid_lookup else build.grid_lookup(grids, precision)
+    return tagging.tag_readings(readings, stores, codes, grids)

@@ -4,34 +4,54 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gridmatch.functions import geohash, quads, rings
+from gridmatch.functions import geohash, quads, rings, wkt
 from gridmatch.functions.positions import Point
+from gridmatch.operators.containment import HomeIndex, ListedHomeIndex
 from gridmatch.operators.frames import with_computed
-from gridmatch.operators.lookup import lookup_join
+from gridmatch.operators.lookup import Lookup, lookup_join, row_bytes
 from gridmatch.plans.homes import DEFAULT_PRECISION
+from gridmatch.session import materialize_measuring
 from gridmatch.sources import layers
 
 
+def bucket_homes(buckets: DataFrame) -> HomeIndex:
+    """The centre search on a stored table of grid buckets, which needs no grid table."""
+    members = buckets.selectExpr("geohash", "inline(arrays_zip(grid_codes, polygons))")
+    named = members.toDF("geohash", "grid_code", "polygon")
+    return ListedHomeIndex(with_computed(named, ring=wkt.polygon_vertices("polygon")))
+
+
+def cover_homes(cover: DataFrame, grids: DataFrame, *, lon_first: bool = False) -> HomeIndex:
+    """The complete search on a stored cover index of these grids."""
+    shapes = layers.distinct_grids(grids, lon_first=lon_first).select("grid_code", "ring")
+    return ListedHomeIndex(lookup_join(cover, shapes, ["grid_code"]))
+
+
 def tag_readings(
     readings: DataFrame,
     store_lookup: DataFrame,
     grid_lookup: DataFrame,
     grids: DataFrame,
-    precision: int = DEFAULT_PRECISION,
 ) -> DataFrame:
     """Each reading once, with the store and the grid that the lookups list for its geohash.
 
     A lookup only approximates, so ``grid_contains`` tells whether that grid really holds the
     reading. The two lookups are combined first, which takes the readings through a single join.
+    Their geohashes must have one length, which the readings then get too.
     """
     shapes = layers.distinct_grids(grids).selectExpr("grid_code", *quads.corners("ring"))
     grid_entries = grid_lookup.select("geohash", "grid_code").join(shapes, "grid_code")
     store_entries = store_lookup.selectExpr("geohash", "store_id", "name AS store_name")
     entries = store_entries.join(grid_entries, "geohash", "full")
+    entries, size, shortest, longest = materialize_measuring(
+        entries, f"sum({row_bytes(entries)})", "min(length(geohash))", "max(length(geohash))"
+    )
+    if shortest != longest:
+        raise ValueError(f"The lookups mix geohashes of {shortest} and {longest} characters")
 
     points = layers.distinct_points(layers.located_readings(readings), "point_id")
-    hashed = with_computed(points, geohash=geohash.encode("position", precision))
+    hashed = with_computed(points, geohash=geohash.encode("position", longest or DEFAULT_PRECISION))
     contains = f"nvl2(grid_code, {quads.side.sql(Point.of('position'))} = {rings.INSIDE}, NULL)"
-    return lookup_join(hashed, entries, ["geohash"], "left").selectExpr(
+    return Lookup(entries, size).join(hashed, ["geohash"], "left").selectExpr(
         "point_id", "geohash", "store_id", "store_name", "grid_code", f"{contains} AS grid_contains"
     )

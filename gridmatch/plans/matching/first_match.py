@@ -22,7 +22,13 @@ class Search(StrEnum):
 
 
 def with_first_match(
-    points: DataFrame, shapes: DataFrame, search: Search, precision: int, carry: Sequence[str] = ()
+    points: DataFrame,
+    shapes: DataFrame,
+    search: Search,
+    precision: int,
+    carry: Sequence[str] = (),
+    *,
+    with_ring: bool = False,
 ) -> DataFrame:
     """Every point with the ``grid_code`` and ``carry`` columns of its first grid, or nulls.
 
@@ -31,8 +37,8 @@ def with_first_match(
     """
     geohash.check_precision(precision)
     if Search(search) is Search.COMPLETE:
-        return HomeIndex(shapes, carry).assign(points)
+        return HomeIndex(shapes, carry).assign(points, with_ring=with_ring)
     centred = shapes.withColumn("center_cell", geohash.cell_of("center", precision))
     hashed = points.withColumn("point_cell", geohash.cell_of("position", precision))
     index = HomeIndex(centred, carry, traits=["center_cell"])
-    return index.assign(hashed, "center_cell = point_cell").drop("point_cell")
+    return index.assign(hashed, "center_cell = point_cell", with_ring=with_ring).drop("point_cell")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmatch.operators.frames import spread
+from gridmatch.plans.homes import DEFAULT_PRECISION
+from gridmatch.plans.lookups.tagging import bucket_homes, cover_homes
 from gridmatch.plans.matching import pois, reports, stores, zones
 from gridmatch.plans.matching.first_match import Search
 from gridmatch.plans.matching.resumable import ResumableMatch
@@ -24,35 +26,57 @@ def match_all_containing_grids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_report_center_index(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    precision: int = DEFAULT_PRECISION,
 ) -> DataFrame:
     """Write the CSV report of the POIs found through the geohash of their grid's centre."""
-    return _write_report(spark, data_dir, Search.CENTER, output)
+    return _write_report(spark, data_dir, output, Search.CENTER, precision)
 
 
 def match_report_complete(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    precision: int = DEFAULT_PRECISION,
 ) -> DataFrame:
     """Write the CSV report of all POIs that lie in a grid."""
-    return _write_report(spark, data_dir, Search.COMPLETE, output)
+    return _write_report(spark, data_dir, output, Search.COMPLETE, precision)
 
 
 def _write_report(
-    spark: SparkSession, data_dir: str, search: Search, output: str | None
+    spark: SparkSession, data_dir: str, output: str | None, search: Search, precision: int
 ) -> DataFrame:
     poi_rows, grid_rows = read(spark, data_dir, POIS, POI_GRIDS)
-    report = reports.match_report(spread(poi_rows), grid_rows, search)
+    report = reports.match_report(spread(poi_rows), grid_rows, search, precision)
     return reports.write_report(report, output or fresh_folder(spark, "report"))
 
 
-def enrich_stores_center_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_stores_center_index(
+    spark: SparkSession,
+    data_dir: str,
+    precision: int = DEFAULT_PRECISION,
+    lon_first: bool = False,
+    grid_buckets: str | None = None,
+) -> DataFrame:
     """Every store with the grid found through the geohash of the grid's centre, if any."""
-    return stores.enrich_stores(*read(spark, data_dir, STORES, STORE_GRIDS), Search.CENTER)
+    if grid_buckets:
+        homes = bucket_homes(spark.read.parquet(grid_buckets))
+        return stores.enrich_from_index(STORES.read(spark, data_dir), homes, lon_first=lon_first)
+    tables = read(spark, data_dir, STORES, STORE_GRIDS)
+    return stores.enrich_stores(*tables, Search.CENTER, precision, lon_first=lon_first)
 
 
-def enrich_stores_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_stores_complete(
+    spark: SparkSession, data_dir: str, lon_first: bool = False, cover_index: str | None = None
+) -> DataFrame:
     """Every store with the grid in which it lies, if any."""
-    return stores.enrich_stores(*read(spark, data_dir, STORES, STORE_GRIDS), Search.COMPLETE)
+    listings, grids = read(spark, data_dir, STORES, STORE_GRIDS)
+    if cover_index:
+        homes = cover_homes(spark.read.parquet(cover_index), grids, lon_first=lon_first)
+        return stores.enrich_from_index(listings, homes, lon_first=lon_first)
+    return stores.enrich_stores(listings, grids, Search.COMPLETE, lon_first=lon_first)
 
 
 def store_grid_relations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +97,7 @@ def sql_spatial_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resumable_poi_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Match all POIs into a stored table in two runs, the second resuming where the first stops."""
-    poi_rows, grid_rows = read(spark, data_dir, POIS, POI_GRIDS)
-    output = output or fresh_folder(spark, "poi-matches")
-    ResumableMatch(spark, output).run(poi_rows, grid_rows, steps=2, stop_after=1)
-    resumed = ResumableMatch(spark, output)
-    resumed.run(poi_rows, grid_rows, steps=1)
-    return resumed.published()
+    """Match all POIs into a stored table by district, resuming where an earlier run stopped."""
+    match = ResumableMatch(spark, output or fresh_folder(spark, "poi-matches"))
+    match.run(*read(spark, data_dir, POIS, POI_GRIDS))
+    return match.published()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridmatch.functions import geohash, wkt
 from gridmatch.plans.homes import DEFAULT_PRECISION
 from gridmatch.plans.matching.first_match import Search, with_first_match
+from gridmatch.session import materialize_measuring
 from gridmatch.sources import csv_files, files, layers
 
 _log = logging.getLogger(__name__)
@@ -22,20 +23,18 @@ def match_report(
     precision: int = DEFAULT_PRECISION,
 ) -> DataFrame:
     """One row of text per POI row that lies in a grid, describing the POI and its first grid."""
-    from_up_left = "concat(slice(ring, 4, 1), ring)"
-    grid_columns = {
-        "grid_location": wkt.polygon_text(from_up_left),
-        "grid_center_location": wkt.location_text("center"),
-        "grid_district": F.col("district_code").cast("string"),
-    }
-    shapes = layers.grid_shapes(grids).withColumns(grid_columns)
-    points = layers.with_position(layers.located_pois(pois))
-    matched = with_first_match(points, shapes, search, precision, carry=list(grid_columns))
+    shapes = layers.grid_shapes(grids).withColumnRenamed("district_code", "grid_district")
+    points = layers.with_position(layers.located_pois(pois)).select("position", "address")
+    carry = "center", "grid_district"
+    matched = with_first_match(points, shapes, search, precision, carry, with_ring=True)
+    up_left_first = "array(ring[3], ring[0], ring[1], ring[2])"
     return matched.where(F.col("grid_code").isNotNull()).select(
         geohash.encode("position", precision).alias("poi_geohash"),
         F.col("address").alias("poi_address"),
         wkt.point_text("position").alias("poi_location"),
-        *grid_columns,
+        wkt.polygon_text(wkt.closed.sql(up_left_first)).alias("grid_location"),
+        wkt.location_text("center").alias("grid_center_location"),
+        F.col("grid_district").cast("string"),
     )
 
 
@@ -45,8 +44,9 @@ def write_report(report: DataFrame, path: str, single_file: bool = False) -> Dat
     Fails if the path exists. An empty report is not written; a warning says so instead.
     """
     files.refuse_existing(report.sparkSession, path)
-    if report.isEmpty():
+    report, count = materialize_measuring(report, "count(*)")
+    if not count:
         _log.warning("No POI lies in any grid, so no report was written to %s.", path)
-        return report.limit(0)
+        return report
     csv_files.write_csv(report, path, header=False, single_file=single_file)
     return csv_files.read_csv(report.sparkSession, path, report.schema.toDDL(), header=False)

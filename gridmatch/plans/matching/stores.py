@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.functions import rings
-from gridmatch.operators.containment import GridIndex
-from gridmatch.operators.frames import quoted
+from gridmatch.operators.containment import GridIndex, HomeIndex
 from gridmatch.plans.homes import DEFAULT_PRECISION, NO_GRID, home_or_no_grid
 from gridmatch.plans.matching.first_match import Search, with_first_match
 from gridmatch.sources import layers
@@ -30,13 +29,28 @@ def enrich_stores(
 
     :param lon_first: whether both tables write their locations as ``"lon,lat"``.
     """
+    shapes = layers.grid_shapes(grids, lon_first=lon_first)
+    matched = with_first_match(_located(stores, lon_first), shapes, search, precision)
+    return matched.drop("position").withColumn("grid_code", home_or_no_grid(unmatched_value))
+
+
+def enrich_from_index(
+    stores: DataFrame,
+    homes: HomeIndex,
+    *,
+    unmatched_value: str | None = NO_GRID,
+    lon_first: bool = False,
+) -> DataFrame:
+    """:func:`enrich_stores` with an index that was built, or read from a stored lookup, before."""
+    matched = homes.assign(_located(stores, lon_first))
+    return matched.drop("position").withColumn("grid_code", home_or_no_grid(unmatched_value))
+
+
+def _located(stores: DataFrame, lon_first: bool) -> DataFrame:
     listings = STORE_LISTINGS.check(stores).drop("grid_code")
     if "position" in listings.columns:
         raise SchemaError(f"{STORE_LISTINGS.name}: the column name position is reserved")
-    points = layers.with_parsed_location(listings, lon_first=lon_first)
-    shapes = layers.grid_shapes(grids, lon_first=lon_first)
-    matched = with_first_match(points, shapes, search, precision)
-    return matched.select(*quoted(listings.columns), home_or_no_grid(unmatched_value))
+    return layers.with_parsed_location(listings, lon_first=lon_first)
 
 
 def relate_stores_to_grids(stores: DataFrame, grids: DataFrame) -> DataFrame:

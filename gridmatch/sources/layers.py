@@ -28,9 +28,9 @@ def with_parsed_location(rows: DataFrame, *, lon_first: bool = False) -> DataFra
     return pairs.withColumn("position", checked("position"))
 
 
-def located_stores(stores: DataFrame) -> DataFrame:
+def located_stores(stores: DataFrame, *, lon_first: bool = False) -> DataFrame:
     """Stores, or changes to stores, with the position parsed from their location text."""
-    return with_parsed_location(tables.STORES.check(stores).drop("grid_code"))
+    return with_parsed_location(tables.STORES.check(stores).drop("grid_code"), lon_first=lon_first)
 
 
 def located_readings(readings: DataFrame) -> DataFrame:
@@ -68,9 +68,9 @@ def grid_shapes(grids: DataFrame, *, lon_first: bool = False) -> DataFrame:
     return rows.withColumns(shape).drop(*corners)
 
 
-def distinct_grids(grids: DataFrame) -> DataFrame:
+def distinct_grids(grids: DataFrame, *, lon_first: bool = False) -> DataFrame:
     """:func:`grid_shapes` with one row per code. Only typed exports repeat rows."""
-    shapes = grid_shapes(grids)
+    shapes = grid_shapes(grids, lon_first=lon_first)
     return shapes if _is_text_form(grids) else shapes.dropDuplicates(["grid_code"])
 
 

@@ -2,14 +2,13 @@
 
 import csv
 import re
-from random import Random
 
 import pytest
 
 from gridmatch.catalog import batch_jobs
 from gridmatch.plans.districts.queries import district_partitioned_write
 from gridmatch.plans.ingest.queries import raw_points_to_geometry, store_location_validation
-from gridmatch.plans.lookups.build import store_lookup
+from gridmatch.plans.lookups.build import cover_index, store_lookup
 from gridmatch.plans.matching.first_match import Search
 from gridmatch.plans.matching.reports import match_report, write_report
 from gridmatch.plans.matching.resumable import ResumableMatch
@@ -27,6 +26,7 @@ from gridmatch.sources.tables import (
 from tests.support import brute_force
 from tests.support.frames import by_key, frame, square, text_grid, typed_grid
 from tests.support.odd_tables import START
+from tests.support.results import assert_same_rows
 
 
 def _one_poi_report(spark, search, precision):
@@ -70,22 +70,46 @@ def test_the_store_lookup_can_prefer_the_latest_update(spark):
     assert lookup.select("store_id", "store_count").collect() == [(2, 3)]
 
 
-def test_readings_with_only_a_geohash_are_matched_if_it_is_fine_enough(spark, odd, odd_dir):
-    random, rings = Random(0), brute_force.usable_rings(odd["poi_grids"])
-    readings = [{"point_id": -1, "area_hash": "s0000000", "x": 1.0, "y": 1.0}]
-    readings += [{"point_id": -2, "area_hash": "not a hash"}, {"point_id": -3}]
-    expected = {}
-    for point_id in range(200):
-        length = random.choice((6, 8, 12))
-        sizes = [span / 2 ** (5 * length // 2) for span in (180, 360)]
-        middle = tuple((random.uniform(-0.015, 0.015) // size + 0.5) * size for size in sizes)
-        text = brute_force.geohash(middle, length)
-        readings += [{"point_id": point_id, "area_hash": f" {text.upper()}"}] * 2
-        codes = brute_force.containing(rings, middle) if length > 6 else []
-        expected[point_id] = (text, min(codes, default=""))
-    grids = STORE_GRIDS.read(spark, odd_dir)
-    matched = match_area_hashes(frame(spark, RAW_POINTS.ddl, readings), grids)
-    assert by_key(matched, "point_id", "geohash", "grid_code") == expected
+def test_readings_with_only_a_geohash_are_matched_at_every_length(either_spark):
+    rings = {"B": square(0, 0, 1), "A": square(0, 0, 1), "C": square(1, 0, 2)}
+    grids = frame(either_spark, STORE_GRIDS.ddl, [text_grid(*grid) for grid in rings.items()])
+    readings = [{"point_id": -1, "area_hash": "s0000000", "x": 1.0, "y": 1.0}, {"point_id": -2}]
+    readings += [{"point_id": -3, "area_hash": "not a hash"}, {"point_id": -4, "area_hash": "zz"}]
+    readings += [{"point_id": n, "area_hash": " S" + "0" * (n - 1)} for n in range(1, 13)] * 2
+    matched = match_area_hashes(frame(either_spark, RAW_POINTS.ddl, readings), grids)
+    assert by_key(matched, "point_id", "grid_code", "cell_share", "grid_count", "problem") == {
+        -3: ("", 0, 0, "invalid_geohash"),
+        -4: ("", 0, 0, "no_grid"),
+        1: ("C", pytest.approx(4 / 45**2), 3, None),
+        2: ("C", pytest.approx(4 / (11.25 * 5.625)), 3, None),
+        3: ("A", pytest.approx(1 / 1.40625**2), 3, None),
+        **dict.fromkeys(range(4, 13), ("A", pytest.approx(1), 2, None)),
+    }
+
+
+@pytest.mark.parametrize(
+    ("job", "lookups"),
+    [
+        ("enrich_stores_center_index", {"grid_buckets": "grid_buckets_build"}),
+        ("enrich_stores_complete", {"cover_index": "grid_cover_index"}),
+        (
+            "points_through_lookups",
+            {"store_lookup": "store_lookup_build", "grid_lookup": "grid_lookup_build"},
+        ),
+    ],
+)
+def test_stored_lookups_give_the_direct_match(either_spark, odd_dir, tmp_path, job, lookups):
+    jobs, paths = batch_jobs(), {option: str(tmp_path / option) for option in lookups}
+    for option, build in lookups.items():
+        jobs[build](either_spark, odd_dir, paths[option])
+    direct = jobs[job](either_spark, odd_dir).toArrow()
+    assert_same_rows(jobs[job](either_spark, odd_dir, **paths).toArrow(), direct)
+
+
+def test_all_tasks_share_the_cover_of_a_huge_grid(spark):
+    cover = cover_index(frame(spark, STORE_GRIDS.ddl, [text_grid("G", square(0, 0, 30))]), 5)
+    loads = cover.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert len(loads) == 8 and max(n for _, n in loads) < 683**2 / 5
 
 
 def test_the_summary_says_when_nothing_matches(spark, empty_dir, caplog):

@@ -7,7 +7,7 @@ from gridmatch.cli import main
 from gridmatch.sources.csv_files import POI_HEADER
 from gridmatch.sources.tables import STORE_GRIDS, STORE_UPDATES, STORES, read
 from gridmatch.streaming.stores import StoreUpsertStream
-from tests.support.frames import write_file
+from tests.support.frames import by_key, write_file
 from tests.support.odd_tables import START
 
 
@@ -21,13 +21,26 @@ def test_list_describes_every_job(capsys):
     assert [line.split()[0] for line in lines] == list(batch_jobs())
 
 
-@pytest.mark.parametrize("job", ["grid_polygons", "grid_lookup_build"])
+@pytest.mark.parametrize("job", ["grid_polygons", "grid_lookup_build", "zone_poi_match"])
 def test_run_stores_the_result(spark, odd_dir, tmp_path, job):
     main(["run", job, "--data", odd_dir, "--output", str(tmp_path / "out")])
     stored = spark.read.parquet(str(tmp_path / "out"))
     assert sorted(stored.collect()) == sorted(batch_jobs()[job](spark, odd_dir).collect())
 
 
+def test_run_passes_options_and_stored_lookups_on(spark, odd_dir, tmp_path):
+    def run(job, output, *options):
+        main(["run", job, "--data", odd_dir, "--output", f"{tmp_path}/{output}", *options])
+        return spark.read.parquet(f"{tmp_path}/{output}")
+
+    assert len(run("grid_buckets_build", "buckets", "--precision", "5").first().geohash) == 5
+    job, columns = "enrich_stores_center_index", ("store_id", "grid_code")
+    from_buckets = run(job, "a", "--grid-buckets", f"{tmp_path}/buckets.tables")
+    assert by_key(from_buckets, *columns) == by_key(run(job, "b", "--precision", "5"), *columns)
+    with pytest.raises(SystemExit, match="does not take --lon-first"):
+        run("match_by_district", "c", "--lon-first")
+
+
 def test_a_bad_precision_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["report", "--data", "in", "--output", "out", "--precision", "13"])
