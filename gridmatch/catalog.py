@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,9 +17,13 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every topic's ``queries`` module, topic by topic."""
     topics = (topic.name for topic in pkgutil.iter_modules(plans.__path__) if topic.ispkg)
     modules = (importlib.import_module(f"{plans.__name__}.{topic}.queries") for topic in topics)
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines."""
     return {
         name: job
-        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
