@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmatch.llm import bpe, production
 from gridmatch.llm.bpe_vocabulary import Vocabulary
+from gridmatch.llm.imatch import IMatch, as_text, build_lexicon
 from gridmatch.llm.labels import in_fold
 from gridmatch.llm.quality import score_quality
 from gridmatch.llm.secret_scan import scan_secrets
@@ -40,6 +41,13 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def imatch_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's I-Match signatures, with the lexicon of all documents."""
+    docs = load(spark, data_dir, DOCUMENTS)
+    signed = IMatch().fingerprints(docs, build_lexicon(docs))
+    return signed.select("doc_id", "n_terms", as_text(F.col("signatures")).alias("fingerprint"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learnt from the labels outside a held-out quarter."""
     scored = score_quality(_documents(spark, data_dir), production.quality_model(spark, data_dir))

@@ -1,6 +1,5 @@
 """The jobs and the pipeline on the sample tables, on planted cases and on empty tables."""
 
-import inspect
 import zlib
 from hashlib import sha256
 
@@ -8,7 +7,10 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
+from gridmatch.catalog import jobs_of
 from gridmatch.llm import definitions, queries
+from gridmatch.llm.__main__ import main
+from gridmatch.llm.token_store import read_token_store
 from tests.llm.corpora import (
     DOCUMENT_DDL,
     ODD_TEXTS,
@@ -21,11 +23,7 @@ from tests.support.frames import by_key, frame
 from tests.support.results import assert_same_rows, run_sql, started_together
 
 LABEL_DDL = "doc_id bigint, quality int, toxic int"
-JOBS = {
-    name: job
-    for name, job in inspect.getmembers(queries, inspect.isfunction)
-    if job.__module__ == queries.__name__ and not name.startswith("_")
-} | {"pipeline": corpus_pipeline.run}
+JOBS = jobs_of(queries) | {"pipeline": corpus_pipeline.run}
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +40,15 @@ def test_empty_tables(job, on_empty_tables):
     assert len(on_empty_tables[job].result()) == 0
 
 
+def test_the_command_stores_a_result_and_its_files(spark, tmp_path):
+    documents(spark, ["Hello world", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["token_plane_files", "--data", str(tmp_path), "--output", f"{tmp_path}/out"])
+    result = spark.read.parquet(f"{tmp_path}/out")
+    assert by_key(result, "doc_id", "start", "n_tokens") == {0: (0, 3), 1: (3, 1)}
+    stored = read_token_store(spark, f"{tmp_path}/out.tables")
+    assert by_key(stored, "doc_id", "token_ids") == {0: [15496, 995, 0], 1: [0]}
+
+
 def test_the_search_matches_its_sql(spark, sample_dir):
     expected = run_sql(definitions.TOP_INNER_PRODUCTS, sample_dir)
     assert len(expected)
