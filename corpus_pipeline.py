@@ -7,6 +7,8 @@ empty, texts are processed whole, and an empty table passes through every stage.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,23 +18,23 @@ from gridmatch.llm.secret_scan import redacted, scan_secrets
 from gridmatch.llm.tables import DOCUMENTS, load
 from gridmatch.llm.toxicity import score_toxicity
 from gridmatch.operators.frames import spread
-from gridmatch.session import fresh_folder
+from gridmatch.session import build_session, fresh_folder
 from gridmatch.sources.files import keep
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the rows that a classifier fitted to the folder's labels takes for toxic."""
-    model = production.toxicity_model(spark, data_dir)
+    model = production.toxicity_model(spark, sf_dir)
     scored = score_toxicity(boxed(docs, text=F.col("text")), model)
     return unboxed(scored.where(F.col("toxicity") < production.TOXICITY_THRESHOLD))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the least id of each SimHash group, and that only once."""
     return production.NEAR_DUPLICATES.deduplicate(docs)
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in each text and correct its ``n_chars``; every row stays."""
     rows = boxed(docs, text=F.col("text"))
     scanned = scan_secrets(rows, production.secret_scanner(docs), F.col("_row.source"))
@@ -42,12 +44,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return unboxed(masked.select(row.alias("_row")))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out rows until each source has its share of words; copies keep their id."""
     return production.source_mix().apply(docs)
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each row, with digests by which to verify them and their decoding."""
     return production.tokenized(docs)
 
@@ -61,10 +63,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents; each one's result is stored below ``output``."""
     output = output or fresh_folder(spark, "corpus")
-    docs = spread(load(spark, data_dir, DOCUMENTS))
+    docs = spread(load(spark, sf_dir, DOCUMENTS))
     for name, stage in STAGES:
-        docs = keep(stage(spark, docs, data_dir), f"{output}/{name}")
+        docs = keep(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
+    parser.add_argument("--output", required=True, help="a path that does not exist yet")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.output)
