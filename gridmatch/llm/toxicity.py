@@ -31,9 +31,9 @@ from gridmatch.llm.toxicity_features import (
 from gridmatch.llm.trees import Calibration, Ensemble, fit_boosted
 
 _FOLDS = 5
-# Each term starts with this many texts at the overall rate of toxicity.
-_PRIOR_TEXTS = 2
-_MIN_TOXIC_TEXTS = 2
+# Each term starts with this many votes at the overall rate of toxicity.
+_PRIOR_VOTES = 2
+_MIN_TOXIC_VOTES = 2
 _MAX_TERM_LENGTH = 64
 
 
@@ -70,7 +70,7 @@ def train_toxicity(
 
     :param labels: ``doc_id`` and the ``label`` column; see :func:`labels.labelled_texts`.
     :param max_rows: bounds the labelled sample, whose features are gathered for the fit.
-    :param max_terms: bounds the lexicon; the terms found in the most toxic texts come first.
+    :param max_terms: bounds the lexicon; the terms with the most toxic votes come first.
     """
     sample = labelled_texts(docs, labels, label, max_rows)
     sample = sample.withColumn("fold", F.pmod("draw", F.lit(_FOLDS)))
@@ -96,20 +96,20 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
     grouped = sample.selectExpr("text", "2 * fold + int(label) AS group")
     counts = grouped.mapInArrow(partial(count_terms, 2 * _FOLDS), "term string, counts array<int>")
 
-    def texts(label: int, left_out: int | None = None) -> Column:
+    def votes(label: int, left_out: int | None = None) -> Column:
         groups = (2 * fold + label for fold in range(_FOLDS) if fold != left_out)
         return F.expr(" + ".join(f"sum(counts[{group}])" for group in groups))
 
     def weight(left_out: int | None) -> Column:
-        toxic, clean = texts(1, left_out), texts(0, left_out)
-        odds = (toxic / rate + _PRIOR_TEXTS) / (clean / (1 - rate) + _PRIOR_TEXTS)
-        return F.when(toxic >= _MIN_TOXIC_TEXTS, F.log(odds)).otherwise(0)
+        toxic, clean = votes(1, left_out), votes(0, left_out)
+        odds = (toxic / rate + _PRIOR_VOTES) / (clean / (1 - rate) + _PRIOR_VOTES)
+        return F.when(toxic >= _MIN_TOXIC_VOTES, F.log(odds)).otherwise(0)
 
     weights = F.array(*map(weight, [*range(_FOLDS), None]))
     found = (
         counts.where(F.length(F.btrim("term", F.lit("*"))).between(1, _MAX_TERM_LENGTH))
         .groupBy("term")
-        .agg(weights.alias("weights"), texts(1).alias("toxic"))
+        .agg(weights.alias("weights"), votes(1).alias("toxic"))
         .where(F.array_max("weights") >= WEAK)
         .orderBy(F.desc("toxic"), "term")
         .limit(max_terms)

@@ -27,6 +27,7 @@ _EDGE_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”„‘’¡¿…"
 _DISGUISE = r"\pL[0-9@$!*._'-]+\pL|^[0-9]\pL\pL|\pL\pL[0-9]$|aaa|eee|iii|ooo|uuu"
 
 STEM_LENGTHS = (4, 5, 6)
+_VOTES_PER_STEM = 4
 # The log-odds by which a learnt term must raise the chance of toxicity, for the two tiers.
 WEAK, STRONG = 2.0, 3.0
 _NEARBY_WORDS, _WINDOW_WORDS = 5, 50
@@ -76,15 +77,22 @@ def _unmask(word: str) -> str:
 
 
 def count_terms(groups: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word and stem of a batch, how many texts of each ``group`` have it."""
+    """For each word and stem of a batch, its votes from the texts of each ``group``.
+
+    A text has one vote for each of its distinct words, but only a few for any one stem.
+    """
     for batch in batches:
         words, group = _Words(batch["text"]), batch["group"].to_numpy()
+        uses = pc.unique(words.form * np.int64(len(batch)) + words.text).to_numpy()
+        form, user = np.divmod(uses, len(batch))
         for of_forms in (words.plain, *words.stems()):
             terms = of_forms.dictionary_encode()
-            uses = terms.indices.to_numpy()[words.form] * np.int64(len(batch)) + words.text
-            term, text = np.divmod(pc.unique(uses).to_numpy(), len(batch))
+            pairs = terms.indices.to_numpy()[form] * np.int64(len(batch)) + user
+            pairs, votes = np.unique(pairs, return_counts=True)
+            votes = np.minimum(votes, 1 if of_forms is words.plain else _VOTES_PER_STEM)
+            term, text = np.divmod(pairs, len(batch))
             size = len(terms.dictionary) * groups
-            counts = np.bincount(term * groups + group[text], minlength=size).astype(np.int32)
+            counts = np.bincount(term * groups + group[text], votes, size).astype(np.int32)
             lists = as_lists(counts, np.arange(0, size + 1, groups))
             yield pa.record_batch([terms.dictionary, lists], ["term", "counts"])
 
