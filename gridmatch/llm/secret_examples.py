@@ -21,6 +21,8 @@ from gridmatch.llm.secret_features import find_spans
 _ALPHABETS = {
     "hex": "0123456789abcdef",
     "digit": string.digits,
+    "capital": string.ascii_uppercase,
+    "letter": string.ascii_letters,
     "lower": string.ascii_lowercase + string.digits,
     "upper": string.ascii_uppercase + string.digits,
     "alnum": string.ascii_letters + string.digits,
@@ -42,12 +44,20 @@ _CHOICES = {
         eyJ<alnum:17-33>.eyJ<alnum:20-90>.<urlsafe:43-43>""".split(),
     "random": """<hex:12-64> <hex:12-64> <alnum:10-48> <base64:40-44> <lower:10-32> <typed:8-24>
         <uuid>""".split(),
+    "key_rest": ["<base64:8-64>", "<base64:64-64>\n<base64:8-62>==", "<base64:200-1600>"],
+    "blob": """data:image/png;base64,<base64:60-400> <base64:100-2400> <alnum:100-2400>
+        <letter:100-2400>""".split(),
     "uuid": ["<hex:8-8>-<hex:4-4>-<hex:4-4>-<hex:4-4>-<hex:12-12>"],
     "digest": "<hex:16-32> <hex:32-32> <hex:40-40> <hex:64-64> <uuid> <digit:16-24>".split(),
     "weak": "<word><digit:2-4>! <Word><word><digit:1-4> <Word>_<digit:4-4>".split(),
     "words": """<word><word><word> <word><word><word><word> <Word><word><word><word><word>
         <word><Word><Word><Word> <word>_<word>_<word> <word>-<word>-<word>-<word>
         <word>/<word>/<word>_<digit:1-4> <word>.<word>(<word>)""".split(),
+    "part": "<Word> <Word> <Word> <Word> Or To Of By Id V2 <capital:2-3>".split(),
+    "name": """<Word><part> <Word><part><part> <word><part><part> <part><part><part><part>
+        <word><part><part><part><part> <WORD>_<WORD>_<WORD> _<word>_<word><digit:1-2>""".split(),
+    "code": "<name> <name> <name> <name>.<name> <name>(<word>) <name>[<name> a.<name>(".split(),
+    "literal": "<digit:1-4>.<digit:2-4>.<digit:2-4> 0x<hex:4-8> 0x<upper:4-8> #<hex:6-6>".split(),
     "placeholder": """your_api_key_here YOUR-TOKEN-GOES-HERE changeme xxxxxxxxxxxxxxxxxxxx ********
         ${<word>_<word>} {{<word>}} [REDACTED] AKIA<upper:9-9>EXAMPLE get_<word>()""".split(),
 }
@@ -59,21 +69,25 @@ _SECRETS = (
     "<secret_name><is>«<random>»<end>",
     "Authorization: Bearer «<urlsafe:24-64>»",
     "postgres://<word>:«<alnum:8-20>»@<word>.example.com/<word>",
-    "-----BEGIN RSA PRIVATE KEY-----\n«M<base64:63-63>\n<base64:64-64>\n<base64:8-64>»\n-----END",
+    "-----BEGIN RSA PRIVATE KEY-----\n«M<base64:63-63>\n<key_rest>»\n-----END",
 )
 _HARMLESS = (
     "<words><end>",
     "<words><end>",
+    "<code><end>",
+    "<word><is><code><end>",
+    "<secret_name><is><code><end>",
+    "<plain_name><is><weak><end>",
     "<digest><end>",
     "<hash_name> <digest><end>",
     "<hash_name><is><digest><end>",
     "<plain_name><is><words><end>",
     "<plain_name><is><word><word><end>",
-    "<plain_name><is><digit:1-4>.<digit:2-4>.<digit:2-4><end>",
+    "<plain_name><is><literal><end>",
     "<secret_name><is><placeholder><end>",
     "<secret_name>: <word><word> <word>",
     "https://<word>.example.com/<word>/<words>?<word>=<digit:6-9>",
-    "data:image/png;base64,<base64:60-200>",
+    "<blob>",
 )
 # A password that a person chose is a secret in settings, but not in tests or documentation.
 _WEAK_PASSWORD = "<secret_name><is>«<weak>»<end>"
@@ -122,8 +136,9 @@ class _SnippetWriter:
             return "".join(self._chance.choices(_ALPHABETS[name], k=length))
         if name in _CHOICES:
             return self._filled(self._chance.choice(_CHOICES[name]))
-        word = self._chance.choice(self._words)
+        # The commonest words come first, and are drawn more often.
+        word = self._words[int(len(self._words) * self._chance.random() ** 2)]
         if self._chance.random() < 0.2:
             # No dictionary has every word of a corpus.
             word = "".join(self._chance.sample(word, len(word)))
-        return word.capitalize() if name == "Word" else word
+        return {"word": word, "Word": word.capitalize(), "WORD": word.upper()}[name]
