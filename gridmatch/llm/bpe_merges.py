@@ -21,6 +21,7 @@ _NEVER = 2**31 - 1
 # Words advance in lockstep, so the longest sets the number of steps. Beyond this length a word is
 # guessed in pieces and merged on its own.
 _LOCKSTEP_BYTES = 128
+_WINDOW_BYTES = 2048
 
 
 class MergeRules:
@@ -84,7 +85,7 @@ class MergeRules:
         return as_lists(ids[alive].astype(np.int32), bounds_of(alive)[bounds])
 
     def merge_alone(self, word: np.ndarray) -> list[int]:
-        """Exact BPE of one word of any length, in n log n steps."""
+        """Exact BPE of one word, in n log n steps."""
         ids = [*word.tolist(), None]
         before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
 
@@ -164,6 +165,7 @@ class SpeculativeMerger:
 
     def __init__(self, vocabulary: Vocabulary):
         self._rules, self._trie = MergeRules(vocabulary), TokenTrie(vocabulary)
+        self._token_bytes = np.diff(flat_bytes(vocabulary.tokens)[1])
 
     def speculate(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """The guessed ids of each word, and whether they are proved right."""
@@ -183,10 +185,30 @@ class SpeculativeMerger:
         data, bounds = flat_bytes(words.take(short))
         merged = self._rules.merge_in_lockstep(self._trie.byte_ids[data], np.diff(bounds))
         merged_alone = [
-            self._rules.merge_alone(self._trie.byte_ids[np.frombuffer(word, np.uint8)])
-            for word in words.take(long).to_pylist()
+            self._merge_in_windows(flat_bytes(words[n : n + 1])[0], guessed[n].values.to_numpy())
+            for n in long
         ]
         chosen = np.arange(len(words))
         chosen[np.append(short, long)] = len(words) + np.arange(len(short) + len(long))
         results = [guessed, merged, pa.array(merged_alone, guessed.type)]
         return pa.concat_arrays(results).take(chosen)
+
+    def _merge_in_windows(self, word: np.ndarray, guess: np.ndarray) -> list[int]:
+        """Go on from the guess's first fault, a window at a time, so that memory stays small.
+
+        Where a window's first token does not fit the last one so far, it reaches further back.
+        """
+        guess = guess.astype(np.int64)
+        ids = guess[: self._rules.compatible(guess[:-1], guess[1:]).argmin()].tolist()
+        end = self._token_bytes[ids].sum()
+        while end < len(word):
+            start, end, back = end, end + _WINDOW_BYTES, 4
+            while True:
+                start -= self._token_bytes[ids[-back:]].sum()
+                del ids[-back:]
+                merged = self._rules.merge_alone(self._trie.byte_ids[word[start:end]])
+                if not ids or self._rules.compatible(np.array(ids[-1:]), np.array(merged[:1]))[0]:
+                    break
+                back *= 2
+            ids += merged
+        return ids

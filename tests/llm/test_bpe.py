@@ -35,7 +35,8 @@ def test_any_batch_is_encoded_as_the_library_does(encoder, vocabulary, ids_of):
 
 
 def test_very_long_words(encoder, ids_of):
-    texts = ["ab" * 20_000, "=" * 5001, " " * 3000 + "x", "漢字" * 3000]
+    texts = ["ab" * 20_000, "=" * 5001, " " * 3000 + "x", "漢字" * 3000, "b" + "a" * 9001]
+    texts += ["".join(random.Random(0).choices(letters, k=30_000)) for letters in ("ab", WORDS)]
     assert encoder(pa.array(texts)).to_pylist() == list(map(ids_of, texts))
 
 
