@@ -27,12 +27,10 @@ def bit_sliced_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each secret in the documents, with its place and a digest that does not give it away."""
+    """Each secret in the documents, with its place, kind, score and digest."""
     docs = _documents(spark, data_dir)
     scanned = scan_secrets(docs, production.secret_scanner(docs), F.col("source"))
-    found = scanned.select("doc_id", "text", F.inline("findings"))
-    digest = "sha2(substr(text, start + 1, end - start), 256) AS secret_sha256"
-    return found.selectExpr("* EXCEPT (text)", digest)
+    return scanned.select("doc_id", F.inline("findings"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ _PATTERNS = {
 _ISSUER_PREFIX = re.compile(
     r"(AKIA|ASIA)[A-Z0-9]{16}|gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|AIza|eyJ"
 )
-_PLACEHOLDER = re.compile(r"(?i)example|xxxx|your|changeme|dummy|redacted|^[<$%{*\[]|\(.*\)")
+_PLACEHOLDER = re.compile(r"(?i)example|xxxx|your|changeme|dummy|redacted|^[<$%{*\[]|\([^()]*\)")
 _SECRET_WORDS = frozenset(
     "apikey auth bearer credential credentials key pass passwd password pwd secret token".split()
 )

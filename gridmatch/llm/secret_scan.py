@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,10 +22,18 @@ from gridmatch.llm.frames import annotate, use_small_batches, whole_text
 from gridmatch.llm.secret_features import Candidate, Describer, find_spans
 from gridmatch.llm.trees import Ensemble, fit_forest
 
-_FINDINGS = "findings array<struct<start:int, end:int, kind:string, score:double>>"
-_FINDING = pa.struct(
-    {"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "score": pa.float64()}
-)
+_FINDINGS = "findings array<struct<start:int, end:int, kind:string, score:double, sha256:string>>"
+_FINDING_TYPES = pa.int32(), pa.int32(), pa.string(), pa.float64(), pa.string()
+
+
+class Finding(NamedTuple):
+    """A secret: its place in code points from 0, and a digest by which to recognise it."""
+
+    start: int
+    end: int
+    kind: str
+    score: float
+    sha256: str
 
 
 @dataclass(frozen=True)
@@ -33,21 +43,18 @@ class Scanner:
     describer: Describer
     forest: Ensemble
 
-    def findings(self, texts: pa.Array, paths: pa.Array, threshold: float) -> list[list[tuple]]:
-        """Per text the start, end, kind and score of its secrets; those that overlap are joined."""
+    def findings(self, texts: pa.Array, paths: pa.Array, threshold: float) -> list[list[Finding]]:
+        """The secrets of each text, in order."""
         places, candidates = [], []
         for row, text, spans in find_spans(texts):
             places += [(row, span) for span in spans]
             candidates += [span.candidate(text, paths[row].as_py() or "") for span in spans]
         scores = self.forest.predict(self.describer.features(candidates))
-        found = [[] for _ in range(len(texts))]
-        for (row, (start, end, kind)), score in zip(places, scores):
+        accepted = [[] for _ in range(len(texts))]
+        for (row, span), score in zip(places, scores):
             if score >= threshold:
-                if found[row] and start < found[row][-1][1]:
-                    start, earlier_end, kind, earlier_score = found[row].pop()
-                    end, score = max(end, earlier_end), max(score, earlier_score)
-                found[row].append((start, end, kind, score))
-        return found
+                accepted[row].append((*span, score))
+        return [spans and _joined(text.as_py(), spans) for text, spans in zip(texts, accepted)]
 
 
 def common_words(docs: DataFrame, size: int = 30_000) -> list[str]:
@@ -79,30 +86,45 @@ def train_scanner(
 
 
 def scan_secrets(
-    docs: DataFrame, scanner: Scanner, path: Column | None = None, threshold: float = 0.5
+    docs: DataFrame,
+    scanner: Scanner,
+    path: Column | None = None,
+    threshold: float = 0.5,
+    mask: str = "[REDACTED]",
 ) -> DataFrame:
-    """Add, or replace, ``findings``: the secrets of each whole ``text``, in order.
+    """Add, or replace, the ``findings`` in each whole ``text`` and its ``redacted`` form.
 
-    A finding has a ``start`` and ``end`` in code points from 0, a ``kind`` and a ``score``. A null
-    or empty text has none. Rows are scanned one by one and without a shuffle, so repeats stay, all
+    That has ``mask`` in place of each :class:`Finding`, and is null for a text without any, such as
+    a null or empty one. Rows are scanned one by one and without a shuffle, so repeats stay, all
     other columns are kept, and an empty table stays empty.
 
     :param path: where each document comes from; null or none counts as empty.
     """
 
     def scan(texts: pa.Array, paths: pa.Array) -> list[pa.Array]:
-        return [pa.array(scanner.findings(texts, paths, threshold), pa.list_(_FINDING))]
+        found = scanner.findings(texts, paths, threshold)
+        masked = [_masked(t.as_py(), some, mask) if some else None for t, some in zip(texts, found)]
+        finding = pa.struct(zip(Finding._fields, _FINDING_TYPES))
+        return [pa.array(found, pa.list_(finding)), pa.array(masked, pa.string())]
 
     path = F.lit("") if path is None else path.cast("string")
-    return annotate(docs, scan, _FINDINGS, whole_text(), path)
+    return annotate(docs, scan, f"{_FINDINGS}, redacted string", whole_text(), path)
+
+
+def _joined(text: str, spans: list[tuple]) -> list[Finding]:
+    """Scored spans as findings; those that overlap become one, of the first one's kind."""
+    joined = []
+    for start, end, kind, score in spans:
+        if joined and start < joined[-1][1]:
+            start, earlier_end, kind, earlier_score = joined.pop()
+            end, score = max(end, earlier_end), max(score, earlier_score)
+        joined.append((start, end, kind, score))
+    return [Finding(*span, sha256(text[span[0] : span[1]].encode()).hexdigest()) for span in joined]
 
 
-def redacted(text: Column, findings: Column, mask: str = "[REDACTED]") -> Column:
-    """The text with ``mask`` in place of each finding; without findings, even null, unchanged."""
-    starts = F.array_prepend(findings["end"], 0)
-    ends = F.array_append(findings["start"], F.length(text))
-    between = F.zip_with(starts, ends, lambda start, end: F.substr(text, start + 1, end - start))
-    return F.when(F.size(findings) > 0, F.array_join(between, mask)).otherwise(text)
+def _masked(text: str, findings: list[Finding], mask: str) -> str:
+    cuts = [0, *(cut for finding in findings for cut in (finding.start, finding.end)), len(text)]
+    return mask.join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
 
 
 def _describe(describer: Describer, *fields: pa.Array) -> list[pa.Array]:

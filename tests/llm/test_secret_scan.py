@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridmatch.llm.secret_examples import starter_findings
 from gridmatch.llm.secret_features import Describer
-from gridmatch.llm.secret_scan import common_words, redacted, scan_secrets, train_scanner
+from gridmatch.llm.secret_scan import common_words, scan_secrets, train_scanner
 from tests.llm.corpora import ODD_TEXTS, WORDS, documents, prose, with_clashing_columns
 from tests.support.frames import frame
 
@@ -50,7 +50,7 @@ def scanner(spark):
 
 def _masked(docs, scanner, path=None):
     scanned = scan_secrets(docs, scanner, path)
-    return [row[0] for row in scanned.select(redacted(F.col("text"), F.col("findings"))).collect()]
+    return [row[0] for row in scanned.select(F.coalesce("redacted", "text")).collect()]
 
 
 def test_secrets_are_masked_and_lookalikes_are_left(spark, scanner):
@@ -71,6 +71,13 @@ def test_odd_rows_and_secrets_at_both_ends_of_a_long_text(spark, scanner):
     assert masked == [*ODD_TEXTS[:-1], *[long.format("[REDACTED]")] * 2]
 
 
+def test_findings_have_their_place_kind_and_digest(spark, scanner):
+    [row] = scan_secrets(documents(spark, [f"é token={HEX}\n" * 3000]), scanner).collect()
+    digest = hashlib.sha256(HEX.encode()).hexdigest()
+    expected = [(49 * line + 8, 49 * line + 48, "assignment", digest) for line in range(3000)]
+    assert [(f.start, f.end, f.kind, f.sha256) for f in row.findings] == expected
+
+
 def test_reviewed_findings_teach_it_about_paths(spark):
     paths = {"deploy/.env": True, "tests/data.py": False, None: None}
     rows = [(_random(n), "key=", None, *label) for n in range(20, 60) for label in paths.items()]
