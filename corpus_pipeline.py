@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridmatch.llm import production
 from gridmatch.llm.frames import boxed, unboxed
-from gridmatch.llm.secret_scan import redacted, scan_secrets
+from gridmatch.llm.secret_scan import scan_secrets
 from gridmatch.llm.tables import DOCUMENTS, load
 from gridmatch.llm.toxicity import score_toxicity
 from gridmatch.operators.frames import spread
@@ -38,10 +38,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Mask the credentials in each text and correct its ``n_chars``; every row stays."""
     rows = boxed(docs, text=F.col("text"))
     scanned = scan_secrets(rows, production.secret_scanner(docs), F.col("_row.source"))
-    masked = scanned.withColumn("text", redacted(F.col("text"), F.col("findings")))
-    n_chars = F.when(F.size("findings") > 0, F.length("text")).otherwise(F.col("_row.n_chars"))
-    row = F.col("_row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return unboxed(masked.select(row.alias("_row")))
+    text = F.coalesce("redacted", "text")
+    n_chars = F.coalesce(F.length("redacted"), "_row.n_chars")
+    row = F.col("_row").withField("text", text).withField("n_chars", n_chars)
+    return unboxed(scanned.select(row.alias("_row")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
