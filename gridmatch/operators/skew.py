@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.operators.frames import quoted
-from gridmatch.session import materialize_measuring, shuffle_partitions
+from gridmatch.session import materialize_measuring, rereadable, shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
 # A key that was seen less often than this is not worth splitting, whatever its share.
@@ -79,6 +79,7 @@ class HotKeys:
 
 def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows in even partitions: an ordinary key lies in one of them, a hot key in many."""
+    rows = rereadable(rows)
     tasks, hot = shuffle_partitions(rows.sparkSession), HotKeys.sampled(rows, keys)
     if hot is None:
         return rows.repartition(tasks, *keys)
