@@ -94,11 +94,25 @@ def cell_of(position: str, length: int = MAX_PRECISION) -> str:
     return coarsen.sql(cell_at.sql(*(_index(f"{position}.{axis}", axis) for axis in _SPAN)), length)
 
 
+def _stride(axis: str, length: int | str) -> str:
+    """How far apart the indexes of adjacent cells are."""
+    if isinstance(length, str):
+        return f"element_at(array({', '.join(_stride(axis, n) for n in _LENGTHS)}), {length})"
+    return str(1 << _unused_bits(axis, 5 * check_precision(length)))
+
+
 @Formula
-def indexes_between(low: str, high: str, axis: str, length: int) -> str:
+def indexes_between(low: str, high: str, axis: str, length: int | str) -> str:
     """The indexes of all cells between two latitudes or two longitudes, both included."""
-    stride = 1 << _unused_bits(axis, 5 * check_precision(length))
-    return f"sequence({_index(low, axis)} & {-stride}, {_index(high, axis)}, {stride})"
+    stride = _stride(axis, length)
+    return f"sequence({_index(low, axis)} & -{stride}, {_index(high, axis)}, {stride})"
+
+
+@Formula
+def count_between(low: str, high: str, axis: str, length: int | str) -> str:
+    """How many :func:`indexes_between` there are."""
+    first, last = (f"{_index(end, axis)} DIV {_stride(axis, length)}" for end in (low, high))
+    return f"{last} - {first} + 1"
 
 
 @Formula

@@ -16,8 +16,8 @@ from gridmatch.functions import geohash, quads, rings
 from gridmatch.functions.positions import Point
 from gridmatch.operators.cells import GeohashTier, SizedShapes, Tier, plan_tiers
 from gridmatch.operators.frames import fence, quoted, spread, union_all
-from gridmatch.operators.lookup import Lookup
-from gridmatch.session import rereadable
+from gridmatch.operators.lookup import Lookup, row_bytes
+from gridmatch.session import materialize_measuring, rereadable
 
 _PROBE = Point("_lat", "_lon")
 _PROBE_COLUMNS = ("_cell", "_salt", *_PROBE)
@@ -186,21 +186,35 @@ class HomeIndex:
 
 
 class ListedHomeIndex(HomeIndex):
-    """A :class:`HomeIndex` that tests a point only against the grids listed under its geohash.
+    """A :class:`HomeIndex` that tests a point only against the grids listed under its geohashes.
 
-    :param entries: ``geohash``, all of one length, with ``grid_code`` and ``ring``.
+    :param entries: ``geohash``, ``grid_code`` and ``ring``. Each length of geohash takes a join.
     """
 
-    def __init__(self, entries: DataFrame):
-        first = entries.select("geohash").first()
-        tier = GeohashTier(len(first.geohash) if first else geohash.MAX_PRECISION)
+    def __init__(self, entries: DataFrame, carry: Sequence[str] = ()):
         listed = _with_corners(entries).selectExpr(
+            "length(geohash) AS _length",
             f"{geohash.decode.sql('geohash')} AS _cell",
-            "struct(grid_code) AS _grid",
+            f"struct({', '.join(['grid_code', *carry])}) AS _grid",
             *quads.CORNER_COLUMNS,
             *quads.box(),
         )
-        self._entries = {tier: Lookup.measured(listed)}
+        rows, size, lengths = materialize_measuring(
+            listed, f"sum({row_bytes(listed)})", "collect_set(_length)"
+        )
+        self._entries = {
+            GeohashTier(length): Lookup(rows.where(f"_length = {length}").drop("_length"), size)
+            for length in sorted(lengths or [1])
+        }
+
+    def candidates(self, points: DataFrame) -> DataFrame:
+        """Each point with each ``grid`` that contains it, as a struct, for an aggregation.
+
+        A pair may come more than once. Every point comes at least once, if only with a null.
+        """
+        hits = ", ".join(f"_home{number}" for number in range(len(self._entries)))
+        found = self._hits(points, "true", drop_beaten=False)
+        return found.selectExpr(*quoted(points.columns), f"explode(array({hits})) AS grid")
 
 
 class ZoneIndex:

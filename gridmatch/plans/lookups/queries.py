@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridmatch.operators.frames import union_all
 from gridmatch.plans.homes import DEFAULT_PRECISION
 from gridmatch.plans.lookups import build, tagging
+from gridmatch.plans.lookups.stored import StoredLookup, write_lookup
 from gridmatch.session import fresh_folder
 from gridmatch.sources.files import keep
-from gridmatch.sources.tables import POI_GRIDS, RAW_POINTS, STORE_GRIDS, STORES, read
+from gridmatch.sources.tables import POI_GRIDS, POIS, RAW_POINTS, STORE_GRIDS, STORES, read
 
 
 def store_lookup_build(
@@ -81,3 +83,27 @@ def points_through_lookups(
         stores = build.store_lookup(STORES.read(spark, data_dir), precision)
     codes = spark.read.parquet(grid_lookup) if grid_lookup else build.grid_lookup(grids, precision)
     return tagging.tag_readings(readings, stores, codes, grids)
+
+
+def match_from_stored_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    precision: int = DEFAULT_PRECISION,
+) -> DataFrame:
+    """Store the grid lookup once, and match the stores, the POIs and the readings against it."""
+    output = output or fresh_folder(spark, "stored-lookup")
+    grids, stores, pois, readings = read(spark, data_dir, STORE_GRIDS, STORES, POIS, RAW_POINTS)
+    write_lookup(grids, output, precision)
+
+    def run(source: str, *what, lon_first: bool = False) -> DataFrame:
+        matched = StoredLookup(spark, output).match(*what, lon_first=lon_first)
+        return matched.selectExpr(f"'{source}' AS source", "*")
+
+    return union_all(
+        [
+            run(STORES.name, stores, "store_id", ["location"]),
+            run(POIS.name, pois, "poi_id", ["location.lat", "location.lon"]),
+            run(RAW_POINTS.name, readings, "point_id", ["x", "y"], lon_first=True),
+        ]
+    )

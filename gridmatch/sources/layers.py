@@ -64,6 +64,9 @@ def grid_shapes(grids: DataFrame, *, lon_first: bool = False) -> DataFrame:
         rows = rows.withColumn("center", parse_pair("center", lon_first=lon_first))
     else:
         corners, rows = tables.TYPED_CORNERS, tables.POI_GRIDS.check(grids)
+        if lon_first:
+            swapped = {c: position(f"{c}.lon", f"{c}.lat") for c in (*corners, "center")}
+            rows = rows.withColumns(swapped)
     shape = {"ring": quads.if_usable(*corners), "center": checked("center")}
     return rows.withColumns(shape).drop(*corners)
 
