@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmatch.plans.movement import presence, tracks
+from gridmatch.plans.movement.archive import MapWindow, search_archive, write_archive
 from gridmatch.session import fresh_folder
 from gridmatch.sources.files import keep
 from gridmatch.sources.tables import GRID_UPDATES, RAW_POINTS, STORE_GRIDS, TRADE_ZONES, read
 
+# A few streets for two weeks, a few more for a weekend, and the Pacific for half a day.
+_DEFAULT_WINDOWS = (
+    MapWindow.parse("23.22,23.23,152.14,152.15,2025-03-03,2025-03-17"),
+    MapWindow.parse("-0.005,0.005,-135.005,-134.995,2025-03-08,2025-03-10"),
+    MapWindow.parse("-90,90,150,-135,2025-03-12T06:00,2025-03-12T18:00"),
+)
+
 
 def points_match_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading matched to the grid layer as it stood at the reading's time."""
@@ -41,3 +51,15 @@ def approx_devices_per_grid(
     """Store a sketch of the devices per grid and day, and estimate each grid's over all days."""
     daily = presence.daily_device_sketches(*read(spark, data_dir, RAW_POINTS, STORE_GRIDS))
     return presence.estimate_devices(keep(daily, output or fresh_folder(spark, "device-sketches")))
+
+
+def stored_points_window_search(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    windows: Sequence[MapWindow] = _DEFAULT_WINDOWS,
+) -> DataFrame:
+    """Store all readings by place and time, and fetch those within some map windows."""
+    output = output or fresh_folder(spark, "reading-archive")
+    write_archive(RAW_POINTS.read(spark, data_dir), output)
+    return search_archive(spark, output, windows)
