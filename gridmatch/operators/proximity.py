@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridmatch.functions import sphere
 from gridmatch.operators import cubes
-from gridmatch.operators.frames import spread, sum_by, union_all
+from gridmatch.operators.frames import spread, union_all
 from gridmatch.operators.graph import with_component
 from gridmatch.operators.lookup import Lookup, lookup_join, with_group_totals
 from gridmatch.session import materialize, materialize_measuring
@@ -57,15 +57,28 @@ def count_within(
     :param queries: a stored table whose other columns tell its rows apart.
     :param by: non-null columns on which a query and a site must agree.
     """
-    keys, total = queries.drop("position").columns, "sum(site_count) AS site_count"
+    counted = sites.withColumn("site_count", F.lit(1))
+    return summarize_within(queries, counted, radius_m, "sum", "site_count", by)
+
+
+def summarize_within(
+    queries: DataFrame,
+    sites: DataFrame,
+    radius_m: float,
+    how: str,
+    column: str,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`count_within` for the ``sum``, ``min`` or ``max`` of a column of the sites."""
+    keys, summary = queries.drop("position").columns, f"{how}({column}) AS {column}"
 
     def add_up(pairs: DataFrame) -> DataFrame:
-        sums = pairs.groupBy(*keys, "_open", "position.lat", "position.lon").agg(F.expr(total))
-        return sums.selectExpr(*keys, "struct(lat, lon) AS position", "_open", "site_count")
+        sums = pairs.groupBy(*keys, "_open", "position.lat", "position.lon").agg(F.expr(summary))
+        return sums.selectExpr(*keys, "struct(lat, lon) AS position", "_open", column)
 
-    index = cubes.Sites(sites.withColumn("site_count", F.lit(1)), total, by)
-    counts = _search(queries, index, radius_m, _CROWD_FOR_COUNTS, by, add_up)
-    return sum_by([counts.drop("position")], *keys)
+    index = cubes.Sites(sites, summary, by)
+    parts = _search(queries, index, radius_m, _CROWD_FOR_COUNTS, by, add_up)
+    return parts.groupBy(*keys).agg(F.expr(summary))
 
 
 def labels_within(

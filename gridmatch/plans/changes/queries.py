@@ -6,10 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmatch.plans.changes.assignment import StoreAssignment
 from gridmatch.plans.changes.grids import GridVersionTable
+from gridmatch.plans.changes.pois import PoiTable
 from gridmatch.plans.changes.stores import StoreTable, grid_history
 from gridmatch.session import fresh_folder
 from gridmatch.sources.files import keep
-from gridmatch.sources.tables import GRID_UPDATES, STORE_GRIDS, STORE_UPDATES, STORES, read
+from gridmatch.sources.tables import (
+    GRID_UPDATES,
+    POI_GRIDS,
+    POI_LINES,
+    POIS,
+    STORE_GRIDS,
+    STORE_UPDATES,
+    STORES,
+    read,
+)
 
 
 def merge_store_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -43,3 +53,12 @@ def store_grid_history(spark: SparkSession, data_dir: str, output: str | None =
     """Store the history of the grids in which each store lay, with periods."""
     history = grid_history(*read(spark, data_dir, STORES, STORE_UPDATES, STORE_GRIDS))
     return keep(history, output or fresh_folder(spark, "store-history"))
+
+
+def merge_poi_deliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge delivered lines into the stored POIs, adding only the places that are new."""
+    table = PoiTable(spark, output or fresh_folder(spark, "pois"))
+    table.load(POIS.read(spark, data_dir))
+    return table.merge(*read(spark, data_dir, POI_LINES, POI_GRIDS))

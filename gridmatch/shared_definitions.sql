@@ -40,6 +40,34 @@ reading_points AS (
     FROM raw_points
 ),
 
+-- Delivered lines with their fields `f`, and the records that they are.
+split_lines AS (
+    SELECT *, regexp_extract_all(
+        line || ',', '(("[^"]*")+|[^",]+("[^",]*"[^",]*)*)?,') AS pieces
+    FROM poi_lines WHERE line NOT IN ('', 'address,lat,lon,district_code')
+),
+
+judged_lines AS (
+    SELECT *,
+           [nullif(if(p[1] = '"', replace(p[2:-3], '""', '"'), p[:-2]), '') FOR p IN pieces] AS f,
+           coalesce(
+               len(f) = 4 AND array_to_string(pieces, '') = line || ','
+               AND regexp_full_match(
+                   f[2] || ',' || f[3] || ',', '( *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *,){2}')
+               AND abs(try_cast(f[2] AS DOUBLE)) <= 90 AND abs(try_cast(f[3] AS DOUBLE)) <= 180
+               AND (f[4] IS NULL
+                    OR regexp_full_match(f[4], '[+-]?\d+') AND try_cast(f[4] AS INT) IS NOT NULL),
+               false) AS accepted
+    FROM split_lines
+),
+
+line_records AS (
+    SELECT line_id, file_name, accepted, if(accepted, f[1], NULL) AS address,
+           if(accepted, f[2], NULL)::DOUBLE AS lat, if(accepted, f[3], NULL)::DOUBLE AS lon,
+           if(accepted, f[4], NULL)::INT AS district_code, if(accepted, NULL, line) AS raw_line
+    FROM judged_lines
+),
+
 -- Shapes. `ring` is null if the shape is unusable, and `center` if it is invalid.
 typed_shapes AS (
     SELECT DISTINCT grid_code, district_code,
@@ -92,6 +120,7 @@ all_edges AS (
 probed_places AS (
     SELECT place FROM poi_copies
     UNION SELECT place FROM reading_points
+    UNION SELECT {'lat': lat, 'lon': lon} FROM line_records WHERE accepted
     UNION SELECT center FROM typed_shapes
     UNION SELECT unnest([{'lat': lat, 'lon': lon}, {'lat': lon, 'lon': lat}]) FROM number_pairs
           WHERE text IN (SELECT location FROM stores UNION SELECT location FROM store_updates)

@@ -119,7 +119,7 @@ def poi_records(lines: DataFrame) -> DataFrame:
     has_position = position("lat", "lon").isNotNull()
     accepted = has_position & (district.isNull() | F.col("district_code").isNotNull())
     return typed.select(
-        "file_name",
+        *lines.drop("line").columns,
         accepted.alias("accepted"),
         *(F.when(accepted, F.col(name)).alias(name) for name in POI_FIELDS),
         F.when(~accepted, line).alias("raw_line"),

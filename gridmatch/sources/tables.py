@@ -125,6 +125,7 @@ RAW_POINTS = Table(
         "received_time": "timestamp",
     },
 )
+POI_LINES = Table("poi_lines", {"line_id": "bigint", "file_name": "string", "line": "string"})
 TRADE_ZONES = Table(
     "trade_zones", {"zone_id": "bigint", "store_id": "bigint", "ring": f"array<{_LOCATION}>"}
 )
