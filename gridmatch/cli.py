@@ -13,8 +13,10 @@ from gridmatch.functions.geohash import MAX_PRECISION
 from gridmatch.plans.homes import DEFAULT_PRECISION
 from gridmatch.plans.ingest.database_match import match_in_database
 from gridmatch.plans.ingest.deliveries import ingest_poi_files, match_files
+from gridmatch.plans.lookups.stored import StoredLookup, write_lookup
 from gridmatch.plans.matching.first_match import Search
 from gridmatch.plans.matching.reports import match_report, write_report
+from gridmatch.plans.movement.archive import MapWindow, search_archive, write_archive
 from gridmatch.session import build_session
 from gridmatch.sources.database import Database
 from gridmatch.sources.files import refuse_existing
@@ -38,10 +40,12 @@ _STREAMS = {
 _DATA = {"required": True, "help": "the folder that holds <table>.parquet"}
 _OUTPUT = {"required": True, "help": "a path that does not exist yet"}
 _PRECISION = {"type": int, "choices": range(1, MAX_PRECISION + 1), "help": "geohash characters"}
+_TABLE = {"required": True, "help": "a Parquet table"}
+_LON_FIRST = {"action": "store_true", "help": "the longitude comes before the latitude"}
 # The options of the run command that are passed to jobs with a parameter of that name.
 _JOB_OPTIONS = {
     "precision": _PRECISION,
-    "lon_first": {"action": "store_true", "help": 'location text is "lon,lat"'},
+    "lon_first": _LON_FIRST,
     "grid_buckets": {"help": "the table that grid_buckets_build stored"},
     "cover_index": {"help": "the table that grid_cover_index stored"},
     "store_lookup": {"help": "the table that store_lookup_build stored"},
@@ -83,6 +87,30 @@ def _report(args: Namespace) -> None:
     write_report(report, args.output, args.single_file)
 
 
+def _build_lookup(args: Namespace) -> None:
+    """Store a grid lookup, with its polygons, for later runs to match against."""
+    grids = build_session().read.parquet(args.grids)
+    write_lookup(grids, args.output, args.precision, lon_first=args.lon_first)
+
+
+def _match_lookup(args: Namespace) -> None:
+    """Match any table of points against a stored grid lookup."""
+    spark = build_session()
+    lookup, points = StoredLookup(spark, args.lookup), spark.read.parquet(args.points)
+    matched = lookup.match(points, args.key, args.coordinates, lon_first=args.lon_first)
+    matched.write.parquet(args.output)
+
+
+def _archive(args: Namespace) -> None:
+    """Store readings arranged by place and time."""
+    write_archive(build_session().read.parquet(args.readings), args.output)
+
+
+def _search(args: Namespace) -> None:
+    """Fetch the archived readings within map windows and periods."""
+    search_archive(build_session(), args.archive, args.window).write.parquet(args.output)
+
+
 def _match_database(args: Namespace) -> None:
     """Preview the stores and grids of a database, match them and store the result."""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
@@ -139,6 +167,31 @@ def _parser() -> ArgumentParser:
     report.add_argument("--search", type=Search, choices=list(Search), default=Search.COMPLETE)
     report.add_argument("--single-file", action="store_true")
 
+    build = command("build-lookup", _build_lookup)
+    build.add_argument("--grids", **_TABLE)
+    build.add_argument("--precision", default=DEFAULT_PRECISION, **_PRECISION)
+    build.add_argument("--lon-first", **_LON_FIRST)
+    build.add_argument("--output", **_OUTPUT)
+
+    match = command("match-lookup", _match_lookup)
+    match.add_argument("--lookup", required=True, help="what build-lookup stored")
+    match.add_argument("--points", **_TABLE)
+    match.add_argument("--key", required=True, help="the column that identifies a point")
+    match.add_argument("--coordinates", required=True, nargs="+", help="one column of text, or two")
+    match.add_argument("--lon-first", **_LON_FIRST)
+    match.add_argument("--output", **_OUTPUT)
+
+    archive = command("archive", _archive)
+    archive.add_argument("--readings", **_TABLE)
+    archive.add_argument("--output", **_OUTPUT)
+
+    search = command("search", _search)
+    search.add_argument("--archive", required=True, help="what archive stored")
+    search.add_argument(
+        "--window", required=True, action="append", type=MapWindow.parse, metavar="S,N,W,E,FROM,TO"
+    )
+    search.add_argument("--output", **_OUTPUT)
+
     database = command("match-database", _match_database)
     database.add_argument("--url", required=True, help="the JDBC URL")
     database.add_argument("--properties", type=Path, help="a JSON file with user, password etc.")

@@ -7,6 +7,7 @@ of the readings one device and a third of the changes one store.
 
 import math
 from datetime import UTC, datetime, timedelta
+from itertools import product
 from random import Random
 
 from tests.support.frames import location_text, square, text_grid, typed_grid
@@ -152,9 +153,23 @@ def _readings(random: Random) -> list[dict]:
             "received_time": time + delay if point_id % 50 else _BEFORE_EPOCH,
         }
         readings.append(reading | dict(zip("yx", place or (None, None))))
+    box_corners = [(23.22, 152.14), (23.23, 152.15), (0.0, -135.0), (90.0, 180.0), (0.0, 149.9)]
+    period_ends = [START + timedelta(hours=hours) for hours in (0, 120, 222, 234, 336)]
+    for point_id, ((y, x), time) in enumerate(product(box_corners, period_ends), 900):
+        times = {"event_time": time, "received_time": time}
+        readings.append({"point_id": point_id, "device_id": None, "y": y, "x": x, **times})
     return readings
 
 
+def _poi_lines(random: Random) -> list[dict]:
+    def line() -> str:
+        address = random.choice(["", " ", "New Road", "new  road ", '"1 Elm, Ton"', 'open "quote'])
+        near = tuple(degrees + random.randint(-60, 60) * SIDE / 64 for degrees in HOT_POSITION)
+        return f"{address},{location_text(random.choice([near, HOT_POSITION, _position(random)]))},"
+
+    return [{"line_id": n, "file_name": f"{n % 3}.csv", "line": line()} for n in range(400)]
+
+
 def _zone_rings(random: Random) -> list:
     def star(vertices: int, radius: float):
         lat, lon = (random.randint(-5, 5) for _ in range(2))
@@ -198,4 +213,5 @@ def build(seed: int = 0) -> dict[str, list[dict]]:
             {"zone_id": zone_id, "store_id": random.choice((None, 9999, *range(20))), "ring": ring}
             for zone_id, ring in enumerate(_zone_rings(random))
         ],
+        "poi_lines": _poi_lines(random),
     }
