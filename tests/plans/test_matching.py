@@ -184,3 +184,9 @@ def test_a_small_layer_needs_no_shuffle_of_the_points(spark, odd_dir, capsys):
 
 def test_only_the_needed_columns_are_read(spark, odd_dir, capsys):
     assert "address" not in _plan(spark, "match_all_containing_grids", odd_dir, capsys)
+
+
+def test_polygon_text_is_made_after_the_match_and_not_stored_in_the_index(spark, capsys):
+    _one_poi_report(spark, Search.COMPLETE, 5).explain("formatted")
+    *before_last_join, after = capsys.readouterr().out.split("Join type")
+    assert "POLYGON" in after and "grid_location" not in "".join(before_last_join)

@@ -3,8 +3,11 @@
 from itertools import combinations, product
 from random import Random
 
+import pyarrow as pa
 import pytest
 
+from gridmatch.kernels import outlines
+from gridmatch.plans.districts.extent import outline_districts
 from gridmatch.plans.districts.queries import district_outlines
 from gridmatch.plans.shapes import queries
 from gridmatch.plans.shapes.repair import repair_layer
@@ -66,9 +69,9 @@ def test_zone_coverage(spark, odd_dir, simple_zones, simple_grids):
 
 def test_an_outline_holds_what_its_grids_hold(either_spark, odd, odd_dir, simple_grids, probes):
     districts = {grid["grid_code"]: grid["district_code"] for grid in odd["poi_grids"]}
-    outlines = district_outlines(either_spark, odd_dir).collect()
-    assert {row.district_code for row in outlines} == {districts[c] for c in simple_grids} - {None}
-    for district, grid_count, area, outline in outlines:
+    found = district_outlines(either_spark, odd_dir).collect()
+    assert {row.district_code for row in found} == {districts[c] for c in simple_grids} - {None}
+    for district, grid_count, area, outline in found:
         members = {code: ring for code, ring in simple_grids.items() if districts[code] == district}
         polygons = brute_force.multipolygon(outline)
         enclosed = sum(brute_force.signed_area(ring) for polygon in polygons for ring in polygon)
@@ -78,6 +81,18 @@ def test_an_outline_holds_what_its_grids_hold(either_spark, odd, odd_dir, simple
             assert brute_force.multipolygon_contains(polygons, probe) == is_held
 
 
+def test_a_clean_tiling_over_many_tiles_needs_no_cutting(spark, monkeypatch):
+    def refuse(*_: pa.Array) -> pa.Array:
+        raise AssertionError("an edge went to Python")
+
+    monkeypatch.setattr(outlines, "exposed_pieces", refuse)
+    cells = set(product(range(3), repeat=2)) - {(1, 1)}
+    grids = [typed_grid(f"{y} {x}", square(y, x, 1), district=1) for y, x in cells]
+    [found] = outline_districts(frame(spark, POI_GRIDS.ddl, grids)).collect()
+    [polygon] = brute_force.multipolygon(found.outline)
+    assert (found.area, [brute_force.signed_area(ring) for ring in polygon]) == (8, [9, -1])
+
+
 def test_a_repaired_layer_covers_the_same_ground_once(spark, odd_dir, simple_grids, probes):
     repaired = by_key(queries.grid_layer_repair(spark, odd_dir), "grid_code", "repairs", "outline")
     cells = [brute_force.multipolygon(outline) for _, outline in repaired.values() if outline]
