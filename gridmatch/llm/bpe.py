@@ -12,6 +12,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,8 +28,17 @@ _WORDS_PER_CALL = 256
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids`` for ``text``, however long; a null or empty text has an empty list."""
-    encoder = speculative_encoder(vocabulary)
-    return annotate(docs, lambda texts: [encoder(texts)], "token_ids array<int>", whole_text())
+    return _encoded(docs, vocabulary, and_decoded=False)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one Python step.
+
+    Use this instead of chaining the two, which takes two workers per task and can stall on their
+    full sockets.
+    """
+    rows = _encoded(docs, vocabulary, and_decoded=True)
+    return rows.withColumn("decoded", F.coalesce("decoded", whole_text()))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -50,6 +60,25 @@ def library_encoder(vocabulary: Vocabulary) -> WordwiseEncoder:
     return WordwiseEncoder(_LibraryMerger(vocabulary), vocabulary.special_tokens)
 
 
+def _encoded(docs: DataFrame, vocabulary: Vocabulary, *, and_decoded: bool) -> DataFrame:
+    """Python returns less than it is sent: ids in 16 bits if they fit, and no unchanged text."""
+    encoder, is_narrow = speculative_encoder(vocabulary), len(vocabulary.tokens) <= 2**16
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        ids = encoder(texts)
+        columns = [ids.cast(pa.list_(pa.int16()), safe=False) if is_narrow else ids]
+        if and_decoded:
+            decoded = vocabulary.decode(ids)
+            changed = pc.if_else(pc.equal(decoded, texts), None, np.arange(len(texts)))
+            columns.append(decoded.take(changed))
+        return columns
+
+    ids_field = "token_ids array<smallint>" if is_narrow else "token_ids array<int>"
+    rows = annotate(docs, compute, ids_field + ", decoded string" * and_decoded, whole_text())
+    widened = F.expr("transform(token_ids, id -> int(id) & 65535)")
+    return rows.withColumn("token_ids", widened) if is_narrow else rows
+
+
 class _LibraryMerger:
     def __init__(self, vocabulary: Vocabulary):
         self._definition = vocabulary.definition

@@ -51,8 +51,7 @@ def source_mix() -> Mix:
 
 def tokenized(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``token_ids`` and their count, and digests of them and of what they decode to."""
-    vocabulary = Vocabulary.load()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
+    return bpe.round_trip(docs, Vocabulary.load()).selectExpr(
         "doc_id",
         "token_ids",
         "bigint(size(token_ids)) AS n_tokens",

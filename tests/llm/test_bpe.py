@@ -4,6 +4,7 @@ import json
 import random
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -55,6 +56,16 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, ids_of):
     assert [row["token_ids"] for row in rows] == list(map(ids_of, texts))
     assert [row["decoded"] for row in rows] == [text or "" for text in texts]
     assert {row["a.b"] for row in rows} == {"mine"}
+    assert bpe.round_trip(docs, vocabulary).toArrow().to_pylist() == rows
+
+
+def test_a_round_trip_shows_what_the_decoder_made(spark, vocabulary):
+    class Shouting(Vocabulary):
+        def decode(self, ids):
+            return pc.utf8_upper(Vocabulary.decode(self, ids))
+
+    rows = bpe.round_trip(documents(spark, ["quiet", "LOUD"]), Shouting(**vars(vocabulary)))
+    assert [row.decoded for row in rows.collect()] == ["QUIET", "LOUD"]
 
 
 def test_broken_utf8_is_replaced(spark, vocabulary):
