@@ -13,15 +13,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.llm.frames import whole_text
+from gridmatch.operators.frames import quoted, with_computed
 from gridmatch.operators.lookup import Lookup
 
 _BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
+_MAX_SUBSETS = 32
 
 
 def _distinct_terms(docs: DataFrame, *columns: Column | str) -> DataFrame:
@@ -48,7 +50,7 @@ def build_lexicon(
     fewest, most = max(rows / math.exp(max_idf), min_documents), rows / math.exp(min_idf)
     counts = _distinct_terms(docs).groupBy("_term").count()
     in_band = counts.where(F.col("count").between(fewest, most) & F.col("_term").isNotNull())
-    return Lookup.measured(in_band.select("_term", F.lit(True).alias("_in_band")))
+    return Lookup.measured(in_band)
 
 
 @dataclass(frozen=True)
@@ -62,30 +64,43 @@ class IMatch:
     shrink: float = 0.8
     seed: int = 0
 
+    def __post_init__(self):
+        if not (1 <= self.subsets <= _MAX_SUBSETS and 0 < self.shrink < 1):
+            raise ValueError(f"Unsupported family: {self}")
+
     def fingerprints(
-        self, docs: DataFrame, lexicon: Lookup, keep: Sequence[str] = ("doc_id",)
+        self,
+        docs: DataFrame,
+        lexicon: Lookup,
+        by: Sequence[str] = ("doc_id",),
+        carry: Sequence[str] = (),
     ) -> DataFrame:
-        """The ``keep`` columns, ``n_terms`` in the lexicon and ``signatures`` of each whole text.
+        """The ``n_terms`` in the lexicon and the ``signatures`` of each whole text.
 
         A signature is null where the text has no term of the subset. A text with no lexicon term at
         all has the hash of the text as its first signature, so it matches only its exact copies; a
-        null text counts as empty. Rows that agree in text and kept columns, null or not, give one
-        row. Other columns are ignored, and an empty table gives no rows.
+        null text counts as empty. Other columns are ignored, and an empty table gives no rows.
 
-        With a broadcast lexicon, rows that are partitioned by a kept column are not shuffled.
+        :param by: identify a row. Rows that agree in these, null or not, and in their text give one
+            row. With a broadcast lexicon, rows that are partitioned by one of them stay in place.
+        :param carry: further columns to return, which are not repeated for every term on the way.
         """
-        terms = _distinct_terms(docs, F.xxhash64(whole_text()).alias("_text"), *keep)
+        by, carry = quoted(by), quoted(carry)
+        terms = _distinct_terms(docs, F.xxhash64(whole_text()).alias("_text"), *by, *carry)
+        codes = replace(lexicon, rows=lexicon.rows.select("_term", self._code().alias("_code")))
+        known = codes.join(terms, ["_term"], "left").where("_code IS NOT NULL OR _place = 0")
+        once = F.when(F.col("_place") == 0, F.struct(*carry))
         per_text = (
-            lexicon.join(terms, ["_term"], "left")
-            .where("_in_band OR _place = 0")
-            .groupBy("_text", *keep)
-            .agg(F.expr("sort_array(collect_set(if(_in_band, _term, NULL))) AS _terms"))
-        )
-        whole, *further = (self._signature(F.col("_terms"), k) for k in range(self.subsets))
-        signatures = F.array(F.coalesce(whole, F.col("_text")), *further)
-        return per_text.select(
-            *keep, F.size("_terms").alias("n_terms"), signatures.alias("signatures")
+            with_computed(known, _carried=once)
+            .groupBy("_text", *by)
+            .agg(
+                F.first("_carried", ignorenulls=True).alias("_carried"),
+                F.sort_array(F.collect_set("_code")).alias("_codes"),
+            )
         )
+        whole, *further = (_signature(F.col("_codes"), subset) for subset in range(self.subsets))
+        signatures = F.array(F.coalesce(whole, F.col("_text")), *further).alias("signatures")
+        return per_text.select(*by, "_carried.*", F.size("_codes").alias("n_terms"), signatures)
 
     def likeness(self, a: Column, b: Column) -> Column:
         """From 0 to 1, an estimate of the share of their lexicon terms that two texts both have.
@@ -99,12 +114,19 @@ class IMatch:
         base = max(1 + math.log(self.shrink), 0.0)
         return (1 - F.pow(base, agreeing)) / (1 - F.pow(base, present))
 
-    def _signature(self, terms: Column, subset: int) -> Column:
-        salt = F.lit(self.seed * self.subsets + subset)
-        highest = max(int(self.shrink**subset * 2**64), 1) - 2**63 - 1
-        members = F.filter(terms, lambda term: F.xxhash64(term, salt) <= highest)
-        # Naming the members in a lambda has them computed once for the test and the hash.
-        return F.transform(F.array(members), lambda m: F.when(F.size(m) > 0, F.xxhash64(m)))[0]
+    def _code(self) -> Column:
+        """A term's hash, with its low bits replaced by one for each subset that holds it."""
+        code = F.col("_term").bitwiseAND(-(2**self.subsets))
+        for subset in range(self.subsets):
+            draw = F.xxhash64("_term", F.lit(self.seed), F.lit(subset)) / 2.0**64 + 0.5
+            code += F.shiftleft((draw <= self.shrink**subset).cast("bigint"), subset)
+        return code
+
+
+def _signature(codes: Column, subset: int) -> Column:
+    members = F.filter(codes, lambda code: code.bitwiseAND(2**subset) > 0)
+    # Naming the members in a lambda has them computed once for the test and the hash.
+    return F.transform(F.array(members), lambda m: F.when(F.size(m) > 0, F.xxhash64(m)))[0]
 
 
 def as_text(signatures: Column) -> Column:
