@@ -7,13 +7,15 @@ within their size to look that up.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.llm.best_fit import Run, best_fit_decreasing, tight_capacity
 from gridmatch.llm.frames import boxed, unboxed
-from gridmatch.operators.lookup import lookup_join
+from gridmatch.operators.lookup import Lookup, lookup_join
 from gridmatch.operators.ordered import OrderedGroups
 from gridmatch.session import materialize
 
@@ -70,7 +72,9 @@ def pack(
     by_size = OrderedGroups.of(groups, ["size"], ["group"])
     counts = dict(by_size.rows.groupBy("size").count().collect())
     runs = list(best_fit_decreasing(counts, capacity or tight_capacity(counts, shards)))
-    placed = lookup_join(rows, _shard_of_groups(_numbered(by_size, "rank"), runs), ["group"])
+    # Nearly every row is a group of its own, so this table is never worth broadcasting.
+    shard_of_group = Lookup.measured(_shard_of_groups(_numbered(by_size, "rank"), runs))
+    placed = replace(shard_of_group, limit_share=0).join(rows, ["group"])
     by_shard = OrderedGroups.of(placed, ["shard"], ["order", "group"])
     return unboxed(_numbered(by_shard, "slot"), "shard", "slot")
 
