@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridmatch.operators.frames import quoted
+from gridmatch.operators.ordered import OrderedGroups
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 * 2**20
@@ -40,6 +41,11 @@ def unboxed(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(f"_row.{name}" for name in kept), *added)
 
 
+def numbered(groups: OrderedGroups, name: str) -> DataFrame:
+    """Add column ``name``: each row's place in its group, from 0, however large the group is."""
+    return groups.with_running_sum(name, F.lit(1)).rows.withColumn(name, F.col(name) - 1)
+
+
 def annotate(
     rows: DataFrame, compute: Callable[..., Sequence], fields: str, *inputs: Column
 ) -> DataFrame:

@@ -6,7 +6,8 @@ The tilts, one per source, solve the convex dual. Newton's method finds them, wi
 aggregation per iteration for the gradient and the Hessian, which is diagonal.
 
 The rates are then rounded up or down to whole copies, such that the rounding errors of a source
-cancel. Every step after the first pass works on counts, so a source may be of any size.
+cancel. Every step after the first pass works on counts, so a source may be of any size. The table
+of sources is never gathered either, so there may be as many as a crawl has hosts.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmatch.llm.frames import boxed, unboxed
+from gridmatch.llm.frames import boxed, numbered, unboxed
 from gridmatch.operators.lookup import Lookup
+from gridmatch.operators.ordered import OrderedGroups
 from gridmatch.session import materialize, materialize_measuring
 
 _TICKETS = 4096
@@ -41,8 +43,7 @@ def weights_by_name(weights: Mapping[str | None, float], default: float = 0) ->
 
 def weights_in_turn(weights: Sequence[float]) -> Column:
     """These weights, repeating, for the sources in the order of their names with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.get(F.lit(list(weights)), place % len(weights))
+    return F.get(F.lit(list(weights)), (F.col("place") % len(weights)).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,8 @@ class Mix:
     of its id and text, so reruns agree and exact repeats of a row fare alike. An empty table gives
     an empty result.
 
-    :param weight: of each source, not negative; see :func:`weights_by_name`.
+    :param weight: of each source, from its name ``source``, its ``source_size`` or its ``place``
+        among the names; see :func:`weights_by_name`. A null or negative weight counts as 0.
     :param size: of each document, in words or tokens.
     :param budget: the size of the mix, as a multiple of the size of the corpus.
     :param max_repeats: no document is taken more often. A target stops at that multiple of its
@@ -101,24 +103,30 @@ class Mix:
         copies = F.floor("rate").cast("int") + rounded_up
         return self._with_ticket(recipe.join(rows, ["key"])).withColumn("copies", copies)
 
+    def _weighted_sources(self, counts: DataFrame) -> DataFrame:
+        sizes = counts.groupBy("key").agg(F.expr("sum(size * count) AS source_size"))
+        named = sizes.selectExpr("*", "key.source", "key.source IS NULL AS unnamed", "0 AS corpus")
+        placed = numbered(OrderedGroups.of(named, ["corpus"], ["unnamed", "source"]), "place")
+        weight = F.greatest(self.weight.cast("double"), F.lit(0.0))
+        return placed.select("key", "source_size", weight.alias("weight"))
+
     def _targets(self, counts: DataFrame) -> DataFrame:
         """Water-filling: a source gets its weight times one level, or its limit if that is less.
 
-        The sources that reach their limit are those with the least limit per weight. Of all such
-        prefixes, the right one leaves the highest level for the others.
+        Each pass shares among the others what the full sources leave, until the level stays put.
         """
-        sources = counts.groupBy("key").agg(F.expr("sum(size * count) AS source_size"))
-        sources = sources.select("*", "key.source").withColumns(
-            {"weight": self.weight.cast("double"), "limit": self.max_repeats * F.col("source_size")}
-        )
-        by_fill = Window.orderBy(F.asc_nulls_last(F.try_divide("limit", "weight")), "key")
-        filled = F.sum("limit").over(by_fill) - F.col("limit")
-        unfilled = F.sum("weight").over(Window.orderBy(F.desc("place")))
-        total = self.budget * F.sum("source_size").over(Window.partitionBy())
-        level = F.max(F.try_divide(total - filled, unfilled)).over(Window.partitionBy())
-        target = F.least("limit", F.col("weight") * F.zeroifnull(level))
-        placed = sources.withColumn("place", F.row_number().over(by_fill))
-        return placed.select("key", "source_size", target.alias("target"))
+        sources, total = materialize_measuring(self._weighted_sources(counts), "sum(source_size)")
+        weight, limit = F.col("weight"), self.max_repeats * F.col("source_size")
+
+        def reshared(level: float) -> float:
+            is_full = limit <= weight * level
+            left = self.budget * total - F.sum(F.when(is_full, limit).otherwise(0))
+            return sources.agg(F.try_divide(left, F.sum(F.when(~is_full, weight)))).first()[0] or 0
+
+        level = 0.0
+        while (raised := reshared(level)) > level:
+            level = raised
+        return sources.select("key", "source_size", F.least(limit, weight * level).alias("target"))
 
     def _rate(self) -> Column:
         return F.expr(
@@ -195,23 +203,28 @@ def _rounding_cuts(tickets: DataFrame) -> DataFrame:
 
     A source has at most one row for each of 64 octaves and each ticket, whatever its size.
     """
-    tallies = (
-        tickets.where("fraction > 0")
-        .groupBy("key.source", "shortfall", "octave", "ticket")
-        .agg(F.sum("size").alias("size"), F.expr("sum(size * fraction) AS owed"))
+    tallies = tickets.groupBy("key.source", "target", "octave", "ticket").agg(
+        F.expr("sum(size * floor(rate)) AS certain"),
+        F.expr("sum(size * ceil(fraction)) AS undecided"),
+        F.expr("sum(size * fraction) AS owed"),
     )
     cuts = tallies.groupBy("source").applyInPandas(_diffuse, "source string, cuts array<int>")
     return cuts.select(F.struct("source").alias("key"), "cuts")
 
 
 def _diffuse(tallies: pd.DataFrame) -> pd.DataFrame:
-    """Cut each octave nearest to what it is owed, and pass the error on to smaller documents."""
-    cuts, owed = np.zeros(tallies["octave"].max() + 1, np.int32), tallies["shortfall"].iat[0]
+    """Cut each octave so that what is still missing comes nearest to what smaller ones are owed.
+
+    Those can supply no less than none and no more than all of themselves, so a cut whose error they
+    cannot make up for comes last. The balance is a whole number, lest rounding errors decide a tie.
+    """
+    cuts = np.zeros(tallies["octave"].max() + 1, np.int32)
+    missing = round(tallies["target"].iat[0]) - tallies["certain"].sum()
     ordered = tallies.sort_values(["octave", "ticket"], ascending=[False, True])
     for octave, rows in ordered.groupby("octave", sort=False):
-        owed += rows["owed"].sum()
-        taken = np.append(0, rows["size"].cumsum())
-        nearest = np.abs(taken - owed).argmin()
-        cuts[octave] = np.append(0, rows["ticket"] + 1)[nearest]
-        owed -= taken[nearest]
+        smaller = ordered[ordered["octave"] < octave]
+        left = missing - np.append(0, rows["undecided"].cumsum())
+        stranded = np.abs(left - left.clip(0, smaller["undecided"].sum()))
+        best = np.lexsort([np.abs(left - smaller["owed"].sum()), stranded])[0]
+        cuts[octave], missing = np.append(0, rows["ticket"] + 1)[best], left[best]
     return pd.DataFrame({"source": [tallies["source"].iat[0]], "cuts": [cuts]})

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.llm.best_fit import Run, best_fit_decreasing, tight_capacity
-from gridmatch.llm.frames import boxed, unboxed
+from gridmatch.llm.frames import boxed, numbered, unboxed
 from gridmatch.operators.lookup import Lookup, lookup_join
 from gridmatch.operators.ordered import OrderedGroups
 from gridmatch.session import materialize
@@ -73,14 +73,10 @@ def pack(
     counts = dict(by_size.rows.groupBy("size").count().collect())
     runs = list(best_fit_decreasing(counts, capacity or tight_capacity(counts, shards)))
     # Nearly every row is a group of its own, so this table is never worth broadcasting.
-    shard_of_group = Lookup.measured(_shard_of_groups(_numbered(by_size, "rank"), runs))
+    shard_of_group = Lookup.measured(_shard_of_groups(numbered(by_size, "rank"), runs))
     placed = replace(shard_of_group, limit_share=0).join(rows, ["group"])
     by_shard = OrderedGroups.of(placed, ["shard"], ["order", "group"])
-    return unboxed(_numbered(by_shard, "slot"), "shard", "slot")
-
-
-def _numbered(groups: OrderedGroups, name: str) -> DataFrame:
-    return groups.with_running_sum(name, F.lit(1)).rows.withColumn(name, F.col(name) - 1)
+    return unboxed(numbered(by_shard, "slot"), "shard", "slot")
 
 
 def _shard_of_groups(ranked: DataFrame, runs: list[Run]) -> DataFrame:

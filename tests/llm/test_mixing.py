@@ -1,6 +1,8 @@
 """Targets against repeated resharing, rates against their defining laws, and the rounding."""
 
 import random
+from dataclasses import replace
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridmatch.llm.mixing import Mix, weights_by_name, weights_in_turn, word_count
 from tests.llm.corpora import documents, with_clashing_columns
+from tests.support.frames import by_key
 
 DOCUMENTS_OF = {"B": 40, "a": 1200, "b": 500, "c": 700, "é": 300, None: 400}
 
@@ -79,6 +82,31 @@ def test_newton_converges_on_sizes_of_all_magnitudes(spark, budget):
     assert ratio == pytest.approx(budget, rel=1e-4)
 
 
+def test_thousands_of_sources_are_ranked_and_filled_over_many_tasks(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    sizes = {f"host-{n:04}": 1 + n**2 % 97 for n in range(1500)} | {None: 50}
+    docs = documents(spark, ["w " * size for size in sizes.values()], sources=list(sizes))
+    targets = _reshared(sizes, dict(zip(sizes, cycle([3, 1, 2]))), 1.9 * sum(sizes.values()))
+    found = replace(_recipe(), budget=1.9).plan(docs)
+    assert by_key(found, "source", "target") == pytest.approx(targets)
+
+
+@pytest.mark.parametrize("budget", [0.6, 1.42])
+def test_a_long_document_is_rounded_the_way_that_the_short_ones_can_make_up_for(spark, budget):
+    docs = documents(spark, ["w " * 1000] + ["w " * 5] * 160)
+    found = Mix(F.lit(1), word_count(), budget=budget).plan(docs)
+    (taken,) = found.selectExpr("sum(size * copies)").first()
+    assert taken == pytest.approx(budget * 1800, rel=0.02)
+
+
+def test_weights_may_follow_the_size_and_odd_ones_count_as_nothing(spark):
+    docs = documents(spark, ["w " * n for n in (4, 16, 5, 5)], sources=["a", "b", "minus", None])
+    weight = F.sqrt("source_size") * F.expr("1 - 2 * int(source = 'minus')")
+    found = Mix(weight, word_count(), budget=0.6).plan(docs)
+    assert by_key(found, "source", "target") == {"a": 6, "b": 12, "minus": 0, None: 0}
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b", "x"), (1, "c\td", "x"), (1, "c\td", "x"), (2, None, "x"), (3, "", "void")]
     rows += [(4, "unwanted", "other"), (5, "w " * 500_000, None)]
