@@ -121,7 +121,9 @@ class PlaneReader:
         if number != self._held_number:
             layout = self._layout
             bounds = self._frame_bounds[number * layout.planes :][: layout.planes + 1].tolist()
-            frames = (self._file.read_at(end - start, start) for start, end in pairwise(bounds))
+            # On an object store each read is a request, so the planes are fetched together.
+            data = self._file.read_at(bounds[-1] - bounds[0], bounds[0])
+            frames = (data[start - bounds[0] : end - bounds[0]] for start, end in pairwise(bounds))
             planes = [np.frombuffer(self._decompressor.decompress(f), np.uint8) for f in frames]
             count = min(layout.chunk_ids, self.count - number * layout.chunk_ids)
             self._held_number, self._held_ids = number, layout.unshuffle(np.array(planes), count)

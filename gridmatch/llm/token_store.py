@@ -12,6 +12,7 @@ what a lost executor leaves behind is never read.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -80,8 +81,16 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     return index.mapInArrow(partial(_read_documents, _planes_folder(spark, path)), _TOKENS)
 
 
+def arrow_uri(uri: str) -> str:
+    """Spark's URI as ``pyarrow.fs`` takes it. They differ in their names for S3."""
+    return re.sub("^s3[an]:", "s3:", uri)
+
+
 def _planes_folder(spark: SparkSession, path: str) -> str:
-    return files.full_uri(spark, f"{path}/planes")
+    """Fails on a file system that Arrow does not know, before any text is shuffled."""
+    uri = arrow_uri(files.full_uri(spark, f"{path}/planes"))
+    FileSystem.from_uri(uri)
+    return uri
 
 
 def _write_file(

@@ -3,6 +3,7 @@
 import struct
 import zlib
 from itertools import accumulate, chain
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import zstandard
 
 from gridmatch.llm import bpe
 from gridmatch.llm.plane_files import PlaneLayout, PlaneReader, PlaneWriter
-from gridmatch.llm.token_store import read_token_store, write_token_store
+from gridmatch.llm.token_store import arrow_uri, read_token_store, write_token_store
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
@@ -44,6 +45,19 @@ def test_the_file_is_laid_out_as_described():
     assert planes == [b"\2\4", b"\1\3", b"\6", b"\5"]
 
 
+def test_a_range_costs_one_read_for_each_chunk_that_it_touches():
+    file = Mock(wraps=pa.BufferReader(_file(range(1000), PlaneLayout(100, plane_bits=1))))
+    reader = PlaneReader(file)
+    file.reset_mock()
+    assert list(reader.read(250, 100)) == list(range(250, 350))
+    assert file.read_at.call_count == 2
+
+
+def test_sparks_name_for_s3_becomes_arrows():
+    assert arrow_uri("s3a://bucket/s3a:/planes") == "s3://bucket/s3a:/planes"
+    assert arrow_uri("hdfs://host:8020/planes") == "hdfs://host:8020/planes"
+
+
 def test_an_id_that_does_not_fit_and_a_cut_file_are_refused():
     with pytest.raises(ValueError, match="2 bytes"):
         _file([65536], PlaneLayout())
