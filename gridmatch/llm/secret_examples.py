@@ -35,15 +35,18 @@ _CHOICES = {
         client_secret DB_PASSWORD SECRET_KEY aws_secret_access_key""".split(),
     "hash_name": "commit sha256 md5 checksum etag id request_id revision uuid hash".split(),
     "plain_name": "name host type class module version title Note <word> <word>_<word>".split(),
-    "is": ["=", "=", " = ", ": ", '="', ' = "', " = '", '": "'],
+    "is": ["=", "=", " = ", ": ", '="', ' = "', " = '", '": "', "' => '"],
+    "mention": ["password is ", "token is ", "secret is ", "--password ", "--token ", "password>"],
     "end": ["", "", "", '"', "'", ".", ",", "!!", "###", "***"],
     "lead": ["", "", "<secret_name><is>", "<plain_name><is>"],
-    "issued": """AKIA<upper:16-16> AKIA<upper:16-16> ASIA<upper:16-16> ghp_<alnum:36-36>
+    "issued": """AKIA<upper:16-16> AKIA<capital:16-16> ASIA<upper:16-16> ghp_<alnum:36-36>
         github_pat_<alnum:22-22>_<alnum:59-59> glpat-<urlsafe:20-20> sk_live_<alnum:24-32>
         xoxb-<digit:11-12>-<digit:12-13>-<alnum:24-24> sk-<alnum:32-48> AIza<urlsafe:35-35>
-        eyJ<alnum:17-33>.eyJ<alnum:20-90>.<urlsafe:43-43>""".split(),
+        eyJ<alnum:17-33>.eyJ<alnum:20-90>.<urlsafe:43-43> hf_<letter:34-34> npm_<alnum:36-36>
+        """.split(),
     "random": """<hex:12-64> <hex:12-64> <alnum:10-48> <base64:40-44> <lower:10-32> <typed:8-24>
         <uuid>""".split(),
+    "key_start": [r"\n<base64:64-64>\n", "\nDEK-Info: AES-128-CBC,<upper:32-32>\n\n"],
     "key_rest": ["<base64:8-64>", "<base64:64-64>\n<base64:8-62>==", "<base64:200-1600>"],
     "blob": """data:image/png;base64,<base64:60-400> <base64:100-2400> <alnum:100-2400>
         <letter:100-2400>""".split(),
@@ -53,29 +56,36 @@ _CHOICES = {
     "words": """<word><word><word> <word><word><word><word> <Word><word><word><word><word>
         <word><Word><Word><Word> <word>_<word>_<word> <word>-<word>-<word>-<word>
         <word>/<word>/<word>_<digit:1-4> <word>.<word>(<word>)""".split(),
+    "prose": "<word><word> <Word><word> <word>-<word> <words> <code>".split(),
     "part": "<Word> <Word> <Word> <Word> Or To Of By Id V2 <capital:2-3>".split(),
     "name": """<Word><part> <Word><part><part> <word><part><part> <part><part><part><part>
-        <word><part><part><part><part> <WORD>_<WORD>_<WORD> _<word>_<word><digit:1-2>""".split(),
+        <word><part><part><part><part> <WORD>_<WORD>_<WORD> _<word>_<word><digit:1-2>
+        <WORD>_<capital:1-4><digit:1-2>_<WORD> <capital:2-3><digit:1-2><Word>""".split(),
     "code": "<name> <name> <name> <name>.<name> <name>(<word>) <name>[<name> a.<name>(".split(),
+    "constant": "<WORD>_<WORD>_<WORD> <WORD>_<capital:2-6>_<capital:2-6>_<WORD>".split(),
     "literal": "<digit:1-4>.<digit:2-4>.<digit:2-4> 0x<hex:4-8> 0x<upper:4-8> #<hex:6-6>".split(),
     "placeholder": """your_api_key_here YOUR-TOKEN-GOES-HERE changeme xxxxxxxxxxxxxxxxxxxx ********
         ${<word>_<word>} {{<word>}} [REDACTED] AKIA<upper:9-9>EXAMPLE get_<word>()""".split(),
 }
 _SECRETS = (
+    "«<issued>»<end>",
     "<lead>«<issued>»<end>",
     "<lead>«<issued>»<end>",
     "<secret_name><is>«<random>»<end>",
     "<secret_name><is>«<random>»<end>",
     "<secret_name><is>«<random>»<end>",
+    "<mention>«<random>»",
     "Authorization: Bearer «<urlsafe:24-64>»",
     "postgres://<word>:«<alnum:8-20>»@<word>.example.com/<word>",
     "-----BEGIN RSA PRIVATE KEY-----\n«M<base64:63-63>\n<key_rest>»\n-----END",
+    "-----BEGIN PRIVATE KEY-----«<key_start><base64:64-64><key_rest>»-----END",
 )
 _HARMLESS = (
     "<words><end>",
     "<words><end>",
     "<code><end>",
     "<word><is><code><end>",
+    "<lead><constant><end>",
     "<secret_name><is><code><end>",
     "<plain_name><is><weak><end>",
     "<digest><end>",
@@ -86,6 +96,7 @@ _HARMLESS = (
     "<plain_name><is><literal><end>",
     "<secret_name><is><placeholder><end>",
     "<secret_name>: <word><word> <word>",
+    "<mention><prose><end>",
     "https://<word>.example.com/<word>/<words>?<word>=<digit:6-9>",
     "<blob>",
 )
@@ -93,11 +104,13 @@ _HARMLESS = (
 _WEAK_PASSWORD = "<secret_name><is>«<weak>»<end>"
 _LIVE_PATHS = ("", "", "", "src/<word>.py", "<word>/.env", "config/<word>.yaml", "<word>.txt")
 _SAMPLE_PATHS = ("tests/test_<word>.py", "docs/<word>.md")
+# No dictionary has every word of a corpus, and of some texts it has none.
+_UNKNOWN_SHARES = (0.1, 0.2, 1)
 _FALLBACK_WORDS = "account create default manager number request service update value".split()
 
 
 def starter_findings(
-    spark: SparkSession, dictionary: Sequence[str], count: int = 5000, seed: int = 0
+    spark: SparkSession, dictionary: Sequence[str], count: int = 8000, seed: int = 0
 ) -> DataFrame:
     """The findings in ``count`` made-up snippets, as ``train_scanner`` takes them."""
     writer = _SnippetWriter(dictionary or _FALLBACK_WORDS, random.Random(seed))
@@ -115,11 +128,12 @@ def starter_findings(
 
 class _SnippetWriter:
     def __init__(self, words: Sequence[str], chance: random.Random):
-        self._words, self._chance = words, chance
+        self._words, self._chance, self._unknown_share = words, chance, 0
 
     def snippet(self) -> tuple[str, str]:
         template = self._chance.choice([*_SECRETS, *_HARMLESS, _WEAK_PASSWORD])
         path = self._chance.choice([*_LIVE_PATHS, *_SAMPLE_PATHS])
+        self._unknown_share = self._chance.choice(_UNKNOWN_SHARES)
         if template == _WEAK_PASSWORD and path in _SAMPLE_PATHS:
             template = re.sub("[«»]", "", template)
         text = self._filled(f"<word> <word> <word> {template} <word> <word>")
@@ -138,7 +152,6 @@ class _SnippetWriter:
             return self._filled(self._chance.choice(_CHOICES[name]))
         # The commonest words come first, and are drawn more often.
         word = self._words[int(len(self._words) * self._chance.random() ** 2)]
-        if self._chance.random() < 0.2:
-            # No dictionary has every word of a corpus.
+        if self._chance.random() < self._unknown_share:
             word = "".join(self._chance.sample(word, len(word)))
         return {"word": word, "Word": word.capitalize(), "WORD": word.upper()}[name]

@@ -21,17 +21,29 @@ CONTEXT_CHARS = 48
 # The one group of each pattern is the candidate. They are meant to miss little, not to be precise.
 # Of candidates that start together, the earlier pattern has the say.
 _PATTERNS = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*(\w[\w+/=\s]{30,}[\w+/=])",
-    "url_password": r"://[^\s:/@]+:([^\s/@]{4,})@",
-    "assignment": r"""[=:][ \t]*["']?([^\s"'`,;/=:][^\s"'`,;]{5,})""",
+    "private_key": (
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----\s*"
+        r"((?:[\w-]{1,20}: [^\n]{0,80}\n\s*){0,4}[\w+/\\][\w+/=\\\s]{30,}[\w+/=])"
+    ),
+    "url_password": r"://[^\s:/@]*:([^\s/@]{4,})@",
+    "assignment": r"""(?:=>|[=:])[ \t]*["']?([^\s"'`,;/=:][^\s"'`,;]{5,})""",
+    "mention": r"""(?i)(?:passw(?:or)?d|secret|token)(?:>| is | )["']?(\w[^\s"'`,;<=:]{7,})""",
     "token": r"([\w+/-]{16,}(?:\.[\w-]{8,}\.[\w-]{8,})?={0,2})",
 }
 
+# These are meant to be published, though their lines look just like those of a private key.
+_PUBLIC_BLOCK = re.compile(
+    r"-----BEGIN [A-Z ]{0,20}(PUBLIC KEY|CERTIFICATE)[A-Z ]{0,8}-----[A-Za-z0-9+/=\\\s]*-----END"
+)
+
 # How the credentials of well-known services begin.
 _ISSUER_PREFIX = re.compile(
     r"(AKIA|ASIA)[A-Z0-9]{16}|gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|AIza|eyJ"
+    r"|(hf|npm)_[A-Za-z0-9]{30}"
 )
 _PLACEHOLDER = re.compile(r"(?i)example|xxxx|your|changeme|dummy|redacted|^[<$%{*\[]|\([^()]*\)")
+# Calls and indexing, names of constants and members, and names that begin with an underscore.
+_SOURCE_CODE = re.compile(r"[()\[\]]|^\W*[A-Z\d]+_[A-Z\d_]+\b|^[a-z_]+\.[A-Za-z_]|^_\w+$")
 _SECRET_WORDS = frozenset(
     "apikey auth bearer credential credentials key pass passwd password pwd secret token".split()
 )
@@ -77,8 +89,9 @@ def find_spans(texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
     }
     for row in np.flatnonzero(np.any(list(present.values()), axis=0)):
         text, spans = texts[row].as_py(), {}
+        private = _PUBLIC_BLOCK.sub(lambda block: "\n" * len(block[0]), text)
         for kind in (kind for kind in _PATTERNS if present[kind][row]):
-            for match in re.finditer(_PATTERNS[kind], text, re.ASCII):
+            for match in re.finditer(_PATTERNS[kind], private, re.ASCII):
                 spans.setdefault(match.start(1), Span(*match.span(1), kind))
         yield row, text, sorted(spans.values())
 
@@ -133,6 +146,7 @@ def _shape(value: str) -> list[float]:
         bool(re.fullmatch("[0-9a-fA-F-]+", value)),
         bool(_ISSUER_PREFIX.match(value)),
         bool(_PLACEHOLDER.search(value)),
+        bool(_SOURCE_CODE.search(value)),
     ]
 
 
@@ -147,6 +161,6 @@ def _neighbours(before: str, after: str) -> list[float]:
 
     return [
         *(nearness(*pair) for pair in product((earlier, later), (_SECRET_WORDS, _HARMLESS_WORDS))),
-        bool(re.search(r"""(?i)([=:]|bearer|-----)\s*["']?$""", before)),
+        bool(re.search(r"""(?i)([=:>]|bearer|-----|--[\w-]+)\s*["']?$""", before)),
         before.endswith(":") and after.startswith("@"),
     ]

@@ -29,6 +29,14 @@ SECRETS = {
     "export STRIPE_SECRET='{}'": _random(28),
     "mysql://admin:{}@db.example.org/shop": _random(14),
     "-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----": f"{_random(64)}\n{_random(41)}==",
+    r'"key": "-----BEGIN PRIVATE KEY-----{}-----END"': rf"\n{_random(64)}\n{_random(22)}==\n",
+    "-----BEGIN RSA PRIVATE KEY-----\n{}\n-----END": f"Proc-Type: 4,ENCRYPTED\n\n{_random(190)}",
+    "-----BEGIN PGP PRIVATE KEY BLOCK-----\n\n{}\n-----END": f"{_random(128)}\n={_random(4)}",
+    "redis://:{}@cache.example.org:6379/0": _random(15),
+    "'password' => '{}',": HEX[:12],
+    "<password>{}</password>": HEX[:14],
+    "log in with --password {}": HEX[:13],
+    "the password is {}": HEX[:15],
 }
 HARMLESS = [
     f"fixed in commit {HEX}",
@@ -37,6 +45,10 @@ HARMLESS = [
     "password = ${DB_PASSWORD}",
     "api_key: your_api_key_here",
     "password=[REDACTED]",
+    "the password is incorrect, and the token requirement stays",
+    "limit = DEFAULT_BUFFER_SIZE",
+    f"-----BEGIN PUBLIC KEY-----\n{_random(64)}\n{_random(41)}==\n-----END PUBLIC KEY-----",
+    f"-----BEGIN CERTIFICATE-----\n{_random(64)}\n-----END CERTIFICATE-----",
     "call 4111111111111111 or write to someone.42@mail.example.com",
     "".join([word for word in WORDS if word.isascii()][100:105]),
 ]
