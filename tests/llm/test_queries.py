@@ -3,6 +3,7 @@
 import zlib
 from hashlib import sha256
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -26,6 +27,20 @@ LABEL_DDL = "doc_id bigint, quality int, toxic int"
 JOBS = jobs_of(queries) | {"pipeline": corpus_pipeline.run}
 
 
+def _by_id(rows) -> pd.DataFrame:
+    return rows.toPandas().set_index("doc_id").sort_index()
+
+
+def _digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
+@pytest.fixture(scope="module")
+def sample_texts(sample_dir):
+    docs = pd.read_parquet(f"{sample_dir}/documents.parquet")
+    return docs.set_index("doc_id").sort_index()["text"].fillna("")
+
+
 @pytest.fixture(scope="module")
 def on_empty_tables(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty-corpus")
@@ -55,6 +70,27 @@ def test_the_search_matches_its_sql(spark, sample_dir):
     assert_same_rows(queries.bit_sliced_top_k(spark, sample_dir).toArrow(), expected)
 
 
+def test_the_token_jobs_agree_with_the_tokenizers_library(spark, sample_dir, sample_texts, ids_of):
+    ids = sample_texts.map(ids_of)
+    digests = _by_id(queries.bpe_round_trip(spark, sample_dir))
+    assert list(digests["ids_sha256"]) == [_digest(",".join(map(str, some))) for some in ids]
+    assert list(digests["decoded_sha256"]) == list(map(_digest, sample_texts))
+
+    stored, counts = _by_id(queries.token_plane_files(spark, sample_dir)), ids.map(len) + 1
+    assert list(stored["n_tokens"]) == list(counts)
+    assert list(stored["start"]) == list(counts.cumsum() - counts)
+    assert list(stored["ids_crc32"]) == [zlib.crc32(np.array([*some, 0], "<u4")) for some in ids]
+
+
+def test_the_shards_are_even_and_gapless_and_keep_copies_together(spark, sample_dir, sample_texts):
+    placed = _by_id(queries.best_fit_shards(spark, sample_dir))
+    assert list(placed["size"]) == [len(text.encode()) + 1 for text in sample_texts]
+    assert placed.groupby(sample_texts)["shard"].nunique().max() == 1
+    shards = placed.groupby("shard")
+    assert list(shards["size"].sum()) == pytest.approx([placed["size"].sum() / 8] * 8, rel=0.01)
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in shards["slot"])
+
+
 @pytest.mark.parametrize(
     ("job", "label", "fold", "folds", "accuracy"),
     [("quality_scores", "quality", 2, 4, 0.95), ("toxicity_scores", "toxic", 0, 5, 0.93)],
@@ -70,10 +106,7 @@ def test_classifiers_are_accurate_on_labels_that_cannot_sway_them(
     docs = pd.read_parquet(f"{sample_dir}/documents.parquet")
     docs[::-1].assign(lang="", source="").to_parquet(tmp_path / "documents.parquet", index=False)
 
-    scored, rescored = (
-        JOBS[job](spark, str(folder)).toPandas().set_index("doc_id").sort_index()
-        for folder in (sample_dir, tmp_path)
-    )
+    scored, rescored = (_by_id(JOBS[job](spark, str(folder))) for folder in (sample_dir, tmp_path))
     assert list(scored["held_out"][labels.index]) == list(labels.index.isin(held))
     assert (scored["predicted"][held] == labels[label][held]).mean() > accuracy
     assert list(scored["score"]) == pytest.approx(list(rescored["score"]), abs=1e-9)
@@ -110,7 +143,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, ids_of, tmp_path):
     def tokenized(doc_id, text):
         tokens = ids_of(text)
         parts = ",".join(map(str, tokens)), text or ""
-        return doc_id, tokens, len(tokens), *(sha256(part.encode()).hexdigest() for part in parts)
+        return doc_id, tokens, len(tokens), *map(_digest, parts)
 
     assert words(mixed) == pytest.approx(1.5 * words(masked), rel=0.01)
     expected = [tokenized(row.doc_id, row.text) for row in mixed.collect()]
