@@ -23,19 +23,28 @@ from gridmatch.sources.files import keep
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the rows that a classifier fitted to the folder's labels takes for toxic."""
+    """Remove the rows that a classifier fitted to the folder's labels takes for toxic.
+
+    Only the text is judged, so null ids do not matter and repeated rows stay or go together.
+    """
     model = production.toxicity_model(spark, sf_dir)
     scored = score_toxicity(boxed(docs, text=F.col("text")), model)
     return unboxed(scored.where(F.col("toxicity") < production.TOXICITY_THRESHOLD))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each SimHash group, and that only once."""
+    """Keep the row with the least id of each SimHash group, and that only once.
+
+    Null ids come last, and a hash of the text settles a tie. Texts without words share one group.
+    """
     return production.NEAR_DUPLICATES.deduplicate(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in each text and correct its ``n_chars``; every row stays."""
+    """Mask the credentials in each text and correct its ``n_chars``; every row stays.
+
+    A row without any is left as it is, nulls included. A null source counts as an empty path.
+    """
     rows = boxed(docs, text=F.col("text"))
     scanned = scan_secrets(rows, production.secret_scanner(docs), F.col("_row.source"))
     text = F.coalesce("redacted", "text")
@@ -45,12 +54,18 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out rows until each source has its share of words; copies keep their id."""
+    """Repeat or leave out rows until each source has its share of words; copies keep their id.
+
+    Null is a source of its own. Rows without words go, and exact repeats of a row fare alike.
+    """
     return production.source_mix().apply(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each row, with digests by which to verify them and their decoding."""
+    """The token ids of each row, with digests by which to verify them and their decoding.
+
+    Each row gives one, repeated or not; an empty text has no ids. Of the columns, ``doc_id`` stays.
+    """
     return production.tokenized(docs)
 
 
