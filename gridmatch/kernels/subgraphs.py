@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # A distance packs the number of hops above a 32-bit label, so the least one has the fewest hops
 # and, among those, the smallest label.
@@ -28,21 +30,46 @@ def _chunks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(held, ignore_index=True)
 
 
+def _least_reached(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node from 0 on, the least one to which the edges between two rows of ends lead."""
+    parent = np.arange(nodes)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        ends = parent[ends]
+    return parent
+
+
 def contract_to_stars(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace the edges (node, root) by one edge from each node to the least one it reaches."""
     for edges in _chunks(batches):
         codes, nodes = pd.factorize(pd.concat([edges["node"], edges["root"]]), sort=True)
-        ends = codes.reshape(2, -1)
-        parent = np.arange(len(nodes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-            while (parent[parent] != parent).any():
-                parent = parent[parent]
-            ends = parent[ends]
+        parent = _least_reached(codes.reshape(2, -1), len(nodes))
         is_child = parent != np.arange(len(nodes))
         yield pd.DataFrame({"node": nodes[is_child], "root": nodes[parent[is_child]]})
 
 
+def label_patches(
+    batches: Iterable[pa.RecordBatch], within: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Add ``_patch``: the least ``grid_code`` that shared corners lead to within the batch.
+
+    :param within: columns on which the grids at a corner must agree.
+    """
+    for batch in batches:
+        grids = batch.sort_by("grid_code")
+        owner, corners = pc.list_parent_indices(grids["ring"]), pc.list_flatten(grids["ring"])
+        # Adding zero turns -0 into 0.
+        keys = {axis: pc.add(corners.field(axis), 0.0) for axis in ("lat", "lon")}
+        keys |= {name: grids[name].dictionary_encode().indices.take(owner) for name in within}
+        links = pa.table({**keys, "_grid": owner}).filter(grids["grid_code"].is_valid().take(owner))
+        links = links.drop_null().to_pandas()
+        leader = links.groupby(list(keys), sort=False)["_grid"].transform("min")
+        least = _least_reached(np.stack([links["_grid"], leader]), len(grids))
+        yield grids.append_column("_patch", grids["grid_code"].take(least))
+
+
 def relax_distances(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Add to each link (node, hub, offer) its node's least ``distance`` within the chunk.
 

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmatch.functions import geohash
+from gridmatch.kernels.subgraphs import label_patches
 from gridmatch.operators.frames import quoted, sum_by
 from gridmatch.operators.graph import spread_labels, with_component
 from gridmatch.operators.lookup import lookup_join, with_group_totals
+from gridmatch.session import materialize
 
 # A set of corners is named by 128 bits: the exclusive or of its corners' hashes, under two seeds.
 _SUBSET = ["subset0", "subset1"]
+# Grids that lie close together mostly sort together by this key.
+_PLACE = geohash.sort_key.sql(geohash.cell_of.sql("ring[0]"))
 
 
 def at_corners(grids: DataFrame, *columns: str) -> DataFrame:
@@ -81,12 +86,22 @@ def with_neighbourhood_sums(
 def with_connected_area(grids: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Add column ``name``: the smallest code reached through chains of neighbours in ``grids``.
 
+    Tasks first join nearby grids into *patches*, one Arrow batch at a time. Only the links across
+    the seams between patches are then left for the iterative search.
+
     :param within: non-null columns that neighbours must agree on.
     """
-    links, corner = at_corners(grids, "grid_code", *within), ["lat", "lon", *within]
-    led = with_group_totals(links, corner, min_rows=2, leader=F.min("grid_code"))
-    edges = led.where("leader < grid_code").select("grid_code", "leader")
-    return with_component(grids, "grid_code", edges, name)
+    order = [*within, "_place", "grid_code"]
+    placed = grids.withColumn("_place", F.expr(_PLACE))
+    nearby = placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_place")
+    schema = nearby.withColumn("_patch", F.col("grid_code")).schema
+    patches = materialize(nearby.mapInArrow(partial(label_patches, within=within), schema))
+
+    links, corner = at_corners(patches, "_patch", *within), ["lat", "lon", *within]
+    ends = links.groupBy(*corner).agg(F.min("_patch").alias("least"), F.max("_patch").alias("most"))
+    seams = lookup_join(links, ends.where("least < most").drop("most"), corner)
+    edges = seams.where("least < _patch").select("_patch", "least").distinct()
+    return with_component(patches, "_patch", edges, name).drop("_patch")
 
 
 def spread_to_unlabelled(grids: DataFrame, label: str) -> DataFrame:
@@ -97,9 +112,9 @@ def spread_to_unlabelled(grids: DataFrame, label: str) -> DataFrame:
     """
     # Adding zero turns -0 into 0, so that equal numbers have equal text.
     hub = "concat_ws(',', lat + 0D, lon + 0D) AS hub"
-    place = f"{geohash.sort_key.sql(geohash.cell_of.sql('ring[0]'))} AS place"
-    links = at_corners(grids.where(f"{label} IS NULL"), "grid_code AS node", place)
-    seeds = at_corners(grids.where(f"{label} IS NOT NULL"), f"{label} AS label")
+    links = at_corners(grids.where(f"{label} IS NULL"), "grid_code AS node", f"{_PLACE} AS place")
+    labelled = at_corners(grids.where(f"{label} IS NOT NULL"), f"{label} AS label")
+    seeds = lookup_join(labelled, links.select("lat", "lon").distinct(), ["lat", "lon"], "semi")
     found = spread_labels(links.selectExpr("node", "place", hub), seeds.selectExpr("label", hub))
     joined = grids.join(found.toDF("grid_code", "hops", "_found"), "grid_code", "left")
     filled = {"hops": F.expr(f"IF({label} IS NULL, hops, 0)"), label: F.coalesce(label, "_found")}

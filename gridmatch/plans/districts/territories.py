@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from gridmatch.functions import quads
 from gridmatch.kernels.borders import shift_border
 from gridmatch.operators.containment import HomeIndex
-from gridmatch.operators.frames import first_per_group
-from gridmatch.operators.lookup import lookup_join, with_group_totals
+from gridmatch.operators.frames import first_per_group, union_all
+from gridmatch.operators.lookup import Lookup, lookup_join, with_group_totals
 from gridmatch.operators.neighbours import (
     at_corners,
     spread_to_unlabelled,
@@ -24,7 +24,7 @@ from gridmatch.operators.neighbours import (
 )
 from gridmatch.operators.ordered import OrderedGroups
 from gridmatch.plans.homes import home_index, poi_counts, usable_grids_with
-from gridmatch.session import materialize, materialize_measuring
+from gridmatch.session import materialize, rereadable
 
 _WIDTH_TO_HEIGHT = """try_divide(
     (max(position.lon) - min(position.lon)) * cos(radians(min(position.lat))),
@@ -56,7 +56,7 @@ def balance_territories(
     weights = guests.groupBy("host").sum("poi_count").toDF("grid_code", "weight")
     hosts = materialize(loaded.select("grid_code", "ring", "position").join(weights, "grid_code"))
     is_full = F.col("weight") >= lightest
-    in_areas = materialize(with_connected_area(hosts.where(~is_full), "area"))
+    in_areas = rereadable(with_connected_area(hosts.where(~is_full), "area"))
     cut = _reconnect(materialize(_cut(in_areas, target))).selectExpr(
         *hosts.columns,
         "concat(area, '/', territory) AS territory_code",
@@ -125,7 +125,7 @@ def _with_share_before(grids: DataFrame, group: list[str], axis: str) -> DataFra
 def _reconnect(grids: DataFrame) -> DataFrame:
     """Keep each territory's heaviest piece, and let those pieces grow into the others."""
     territory = ["area", "territory"]
-    pieces = materialize(with_connected_area(grids, "piece", within=territory))
+    pieces = rereadable(with_connected_area(grids, "piece", within=territory))
     weights = pieces.groupBy(*territory, "piece").agg(F.sum("weight").alias("weight"))
     main = first_per_group(weights, territory, "weight DESC, piece").select("piece", "territory")
     kept = lookup_join(pieces.drop("territory"), main, ["piece"], "left")
@@ -135,40 +135,51 @@ def _reconnect(grids: DataFrame) -> DataFrame:
 def _evened(grids: DataFrame, lightest: float, heaviest: float) -> DataFrame:
     """Shift borders while an uneven territory has a neighbour with which that was not tried yet.
 
-    In each pass a territory is in one pair at most, and a task holds the grids of one pair.
+    In each pass a territory is in one pair at most, and a task holds the grids of one pair. The
+    grids are stored once; a pass stores only those that have changed hands so far.
     """
-    grids, tried = materialize(grids), []
-    for _ in range(_MAX_BORDER_SHIFTS):
-        pairs = _adjacent_pairs(grids).where(f"light.load < {lightest} OR heavy.load > {heaviest}")
-        for earlier in tried:
-            pairs = pairs.join(earlier, ["light", "heavy"], "anti")
-        pairs, count = materialize_measuring(_steepest(pairs), "count(*)")
-        if not count:
+    grids = at_first = materialize(grids)
+    tried, moved = [], []
+    for turn in range(_MAX_BORDER_SHIFTS):
+        untried = _uneven_pairs(grids, lightest, heaviest)
+        if tried:
+            untried = untried.join(union_all(tried), ["light", "heavy"], "anti")
+        pairs = Lookup.measured(_steepest(untried))
+        if pairs.is_empty:
             break
-        tried.append(pairs)
-        sides = pairs.selectExpr(
-            "light.code AS receiver",
-            "stack(2, light.code, false, heavy.code, true) AS (territory_code, is_heavier)",
-        )
-        corners = "transform(ring, corner -> xxhash64(corner)) AS corners"
-        both = grids.join(sides, "territory_code").selectExpr(
-            "receiver", "is_heavier", "grid_code", "weight", "position.*", corners
-        )
-        ceded = both.groupBy("receiver").applyInPandas(
-            shift_border, "grid_code string, receiver string"
-        )
-        owner = F.coalesce("receiver", "territory_code")
-        moved = grids.join(ceded, "grid_code", "left").withColumn("territory_code", owner)
-        grids = materialize(moved.drop("receiver"))
+        tried.append(pairs.rows)
+        ceded = _ceded(grids, pairs).withColumn("turn", F.lit(turn))
+        latest = first_per_group(union_all([*moved, ceded]), ["grid_code"], "turn DESC")
+        moves = Lookup.measured(latest)
+        moved, owner = [moves.rows], F.coalesce("receiver", "territory_code")
+        owned = moves.join(at_first, ["grid_code"], "left").withColumn("territory_code", owner)
+        grids = rereadable(owned.drop("receiver", "turn"))
     return grids
 
 
-def _adjacent_pairs(grids: DataFrame) -> DataFrame:
-    """The ``light`` and the ``heavy`` territory of each corner, as structs of load and code."""
+def _ceded(grids: DataFrame, pairs: Lookup) -> DataFrame:
+    """The ``grid_code`` and ``receiver`` of each grid that goes to the light side of its pair."""
+    sides = pairs.rows.selectExpr(
+        "light.code AS receiver",
+        "stack(2, light.code, false, heavy.code, true) AS (territory_code, is_heavier)",
+    )
+    both = Lookup(sides, 2 * pairs.max_bytes).join(grids, ["territory_code"])
+    corners = "transform(ring, corner -> xxhash64(corner)) AS corners"
+    both = both.selectExpr("receiver", "is_heavier", "grid_code", "weight", "position.*", corners)
+    return both.groupBy("receiver").applyInPandas(shift_border, "grid_code string, receiver string")
+
+
+def _uneven_pairs(grids: DataFrame, lightest: float, heaviest: float) -> DataFrame:
+    """The ``light`` and the ``heavy`` territory of each corner that an uneven territory touches.
+
+    Both are structs of load and code.
+    """
     loaded = with_group_totals(grids, ["territory_code"], load=F.sum("weight"))
+    uneven = at_corners(loaded.where(f"load < {lightest} OR load > {heaviest}")).distinct()
     corners = at_corners(loaded, "struct(load, territory_code AS code) AS side")
+    touched = lookup_join(corners, uneven, ["lat", "lon"], "semi")
     ends = F.min("side").alias("light"), F.max("side").alias("heavy")
-    pairs = corners.groupBy("lat", "lon").agg(*ends).where("light.load < heavy.load")
+    pairs = touched.groupBy("lat", "lon").agg(*ends).where("light.load < heavy.load")
     return pairs.select("light", "heavy").distinct()
 
 

@@ -27,6 +27,8 @@ _DEFAULT_SETTINGS = {
     # Recording the Python call site of each column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# The bytes that Spark assumes for a table of which it knows nothing.
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -65,7 +67,21 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor cannot hurt them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _with_bounded_estimate(rows.checkpoint())
+
+
+def _with_bounded_estimate(stored: DataFrame) -> DataFrame:
+    """The same checkpoint, without its size estimate if that has grown beyond any real size.
+
+    Spark estimates a join as the product of its sides, and a checkpoint inherits the figure. In a
+    chain of steps that join a table to its own totals, the number of digits thus doubles at every
+    step, until planning does little else than multiply them.
+    """
+    spark, plan = stored.sparkSession, stored._jdf.queryExecution().logical()
+    if plan.stats().sizeInBytes() <= _UNKNOWN_SIZE:
+        return stored
+    fresh = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
+    return DataFrame(fresh, spark)
 
 
 def rereadable(rows: DataFrame) -> DataFrame:

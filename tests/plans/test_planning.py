@@ -5,7 +5,7 @@ from itertools import product
 from random import Random
 
 from gridmatch.plans.districts.queries import balanced_grid_territories
-from gridmatch.plans.districts.territories import balance_territories
+from gridmatch.plans.districts.territories import _evened, balance_territories
 from gridmatch.plans.market.sites import select_sites
 from gridmatch.sources.tables import POI_GRIDS, POIS
 from tests.support import brute_force
@@ -64,6 +64,19 @@ def test_territories_are_connected_and_complete(spark, odd, odd_dir):
         assert len(set(brute_force.components(members, adjoin).values())) == 1
 
 
+def test_borders_shift_in_several_passes_that_stay_cheap_to_plan(either_spark):
+    point = "struct<lat:double,lon:double>"
+    ddl = f"grid_code string, ring array<{point}>, position {point}, weight bigint"
+    cells = [
+        (f"{x:02}", square(0.0, x, 1.0), (0.5, x + 0.5), 1, territory)
+        for x, territory in enumerate("ABCCCCCCCCCC")
+    ]
+    evened = _evened(frame(either_spark, f"{ddl}, territory_code string", cells), 3, 5)
+    owners = by_key(evened, "grid_code", "territory_code")
+    assert "".join(owners[code] for code in sorted(owners)) == "AAABBBBCCCCC"
+    assert evened._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**128
+
+
 def test_only_overloaded_grids_and_isolated_areas_miss_the_target(spark, data_root):
     rows = balanced_grid_territories(spark, str(data_root / "sf0.1")).toPandas()
     territories = rows.sort_values("poi_count").groupby("territory_code").tail(1)

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from gridmatch.session import fresh_folder, materialize_measuring, shared_folder
+from gridmatch.session import fresh_folder, materialize, materialize_measuring, shared_folder
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -19,3 +19,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_size_estimates_do_not_compound_over_stored_steps(spark):
+    rows = materialize(spark.range(5))
+    for _ in range(7):
+        rows = materialize(rows.join(rows.groupBy("id").count(), "id").drop("count"))
+        assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
+    assert sorted(row.id for row in rows.collect()) == list(range(5))
