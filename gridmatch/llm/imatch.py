imatch_edit_likeness: gather four terms per row

Symptom: Fingerprinting spilled 487 MB to disk on 0.51 GB of documents.
Evidence: All of it came from the aggregation that gathers each text's codes. It sorts every row of a task, and got one row per lexicon term: 129 million in all.
Fix: Deal a text's terms to four columns by hash, and join each column to its quarter of the broadcast lexicon. A lexicon too large to broadcast keeps one column and one join. Fingerprints are unchanged.
Effect: at 0.6 GB of input CPU 869 -> 761 s, shuffle 0.78 -> 0.78 GB, spill 2.05 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 51 -> 44 s, peak JVM execution memory of a task 153 -> 153 MB; at 6 GB of input CPU 5766 -> 6106 s, shuffle 7.51 -> 7.51 GB, spill 19.45 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 49 -> 49 s, peak JVM execution memory of a task 153 -> 153 MB; with hot keys, at 0.6 GB of input CPU 448 -> 489 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 83 -> 83 MB.

@@ -24,18 +24,38 @@ from gridmatch.operators.lookup import Lookup
 
 _BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 _MAX_SUBSETS = 32
+# How many of a text's terms share a row on their way through a broadcast lexicon.
+_LANES = 4
 
 
-def _distinct_terms(docs: DataFrame, *columns: Column | str) -> DataFrame:
-    """A row for each distinct lower-case ``_term`` of each text, hashed, and its ``_place``.
+def _terms() -> Column:
+    return F.array_distinct(F.split(F.lower(whole_text()), _BETWEEN_TERMS))
 
-    Every text has a row in place 0. The empty string beside a leading or trailing mark is null.
+
+def _hashed(term: Column) -> Column:
+    """The empty string beside a leading or trailing mark is null."""
+    return F.when(term != "", F.xxhash64(term))
+
+
+def _distinct_terms(docs: DataFrame) -> DataFrame:
+    """A row for each distinct lower-case ``_term`` of each text, hashed."""
+    exploded = docs.select(F.explode_outer(_terms()).alias("_term"))
+    return exploded.withColumn("_term", _hashed(F.col("_term")))
+
+
+def _terms_in_lanes(docs: DataFrame, lanes: int, *columns: Column | str) -> DataFrame:
+    """Each text's distinct terms, hashed and dealt by their hash to ``_term0``, ``_term1``, ...
+
+    A row has one term of each lane, or null if that has run out. Every text has one row that
+    ``_is_first``.
     """
-    terms = F.array_distinct(F.split(F.lower(whole_text()), _BETWEEN_TERMS))
-    exploded = docs.select(*columns, terms.alias("_terms")).selectExpr(
-        "* EXCEPT (_terms)", "posexplode_outer(_terms) AS (_place, _term)"
+    dealt = (f"filter(_terms, t -> pmod(t, {lanes}) = {n}) AS _term{n}" for n in range(lanes))
+    return (
+        docs.select(*columns, F.transform(_terms(), _hashed).alias("_terms"))
+        .withColumn("_terms", F.arrays_zip(*map(F.expr, dealt)))
+        .selectExpr("* EXCEPT (_terms)", "posexplode_outer(_terms) AS (_place, _lanes)")
+        .selectExpr("* EXCEPT (_place, _lanes)", "zeroifnull(_place) = 0 AS _is_first", "_lanes.*")
     )
-    return exploded.withColumn("_term", F.when(F.col("_term") != "", F.xxhash64("_term")))
 
 
 def build_lexicon(
@@ -86,16 +106,24 @@ class IMatch:
         :param carry: further columns to return, which are not repeated for every term on the way.
         """
         by, carry = quoted(by), quoted(carry)
-        terms = _distinct_terms(docs, F.xxhash64(whole_text()).alias("_text"), *by, *carry)
-        codes = replace(lexicon, rows=lexicon.rows.select("_term", self._code().alias("_code")))
-        known = codes.join(terms, ["_term"], "left").where("_code IS NOT NULL OR _place = 0")
-        once = F.when(F.col("_place") == 0, F.struct(*carry))
+        # To gather the codes, Spark sorts all rows of a task, each with two copies of its keys.
+        # Lanes make those rows few, but would each cost a shuffle without a broadcast.
+        lanes = _LANES if lexicon.is_small else 1
+        terms = _terms_in_lanes(docs, lanes, F.xxhash64(whole_text()).alias("_text"), *by, *carry)
+        codes = [f"_code{lane}" for lane in range(lanes)]
+        for lane, code in enumerate(codes):
+            share = lexicon.rows.where(F.pmod("_term", F.lit(lanes)) == lane)
+            coded = share.select(F.col("_term").alias(f"_term{lane}"), self._code().alias(code))
+            terms = replace(lexicon, rows=coded).join(terms, [f"_term{lane}"], "left")
+        known = terms.where(F.coalesce(*codes).isNotNull() | F.col("_is_first"))
+        once = F.when(F.col("_is_first"), F.struct(*carry))
+        gathered = F.array_distinct(F.concat(*map(F.collect_set, codes)))
         per_text = (
             with_computed(known, _carried=once)
             .groupBy("_text", *by)
             .agg(
                 F.first("_carried", ignorenulls=True).alias("_carried"),
-                F.sort_array(F.collect_set("_code")).alias("_codes"),
+                F.sort_array(gathered).alias("_codes"),
             )
         )
         whole, *further = (_signature(F.col("_codes"), subset) for subset in range(self.subsets))

@@ -61,6 +61,32 @@ def test_repeats_merge_and_null_ids_stay_apart(spark):
     assert Counter(row.doc_id for row in rows) == {1: 1, None: 2}
 
 
+def test_a_task_gathers_far_fewer_rows_than_terms(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    docs = documents(session, TEXTS)
+    signed = IMatch().fingerprints(docs, build_lexicon(docs))
+    terms = sum(row.n_terms for row in signed.collect())
+    step = signed._jdf.queryExecution().executedPlan()
+    while "Aggregate" in step.nodeName() or not step.metrics().contains("numOutputRows"):
+        step = step.children().head()
+    assert len(TEXTS) < step.metrics().apply("numOutputRows").value() < 0.6 * terms
+
+
+def test_odd_rows_are_signed_alike_with_and_without_a_broadcast(spark, shuffling_spark):
+    texts = [*TEXTS, TEXTS[0], TEXTS[2], TEXTS[3], None, "", "?!", *ODD_TEXTS]
+    ids = [*range(len(TEXTS)), 0, 1, None, None, None, *range(-1 - len(ODD_TEXTS), 0)]
+
+    def signed(session):
+        docs = documents(session, texts, ids)
+        rows = IMatch().fingerprints(docs, build_lexicon(docs)).collect()
+        return Counter((row.doc_id, row.n_terms, *row.signatures) for row in rows)
+
+    found = signed(spark)
+    assert found == signed(shuffling_spark)
+    assert found.total() == len({(doc_id, text or "") for doc_id, text in zip(ids, texts)})
+
+
 def test_an_empty_table_is_planned_without_python(spark, capsys):
     docs = documents(spark, [])
     signed = IMatch().fingerprints(docs, build_lexicon(docs))
