@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmatch.operators.lookup import Lookup, row_bytes
+from gridmatch.operators.lookup import Lookup, lookup_join, row_bytes
+from gridmatch.operators.skew import HotKeys
 from gridmatch.plans.homes import home_index, home_or_no_grid
 from gridmatch.session import materialize_measuring, shuffle_partitions
 from gridmatch.sources import layers
@@ -45,12 +47,25 @@ class ResumableMatch:
     ) -> None:
         """Match the districts that are not finished yet.
 
-        :param steps: into how many parts to cut them. Each step scans the POI positions once and
-            is the most that a stop can undo.
+        The POIs are read once, or twice if broadcasts are turned off. Those still to be matched
+        wait on the executors' disks until the run ends.
+
+        :param steps: into how many parts to cut them. A step is the most that a stop can undo.
         :param stop_after: end after this many steps, for example to fit a maintenance window.
         """
         points = layers.located_pois(pois).selectExpr("poi_id", "district_code", "position", _UNIT)
-        waiting, last_units = self._plan(points, steps)
+        unfinished = lookup_join(points, self.ledger.read().selectExpr(_UNIT), ["unit"], "anti")
+        # In this order a step can skip the stored batches that hold none of its units.
+        kept = unfinished.sortWithinPartitions("unit").persist(StorageLevel.DISK_ONLY)
+        try:
+            self._match(kept, grids, steps, stop_after)
+        finally:
+            kept.unpersist()
+
+    def _match(
+        self, points: DataFrame, grids: DataFrame, steps: int, stop_after: int | None
+    ) -> None:
+        waiting, last_units, large = self._plan(points, steps)
         if waiting.is_empty:
             return
         homes, is_later = home_index(grids), F.lit(True)
@@ -58,23 +73,28 @@ class ResumableMatch:
             in_step = is_later & (F.col("unit") <= last)
             due = waiting.join(points.where(in_step), ["unit"], "semi").drop("unit")
             matches = homes.assign_distinct(due).withColumn("grid_code", home_or_no_grid())
-            self._publish(matches, waiting.rows.where(in_step))
+            self._publish(matches, waiting.rows.where(in_step), large)
             is_later = F.col("unit") > last
 
-    def _plan(self, points: DataFrame, steps: int) -> tuple[Lookup, list[int]]:
-        """The unfinished units, and the number of the last unit of each step."""
-        finished = self.ledger.read().selectExpr(_UNIT)
-        units = points.select("district_code", "unit").distinct().join(finished, "unit", "anti")
+    def _plan(self, points: DataFrame, steps: int) -> tuple[Lookup, list[int], HotKeys | None]:
+        """The units, the number of each step's last one, and the districts too large for a task."""
+        units = points.groupBy("district_code", "unit").agg(F.count("*").alias("_count"))
         shares = ", ".join(f"{(i + 1) / steps}D" for i in range(steps))
-        units, size, ends = materialize_measuring(
-            units, f"sum({row_bytes(units)})", f"percentile_approx(unit, array({shares}))"
+        units, size, ends, total, largest = materialize_measuring(
+            units,
+            f"sum({row_bytes(units)})",
+            f"percentile_approx(unit, array({shares}))",
+            "sum(_count)",
+            "max(_count)",
         )
-        return Lookup(units, size), sorted(set(ends or ()))
+        large = HotKeys.from_counts(units, ["district_code"], total // steps, largest)
+        return Lookup(units, size), sorted(set(ends or ())), large
 
-    def _publish(self, matches: DataFrame, units: DataFrame) -> None:
+    def _publish(self, matches: DataFrame, units: DataFrame, large: HotKeys | None) -> None:
         step = uuid.uuid4().hex
-        # Ranges keep a small district in one file, and share a huge one among many tasks.
+        # A small district stays in one file, and a huge one is shared among many tasks.
         tasks = shuffle_partitions(self._spark)
-        by_district = matches.repartitionByRange(tasks, "district_code", "poi_id")
+        salted = large.scatter(matches) if large else matches.withColumn("_salt", F.lit(0))
+        by_district = salted.repartition(tasks, "district_code", "_salt").drop("_salt")
         by_district.write.partitionBy("district_code").parquet(f"{self._matches}/step={step}")
         self.ledger.commit(lambda: units.withColumn("step", F.lit(step)))

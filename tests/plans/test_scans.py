@@ -1,14 +1,18 @@
 """How often the jobs go over the POIs when no index can be broadcast."""
 
+from collections import Counter
+
 import pytest
 
 from gridmatch.operators.lookup import lookup_join
 from gridmatch.plans.audit.exceptions import stacks
 from gridmatch.plans.market.distances import nearest_stores
 from gridmatch.plans.matching.reports import match_report, write_report
+from gridmatch.plans.matching.resumable import ResumableMatch
 from gridmatch.plans.matching.zones import zone_poi_pairs
 from gridmatch.session import fresh_folder
 from gridmatch.sources.tables import POI_GRIDS, POIS, STORES, TRADE_ZONES
+from tests.support.frames import frame, square, typed_grid
 
 
 def _watched(rows):
@@ -42,6 +46,29 @@ def test_passes_over_the_pois(shuffling_spark, odd_dir, run, table, most):
     assert 1 <= passes() <= most
 
 
+@pytest.mark.parametrize(("session", "per_run"), [("spark", 1), ("shuffling_spark", 2)])
+def test_the_steps_of_a_resumable_match_add_no_passes(request, tmp_path, session, per_run):
+    spark = request.getfixturevalue(session)
+    inside, outside = (0.5, 0.5), (5.0, 5.0)
+    odd = [(1, inside, 1), (1, inside, 1), (1, outside, 2), (2, None, None), (None, inside, None)]
+    crowd = [(poi_id, inside, 3) for poi_id in range(10, 200)]
+    rows = [(poi_id, None, location, district) for poi_id, location, district in odd + crowd]
+    pois, passes = _watched(frame(spark, POIS.ddl, rows))
+    grids = frame(spark, POI_GRIDS.ddl, [typed_grid("a", square(0.0, 0.0, 1.0))])
+
+    match = ResumableMatch(spark, str(tmp_path))
+    match.run(pois, grids, stop_after=2)
+    assert passes() == per_run
+    match.run(pois, grids)
+    assert passes() == 2 * per_run
+
+    expected = [(1, 1, "a"), (1, 2, ""), (2, None, ""), (None, None, "a")]
+    expected += [(poi_id, 3, "a") for poi_id, *_ in crowd]
+    assert Counter(map(tuple, match.published().collect())) == Counter(expected)
+    assert len(list(tmp_path.glob("matches/*/district_code=1/*.parquet"))) == 1
+    assert len(list(tmp_path.glob("matches/*/district_code=3/*.parquet"))) > 1
+
+
 def test_a_report_is_computed_once(shuffling_spark, tmp_path):
     report, passes = _watched(shuffling_spark.range(10).selectExpr("string(id) AS text"))
     assert write_report(report, str(tmp_path / "report")).count() == 10 and passes() == 1
