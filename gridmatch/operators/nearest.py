@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridmatch.functions import sphere
 from gridmatch.operators import cubes
-from gridmatch.operators.frames import first_per_group, spread
+from gridmatch.operators.frames import first_per_group, spread, union_all
 from gridmatch.operators.lookup import Lookup, lookup_join
 from gridmatch.session import materialize, materialize_measuring, shuffle_partitions
 
@@ -29,10 +29,16 @@ _TIE_M = 0.011
 # Spark groups by two numbers several times faster than by a struct of them.
 _PLACE = ["lat", "lon"]
 _POSITION = "struct(lat, lon)"
+# A place that has only one query may bring its id along as ``_query``, which is otherwise null.
+_SEEKER = [*_PLACE, "_query"]
 
 
 def with_nearest(
-    queries: DataFrame, sites: DataFrame, site_id: str, max_distance_m: float = math.inf
+    queries: DataFrame,
+    sites: DataFrame,
+    site_id: str,
+    max_distance_m: float = math.inf,
+    query_id: str | None = None,
 ) -> DataFrame:
     """Each query row with the ``site_id`` of its nearest site and the ``distance_m`` to it.
 
@@ -40,24 +46,45 @@ def with_nearest(
     null if no site lies within ``max_distance_m``.
 
     :param queries: is read twice.
+    :param query_id: for queries that have only a numeric id and a valid position, the id's name.
+        It then goes along in the search, and only queries that share a position or have a null id
+        are joined to their answers. Ids may repeat.
     """
     index = cubes.Sites(sites.withColumnRenamed(site_id, "_id"), "min(_id) AS _id")
     reach = sphere.chord_m(max_distance_m) + _TIE_M
-    finalists = _finalists(queries.select("position.*").distinct(), index, reach)
+    only = f"IF(count(*) = 1, min({query_id}), NULL)" if query_id else "int(NULL)"
+    places = queries.groupBy("position.lat", "position.lon").agg(F.expr(f"{only} AS _query"))
+    finalists = _finalists(places, index, reach)
     measured = finalists.withColumn("distance_m", sphere.distance_m(_POSITION, "_site"))
-    near = measured.where(F.col("distance_m") <= max_distance_m)
-    nearest = first_per_group(near, _PLACE, "rint(distance_m * 100), _id")
-    answers = nearest.selectExpr("lat AS _lat", "lon AS _lon", f"_id AS {site_id}", "distance_m")
+    is_near = F.col("distance_m") <= max_distance_m
+    near = measured.where(is_near | F.col("_site").isNull() if query_id else is_near)
+    nearest = first_per_group(near, _PLACE, "rint(distance_m * 100) NULLS LAST, _id")
+    answers = nearest.selectExpr(*_SEEKER, f"_id AS {site_id}", "distance_m")
+    if not query_id:
+        return _by_position(queries, answers, "left")
+    answers = materialize(answers)
+    direct = answers.where("_query IS NOT NULL").selectExpr(
+        f"_query AS {query_id}", f"{_POSITION} AS position", site_id, "distance_m"
+    )
+    return _by_position(queries, answers.where("_query IS NULL"), "inner").unionByName(direct)
+
+
+def _by_position(queries: DataFrame, answers: DataFrame, how: str) -> DataFrame:
+    """The queries joined to the answers for their places."""
     asking = queries.selectExpr("*", "position.lat AS _lat", "position.lon AS _lon")
-    return lookup_join(asking, answers, ["_lat", "_lon"], "left").drop("_lat", "_lon")
+    keyed = answers.drop("_query").withColumnsRenamed({"lat": "_lat", "lon": "_lon"})
+    return lookup_join(asking, keyed, ["_lat", "_lon"], how).drop("_lat", "_lon")
 
 
 def _finalists(places: DataFrame, sites: cubes.Sites, reach: float) -> DataFrame:
-    """For each place a few sites, among which its nearest is sure to be if that is within reach."""
+    """For each place a few sites, among which its nearest is sure to be if that is within reach.
+
+    So that no place is lost, one that may find nothing also has a row with a null ``_site``.
+    """
     edge = min(_EDGE_M, 2 * reach)
     levels = sites.levels(edge, _CROWD)
     top = next(levels)
-    limited = _with_limit(cubes.in_own_cube(_placed(places), edge), top.entries)
+    limited = _with_limit(cubes.in_own_cube(_placed(places), edge), top.entries).drop("_cube")
     if reach <= 2 * edge:
         limited = limited.withColumn("_limit", F.least("_limit", F.lit(reach)))
     limited, unlimited = materialize_measuring(limited, "count_if(_limit IS NULL)")
@@ -66,7 +93,8 @@ def _finalists(places: DataFrame, sites: cubes.Sites, reach: float) -> DataFrame
     if unlimited:
         opened = _zoom_in(limited.where("_limit IS NULL"), sites, edge)
         step = step.unionByName(_look_inside(opened, top.entries))
-    return cubes.descend(step, top, levels, _look_inside)
+    unsure = limited.where(f"_limit IS NULL OR _limit >= {reach - _TIE_M}D").select(*_SEEKER)
+    return union_all([cubes.descend(step, top, levels, _look_inside), unsure])
 
 
 def _zoom_in(places: DataFrame, sites: cubes.Sites, edge: float) -> DataFrame:
@@ -80,17 +108,21 @@ def _zoom_in(places: DataFrame, sites: cubes.Sites, edge: float) -> DataFrame:
 
 def _look_inside(opened: DataFrame, entries: Lookup) -> DataFrame:
     """The contenders in the cubes that a place has opened, under the tightest limit they set."""
-    tasks = shuffle_partitions(opened.sparkSession)
-    frontier = _placed(opened.select(*_PLACE, "_cube").repartition(tasks, *_PLACE))
+    if entries.is_small:
+        opened = opened.repartition(shuffle_partitions(opened.sparkSession), *_PLACE)
     tightest = F.expr("min(_limit) OVER (PARTITION BY lat, lon)")
-    limited = _with_limit(frontier, entries, "_cube").withColumn("_limit", tightest)
-    return _contenders(_placed(limited), entries)
+    return _contenders(_with_limit(opened, entries).withColumn("_limit", tightest), entries)
 
 
-def _with_limit(frontier: DataFrame, entries: Lookup, *keys: str) -> DataFrame:
-    """Each place with the ``_limit`` within which its cube is sure to have a site."""
+def _with_limit(frontier: DataFrame, entries: Lookup) -> DataFrame:
+    """Each place and ``_cube`` with the ``_limit`` within which that is sure to have a site."""
+    places, table, on = entries.line_up(frontier.select(*_SEEKER, "_cube"), ["_cube"])
+    if not entries.is_small:
+        # This shuffle serves the join and the grouping. A task does both, so it gets half the rows.
+        places = places.repartition(2 * shuffle_partitions(frontier.sparkSession), *on)
     assured = F.expr(f"min({cubes.TO_CENTRE} + _radius) + {_TIE_M}D AS _limit")
-    return entries.join(frontier, ["_cube"], "left").groupBy(*_PLACE, *keys).agg(assured)
+    seen = _placed(places).join(table, on, "left")
+    return seen.groupBy(*_PLACE, *on).agg(F.min("_query").alias("_query"), assured).drop("_salt")
 
 
 def _contenders(frontier: DataFrame, entries: Lookup) -> DataFrame:
@@ -98,8 +130,12 @@ def _contenders(frontier: DataFrame, entries: Lookup) -> DataFrame:
 
     Joining a second time for these few is cheaper than sorting all that a place sees.
     """
-    near = entries.join(frontier, ["_cube"]).where(f"{cubes.TO_CENTRE} - _radius <= _limit")
-    return near.selectExpr(*_PLACE, "_id", "_site", "_part AS _open")
+    places, table, on = entries.line_up(frontier.select(*_SEEKER, "_cube", "_limit"), ["_cube"])
+    if not entries.is_small:
+        # Left to the join, the shuffle would also take the three coordinates of a placed row.
+        places = places.repartition(*on)
+    near = _placed(places).join(table, on).where(f"{cubes.TO_CENTRE} - _radius <= _limit")
+    return near.selectExpr(*_SEEKER, "_id", "_site", "_part AS _open")
 
 
 def _placed(places: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def _placed_stores(stores: DataFrame, *columns: str) -> DataFrame:
 def nearest_stores(pois: DataFrame, stores: DataFrame) -> DataFrame:
     """Each valid POI once, with its nearest store at any distance."""
     points = layers.with_position(layers.located_pois(pois)).select("poi_id", "position")
-    found = with_nearest(materialize(points), _placed_stores(stores), "store_id")
+    found = with_nearest(materialize(points), _placed_stores(stores), "store_id", query_id="poi_id")
     return found.select("poi_id", "store_id", "distance_m").distinct()
 
 

@@ -1,13 +1,17 @@
 """Searches by distance against all pairs, with crowds, poles and the antimeridian."""
 
 import math
+from collections import Counter
 from random import Random
 
 import pytest
 
 from gridmatch.functions.positions import POSITION_TYPE
 from gridmatch.operators import proximity
+from gridmatch.operators.lookup import lookup_join
 from gridmatch.operators.nearest import with_nearest
+from gridmatch.plans.market.distances import nearest_stores
+from gridmatch.sources.tables import POIS, STORES
 from tests.support.brute_force import components, distance_m
 from tests.support.frames import by_key, frame
 
@@ -60,6 +64,40 @@ def test_without_sites_every_query_is_still_returned(spark):
     assert by_key(found, "id", "site", "distance_m") == {0: (None, None)}
 
 
+@pytest.mark.parametrize("limit_m", [math.inf, 150])
+def test_carried_ids_may_be_null_repeat_or_share_a_position(shuffling_spark, limit_m):
+    sites = {7: (48.0, 11.0), 8: (48.0, 11.003)}
+    near, far = (48.0005, 11.0), (10.0, 10.0)
+    alone = [(1, (48.0, 11.0001)), (1, (48.0, 11.0029)), (None, (48.0, 11.0002)), (2, (48.1, 11.0))]
+    queries = [*alone, (3, far), (3, far), (None, far), *((i, near) for i in range(10, 20))]
+
+    def nearest(place):
+        metres, site_id = min((distance_m(place, site), i) for i, site in sites.items())
+        return site_id if metres <= limit_m else None
+
+    rows = frame(shuffling_spark, f"id bigint, position {POSITION_TYPE}", queries)
+    found = with_nearest(rows, _points(shuffling_spark, sites, "site"), "site", limit_m, "id")
+    assert Counter(row[:3] for row in found.collect()) == Counter(
+        (i, place, nearest(place)) for i, place in queries
+    )
+
+
+@pytest.mark.parametrize("store_id", [5, None], ids=["one store", "no store"])
+def test_only_pois_that_share_a_position_are_joined_to_their_store(spark, monkeypatch, store_id):
+    joined = []
+
+    def counting_join(facts, table, *options):
+        joined.append(table.count())
+        return lookup_join(facts, table, *options)
+
+    monkeypatch.setattr("gridmatch.operators.nearest.lookup_join", counting_join)
+    pois = [{"poi_id": i, "location": (48.0, 11 + max(i, 2) / 10**6)} for i in [0, *range(30)]]
+    stores = [{"store_id": store_id, "location": "48,11"}] if store_id else []
+    found = nearest_stores(frame(spark, POIS.ddl, pois), frame(spark, STORES.ddl, stores))
+    assert by_key(found, "poi_id", "store_id") == dict.fromkeys(range(30), store_id)
+    assert joined == [1]
+
+
 def test_counts_are_exact_where_a_crowd_lies_across_the_radius(spark):
     places = _places(0, crowd=1200)
     points = _points(spark, places)
