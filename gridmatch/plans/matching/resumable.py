@@ -55,8 +55,7 @@ class ResumableMatch:
         """
         points = layers.located_pois(pois).selectExpr("poi_id", "district_code", "position", _UNIT)
         unfinished = lookup_join(points, self.ledger.read().selectExpr(_UNIT), ["unit"], "anti")
-        # In this order a step can skip the stored batches that hold none of its units.
-        kept = unfinished.sortWithinPartitions("unit").persist(StorageLevel.DISK_ONLY)
+        kept = unfinished.persist(StorageLevel.DISK_ONLY)
         try:
             self._match(kept, grids, steps, stop_after)
         finally:
